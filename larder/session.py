@@ -1,0 +1,17 @@
+"""A session for the command line. Library functions use whichever session they are given."""
+
+from __future__ import annotations
+
+from pyspark.sql import SparkSession
+
+
+def build_session(
+    name: str, master: str | None = None, settings: dict[str, str] | None = None
+) -> SparkSession:
+    """Start a quiet session. Without ``master``, Spark's own configuration decides."""
+    builder = SparkSession.builder.appName(name).config(map=settings or {})
+    if master:
+        builder = builder.master(master)
+    spark = builder.getOrCreate()
+    spark.sparkContext.setLogLevel("ERROR")
+    return spark

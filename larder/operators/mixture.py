@@ -24,7 +24,7 @@ from larder.operators.sampling import DEFAULT_SEED
 from larder.operators.selection import starting_models
 from larder.sources.scratch import cached
 
-# Added to every variance, in scaled units: no group is narrower than a tenth of a deviation.
+# The least variance in any direction: no group is narrower than a tenth of a deviation.
 VARIANCE_FLOOR = 0.01
 
 MAX_ITERATIONS = 50
@@ -65,7 +65,8 @@ def fit_mixture(
         [start] = starting_models(rows, features, key, [(k, seed)])
         # With fewer than k distinct points, some components share a centre and its rows.
         centres = np.resize(start.centres, (k, len(features)))
-        spheres = np.tile(np.eye(len(features)) / k, (k, 1, 1))
+        # The narrowest spheres make the first step that of k-means. Wide ones merge neighbours.
+        spheres = np.tile(VARIANCE_FLOOR * np.eye(len(features)), (k, 1, 1))
         mixture = Mixture(start.scaling, np.full(k, 1 / k), centres, spheres)
         previous = -np.inf
         for _ in range(MAX_ITERATIONS):
@@ -93,8 +94,9 @@ def _iterate(points: PackedPoints, mixture: Mixture) -> tuple[Mixture, float]:
     masses = np.maximum(products[:, 0, 0], np.finfo(float).tiny)
     means = products[:, 0, 1:] / masses[:, None]
     covariances = products[:, 1:, 1:] / masses[:, None, None] - means[:, :, None] * means[:, None, :]
-    covariances += VARIANCE_FLOOR * np.eye(width)
-    improved = Mixture(mixture.scaling, masses / masses.sum(), means, covariances)
+    variances, axes = np.linalg.eigh(covariances)
+    floored = (axes * np.maximum(variances, VARIANCE_FLOOR)[:, None, :]) @ axes.transpose(0, 2, 1)
+    improved = Mixture(mixture.scaling, masses / masses.sum(), means, floored)
     return improved, totals[-1] / masses.sum()
 
 

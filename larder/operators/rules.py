@@ -72,7 +72,8 @@ def threshold_rules(
         root = _grow(rows, features, k)
         leaves = root.leaves()
         leaf = F.expr(_leaf_number(root, features, iter(range(len(leaves)))))
-        for number, cluster_id, count in rows.groupBy(leaf, "cluster_id").count().collect():
+        counts = rows.withColumn("_leaf", leaf).groupBy("_leaf", "cluster_id").count()
+        for number, cluster_id, count in counts.collect():
             leaves[number].clusters[cluster_id] = count
 
     _prune(root, max_rules)

@@ -55,7 +55,8 @@ def frequent_words(lines: DataFrame, share: float = 0.001, text: str = "value")
         F.expr(f"approx_top_k_accumulate(word, {counters})").alias("sketch"),
         F.count("*").alias("total_words"),
     )
-    merged = partial.agg(
+    # Spark cannot combine zero sketches. Under a grouping key, no input gives no row instead.
+    merged = partial.groupBy(F.lit("all").alias("scope")).agg(
         F.expr(f"approx_top_k_combine(sketch, {counters})").alias("sketch"),
         F.sum("total_words").alias("total_words"),
     )

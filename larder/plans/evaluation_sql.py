@@ -56,18 +56,24 @@ PRODUCT_SILHOUETTES = f"""
     FROM {_silhouettes(LABELLED_PRODUCTS)}
 """
 
-_EMBEDDING_POINTS = """(
-    WITH usable AS (
-        SELECT 0 AS run_id, vec_id AS row_id, label AS cluster_id, embedding::DOUBLE[] AS point
-        FROM embeddings
-        WHERE label IS NOT NULL AND len(point) > 0
-            AND len(list_filter(point, lambda x: isfinite(x))) = len(point)
-    )
-    FROM usable WHERE len(point) = (
-        SELECT len(point) AS width FROM usable GROUP BY width ORDER BY count(*) DESC, width DESC
-        LIMIT 1
-    )
-)"""
+
+def usable_embeddings(condition: str) -> str:
+    """Of the rows that meet a condition, the finite vectors of the most common length."""
+    return f"""(
+        WITH usable AS (
+            SELECT 0 AS run_id, vec_id AS row_id, label AS cluster_id, embedding::DOUBLE[] AS point
+            FROM embeddings
+            WHERE {condition} AND len(point) > 0
+                AND len(list_filter(point, lambda x: isfinite(x))) = len(point)
+        )
+        FROM usable WHERE len(point) = (
+            SELECT len(point) AS width FROM usable
+            GROUP BY width ORDER BY count(*) DESC, width DESC LIMIT 1
+        )
+    )"""
+
+
+_EMBEDDING_POINTS = usable_embeddings("label IS NOT NULL")
 
 EMBEDDING_SILHOUETTES = f"""
     SELECT cluster_id AS label, count(*) AS row_count, avg(score) AS silhouette,

@@ -37,7 +37,8 @@ def write_report(report: DataFrame, path: str, order_by: list[str]) -> DataFrame
     """Write a report of a few rows per cluster as one sorted CSV file, and read it back."""
     write_delimited(report.repartition(1).sortWithinPartitions(*order_by), path)
     reader = report.sparkSession.read.schema(report.schema)
-    return reader.csv(str(path), header=True, multiLine=True).orderBy(*order_by)
+    # Unless null has a marker of its own, the reader takes a quoted empty text for null too.
+    return reader.csv(str(path), header=True, multiLine=True, nullValue="\0").orderBy(*order_by)
 
 
 def write_record(record: DataFrame, path: str) -> DataFrame:

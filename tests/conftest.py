@@ -14,6 +14,12 @@ def spark():
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "UTC",
         "spark.driver.memory": "4g",
+        # Tests are many short queries, which never pay back the optimizing compiler's work.
+        "spark.driver.extraJavaOptions": (
+            "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m "
+            "-XX:+UseParallelGC -XX:+UseTransparentHugePages"
+        ),
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
     }
@@ -52,3 +58,17 @@ def empty(tmp_path_factory):
 def tables(request):
     """The folder of the fixture that an indirect parameter names."""
     return request.getfixturevalue(request.param)
+
+
+@pytest.fixture
+def configure(spark):
+    """Change session settings until the end of the test."""
+    previous = {}
+
+    def change(key: str, value) -> None:
+        previous.setdefault(key, spark.conf.get(key))
+        spark.conf.set(key, value)
+
+    yield change
+    for key, value in previous.items():
+        spark.conf.set(key, value)

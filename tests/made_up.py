@@ -8,6 +8,8 @@ from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from larder.features import NUTRIENTS
 
@@ -79,12 +81,20 @@ SPACES = [" ", " ", "  ", "\t", "\x0b", "\f", " \t "]
 
 def write(folder: Path, tables: dict[str, list[dict]]) -> str:
     """Store every table as Parquet. Those not given are empty, and absent values are null."""
-    for name, fields in SCHEMAS.items():
-        table = pa.Table.from_pylist(tables.get(name, []), pa.schema(fields))
-        pq.write_table(table, folder / f"{name}.parquet")
+    for name in SCHEMAS:
+        pq.write_table(table(name, tables.get(name, [])), folder / f"{name}.parquet")
     return str(folder)
 
 
+def table(name: str, rows: list[dict]) -> pa.Table:
+    return pa.Table.from_pylist(rows, pa.schema(SCHEMAS[name]))
+
+
+def frame(spark: SparkSession, name: str, rows: list[dict]) -> DataFrame:
+    arrow = table(name, rows)
+    return spark.createDataFrame(arrow, from_arrow_schema(arrow.schema, prefer_timestamp_ntz=True))
+
+
 def nutrients(values) -> dict[str, str]:
     return dict(zip(FEATURES, map(str, values), strict=True))
 

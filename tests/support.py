@@ -10,6 +10,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from larder import ClusterModel
 from larder.plans import inputs_sql
 from tests.made_up import FEATURES, SCHEMAS
 
@@ -123,3 +124,20 @@ def pairwise_silhouettes(points: np.ndarray, labels: np.ndarray, squared: bool =
     means = np.divide(distances @ is_own, others, out=np.full(others.shape, np.nan), where=others > 0)
     a, b = means[is_own], np.where(is_own, np.inf, means).min(axis=1)
     return np.divide(b - a, np.maximum(a, b), out=np.zeros(len(a)), where=np.abs(b - a) > 0)
+
+
+def weekly_centres(tables: str, model: ClusterModel) -> np.ndarray:
+    """Each centre's id, weight and coordinates after following the edits one week at a time."""
+    weeks = f"""
+        SELECT list(point) FROM {inputs_sql.labelled(inputs_sql.CLEAN_UPDATES)}
+        GROUP BY date_trunc('week', received_at) ORDER BY min(received_at)
+    """
+    centres, weights = np.array(model.centres), np.ones(model.k)
+    for (points,) in tuples(run_sql(tables, weeks)):
+        labels, weights = nearest(np.array(points), centres), weights / 2
+        for label in set(labels):
+            members = np.array(points)[labels == label]
+            total = weights[label] * centres[label] + members.sum(axis=0)
+            weights[label] += len(members)
+            centres[label] = total / weights[label]
+    return np.column_stack([range(model.k), weights, centres])

@@ -16,6 +16,9 @@ _QUOTED = r'"(.*?)(?:(?<!\\)"|\z)'
 # keeps the pattern constant, so that it is compiled once and not once per row.
 _FIELD = rf"(?s)\G(.)((?:{_QUOTED})?+.*?)(?=\1|\z)"
 
+# These mean themselves as a pattern, so a line without quotes splits at them several times faster.
+_LITERAL_SEPARATORS = ["\t", ",", ";"]
+
 
 def is_blank(line: Column) -> Column:
     """Whether a line holds nothing but spaces and tabs."""
@@ -24,7 +27,9 @@ def is_blank(line: Column) -> Column:
 
 def split_fields(line: Column, separator: Column) -> Column:
     """A line's fields, still quoted. Only a quote that starts a field hides separators."""
-    return F.regexp_extract_all(F.concat(separator, line), F.lit(_FIELD), 2)
+    is_plain = separator.isin(_LITERAL_SEPARATORS) & ~line.contains('"')
+    matched = F.regexp_extract_all(F.concat(separator, line), F.lit(_FIELD), 2)
+    return F.when(is_plain, F.split(line, separator)).otherwise(matched)
 
 
 def field_value(field: Column) -> Column:

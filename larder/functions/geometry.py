@@ -6,6 +6,7 @@ JVM in one call, where the same expression made of ``Column`` objects would take
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Sequence
 
 from larder.functions.names import quote
@@ -14,7 +15,7 @@ from larder.model import Scaling
 
 def double(value: float) -> str:
     """A literal that reads back as exactly this double."""
-    return f"({float(value)!r}D)"
+    return f"({float(value)!r}D)" if math.isfinite(value) else f"double('{value}')"
 
 
 def doubles(values: Iterable[float]) -> list[str]:

@@ -5,6 +5,9 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 
+# The most distances that a task holds at a time, so that they stay in the CPU cache.
+DISTANCES_AT_ONCE = 1 << 17
+
 
 def to_matrix(lists: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
     """An Arrow column of equally long lists as a matrix. Null elements become NaN."""
@@ -38,6 +41,21 @@ def fast_squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarra
     return np.maximum(total, 0, out=total)
 
 
+def mean_distances(points: np.ndarray, members: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Each point's mean plain distance to weighted members, good to about three digits."""
+    origin = weights @ members
+    x, y = points - origin, members - origin
+    # With the squared lengths as two more coordinates, one product gives the squared distances.
+    left = np.float32(np.column_stack([x, np.square(x).sum(axis=1), np.ones(len(x))]))
+    right = np.float32(np.vstack([-2 * y.T, np.ones(len(y)), np.square(y).sum(axis=1)]))
+    shares, means = np.float32(weights), np.empty(len(points))
+    step = max(1, DISTANCES_AT_ONCE // len(members))
+    for start in range(0, len(points), step):
+        squared = left[start : start + step] @ right
+        means[start : start + step] = np.sqrt(np.abs(squared, out=squared), out=squared) @ shares
+    return means
+
+
 def sums_by_label(labels: np.ndarray, values: np.ndarray, label_count: int) -> np.ndarray:
     """The sum of each column of ``values`` over the points of each label."""
     sums = [np.bincount(labels, weights=column, minlength=label_count) for column in values.T]

@@ -6,6 +6,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from larder.features import Feature
+from larder.functions.geometry import double
+from larder.functions.names import quote
 
 # A bare cast also takes Java literals, reading "5f" as 5 and "0x1p3" as 8. Limiting the
 # alphabet shuts those out, and is much cheaper than spelling out the whole grammar.
@@ -34,13 +36,13 @@ def parse_double_strictly(text: Column, name: str) -> Column:
     return F.coalesce(parse_double(text), F.when(text.isNotNull(), F.raise_error(complaint)))
 
 
-def is_number(value: Column) -> Column:
-    return value.isNotNull() & ~F.isnan(value)
+def is_within_bounds(*features: Feature) -> Column:
+    """Whether these parsed features all lie within their bounds, with null as unknown.
 
-
-def is_within_bounds(value: Column, feature: Feature) -> Column:
-    """Null for null. NaN sorts above every number in Spark, so it is never within bounds."""
-    return value.between(float(feature.low), float(feature.high))
+    NaN sorts above every number in Spark, so it is never within bounds.
+    """
+    tests = (f"{quote(f.name)} BETWEEN {double(f.low)} AND {double(f.high)}" for f in features)
+    return F.expr(" AND ".join(tests))
 
 
 def value_class(text: Column, value: Column, feature: Feature) -> Column:

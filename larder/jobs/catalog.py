@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.features import NUTRIENTS
@@ -10,11 +10,10 @@ from larder.functions.names import prefixed
 from larder.model import ClusterModel
 from larder.operators import versions
 from larder.operators.cleaning import parse_features
-from larder.operators.joins import Lookup
 from larder.sources.loads import LoadedTable
 from larder.sources.models import pin_model
 from larder.sources.schemas import feature_fields
-from larder.sources.scratch import materialize
+from larder.sources.scratch import cached
 
 EXPORT_LOAD = "export"
 
@@ -82,23 +81,29 @@ class ClusterSummary:
         return self._table.read_companion("sums", self.SUMS)
 
     def _add(self, load_id: str, load: DataFrame) -> bool:
-        applied = self._table.applied_loads()
-        if load_id in applied:
+        if load_id in self._table.applied_loads():
             return False
         scored = versions.score_versions(parse_features(load), self._model)
-        incoming = scored.select("code", *versions.VERSION_ORDER, "cluster_id", *NUTRIENTS.names)
-
-        replaced = incoming.limit(0)
-        if applied:
-            codes = Lookup(load.select("code").distinct(), ["code"])
-            replaced = materialize(self._table.read(narrow=codes.attach_to))
-        current = materialize(versions.latest_versions(incoming.unionByName(replaced)))
-
-        terms = self._sums().union(self._terms(current, 1)).union(self._terms(replaced, -1))
-        sums = terms.groupBy("cluster_id").agg(*(F.sum(n).alias(n) for n in terms.columns[1:]))
-        return self._table.apply(load_id, current, sums=sums.where("cluster_count > 0"))
-
-    def _terms(self, rows: DataFrame, sign: int) -> DataFrame:
-        values = [(sign * F.col(name)).cast(self.EXACT).alias(name) for name in NUTRIENTS.names]
-        counted = rows.where(F.col("cluster_id").isNotNull())
-        return counted.select("cluster_id", F.lit(sign).alias("cluster_count"), *values)
+        kept = scored.select("code", *versions.VERSION_ORDER, "cluster_id", *NUTRIENTS.names)
+        with cached(versions.latest_versions(kept)) as arrived:
+            # Once it knows their size, Spark sends few codes to the table instead of shuffling it.
+            arrived.count()
+            stored = self._table.read(narrow=lambda rows: rows.join(arrived, "code", "left_semi"))
+            terms = self._sums().union(self._changes(stored, arrived))
+            sums = terms.groupBy("cluster_id").agg(*(F.sum(n).alias(n) for n in terms.columns[1:]))
+            return self._table.apply(load_id, arrived, sums=sums.where("cluster_count > 0"))
+
+    def _changes(self, stored: DataFrame, arrived: DataFrame) -> DataFrame:
+        """Terms that add each code's winning version to the sums, and take its stored one out."""
+
+        def term(sign: int) -> Column:
+            values = (f"cast({sign} * {n} AS {self.EXACT}) AS {n}" for n in NUTRIENTS.names)
+            return F.expr(f"struct(cluster_id, {sign} AS cluster_count, {', '.join(values)})")
+
+        contenders = stored.withColumn("withdrawn", term(-1)).unionByName(
+            arrived, allowMissingColumns=True
+        )
+        winner = F.max_by(term(1), F.struct(*versions.VERSION_ORDER))
+        withdrawn = F.first("withdrawn", ignorenulls=True)
+        terms = contenders.groupBy("code").agg(F.array(winner, withdrawn).alias("terms"))
+        return terms.select(F.inline("terms")).where(F.col("cluster_id").isNotNull())

@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from larder.operators import words
 from larder.sources.files import read_text
 from larder.sources.loads import LoadedTable
-from larder.sources.tables import small_table, spread, write_table
+from larder.sources.tables import small_table, write_table
 
 
 def run_word_count(spark: SparkSession, input_path: str, top: int = words.TOP_WORDS) -> DataFrame:
     """Print and return the most frequent words of the text files under a path."""
-    ranked = words.top_words(words.count_words(spread(read_text(spark, input_path))), top)
+    ranked = words.top_words(words.count_words(read_text(spark, input_path)), top)
     report = small_table(spark, ranked.collect(), ranked.schema)
     report.show(top, truncate=False)
     return report

@@ -2,22 +2,16 @@
 
 from __future__ import annotations
 
-import operator
 from collections.abc import Iterable, Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from larder.features import NUTRIENTS, FeatureSpec
-from larder.functions.names import column, columns
-from larder.functions.numbers import (
-    is_number,
-    is_within_bounds,
-    parse_double,
-    parse_double_strictly,
-)
+from larder.functions.names import column, columns, quote
+from larder.functions.numbers import is_within_bounds, parse_double, parse_double_strictly
+from larder.operators.rowwise import with_fenced_columns
 
 
 class MissingColumnsError(ValueError):
@@ -55,19 +49,6 @@ def project_columns(
     return require_columns(rows, wanted).select(*columns(wanted))
 
 
-def with_fenced_columns(rows: DataFrame, values: dict[str, Column]) -> DataFrame:
-    """Like ``withColumns``, for costly values that a later filter will test.
-
-    Catalyst moves a filter below a projection by copying the expressions into it, and then
-    evaluates them once per comparison. It cannot move a filter below a generator, so the values
-    are passed through one that yields a single row.
-    """
-    names = list(dict.fromkeys([*rows.columns, *values]))
-    others = [name for name in names if name not in values]
-    fence = F.inline(F.array(F.struct(*columns(values))))
-    return rows.withColumns(values).select(*columns(others), fence).select(*columns(names))
-
-
 def parse_features(
     rows: DataFrame, spec: FeatureSpec = NUTRIENTS, *, strict: bool = False
 ) -> DataFrame:
@@ -88,12 +69,12 @@ def parse_features(
 
 def is_complete(spec: FeatureSpec = NUTRIENTS) -> Column:
     """Whether every parsed feature is a number. Infinity is one; null and NaN are not."""
-    return _all(is_number(column(name)) for name in spec.names)
+    return _all(f"{name} IS NOT NULL AND NOT isnan({name})" for name in map(quote, spec.names))
 
 
 def is_clean(spec: FeatureSpec = NUTRIENTS) -> Column:
     """Whether every parsed feature lies within its bounds. Never null."""
-    return _in_bounds(spec).eqNullSafe(True)
+    return is_within_bounds(*spec.features).eqNullSafe(True)
 
 
 def drop_incomplete(parsed: DataFrame, spec: FeatureSpec = NUTRIENTS) -> DataFrame:
@@ -101,7 +82,7 @@ def drop_incomplete(parsed: DataFrame, spec: FeatureSpec = NUTRIENTS) -> DataFra
 
 
 def drop_out_of_range(parsed: DataFrame, spec: FeatureSpec = NUTRIENTS) -> DataFrame:
-    return parsed.where(_in_bounds(spec))
+    return parsed.where(is_within_bounds(*spec.features))
 
 
 def clean(rows: DataFrame, spec: FeatureSpec = NUTRIENTS, *, strict: bool = False) -> DataFrame:
@@ -112,20 +93,16 @@ def clean(rows: DataFrame, spec: FeatureSpec = NUTRIENTS, *, strict: bool = Fals
     require_columns(rows, spec.names)
     if not strict:
         # This test reaches the scan, and spares parsing the many rows without nutrients.
-        rows = rows.where(_all(column(name).isNotNull() for name in spec.names))
+        rows = rows.where(_all(f"{quote(name)} IS NOT NULL" for name in spec.names))
     return drop_out_of_range(parse_features(rows, spec, strict=strict), spec)
 
 
 def blank_unusable(parsed: DataFrame, spec: FeatureSpec = NUTRIENTS) -> DataFrame:
     """Keep every row, but set each feature that is NaN or out of bounds to null."""
     return parsed.withColumns(
-        {f.name: F.when(is_within_bounds(column(f.name), f), column(f.name)) for f in spec.features}
+        {f.name: F.when(is_within_bounds(f), column(f.name)) for f in spec.features}
     )
 
 
-def _in_bounds(spec: FeatureSpec) -> Column:
-    return _all(is_within_bounds(column(feature.name), feature) for feature in spec.features)
-
-
-def _all(conditions: Iterable[Column]) -> Column:
-    return reduce(operator.and_, conditions)
+def _all(conditions: Iterable[str]) -> Column:
+    return F.expr(" AND ".join(conditions))

@@ -83,19 +83,11 @@ def agreement(labelled: DataFrame, other: str) -> DataFrame:
     mutual information over the mean entropy; each is null where its divisor is 0. Everything
     is summed from the contingency table inside Spark, so ``other`` may have any number of values.
     """
-    cells = (
-        labelled.select(
-            column(other).alias("category"), F.posexplode("cluster_ids").alias("model_index", "cluster")
-        )
-        .groupBy("model_index", "cluster", "category")
-        .count()
-    )
-    margins = cells.groupingSets(
-        [("model_index", "cluster", "category"), ("model_index", "cluster"), ("model_index", "category")],
-        "model_index",
-        "cluster",
-        "category",
-    ).agg(
+    labels = F.posexplode("cluster_ids").alias("model_index", "cluster")
+    keys = ["model_index", "cluster", "category"]
+    cells = labelled.select(column(other).alias("category"), labels).groupBy(*keys).count()
+    levels = [keys, ["model_index", "cluster"], ["model_index", "category"]]
+    margins = cells.groupingSets(levels, *keys).agg(
         F.grouping_id().alias("level"),
         F.sum("count").alias("size"),
         F.max("count").alias("largest"),

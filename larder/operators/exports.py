@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 from larder.features import NUTRIENTS, FeatureSpec
 from larder.functions.delimited import field_value, is_blank, split_fields
 from larder.functions.names import columns
-from larder.operators.cleaning import with_fenced_columns
 from larder.operators.joins import attach
 from larder.operators.kmeans import DEFAULT_K
 from larder.operators.quality import row_funnel
+from larder.operators.rowwise import with_fenced_columns
 from larder.sources.scratch import materialize
 
 

@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from larder.functions.geometry import squared_distance
 from larder.functions.names import column, columns, quote
-from larder.operators.cleaning import with_fenced_columns
 from larder.operators.joins import Lookup, attach, join_on
 from larder.operators.lloyd import MAX_ITERATIONS
+from larder.operators.rowwise import with_fenced_columns
 from larder.operators.sampling import DEFAULT_SEED
 from larder.operators.scoring import smallest
 from larder.operators.seeding import starting_centres

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from larder.functions.names import column, columns
@@ -30,10 +30,11 @@ class Lookup:
     """
 
     def __init__(self, table: DataFrame, on: Sequence[str]):
-        self.table = materialize(table)
+        measured = Observation()
+        size = F.sum(F.octet_length(F.struct("*").cast("string")) + _ROW_OVERHEAD_BYTES)
+        self.table = materialize(table.observe(measured, size.alias("bytes")))
         self.on = list(on)
-        row_bytes = F.octet_length(F.struct("*").cast("string")) + _ROW_OVERHEAD_BYTES
-        self.size_in_bytes = self.table.select(F.sum(row_bytes)).first()[0] or 0
+        self.size_in_bytes = measured.get.get("bytes") or 0
 
     def attach_to(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """Join ``rows`` to the table; ``how`` is ``inner`` or ``left``."""

@@ -93,8 +93,8 @@ def _iterate(points: PackedPoints, mixture: Mixture) -> tuple[Mixture, float]:
     products = totals[:-1].reshape(k, width + 1, width + 1)
     masses = np.maximum(products[:, 0, 0], np.finfo(float).tiny)
     means = products[:, 0, 1:] / masses[:, None]
-    covariances = products[:, 1:, 1:] / masses[:, None, None] - means[:, :, None] * means[:, None, :]
-    variances, axes = np.linalg.eigh(covariances)
+    second_moments = products[:, 1:, 1:] / masses[:, None, None]
+    variances, axes = np.linalg.eigh(second_moments - means[:, :, None] * means[:, None, :])
     floored = (axes * np.maximum(variances, VARIANCE_FLOOR)[:, None, :]) @ axes.transpose(0, 2, 1)
     improved = Mixture(mixture.scaling, masses / masses.sum(), means, floored)
     return improved, totals[-1] / masses.sum()

@@ -47,9 +47,8 @@ def nearest_neighbours(
     """
     points = rows.select(column(key).cast("long").alias("id"), *columns(coordinates))
     residents = materialize(top_per_group(points, coordinates, ["id"], count + 1))
-    searched = _search_cells(
-        residents.select("id", F.array(*columns(coordinates)).alias("point")), len(coordinates), count
-    )
+    point = F.array(*columns(coordinates)).alias("point")
+    searched = _search_cells(residents.select("id", point), len(coordinates), count)
 
     crowds = (
         residents.groupBy(*columns(coordinates))
@@ -60,7 +59,7 @@ def nearest_neighbours(
         attach(points, crowds, coordinates)
         .where(F.col("id") > F.col("first_ids")[count])
         .select("id", F.posexplode(F.slice("first_ids", 1, count)).alias("index", "neighbour"))
-        .select("id", (F.col("index") + 1).alias("position"), "neighbour", F.lit(0.0).alias("squared"))
+        .selectExpr("id", "index + 1 AS position", "neighbour", "0D AS squared")
     )
     return searched.unionByName(copies).select(
         F.col("id").alias(key),
@@ -79,18 +78,12 @@ def _search_cells(residents: DataFrame, width: int, count: int) -> DataFrame:
 
     def search_home(table: pa.Table) -> pa.Table:
         neighbours, squared = _nearest(table, table, np.inf, width, count)
-        reach = squared.max(axis=1)
-        home = table["cell"][0].as_py()
-        visits = [(c, near) for c, near in cells.within(to_matrix(table["point"], width), reach) if c != home]
-        visitors = np.concatenate([near for _, near in visits] + [np.empty(0, np.int64)])
-        hosts = np.repeat(np.int32([c for c, _ in visits]), [len(near) for _, near in visits])
-        offsets = np.append(0, np.bincount(visitors, minlength=len(table)).cumsum())
         return pa.table(
             {
                 **{name: table[name] for name in ("id", "point", "cell")},
                 "neighbours": to_lists(neighbours),
                 "squared": to_lists(squared),
-                "visits": pa.ListArray.from_arrays(np.int32(offsets), hosts[visitors.argsort()]),
+                "visits": _cells_to_visit(table, cells, squared.max(axis=1), width),
             }
         )
 
@@ -132,6 +125,19 @@ def _draw_cells(residents: DataFrame, width: int) -> KDTree:
     return KDTree(to_matrix(sample["point"], width), SAMPLE_ROWS_PER_CELL)
 
 
+def _cells_to_visit(rows: pa.Table, cells: KDTree, reach: np.ndarray, width: int) -> pa.ListArray:
+    """For each row of one cell, the other cells that come within its squared reach."""
+    home = rows["cell"][0].as_py()
+    visitors, hosts = [np.empty(0, np.int64)], [np.empty(0, np.int32)]
+    for cell, near in cells.within(to_matrix(rows["point"], width), reach):
+        if cell != home:
+            visitors.append(near)
+            hosts.append(np.full(len(near), cell, np.int32))
+    visitors, hosts = np.concatenate(visitors), np.concatenate(hosts)
+    offsets = np.append(0, np.bincount(visitors, minlength=len(rows)).cumsum())
+    return pa.ListArray.from_arrays(np.int32(offsets), hosts[visitors.argsort()])
+
+
 def _nearest(
     queries: pa.Table, candidates: pa.Table, reach: np.ndarray | float, width: int, count: int
 ) -> tuple[np.ndarray, np.ndarray]:

@@ -65,7 +65,7 @@ def feature_profile(rows: DataFrame, spec: FeatureSpec = NUTRIENTS) -> DataFrame
     profiles = []
     for feature in spec.features:
         kind = _value_class(feature)
-        is_valid = numbers.is_within_bounds(column(feature.name), feature)
+        is_valid = numbers.is_within_bounds(feature)
         valid_value = F.when(is_valid, column(feature.name))
         profiles.append(
             F.struct(
@@ -166,4 +166,4 @@ def _value_class(feature: Feature) -> Column:
 
 
 def _is_unusable(feature: Feature) -> Column:
-    return ~numbers.is_within_bounds(column(feature.name), feature).eqNullSafe(True)
+    return ~numbers.is_within_bounds(feature).eqNullSafe(True)

@@ -54,10 +54,6 @@ class OrderedGroups:
     def rows(self) -> DataFrame:
         return self._rows.drop(BLOCK)
 
-    def add_column(self, name: str, value: Column) -> OrderedGroups:
-        self._rows = self._rows.withColumn(name, value)
-        return self
-
     def add_previous(self, name: str, value: Column) -> OrderedGroups:
         """Add the ``value`` of the row before, which is null in a group's first row."""
         rows = self._rows.withColumn("_value", value).withColumns(
@@ -77,7 +73,7 @@ class OrderedGroups:
         return self
 
     def add_running_sums(self, **values: Column) -> OrderedGroups:
-        """Add each value's sum up to the row as ``<name>``, and over the group as ``total_<name>``."""
+        """Add each value's sum so far as ``<name>``, and over the group as ``total_<name>``."""
         whole = (Window.unboundedPreceding, Window.unboundedFollowing)
         so_far = (Window.unboundedPreceding, Window.currentRow)
         sums = self._rows.groupBy(*columns(self._keys)).agg(

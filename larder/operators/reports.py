@@ -24,7 +24,9 @@ from larder.sources.tables import small_table
 _NAME_BUCKETS = 1024
 
 
-def cluster_stats(assigned: DataFrame, features: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+def cluster_stats(
+    assigned: DataFrame, features: Sequence[str], by: Sequence[str] = ()
+) -> DataFrame:
     """Each occupied cluster's size and feature means, in original units."""
     means = [F.avg(column(f)).alias(name) for f, name in zip(features, prefixed("avg", features))]
     return assigned.groupBy(*columns(by), "cluster_id").agg(
@@ -99,9 +101,12 @@ def cluster_outliers(assigned: DataFrame, model: ClusterModel, deviations: float
 def cluster_keywords(
     assigned: DataFrame, text: str, min_products: int = 5, count: int = TOP_WORDS
 ) -> DataFrame:
-    """The words most particular to each cluster: those with the highest ``share`` of their
-    ``products`` in it, among words that at least ``min_products`` of its rows contain."""
-    uses = assigned.select("cluster_id", F.explode(F.array_distinct(words(column(text)))).alias("word"))
+    """The words most particular to each cluster: those with the highest ``share`` of rows in it.
+
+    ``products`` counts the cluster's rows that contain a word, and must reach ``min_products``.
+    """
+    distinct_words = F.array_distinct(words(column(text)))
+    uses = assigned.select("cluster_id", F.explode(distinct_words).alias("word"))
     counts = uses.groupBy("cluster_id", "word").agg(F.count("*").alias("products"))
     share = F.col("products") / F.sum("products").over(Window.partitionBy("word"))
     candidates = counts.withColumn("share", share).where(F.col("products") >= min_products)
@@ -129,7 +134,7 @@ def sizes_under_models(rows: DataFrame, models: Sequence[ClusterModel]) -> DataF
         [(index, m.run_id, cluster) for index, m in enumerate(models) for cluster in range(m.k)],
         "model_index int, run_id string, cluster_id int",
     )
-    sizes = clusters.join(counts, ["model_index", "cluster_id"], "left").fillna(0, ["cluster_count"])
+    sizes = clusters.join(counts, ["model_index", "cluster_id"], "left").fillna(0, "cluster_count")
     total = F.sum("cluster_count").over(Window.partitionBy("model_index"))
     share = F.try_divide("cluster_count", total).alias("share")
     return sizes.select("run_id", "cluster_id", "cluster_count", share)

@@ -14,7 +14,8 @@ from larder.functions import geometry
 from larder.functions.matrices import to_matrix
 from larder.functions.names import column, columns, quote
 from larder.model import ClusterModel
-from larder.operators.cleaning import blank_unusable, parse_features, with_fenced_columns
+from larder.operators.cleaning import blank_unusable, parse_features
+from larder.operators.rowwise import with_fenced_columns
 from larder.operators.statistics import scaled_names, standardize
 
 # Past these sizes, unrolled distances outgrow the largest method that the JVM will compile and

@@ -25,6 +25,8 @@ from larder.sources.tables import small_table
 # Candidates for k stop once an iteration lowers their cost by less than this share.
 MIN_GAIN = 0.001
 
+_FIT = "centres array<array<double>>, cost double"
+
 
 @dataclass(frozen=True)
 class Selection:
@@ -65,7 +67,7 @@ def choose_k(
         (k, model.centres, score.cost, score.silhouette, k == ks[best])
         for k, model, score in zip(ks, models, scores)
     ]
-    schema = "k int, centres array<array<double>>, cost double, silhouette double, is_best boolean"
+    schema = f"k int, {_FIT}, silhouette double, is_best boolean"
     return Selection(models[best], small_table(rows.sparkSession, candidates, schema))
 
 
@@ -90,12 +92,12 @@ def choose_seed(
         best = costs.index(min(costs))
         labelled = assign_with_each(rows, models).withColumn("best", F.col("cluster_ids")[best])
         # The index is undefined only for groupings that are both trivial and therefore equal.
-        indices = agreement(labelled, "best").select("model_index", F.ifnull("adjusted_rand", F.lit(1.0)))
+        indices = agreement(labelled, "best").select("model_index", "adjusted_rand").fillna(1.0)
         rand = dict(indices.collect())
 
     candidates = [
         (seed, model.centres, cost, index == best, rand[index])
         for index, (seed, model, cost) in enumerate(zip(seeds, models, costs))
     ]
-    schema = "seed int, centres array<array<double>>, cost double, is_best boolean, adjusted_rand double"
+    schema = f"seed int, {_FIT}, is_best boolean, adjusted_rand double"
     return Selection(models[best], small_table(rows.sparkSession, candidates, schema))

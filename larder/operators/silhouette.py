@@ -11,33 +11,24 @@ Under squared distances those means follow exactly from each label's moments: th
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from larder.functions import geometry
-from larder.functions.matrices import fast_squared_distances, squared_distances, to_matrix
+from larder.functions.matrices import DISTANCES_AT_ONCE, fast_squared_distances, to_matrix
 from larder.functions.names import column, columns
 from larder.operators import joins
-from larder.operators.sampling import DEFAULT_SEED, coreset
 from larder.operators.scoring import can_unroll, smallest
 from larder.sources.scratch import materialize
 
 # Means that differ by less than this are rounding noise around equal points.
 EQUAL_WITHIN = 1e-22
 
-# The summary of each cluster for plain distances, which gives errors of about 0.005.
-SUMMARY_ROWS = 2048
-
-# The most distances that a task holds at a time.
-_DISTANCES_AT_ONCE = 1 << 17
-
 
 def silhouette_values(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """The silhouettes of points; ``a`` is NaN for a point alone in its label."""
@@ -55,7 +46,8 @@ def row_silhouettes(rows: DataFrame, vector: str, label: str) -> DataFrame:
 
     ``vector`` is an array column of one length, and ``label`` an integer that is never null.
     """
-    summary = Summarizer.metrics("count", "mean", "variance").summary(array_to_vector(column(vector)))
+    metrics = Summarizer.metrics("count", "mean", "variance")
+    summary = metrics.summary(array_to_vector(column(vector)))
     variance = F.aggregate(vector_to_array(F.col("s.variance")), F.lit(0.0), lambda a, b: a + b)
     moments = materialize(
         rows.groupBy(column(label).alias("label"))
@@ -99,7 +91,8 @@ def _compare_unrolled(
     )
     own, others = [], []
     for value, count, mean, variance in groups:
-        distance = f"{geometry.squared_distance(point, geometry.doubles(mean))} + {geometry.double(variance)}"
+        to_mean = geometry.squared_distance(point, geometry.doubles(mean))
+        distance = f"{to_mean} + {geometry.double(variance)}"
         scale = geometry.double(count / (count - 1)) if count > 1 else "NULL"
         own.append(f"WHEN {value} THEN ({distance}) * {scale}")
         others.append(f"if(_label = {value}, double('Infinity'), {distance})")
@@ -124,11 +117,13 @@ def _compare_in_slices(
         part = moments.where(F.pmod(F.xxhash64("label"), F.lit(slices)) == number).toArrow()
         if not len(part):
             continue
-        found = _comparison(part.sort_by("label"), width)(column(label).cast("long"), column(vector))
+        compare = _comparison(part.sort_by("label"), width)
+        found = compare(column(label).cast("long"), column(vector))
+        best = F.struct(found["b"].alias("b"), found["label"].alias("label"))
         compared = compared.withColumns(
             {
                 "_a": F.coalesce("_a", F.nanvl(found["a"], F.lit(None))),
-                "_best": F.least("_best", F.struct(found["b"].alias("b"), found["label"].alias("label"))),
+                "_best": F.least("_best", best),
             }
         )
         if slices > 1:
@@ -141,7 +136,7 @@ def _comparison(moments: pa.Table, width: int):
     means = to_matrix(moments["mean"], width)
     variances = moments["variance"].to_numpy()
     scales = own_scale(moments["count"].to_numpy())
-    step = max(64, _DISTANCES_AT_ONCE // len(labels))
+    step = max(64, DISTANCES_AT_ONCE // len(labels))
 
     @F.arrow_udf("a double, b double, label long")
     def compare_with_labels(own_labels: pa.Array, vectors: pa.Array) -> pa.Array:
@@ -175,54 +170,3 @@ def label_silhouettes(rows: DataFrame, vector: str, label: str) -> DataFrame:
     weighted = F.sum(F.col("silhouette") * F.col("row_count"))
     overall = labels.agg(F.try_divide(weighted, F.sum("row_count"))).first()[0]
     return labels.withColumn("overall_silhouette", F.lit(overall).cast("double"))
-
-
-def estimate_plain_silhouettes(
-    assigned: DataFrame, coordinates: Sequence[str], key: str, seed: int = DEFAULT_SEED
-) -> DataFrame:
-    """Each cluster's size and its mean silhouette under plain, unsquared distances.
-
-    No moments give those means. Every row is scored against a weighted summary of each cluster
-    instead, so the result is exact for clusters of up to ``SUMMARY_ROWS`` and an estimate for
-    larger ones. The summaries are bounded by the model's size and travel with the tasks.
-    """
-    sample = coreset(assigned, ["cluster_id"], coordinates, key, SUMMARY_ROWS, seed).toArrow()
-    cluster_ids = np.unique(sample["cluster_id"].to_numpy())
-    counted = assigned.groupBy("cluster_id")
-    if len(cluster_ids) < 2:
-        return counted.agg(
-            F.count("*").alias("cluster_count"), F.lit(None).cast("double").alias("silhouette")
-        )
-
-    members, weights, counts = [], [], []
-    for cluster_id in cluster_ids:
-        part = sample.filter(pc.equal(sample["cluster_id"], cluster_id))
-        members.append(np.column_stack([part[name].to_numpy() for name in coordinates]))
-        weights.append(part["weight"].to_numpy() / part["weight"].to_numpy().sum())
-        counts.append(part["group_rows"][0].as_py())
-    scales = own_scale(np.array(counts))
-    means = np.array([w @ m for w, m in zip(weights, members)])
-    variances = np.array([w @ np.square(m - c).sum(1) for w, m, c in zip(weights, members, means)])
-    step = max(1, _DISTANCES_AT_ONCE // SUMMARY_ROWS)
-
-    @F.arrow_udf("double")
-    def plain_silhouette(labels: pa.Array, vectors: pa.Array) -> pa.Array:
-        points = to_matrix(vectors, means.shape[1])
-        own = np.searchsorted(cluster_ids, labels.to_numpy())
-        is_own = np.arange(len(means))[:, None] == own
-        # By Jensen's inequality a mean distance lies between these two. That rules out most
-        # clusters as the neighbour before any of their members is looked at.
-        lower = squared_distances(points, means)
-        upper = np.where(is_own, np.inf, lower + variances[:, None])
-        distances = np.full(lower.shape, np.inf)
-        for index, wanted in enumerate(is_own | (lower <= upper.min(axis=0))):
-            chosen = np.flatnonzero(wanted)
-            for start in range(0, len(chosen), step):
-                part = chosen[start : start + step]
-                squared = fast_squared_distances(points[part], members[index])
-                distances[index, part] = weights[index] @ np.sqrt(squared, out=squared)
-        a = distances[own, np.arange(len(own))] * scales[own]
-        return pa.array(silhouette_values(a, np.where(is_own, np.inf, distances).min(axis=0)))
-
-    score = plain_silhouette("cluster_id", F.array(*columns(coordinates)))
-    return counted.agg(F.count("*").alias("cluster_count"), F.avg(score).alias("silhouette"))

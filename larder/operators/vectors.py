@@ -17,7 +17,8 @@ def usable_vectors(rows: DataFrame, vector: str) -> DataFrame:
     # Looking for NaN gives null, not false, in an array with a null, so this rules out both.
     has_only_numbers = ~F.array_contains(values, float("nan"))
     is_bounded = (F.array_min(values) > float("-inf")) & (F.array_max(values) < float("inf"))
-    finite = rows.withColumn(vector, values.cast("array<double>")).where(has_only_numbers & is_bounded)
+    doubles = rows.withColumn(vector, values.cast("array<double>"))
+    finite = doubles.where(has_only_numbers & is_bounded)
     lengths = finite.groupBy(F.size(values).alias("length")).count()
     most_common = lengths.orderBy(F.desc("count"), F.desc("length")).first()
     return finite.where(F.size(values) == most_common.length) if most_common else finite

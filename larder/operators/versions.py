@@ -12,6 +12,7 @@ from larder.functions.names import columns
 from larder.model import ClusterModel
 from larder.operators.cleaning import clean, is_clean, parse_features
 from larder.operators.ranking import OrderedGroups
+from larder.operators.rowwise import drop_repeats
 from larder.operators.scoring import assign_clusters
 
 # The greatest wins, and null is least. So an undated row is oldest, and at equal times an
@@ -58,7 +59,7 @@ def update_versions(updates: DataFrame) -> DataFrame:
 def clean_updates(updates: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """The clean edits that delete nothing, each once however often it was delivered."""
     live = updates.where(~F.col("deleted")).select("update_id", *keep, *NUTRIENTS.names)
-    return clean(live).dropDuplicates(["update_id"])
+    return drop_repeats(clean(live), "update_id")
 
 
 def score_versions(versions: DataFrame, model: ClusterModel) -> DataFrame:

@@ -23,7 +23,8 @@ def vocabulary_sizes(lines: DataFrame, by: str, text: str = "value") -> DataFram
 
     The total is a union of the groups' HyperLogLog sketches, so the text is read once.
     """
-    tokens = lines.select(column(by), F.posexplode_outer(words(column(text))).alias("index", "word"))
+    each_word = F.posexplode_outer(words(column(text))).alias("index", "word")
+    tokens = lines.select(column(by), each_word)
     groups = tokens.groupBy(column(by)).agg(
         F.count_if(F.coalesce("index", F.lit(0)) == 0).alias("line_count"),
         F.count("word").alias("word_count"),

@@ -133,10 +133,10 @@ def rising_words(
     gains = counts.withColumn("previous_count", previous).withColumn(
         "gain", F.col("count") - F.col("previous_count")
     )
-    risers = top_per_group(gains.where("gain > 0"), ["week"], [F.desc("gain"), "word"], count)
+    order = [F.desc("gain"), "word"]
+    leaders = materialize(top_per_group(gains, ["week"], order, count))
 
-    has_words = column(text).rlike(r"\S")
-    comparable = dated.where(has_words).select(F.date_add("week", 7).alias("week")).distinct()
-    return risers.join(comparable, "week", "left_semi").select(
-        "week", "position", "word", "count", "previous_count", "gain"
-    )
+    # Every week with words has leaders, though they need not have gained anything.
+    comparable = leaders.select(F.date_add("week", 7).alias("week"))
+    risers = leaders.where("gain > 0").join(comparable, "week", "left_semi")
+    return risers.select("week", "position", "word", "count", "previous_count", "gain")

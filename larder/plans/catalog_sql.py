@@ -40,8 +40,9 @@ CURRENT_CLUSTER_SUMMARY = f"""
 
 CLUSTER_HISTORY = f"""
     WITH changes AS (
-        SELECT *, row_number() OVER edits = 1 OR cluster_id IS DISTINCT FROM lag(cluster_id) OVER edits
-            AS starts_period
+        SELECT *,
+            row_number() OVER edits = 1 OR cluster_id IS DISTINCT FROM lag(cluster_id) OVER edits
+                AS starts_period
         FROM {SCORED_UPDATES}
         WINDOW edits AS (PARTITION BY code ORDER BY modified_at, update_id)
     ), numbered AS (

@@ -98,7 +98,8 @@ INCONSISTENT_NUTRIENTS = f"""
         SELECT row_id,
             9 * fat_100g + 4 * (carbohydrates_100g + proteins_100g) AS expected_kcal,
             round(sugars_100g, 6) > round(carbohydrates_100g, 6) AS sugars_over_carbohydrates,
-            round(fat_100g + carbohydrates_100g + proteins_100g + salt_100g, 6) > 100 AS mass_over_100,
+            round(fat_100g + carbohydrates_100g + proteins_100g + salt_100g, 6) > 100
+                AS mass_over_100,
             round(abs(energy_kcal_100g - expected_kcal), 6)
                 > greatest(20, round(expected_kcal / 4, 6)) AS energy_mismatch
         FROM {PRODUCTS}

@@ -11,7 +11,7 @@ from larder.operators.cleaning import clean
 from larder.plans.inputs import FEATURES, current_model, labelled_products, products, raw_products
 from larder.sources.files import write_report
 from larder.sources.scratch import scratch_path
-from larder.sources.tables import spread, write_table
+from larder.sources.tables import write_table
 
 REVIEW_ROWS = 100
 
@@ -67,7 +67,8 @@ def cluster_outliers(spark: SparkSession, tables: str) -> DataFrame:
 
 def cluster_feature_quartiles(spark: SparkSession, tables: str) -> DataFrame:
     """Exact quartiles of each cluster's features, which outliers do not pull as they do means."""
-    quartiles = statistics.exact_quartiles(labelled_products(spark, tables), FEATURES, ["cluster_id"])
+    labelled = labelled_products(spark, tables)
+    quartiles = statistics.exact_quartiles(labelled, FEATURES, ["cluster_id"])
     return quartiles.withColumnRenamed("row_count", "cluster_count")
 
 
@@ -85,7 +86,7 @@ def cluster_name_words(spark: SparkSession, tables: str) -> DataFrame:
 
 def cluster_ingredient_keywords(spark: SparkSession, tables: str) -> DataFrame:
     """The 20 ingredient words that most set each cluster apart from the others."""
-    listed = spread(raw_products(spark, tables)).where(F.col("ingredients_text").isNotNull())
+    listed = raw_products(spark, tables, spread=True).where(F.col("ingredients_text").isNotNull())
     labelled = scoring.assign_clusters(clean(listed), current_model(spark, tables))
     return reports.cluster_keywords(labelled, "ingredients_text")
 

@@ -49,7 +49,9 @@ CLUSTER_REPRESENTATIVES = f"""
     SELECT cluster_id, {_position("distance, row_id")}, row_id, product_name, brands, distance
     FROM (
         FROM {LABELLED_PRODUCTS} WHERE product_name IS NOT NULL
-        QUALIFY row_number() OVER (PARTITION BY cluster_id, product_name ORDER BY distance, row_id) = 1
+        QUALIFY row_number() OVER (
+            PARTITION BY cluster_id, product_name ORDER BY distance, row_id
+        ) = 1
     )
     QUALIFY position <= 10
 """

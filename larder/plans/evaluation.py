@@ -9,12 +9,9 @@ from larder.operators import reports
 from larder.operators.cleaning import clean
 from larder.operators.evaluation import score_models
 from larder.operators.packed import packed
+from larder.operators.plain_silhouette import estimate_plain_silhouettes
 from larder.operators.scoring import assign_clusters
-from larder.operators.silhouette import (
-    estimate_plain_silhouettes,
-    label_silhouettes,
-    row_silhouettes,
-)
+from larder.operators.silhouette import label_silhouettes, row_silhouettes
 from larder.operators.statistics import scaled_names
 from larder.operators.vectors import usable_vectors
 from larder.plans.inputs import (
@@ -26,7 +23,7 @@ from larder.plans.inputs import (
     registry,
 )
 from larder.sources.models import all_models, newest_models
-from larder.sources.tables import read_table, small_table, spread
+from larder.sources.tables import read_table, small_table
 
 SCORES_SCHEMA = (
     "run_id string, row_count bigint, clusters int, cost double, silhouette double, "
@@ -87,7 +84,7 @@ def product_silhouettes(spark: SparkSession, tables: str) -> DataFrame:
 
 def approx_plain_silhouette(spark: SparkSession, tables: str) -> DataFrame:
     """Each cluster's estimated textbook silhouette, to compare with other tools' figures."""
-    rows = clean(spread(raw_products(spark, tables)))
+    rows = clean(raw_products(spark, tables, spread=True))
     labelled = assign_clusters(rows, current_model(spark, tables))
     return estimate_plain_silhouettes(labelled, scaled_names(FEATURES), "row_id")
 

@@ -1,11 +1,6 @@
 """The measures of fit in DuckDB's SQL, as an independent check."""
 
-from larder.plans.inputs_sql import (
-    LABELLED_PRODUCTS,
-    PRODUCTS,
-    labelled,
-    squared_distance,
-)
+from larder.plans.inputs_sql import LABELLED_PRODUCTS, PRODUCTS, labelled, squared_distance
 
 _UNDER_EVERY_MODEL = labelled(PRODUCTS, "saved_models")
 
@@ -100,7 +95,8 @@ MODEL_QUALITY = f"""
     )
     SELECT run_id, coalesce(sum(cost), 0) AS cost,
         (sum(weighted_gaps) / (2 * sum(size)) / nullif(count(*) - 1, 0))
-            / nullif(sum(size * variance) / nullif(sum(size) - count(*), 0), 0) AS calinski_harabasz,
+            / nullif(sum(size * variance) / nullif(sum(size) - count(*), 0), 0)
+            AS calinski_harabasz,
         if(min(least_gap) > 0, avg(likeness), NULL) AS davies_bouldin
     FROM saved_models LEFT JOIN compared USING (run_id)
     GROUP BY run_id

@@ -10,17 +10,17 @@ from larder.operators.cleaning import clean
 from larder.operators.scoring import assign_clusters
 from larder.sources import filesystem
 from larder.sources.models import newest_model, read_registry
-from larder.sources.tables import read_table, spread
+from larder.sources.tables import read_table
 
 FEATURES = NUTRIENTS.names
 
 
 def text_lines(spark: SparkSession, tables: str) -> DataFrame:
-    return spread(read_table(spark, tables, "text_lines"))
+    return read_table(spark, tables, "text_lines", spread=True)
 
 
-def raw_products(spark: SparkSession, tables: str) -> DataFrame:
-    return read_table(spark, tables, "food_products")
+def raw_products(spark: SparkSession, tables: str, *, spread: bool = False) -> DataFrame:
+    return read_table(spark, tables, "food_products", spread=spread)
 
 
 def products(spark: SparkSession, tables: str) -> DataFrame:

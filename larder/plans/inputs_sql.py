@@ -4,7 +4,7 @@ from larder.features import NUTRIENTS
 
 
 def each(template: str, separator: str = ", ") -> str:
-    """Repeat a template for every feature, filling in name, low, high and its place ``n`` from 1."""
+    """Repeat a template for every feature, filling in name, low, high and ``n``, from 1."""
     return separator.join(
         template.format(name=feature.name, low=feature.low, high=feature.high, n=n)
         for n, feature in enumerate(NUTRIENTS.features, start=1)
@@ -22,7 +22,7 @@ def words(text: str) -> str:
 def number(text: str) -> str:
     grammar = r" *([+-]?((\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|Infinity)|NaN) *"
     dotted = f"replace({text}, ',', '.')"
-    return f"CASE WHEN regexp_full_match({dotted}, '{grammar}') THEN try_cast({dotted} AS DOUBLE) END"
+    return f"if(regexp_full_match({dotted}, '{grammar}'), try_cast({dotted} AS DOUBLE), NULL)"
 
 
 def squared_distance(point: str, centre: str) -> str:
@@ -47,7 +47,7 @@ def clean(rows: str) -> str:
 
 def labelled(rows: str, models: str = NEWEST_MODEL) -> str:
     """Parsed rows under each model, with their scaled ``point`` and their nearest centre."""
-    score = "if(feature_stds[{n}] = 0, 0 * {name}, ({name} - feature_means[{n}]) / feature_stds[{n}])"
+    score = "coalesce(({name} - feature_means[{n}]) / nullif(feature_stds[{n}], 0), 0 * {name})"
     return f"""(
         SELECT *, [{each(score)}] AS point,
             list_transform(centres, lambda centre: {squared_distance("point", "centre")}) AS costs,
@@ -82,7 +82,8 @@ CLEAN_UPDATES = clean(f"(FROM {UPDATES} WHERE NOT deleted)")
 
 SCORED_UPDATES = f"""(
     SELECT update_id, code, modified_at,
-        CASE WHEN deleted THEN 'deleted' WHEN {IS_CLEAN} THEN 'scored' ELSE 'rejected' END AS status,
+        CASE WHEN deleted THEN 'deleted' WHEN {IS_CLEAN} THEN 'scored' ELSE 'rejected' END
+            AS status,
         if(status = 'scored', cluster_id, NULL) AS cluster_id,
         if(status = 'scored', distance, NULL) AS distance
     FROM {labelled(parsed(UPDATES))}

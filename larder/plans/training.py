@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from larder.features import NUTRIENTS
 from larder.jobs import training
 from larder.jobs.clustering import ClusteringOptions, cluster_exports, cluster_table
-from larder.model import new_run_id
 from larder.operators import mixture, reports, selection
 from larder.operators.scoring import assign_clusters, assign_with_each
 from larder.plans.inputs import FEATURES, current_model, deliveries, products, raw_products
@@ -26,9 +25,9 @@ from larder.sources.tables import read_table
 
 
 def model_fit(spark: SparkSession, tables: str) -> DataFrame:
-    """Scaling and five centres fitted as one model, as a row for the model registry."""
+    """Scaling and five centres fitted as one model, in the columns of the model registry."""
     pipeline = training.train(products(spark, tables), FEATURES)
-    return registry_row(spark, from_pipeline(pipeline, new_run_id()))
+    return registry_row(spark, from_pipeline(pipeline)).drop("run_id")
 
 
 def kmeans_fit(spark: SparkSession, tables: str) -> DataFrame:
@@ -49,7 +48,7 @@ def model_sink(spark: SparkSession, tables: str) -> DataFrame:
     """A freshly fitted model as it reads back from storage in MLlib's format."""
     path = scratch_path(spark, "model")
     save_pipeline(training.train(products(spark, tables), FEATURES), path)
-    return registry_row(spark, from_pipeline(load_pipeline(spark, path), new_run_id()))
+    return registry_row(spark, from_pipeline(load_pipeline(spark, path))).drop("run_id")
 
 
 def model_save_and_reload(spark: SparkSession, tables: str) -> DataFrame:

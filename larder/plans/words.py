@@ -9,7 +9,7 @@ from larder.jobs.word_count import write_vocabulary
 from larder.operators import word_sketches, words
 from larder.plans.inputs import text_lines
 from larder.sources.scratch import scratch_path
-from larder.sources.tables import read_table, spread
+from larder.sources.tables import read_table
 
 
 def lowercase(spark: SparkSession, tables: str) -> DataFrame:
@@ -61,7 +61,7 @@ def top_words_per_source(spark: SparkSession, tables: str) -> DataFrame:
 
 def document_word_frequencies(spark: SparkSession, tables: str) -> DataFrame:
     """Per language, each word's occurrences and the number of documents that use it."""
-    documents = spread(read_table(spark, tables, "documents"))
+    documents = read_table(spark, tables, "documents", spread=True)
     return words.count_words_and_documents(documents, "text", ["lang"])
 
 

@@ -11,7 +11,7 @@ def join(folder: str, *names: str) -> str:
 
 def resolve(spark: SparkSession, path: str):
     """The Hadoop ``FileSystem`` and ``Path`` of a location."""
-    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(str(path))
+    hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
     configuration = spark._jsparkSession.sessionState().newHadoopConf()
     return hadoop_path.getFileSystem(configuration), hadoop_path
 
@@ -26,7 +26,10 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     filesystem, hadoop_path = resolve(spark, folder)
     if not filesystem.exists(hadoop_path):
         return []
-    return sorted(status.getPath().getName() for status in filesystem.listStatus(hadoop_path))
+    # Joined in the JVM, the listing takes one call instead of several for each entry.
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(filesystem.listStatus(hadoop_path))
+    listing = spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\n")
+    return sorted(path.rpartition("/")[2] for path in listing.splitlines())
 
 
 def create_marker(spark: SparkSession, path: str) -> None:
@@ -35,6 +38,13 @@ def create_marker(spark: SparkSession, path: str) -> None:
     filesystem.create(hadoop_path, False).close()
 
 
+def file_size(spark: SparkSession, path: str) -> int:
+    """The size of a single file, and 0 for a folder."""
+    filesystem, hadoop_path = resolve(spark, path)
+    status = filesystem.getFileStatus(hadoop_path)
+    return status.getLen() if status.isFile() else 0
+
+
 def size_in_bytes(spark: SparkSession, path: str) -> int:
     """The size of a file, or of everything in a folder."""
     filesystem, hadoop_path = resolve(spark, path)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from larder.functions.names import column
+from larder.functions import names
 from larder.sources import filesystem
 from larder.sources.tables import small_table
 
@@ -94,7 +94,7 @@ class LoadedTable:
         rows, kind = self._conform(rows), INCREMENT
         if self.merge:
             kind, absorbed = self._plan_merge(_live(commits))
-            rows = self.merge(rows.unionByName(self._scan(absorbed)))
+            rows = self.merge(rows.unionByName(self._scan(absorbed)) if absorbed else rows)
         self._commit(Commit(len(commits), kind, load_id), rows=rows, **companions)
         return True
 
@@ -120,7 +120,9 @@ class LoadedTable:
         if len(live) <= self.max_increments:
             return INCREMENT, []
         snapshot, *changes = (filesystem.size_in_bytes(self.spark, self._folder(c)) for c in live)
-        return (ROLLUP, live[1:]) if sum(changes) < REWRITE_AT_SHARE * snapshot else (SNAPSHOT, live)
+        if sum(changes) < REWRITE_AT_SHARE * snapshot:
+            return ROLLUP, live[1:]
+        return SNAPSHOT, live
 
     def _commits(self) -> list[Commit]:
         markers = filesystem.list_names(self.spark, filesystem.join(self.path, "commits"))
@@ -137,7 +139,8 @@ class LoadedTable:
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         fields = StructType.fromDDL(self.schema)
-        return rows.select(*(column(f.name).cast(f.dataType).alias(f.name) for f in fields))
+        types = {names.quote(field.name): field.dataType.simpleString() for field in fields}
+        return rows.selectExpr(*(f"cast({name} AS {to}) AS {name}" for name, to in types.items()))
 
     def _commit(self, commit: Commit, **tables: DataFrame) -> None:
         for name, table in tables.items():
@@ -156,7 +159,8 @@ def _live(commits: list[Commit]) -> list[Commit]:
 
 def monthly_loads(rows: DataFrame, time: str = "received_at") -> Iterator[tuple[str, DataFrame]]:
     """Cut a stored feed into one load per calendar month, oldest first, with ids like 2025-03."""
-    months = rows.select(F.trunc(column(time).cast("date"), "month")).distinct().collect()
+    arrival = names.column(time)
+    months = rows.select(F.trunc(arrival.cast("date"), "month")).distinct().collect()
     for month in sorted(month for (month,) in months):
-        within = (column(time) >= month) & (column(time) < F.add_months(F.lit(month), 1))
+        within = (arrival >= month) & (arrival < F.add_months(F.lit(month), 1))
         yield f"{month:%Y-%m}", rows.where(within)

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
-from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -17,23 +16,16 @@ SPREAD_FROM_BYTES = 1 << 20
 SPREAD_UP_TO_BYTES = 256 << 20
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """The table ``<folder>/<name>.parquet``, which may be one file or a folder of them."""
-    return spark.read.parquet(filesystem.join(folder, f"{name}.parquet"))
+def read_table(spark: SparkSession, folder: str, name: str, *, spread: bool = False) -> DataFrame:
+    """The table ``<folder>/<name>.parquet``, which may be one file or a folder of them.
 
-
-def spread(rows: DataFrame) -> DataFrame:
-    """Share a single modest file among all cores, ahead of work that is heavy per row.
-
-    Parquet splits only between row groups, so such a file would keep one core busy. Larger
-    inputs split by themselves and are returned unchanged, without a shuffle.
+    Parquet splits only between row groups, so a single modest file keeps one core busy. Ahead of
+    work that is heavy per row, ``spread`` shares such a file among all cores. Larger tables split
+    by themselves and are never shuffled.
     """
-    spark = rows.sparkSession
-    files = rows.inputFiles()
-    if len(files) != 1:
-        return rows
-    size = filesystem.size_in_bytes(spark, unquote(files[0]))
-    if SPREAD_FROM_BYTES <= size <= SPREAD_UP_TO_BYTES:
+    path = filesystem.join(folder, f"{name}.parquet")
+    rows = spark.read.parquet(path)
+    if spread and SPREAD_FROM_BYTES <= filesystem.file_size(spark, path) <= SPREAD_UP_TO_BYTES:
         return rows.repartition(spark.sparkContext.defaultParallelism)
     return rows
 

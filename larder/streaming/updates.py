@@ -14,6 +14,7 @@ from larder.features import NUTRIENTS
 from larder.functions.names import prefixed
 from larder.model import ClusterModel
 from larder.operators import versions
+from larder.operators.rowwise import drop_repeats
 from larder.operators.scoring import assign_clusters
 from larder.operators.statistics import feature_statistics
 from larder.sources import filesystem, schemas
@@ -42,7 +43,7 @@ class ScoredUpdates(ModelStreamJob):
     def writer(self, arrivals: DataFrame) -> DataStreamWriter:
         scored = versions.score_versions(arrivals, self.model)
         rows = scored.select("update_id", "code", "status", "cluster_id", "distance")
-        writer = rows.dropDuplicates(["update_id"]).writeStream
+        writer = drop_repeats(rows, "update_id").writeStream
         return writer.format("parquet").option("path", self.path("scores"))
 
     def result(self) -> DataFrame:

@@ -73,9 +73,9 @@ ODD_NUMBERS = [
     *("20", "20.01", "100", "100.0001", "1000", "1000,5", "1e999"),
 ]
 
-NAMES = [None, " z", "B", "a", "Tea", "tea", "Tea  tea. TEA", "Éclair noir", 'say "hi"', "ｚ", "🍵"]
-BRANDS = [None, "", ",", "Acme", "acme", " Acme , ACME,,Bolt ", "Bolt,Öko", " Acme", "a;b"]
-WORDS = ["the", "The", "end", "end.", "Tea", "чай", "ЧАЙ", "a b", "x y", "ｚ", "🍵", "42"]
+NAMES = [None, " z", "B", "a", "Tea", "tea", "Tea  tea. TEA", "Éclair\u00a0noir", 'say "hi"', "ｚ", "🍵"]
+BRANDS = [None, "", ",", "Acme", "acme", " Acme , ACME,,Bolt ", "Bolt,Öko", "\u00a0Acme", "a;b"]
+WORDS = ["the", "The", "end", "end.", "Tea", "чай", "ЧАЙ", "a\u00a0b", "x\u2003y", "ｚ", "🍵", "42"]
 SPACES = [" ", " ", "  ", "\t", "\x0b", "\f", " \t "]
 
 
@@ -140,7 +140,11 @@ def awkward_tables() -> dict[str, list[dict]]:
         "text_lines": [_line(draw, line_id) for line_id in range(400)],
         "saved_models": models(),
         "documents": [
-            {"doc_id": n, "text": _text(draw, ["\n", "\r\n", " "]), "lang": draw.choice(["en", None])}
+            {
+                "doc_id": n,
+                "text": _text(draw, ["\n", "\r\n", " "]),
+                "lang": draw.choice(["en", None]),
+            }
             for n in range(60)
         ],
         "embeddings": _embeddings(draw),
@@ -157,7 +161,8 @@ def copied_tables() -> dict[str, list[dict]]:
         "product_updates": [update(1, "1", 0, food) for _ in rows],
         "export_files": [{"file_id": 1, "file_name": "a", "sep": ",", "received_at": MONDAY}],
         "export_lines": [
-            {"line_id": n, "file_id": 1, "line_no": n + 1, "line": text} for n, text in enumerate(texts)
+            {"line_id": n, "file_id": 1, "line_no": n + 1, "line": text}
+            for n, text in enumerate(texts)
         ],
         "text_lines": [{"line_id": n, **line} for n in rows],
         "saved_models": models()[:1],
@@ -190,7 +195,9 @@ def _described(draw: random.Random) -> dict[str, str | None]:
 
 
 def _code(draw: random.Random) -> str:
-    return "007" if draw.random() < 1 / 3 else draw.choice(["7", " 7", "", str(draw.randrange(300))])
+    if draw.random() < 1 / 3:
+        return "007"
+    return draw.choice(["7", " 7", "", str(draw.randrange(300))])
 
 
 def _product(draw: random.Random, row_id: int) -> dict:
@@ -219,7 +226,8 @@ def _updates(draw: random.Random) -> list[dict]:
 def _line(draw: random.Random, line_id: int) -> dict:
     """The fourth week has no lines, and some delays are exactly on the limit of two days."""
     written = MONDAY + timedelta(weeks=draw.choice([0, 1, 2, 4, 5]), hours=draw.randrange(168))
-    delay = timedelta(hours=draw.choice([-1, 0, 0, 47, 48, 48, 200]), microseconds=draw.randrange(2))
+    hours = draw.choice([-1, 0, 0, 47, 48, 48, 200])
+    delay = timedelta(hours=hours, microseconds=draw.randrange(2))
     return {
         "line_id": line_id,
         "file_name": f"{line_id % 7}.txt",
@@ -272,7 +280,10 @@ def _deliveries(draw: random.Random) -> tuple[list[dict], list[dict]]:
 def _embeddings(draw: random.Random) -> list[dict]:
     nan, infinity = float("nan"), float("inf")
     labelled = [
-        ([draw.gauss(3 * (label % 3), 1), draw.gauss(label, 1), 0.5], draw.choice([label] * 9 + [None]))
+        (
+            [draw.gauss(3 * (label % 3), 1), draw.gauss(label, 1), 0.5],
+            draw.choice([label] * 9 + [None]),
+        )
         for label in draw.choices(range(-1, 5), k=150)
     ]
     odd = [None, [], [1.0], [1.0, None, 1.0], [nan, 1.0, 1.0], [1.0, -infinity, 1.0], [1.0] * 4]

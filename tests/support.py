@@ -116,12 +116,12 @@ def best_cost(points: np.ndarray, k: int, runs: int = 10) -> float:
     return min(costs)
 
 
-def pairwise_silhouettes(points: np.ndarray, labels: np.ndarray, squared: bool = True) -> np.ndarray:
+def pairwise_silhouettes(points: np.ndarray, labels: np.ndarray, squared=True) -> np.ndarray:
     """Every row's silhouette, straight from the distances between all pairs."""
     distances = squared_gaps(points, points) if squared else np.sqrt(squared_gaps(points, points))
     is_own = labels[:, None] == np.unique(labels)
     others = is_own.sum(axis=0) - is_own
-    means = np.divide(distances @ is_own, others, out=np.full(others.shape, np.nan), where=others > 0)
+    means = (distances @ is_own) / np.where(others > 0, others, np.nan)
     a, b = means[is_own], np.where(is_own, np.inf, means).min(axis=1)
     return np.divide(b - a, np.maximum(a, b), out=np.zeros(len(a)), where=np.abs(b - a) > 0)
 

@@ -19,7 +19,8 @@ def salts(spark, values, kind="string"):
 
 
 def test_every_missing_column_is_named_in_order(spark, awkward, tmp_path):
-    raw = inputs.raw_products(spark, awkward).drop("salt_100g").withColumnRenamed("brands", "Brands")
+    raw = inputs.raw_products(spark, awkward).drop("salt_100g")
+    raw = raw.withColumnRenamed("brands", "Brands")
     with pytest.raises(cleaning.MissingColumnsError, match="brands, salt_100g$"):
         store_clean_rows(raw, tmp_path / "clean")
     assert not (tmp_path / "clean").exists()
@@ -38,7 +39,8 @@ def test_numeric_columns_are_cleaned_without_parsing(spark):
 
 def test_cleaning_a_stored_table_again_changes_nothing(spark, awkward, tmp_path):
     path = tmp_path / "clean"
-    store_clean_rows(made_up.frame(spark, "food_products", made_up.products(FOODS)), path, ["row_id"])
+    earlier = made_up.frame(spark, "food_products", made_up.products(FOODS))
+    store_clean_rows(earlier, path, ["row_id"])
     stored = store_clean_rows(inputs.raw_products(spark, awkward), path, ["row_id"])
     assert stored.count() == len(support.clean_products(awkward))
     assert sorted(cleaning.clean(stored).collect()) == sorted(stored.collect())

@@ -12,14 +12,16 @@ from larder.plans import clusters, evaluation, features, words, words_sql
 from tests import support
 from tests.made_up import FEATURES
 
-every_kind = pytest.mark.parametrize("tables", ["sample", "awkward", "copies", "empty"], indirect=True)
+KINDS = ["sample", "awkward", "copies", "empty"]
+every_kind = pytest.mark.parametrize("tables", KINDS, indirect=True)
 varied = pytest.mark.parametrize("tables", ["sample", "awkward"], indirect=True)
 
 
 @every_kind
 def test_vocabulary_sizes(spark, tables):
     sql = f"""
-        SELECT grouping(source) = 1, source, count(DISTINCT line_id), count(word), count(DISTINCT word)
+        SELECT grouping(source) = 1, source,
+            count(DISTINCT line_id), count(word), count(DISTINCT word)
         FROM text_lines LEFT JOIN ({words_sql.LINE_WORDS}) USING (line_id) GROUP BY ROLLUP (source)
     """
     exact = {row[:4]: row[4] for row in support.tuples(support.run_sql(tables, sql))}
@@ -74,14 +76,16 @@ def test_principal_components_equal_those_of_a_singular_value_decomposition(spar
 
 
 def test_equal_rows_project_to_the_origin(spark, copies):
-    assert {row[1:] for row in features.principal_projection(spark, copies).collect()} == {(0, 0, None)}
+    rows = features.principal_projection(spark, copies).collect()
+    assert {row[1:] for row in rows} == {(0, 0, None)}
 
 
 @varied
 def test_plain_silhouettes_are_close_to_those_from_all_pairs(spark, tables):
     products = support.clean_products(tables)
     labels = products["cluster_id"].to_numpy()
-    exact = support.pairwise_silhouettes(np.array(products["point"].to_pylist()), labels, squared=False)
+    points = np.array(products["point"].to_pylist())
+    exact = support.pairwise_silhouettes(points, labels, squared=False)
     rows = sorted(evaluation.approx_plain_silhouette(spark, tables).collect())
     assert [row[:2] for row in rows] == sorted(Counter(labels).items())
     for cluster_id, _, silhouette in rows:

@@ -92,4 +92,5 @@ def test_query_matches_its_sql(spark, query, tables):
 
 
 def test_enough_clean_rows_pass_the_guard_unchanged(spark, awkward):
-    assert_matches_sql(cleaning.require_min_rows(spark, awkward), awkward, cleaning_sql.CLEAN_PRODUCTS)
+    passed = cleaning.require_min_rows(spark, awkward)
+    assert_matches_sql(passed, awkward, cleaning_sql.CLEAN_PRODUCTS)

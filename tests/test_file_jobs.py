@@ -41,7 +41,8 @@ def test_word_count_ranks_by_count_then_code_point(spark, tmp_path, capsys):
     (tmp_path / "b.txt").write_text("an-uncommonly-long-hyphenated-word\ttea", encoding="utf-8")
     main(["word-count", "--input", str(tmp_path)])
     shown = re.findall(r"\|(\S+) *\|(\d+) *\|", capsys.readouterr().out)
-    assert shown == [("tea", "3"), *((w, "1") for w in ["an-uncommonly-long-hyphenated-word", "tea.", "ｚ", "🍵"])]
+    once = ["an-uncommonly-long-hyphenated-word", "tea.", "ｚ", "🍵"]
+    assert shown == [("tea", "3"), *((word, "1") for word in once)]
 
 
 def test_word_count_keeps_the_first_twenty(spark, tmp_path):
@@ -52,13 +53,15 @@ def test_word_count_keeps_the_first_twenty(spark, tmp_path):
 
 def test_delimited_lines_are_padded_and_cut_to_the_header(spark, tmp_path):
     (tmp_path / "a.csv").write_text("a\tb\n1\n1\t2\t3\n\t x \n")
-    assert files.read_delimited(spark, tmp_path).collect() == [("1", None), ("1", "2"), (None, " x ")]
+    rows = files.read_delimited(spark, tmp_path).collect()
+    assert rows == [("1", None), ("1", "2"), (None, " x ")]
 
 
 def test_a_report_is_one_sorted_file_that_reads_back_unchanged(spark, tmp_path):
     rows = list(enumerate([" p ", None, "", "x,y", 'say "hi"', "two\nlines", "back\\slash"]))
     files.write_report(spark.range(99), tmp_path, ["id"])
-    stored = files.write_report(small_table(spark, rows[::-1], "n int, text string"), tmp_path, ["n"])
+    unsorted = small_table(spark, rows[::-1], "n int, text string")
+    stored = files.write_report(unsorted, tmp_path, ["n"])
     assert only_file(tmp_path, "csv").startswith('n,text\n0, p \n1,\n2,""\n3,"x,y"\n')
     assert stored.collect() == rows
 
@@ -66,7 +69,8 @@ def test_a_report_is_one_sorted_file_that_reads_back_unchanged(spark, tmp_path):
 def test_clustering_from_the_command_line(spark, tmp_path, capsys):
     points = [*FOODS, *((food[0] + 2, *food[1:]) for food in FOODS)]
     dirty = [("n/a", 1, 1, 1, 1, 1), (1001, 1, 1, 1, 1, 1), (1, 1)]
-    source, output = write_products(tmp_path / "in.csv", [*points, *dirty]), tmp_path / "new" / "out"
+    source = write_products(tmp_path / "in.csv", [*points, *dirty])
+    output = tmp_path / "new" / "out"
     main(["cluster", "--input", source, "--output-dir", str(output)])
 
     record = json.loads(only_file(output / "metrics", "json"))
@@ -87,8 +91,10 @@ def test_clustering_from_the_command_line(spark, tmp_path, capsys):
         "model_path": str(output / "model"),
     }
     summary = report(output / "cluster_stats")
-    assert [(row["cluster_id"], row["cluster_count"]) for row in summary] == [(str(n), "2") for n in range(5)]
-    assert sorted(float(row["avg_energy-kcal_100g"]) for row in summary) == sorted(f[0] + 1 for f in FOODS)
+    sizes = [(row["cluster_id"], row["cluster_count"]) for row in summary]
+    assert sizes == [(str(n), "2") for n in range(5)]
+    energies = sorted(float(row["avg_energy-kcal_100g"]) for row in summary)
+    assert energies == sorted(food[0] + 1 for food in FOODS)
 
 
 def test_clustering_fails_before_writing_anything(spark, tmp_path):
@@ -101,7 +107,8 @@ def test_clustering_fails_before_writing_anything(spark, tmp_path):
     with pytest.raises(TooFewRowsError, match="only 0"):
         run_clustering(spark, write_products(tmp_path / "c", []), output)
     with pytest.raises(PySparkException, match="12 g"):
-        run_clustering(spark, write_products(tmp_path / "d", [*FOODS, ["12 g"]]), output, strict=True)
+        malformed = write_products(tmp_path / "d", [*FOODS, ["12 g"]])
+        run_clustering(spark, malformed, output, strict=True)
     assert not output.exists()
 
 
@@ -125,7 +132,8 @@ def test_a_stopped_rerun_is_never_mistaken_for_a_finished_one(spark, tmp_path):
 
 def test_counts_fit_and_summary_all_use_the_same_sample(spark, tmp_path):
     points = np.random.default_rng(0).uniform(0, 20, (400, 6))
-    run = run_clustering(spark, write_products(tmp_path / "in", points), tmp_path / "out", sample_fraction=0.2)
+    source = write_products(tmp_path / "in", points)
+    run = run_clustering(spark, source, tmp_path / "out", sample_fraction=0.2)
     record, summary = run.record.first(), np.array(run.summary.collect())
     assert record.rows_after_cleaning == 400 and 40 <= record.rows_for_training <= 120
     assert summary[:, 1].sum() == record.rows_for_training
@@ -141,11 +149,13 @@ def test_equal_products_form_one_cluster_without_a_silhouette(spark, tmp_path):
 
 def test_examples_sizes_and_centres_describe_the_same_fit(spark, awkward):
     products = support.clean_products(awkward)
-    rows = training.clustering_job_reports(spark, awkward).orderBy("cluster_id", "position").collect()
+    examples = training.clustering_job_reports(spark, awkward)
+    rows = examples.orderBy("cluster_id", "position").collect()
     centres = list({row.cluster_id: row.centre for row in rows}.values())
     labels = support.nearest(support.standard_scores(support.matrix(products)), centres)
     for cluster_id in range(5):
-        members = support.tuples(products.filter(labels == cluster_id).select(["product_name", "row_id"]))
+        names = products.select(["product_name", "row_id"])
+        members = support.tuples(names.filter(labels == cluster_id))
         first = sorted(member for member in members if member[0] is not None)[:5]
         shown = [row for row in rows if row.cluster_id == cluster_id]
         assert [(row.product_name, row.row_id) for row in shown] == first
@@ -153,8 +163,10 @@ def test_examples_sizes_and_centres_describe_the_same_fit(spark, awkward):
 
 
 def test_delivered_files_are_pooled_and_the_unreadable_ones_reported(spark, awkward, tmp_path):
-    run = cluster_exports(*inputs.deliveries(spark, awkward), "inbox", tmp_path, ClusteringOptions(k=3))
-    values = support.matrix(support.run_sql(awkward, f"FROM {inputs_sql.clean(f'({cleaning_sql.EXPORT_ROWS})')}"))
+    deliveries = inputs.deliveries(spark, awkward)
+    run = cluster_exports(*deliveries, "inbox", tmp_path, ClusteringOptions(k=3))
+    clean_rows = inputs_sql.clean(f"({cleaning_sql.EXPORT_ROWS})")
+    values = support.matrix(support.run_sql(awkward, f"FROM {clean_rows}"))
     summary = np.array(run.summary.collect())
     assert summary[:, 1].sum() == len(values)
     assert np.allclose(summary[:, 1] @ summary[:, 2:], values.sum(axis=0))
@@ -162,3 +174,8 @@ def test_delivered_files_are_pooled_and_the_unreadable_ones_reported(spark, awkw
     missing = {int(row.file_id): row.missing_columns for row in refused}
     assert sorted(missing) == [5, 6, 7, 8, 9]
     assert (missing[6], missing[7]) == ("energy-kcal_100g", "brands, product_name")
+
+
+def test_pooling_no_delivered_rows_fails_like_too_few(spark, empty):
+    with pytest.raises(TooFewRowsError, match="only 0"):
+        training.clustering_job_from_exports(spark, empty)

@@ -20,8 +20,8 @@ def test_words_split_at_ascii_white_space_only(spark):
     cases = {
         " Tea  tea. TEA ": ["tea", "tea.", "tea"],
         "a\x0bb\fc\rd\ne\tf": list("abcdef"),
-        "a b c d": ["a b", "c d"],
-        "ЧАЙ ΟΔΟΣ İ": ["чай", "οδος", "i̇"],
+        "a\u00a0b c\u2003d": ["a\u00a0b", "c\u2003d"],
+        "ЧАЙ ΟΔΟΣ İ": ["чай", "οδος", "i\u0307"],
         "": [],
         None: None,
     }
@@ -29,14 +29,14 @@ def test_words_split_at_ascii_white_space_only(spark):
 
 
 def test_list_entries_are_trimmed_folded_and_distinct(spark):
-    cases = {" Acme , ACME,,Bolt ": ["acme", "bolt"], ", ,": [], " a": [" a"], None: None}
+    cases = {" Acme , ACME,,Bolt ": ["acme", "bolt"], ", ,": [], "\u00a0a": ["\u00a0a"], None: None}
     assert apply(spark, text.list_entries, cases) == list(cases.values())
 
 
 @pytest.mark.parametrize("ansi", ["true", "false"])
 def test_numbers_parse_alike_in_both_ansi_modes(spark, configure, ansi):
     configure("spark.sql.ansi.enabled", ansi)
-    good = {"1,5": 1.5, "1,234": 1.234, " 2.5 ": 2.5, "1e2": 100.0, ".5": 0.5, "-Infinity": -math.inf}
+    good = {"1,5": 1.5, "1,234": 1.234, " 2.5 ": 2.5, "1e2": 100, ".5": 0.5, "-Infinity": -math.inf}
     bad = ["1,234.5", "n/a", "", " ", "12 g", "5f", "0x1p3", "inf", None]
     assert apply(spark, numbers.parse_double, [*good, *bad]) == [*good.values(), *[None] * len(bad)]
 
@@ -77,7 +77,9 @@ def test_very_long_fields_are_split_whole(spark):
 @settings(max_examples=15, deadline=None, database=None)
 @given(
     sep=st.sampled_from(",;\t|.^]*🍵"),
-    rows=st.lists(st.lists(st.text('ab ,;\t|."é🍵'), min_size=1, max_size=5), min_size=1, max_size=30),
+    rows=st.lists(
+        st.lists(st.text('ab ,;\t|."é🍵'), min_size=1, max_size=5), min_size=1, max_size=30
+    ),
 )
 def test_quoted_fields_round_trip_with_any_separator(spark, sep, rows):
     lines = [sep.join('"' + value.replace('"', '\\"') + '"' for value in row) for row in rows]
@@ -87,4 +89,5 @@ def test_quoted_fields_round_trip_with_any_separator(spark, sep, rows):
 def test_portable_draws_can_be_repeated_outside_spark(spark):
     keys = ["7", "007", " é"]
     expected = [int(hashlib.md5(f"42:{key}".encode()).hexdigest()[:8], 16) / 2**32 for key in keys]
-    assert apply(spark, lambda key: randomness.portable_uniform(key, 42), [*keys, None]) == [*expected, None]
+    drawn = apply(spark, lambda key: randomness.portable_uniform(key, 42), [*keys, None])
+    assert drawn == [*expected, None]

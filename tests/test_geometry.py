@@ -25,7 +25,8 @@ def frame(spark, points):
 
 def unscaled(centres):
     width = len(centres[0])
-    return ClusterModel(Scaling(tuple(names(width)), (0.0,) * width, (1.0,) * width), as_points(centres))
+    identity = Scaling(tuple(names(width)), (0.0,) * width, (1.0,) * width)
+    return ClusterModel(identity, as_points(centres))
 
 
 def vectors(spark, points, labels):
@@ -38,20 +39,24 @@ def test_rows_take_the_first_of_their_nearest_centres(spark, k, width):
     points = np.random.default_rng(0).integers(-3, 4, (300, width)).astype(float)
     model = unscaled(points[:k] + 1)
     gaps = support.squared_gaps(points, model.centres)
-    result = assign_with_each(assign_clusters(frame(spark, points), model), [model, model]).toArrow()
+    assigned = assign_clusters(frame(spark, points), model)
+    result = assign_with_each(assigned, [model, model]).toArrow()
     assert result["cluster_id"].to_pylist() == gaps.argmin(axis=1).tolist()
     assert result["cluster_ids"].to_pylist() == [[label, label] for label in gaps.argmin(axis=1)]
     assert np.allclose(result["distance"], np.sqrt(gaps.min(axis=1)))
 
 
 @pytest.mark.parametrize("label_count, width, limit", [(4, 3, None), (70, 40, None), (70, 3, 1500)])
-def test_silhouettes_from_moments_equal_those_from_all_pairs(spark, monkeypatch, label_count, width, limit):
+def test_silhouettes_from_moments_equal_those_from_all_pairs(
+    spark, monkeypatch, label_count, width, limit
+):
     if limit:
         monkeypatch.setattr(joins, "BROADCAST_BYTES", limit)
     random = np.random.default_rng(1)
     labels = np.append(random.integers(-2, label_count - 2, 300), 1000)
     points = random.normal(size=(len(labels), width)) + labels[:, None] % 5
-    result = row_silhouettes(vectors(spark, points, labels), "vector", "label").toArrow().sort_by("id")
+    scored = row_silhouettes(vectors(spark, points, labels), "vector", "label")
+    result = scored.toArrow().sort_by("id")
     assert np.allclose(result["silhouette"], support.pairwise_silhouettes(points, labels))
 
 
@@ -77,7 +82,8 @@ def test_model_scores_do_not_depend_on_where_partial_sums_meet(spark, monkeypatc
         [score] = score_models(blocks, [model])
     labels = support.nearest(points, model.centres)
     silhouette = support.pairwise_silhouettes(points, labels).mean()
-    assert score[:4] == pytest.approx((500, 3, support.cost_of_centres(points, model.centres), silhouette))
+    cost = support.cost_of_centres(points, model.centres)
+    assert score[:4] == pytest.approx((500, 3, cost, silhouette))
 
 
 def assert_exact_neighbours(found, ids, points):
@@ -97,7 +103,8 @@ def assert_exact_neighbours(found, ids, points):
 def test_similar_products_are_the_true_nearest(spark, tables):
     products = support.clean_products(tables)
     points = support.standard_scores(support.matrix(products))
-    assert_exact_neighbours(features.similar_products(spark, tables), products["row_id"].to_numpy(), points)
+    found = features.similar_products(spark, tables)
+    assert_exact_neighbours(found, products["row_id"].to_numpy(), points)
 
 
 @pytest.mark.parametrize("rows", [1, 4, 1500])

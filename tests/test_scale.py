@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from larder.operators import joins
 from larder.operators.ranking import OrderedGroups
+from larder.operators.rowwise import drop_repeats
 from larder.plans import (
     catalog,
     catalog_sql,
@@ -56,7 +57,10 @@ def test_running_sums_over_blocks_equal_a_plain_window(skewed, as_if_large):
     blocked = ordered.add_previous("previous", F.col("id")).add_running_sums(seen=F.col("id")).rows
     window = Window.partitionBy("key").orderBy(F.desc("id"))
     plain = skewed.select(
-        "*", F.lag("id").over(window), F.sum("id").over(window), F.sum("id").over(Window.partitionBy("key"))
+        "*",
+        F.lag("id").over(window),
+        F.sum("id").over(window),
+        F.sum("id").over(Window.partitionBy("key")),
     )
     assert sorted(blocked.collect()) == sorted(plain.collect())
 
@@ -84,7 +88,8 @@ def test_top_words_are_counted_before_the_shuffle_and_never_fully_sorted(spark,
 
 
 def test_examples_are_cut_down_before_the_shuffle(spark, sample):
-    assert re.search(r"Exchange.*\n.*WindowGroupLimit.*Partial", plan(clusters.cluster_examples(spark, sample)))
+    steps = plan(clusters.cluster_examples(spark, sample))
+    assert re.search(r"Exchange.*\n.*WindowGroupLimit.*Partial", steps)
 
 
 def test_cleaning_reads_only_its_columns_and_parses_each_once(spark, sample, configure):
@@ -101,3 +106,14 @@ def test_cleaning_reads_only_its_columns_and_parses_each_once(spark, sample, con
 )
 def test_the_common_steps_stay_in_the_jvm(spark, sample, query):
     assert not re.search("Python|Arrow|Pandas|Cartesian|NestedLoop", plan(query(spark, sample)))
+
+
+def test_copies_of_one_edit_are_thinned_before_a_stream_shuffles_them(spark, tmp_path):
+    edits = spark.range(0, 9000, numPartitions=3).selectExpr("if(id % 3 = 0, -1, id) AS key")
+    edits.write.parquet(str(tmp_path / "inbox"))
+    unique = drop_repeats(spark.readStream.schema(edits.schema).parquet(f"{tmp_path}/inbox"), "key")
+    writer = unique.writeStream.format("noop").trigger(availableNow=True)
+    query = writer.start(checkpointLocation=str(tmp_path / "checkpoint"))
+    query.awaitTermination()
+    [state] = query.lastProgress.stateOperators
+    assert state.numRowsTotal == 6001 and state.customMetrics["numDroppedDuplicateRows"] <= 2

@@ -55,7 +55,8 @@ def test_a_load_that_fails_leaves_the_table_as_it_was(spark, tmp_path):
 
 def test_word_counts_take_each_load_once(spark, tmp_path):
     def load(day, value):
-        return made_up.frame(spark, "text_lines", [{"received_at": MONDAY + timedelta(day), "value": value}])
+        line = {"received_at": MONDAY + timedelta(day), "value": value}
+        return made_up.frame(spark, "text_lines", [line])
 
     table = WordCountTable(spark, tmp_path)
     offers = [("b", 5, "Tea tea milk"), ("a", 0, "tea"), ("b", 5, "Tea tea milk"), ("c", 9, None)]
@@ -64,7 +65,7 @@ def test_word_counts_take_each_load_once(spark, tmp_path):
     assert sorted(table.read().collect()) == [("milk", 1, last, last), ("tea", 3, first, last)]
 
 
-def test_the_catalogue_and_its_summary_ignore_the_order_and_repetition_of_loads(spark, awkward, tmp_path):
+def test_the_catalogue_and_its_summary_ignore_order_and_repeats(spark, awkward, tmp_path):
     edits = inputs.updates(spark, awkward)
     products = ProductCatalog(spark, tmp_path / "catalog")
     summary = ClusterSummary(spark, tmp_path / "summary", inputs.current_model(spark, awkward))
@@ -100,10 +101,12 @@ def test_a_refresh_labels_the_whole_clean_catalogue(spark, sample):
 
 def test_a_refresh_publishes_only_after_drift_and_only_a_better_model(spark, awkward, tmp_path):
     def refresh(**policy):
-        return ModelRefresh(spark, tmp_path, inputs.registry(spark, awkward), RefreshPolicy(**policy))
+        registry = inputs.registry(spark, awkward)
+        return ModelRefresh(spark, tmp_path, registry, RefreshPolicy(**policy))
 
     heavier = [[1.1 * value for value in food] for food in FOODS[:4]]
-    loads = [("a", made_up.frame(spark, "product_updates", [update(n, str(n), 0, heavier[n % 4]) for n in range(200)]))]
+    edits = [update(n, str(n), 0, heavier[n % 4]) for n in range(200)]
+    loads = [("a", made_up.frame(spark, "product_updates", edits))]
     old = refresh().current_model()
 
     not_better = refresh(min_improvement=1.0).run(loads)

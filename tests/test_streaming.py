@@ -55,13 +55,15 @@ def sql(awkward):
 
 
 def test_running_word_counts(stream, sql):
-    assert_same_rows(stream("text_lines", RunningWordCount).result().collect(), sql(words_sql.WORD_COUNTS))
+    job = stream("text_lines", RunningWordCount)
+    assert_same_rows(job.result().collect(), sql(words_sql.WORD_COUNTS))
 
 
 def test_daily_top_words_set_late_and_undated_lines_aside(stream, sql):
     job = stream("text_lines", DailyTopWords)
     days, set_aside = {}, []
-    lines = sql(f"SELECT line_id, written_at, received_at, {inputs_sql.words('value')} FROM text_lines")
+    split = inputs_sql.words("value")
+    lines = sql(f"SELECT line_id, written_at, received_at, {split} FROM text_lines")
     for line_id, written, received, words in lines:
         if written is None or received - written > timedelta(hours=48):
             set_aside.append(line_id)
@@ -70,7 +72,7 @@ def test_daily_top_words_set_late_and_undated_lines_aside(stream, sql):
     expected = [
         (day, position, *entry)
         for day, counts in days.items()
-        for position, entry in enumerate(sorted(counts.items(), key=lambda e: (-e[1], e[0]))[:20], 1)
+        for position, entry in enumerate(Counter(dict(sorted(counts.items()))).most_common(20), 1)
     ]
     assert_same_rows(job.result().collect(), expected)
     assert sorted(row.line_id for row in job.set_aside().collect()) == sorted(set_aside)
@@ -83,8 +85,9 @@ def test_every_delivered_row_is_kept_or_quarantined_once(stream, sql, awkward):
     assert_same_rows(kept, sql(f"SELECT * EXCLUDE (line_id) FROM {inputs_sql.clean(rows)}"))
     handled = [row[:2] for row in [*kept, *job.rejected_rows().collect()]]
     assert_same_rows(handled, sql(f"SELECT file_id, line_no FROM {rows}"))
-    refused = f"SELECT file_id, missing_columns FROM ({cleaning_sql.EXPORT_PREFLIGHT}) WHERE status LIKE 'm%'"
-    assert_same_rows(job.refused_files().select("file_id", "missing_columns").collect(), sql(refused))
+    checked = sql(cleaning_sql.EXPORT_PREFLIGHT)
+    refused = [(file_id, missing) for file_id, _, missing, *_ in checked if missing]
+    assert_same_rows(job.refused_files().select("file_id", "missing_columns").collect(), refused)
 
 
 def test_every_edit_is_scored_once(stream, sql, model):
@@ -94,7 +97,7 @@ def test_every_edit_is_scored_once(stream, sql, model):
 
 def test_the_latest_edit_decides_the_current_cluster(stream, sql, model):
     edits = sql(f"FROM {inputs_sql.SCORED_UPDATES} ORDER BY modified_at, update_id")
-    latest = {code: (status, update_id, time, cluster) for update_id, code, time, status, cluster, _ in edits}
+    latest = {code: (status, n, time, cluster) for n, code, time, status, cluster, _ in edits}
     expected = [(code, *rest) for code, (status, *rest) in latest.items() if status != "deleted"]
     result = stream("product_updates", CurrentClusters, model).result()
     assert_same_rows(support.tuples(result.toArrow()), expected)
@@ -105,11 +108,13 @@ def test_late_edits_correct_their_own_day(stream, sql, model):
         f"SELECT modified_at::DATE, cluster_id, count(*), {inputs_sql.MEANS}, avg(cost) "
         f"FROM {inputs_sql.labelled(inputs_sql.CLEAN_UPDATES)} GROUP BY ALL"
     )
-    assert_same_rows(stream("product_updates", DailyClusterStats, model).result().collect(), expected)
+    job = stream("product_updates", DailyClusterStats, model)
+    assert_same_rows(job.result().collect(), expected)
 
 
 def test_running_scaling(stream, sql):
-    expected = sql(f"SELECT feature, row_count, mean, std FROM {inputs_sql.moments(inputs_sql.CLEAN_UPDATES)}")
+    moments = inputs_sql.moments(inputs_sql.CLEAN_UPDATES)
+    expected = sql(f"SELECT feature, row_count, mean, std FROM {moments}")
     assert_same_rows(stream("product_updates", RunningScaling).result().collect(), expected)
 
 

@@ -1,11 +1,11 @@
-"""Fitted models are as good as repeated, converged k-means in numpy, and report themselves truly."""
+"""Fitted models are as good as repeated k-means in numpy, and report themselves truly."""
 
 from collections import Counter
 
 import numpy as np
 import pytest
-from pyspark.errors import PySparkException
 from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 
 from larder.jobs import training as jobs
 from larder.operators import kmeans, seeding
@@ -29,7 +29,8 @@ def clean_frame(spark, points):
 
 def assert_good_labels(points, labels, k, slack=1.5):
     assert len(set(labels)) == min(k, len(np.unique(points, axis=0)))
-    assert len(np.unique(np.column_stack([points, labels]), axis=0)) == len(np.unique(points, axis=0))
+    labelled = np.column_stack([points, labels])
+    assert len(np.unique(labelled, axis=0)) == len(np.unique(points, axis=0))
     assert cost_of_labels(points, labels) <= slack * best_cost(points, k) + 1e-9
 
 
@@ -51,10 +52,11 @@ def test_centres_in_original_units_are_the_foods_that_the_products_were_made_fro
 
 
 def test_a_stored_model_is_the_model_that_was_fitted(spark, awkward):
-    [fitted], [stored] = (all_models(q(spark, awkward)) for q in (training.model_fit, training.model_sink))
+    [fitted] = training.model_fit(spark, awkward).collect()
     values = support.matrix(support.clean_products(awkward))
-    assert np.allclose(fitted.scaling.scale(values), support.standard_scores(values))
-    assert (stored.scaling, stored.centres) == (fitted.scaling, fitted.centres)
+    scaled = (values - fitted.feature_means) / fitted.feature_stds
+    assert np.allclose(scaled, support.standard_scores(values))
+    assert training.model_sink(spark, awkward).collect() == [fitted]
 
 
 def test_a_reloaded_model_gives_the_same_labels(spark, awkward):
@@ -98,7 +100,8 @@ def test_a_warm_start_equals_lloyds_algorithm_step_by_step(spark, tables):
     rows = np.array(sorted(training.kmeans_warm_start(spark, tables).collect()))
     labels, gaps = nearest(points, centres), support.squared_gaps(points, centres).min(axis=1)
     sizes, costs = (np.bincount(labels, weights, len(centres)) for weights in (None, gaps))
-    assert np.allclose(rows[:, 1:], np.column_stack([centres, sizes, costs, [steps] * len(centres)]))
+    expected = np.column_stack([centres, sizes, costs, [steps] * len(centres)])
+    assert np.allclose(rows[:, 1:], expected)
 
 
 def test_a_warm_start_is_published_beside_the_model_it_came_from(spark, awkward, tmp_path):
@@ -142,11 +145,13 @@ def test_seeds_are_compared_with_the_cheapest_run(spark, tables):
     assert best == min(rows, key=lambda row: row.cost) and best.cost <= 1.25 * best_cost(points, 5)
     for row in rows:
         agreement = adjusted_rand(nearest(points, row.centres), nearest(points, best.centres))
-        assert (row.cost, row.adjusted_rand) == pytest.approx((cost_of_centres(points, row.centres), agreement))
+        assert row.cost == pytest.approx(cost_of_centres(points, row.centres))
+        assert row.adjusted_rand == pytest.approx(agreement)
 
 
 def test_selection_among_equal_rows_finds_one_centre(spark, copies):
-    assert {row[2:] for row in training.cluster_stability(spark, copies).collect()} == {(0, True, 1), (0, False, 1)}
+    runs = training.cluster_stability(spark, copies).collect()
+    assert {row[2:] for row in runs} == {(0, True, 1), (0, False, 1)}
     assert [row.k for row in training.choose_k(spark, copies).collect() if row.is_best] == [2]
 
 
@@ -174,7 +179,8 @@ def test_every_country_gets_a_good_clustering_of_its_own(spark, monkeypatch, tab
 
 
 def test_groups_too_small_to_cluster_are_reported(spark, tmp_path):
-    rows = clean_frame(spark, FOODS * 2).selectExpr("*", "if(row_id < 3, 'small', 'large') AS market")
+    market = "if(row_id < 3, 'small', 'large') AS market"
+    rows = clean_frame(spark, FOODS * 2).selectExpr("*", market)
     summary = jobs.cluster_each_group(rows, "market", FEATURES, "row_id", tmp_path / "skipped")
     assert {row.market for row in summary.collect()} == {"large"}
     assert spark.read.parquet(str(tmp_path / "skipped")).collect() == [("small", 3)]
@@ -188,13 +194,14 @@ def test_subclusters_split_each_cluster_well(spark, monkeypatch, tables):
     assert result["cluster_id"].to_pylist() == products["cluster_id"].to_pylist()
     points, clusters = np.array(products["point"].to_pylist()), result["cluster_id"].to_numpy()
     for cluster_id in set(clusters):
-        members, labels = points[clusters == cluster_id], result["subcluster_id"].to_numpy()[clusters == cluster_id]
+        members = points[clusters == cluster_id]
+        labels = result["subcluster_id"].to_numpy()[clusters == cluster_id]
         assert_good_labels(members, labels, 3)
         means = [members[labels == label].mean(axis=0) for label in range(labels.max() + 1)]
         assert (nearest(members, means) == labels).mean() >= 0.95
 
 
-def test_a_few_distinct_points_are_found_among_more_copies_than_a_summary_holds(spark, monkeypatch, tmp_path):
+def test_rare_points_are_found_among_more_copies_than_a_summary_holds(spark, monkeypatch, tmp_path):
     monkeypatch.setattr(seeding, "CORESET_ROWS", 20)
     rare = [(x, 1, 10, 9, 1, 0.1) for x in (45.001, 45.002, 45.003, 999)]
     rows = clean_frame(spark, [FOODS[0]] * 2000 + rare).fillna("all", ["country"])
@@ -204,7 +211,8 @@ def test_a_few_distinct_points_are_found_among_more_copies_than_a_summary_holds(
 
 @varied
 def test_wide_vectors_are_clustered_without_the_unusable_ones(spark, tables):
-    usable = support.run_sql(tables, f"FROM {evaluation_sql.usable_embeddings('true')} ORDER BY row_id")
+    vectors = evaluation_sql.usable_embeddings("true")
+    usable = support.run_sql(tables, f"FROM {vectors} ORDER BY row_id")
     result = training.embedding_clusters(spark, tables).toArrow().sort_by("vec_id")
     assert result["vec_id"].to_pylist() == usable["row_id"].to_pylist()
     points = support.standard_scores(np.array(usable["point"].to_pylist()))
@@ -228,6 +236,7 @@ def test_soft_clusters_recover_planted_groups_and_doubt_the_rows_between(spark,
 
 @pytest.mark.parametrize("tables", ["awkward", "copies"], indirect=True)
 def test_copies_do_not_collapse_a_soft_cluster(spark, tables):
-    probabilities = np.array(training.soft_clusters(spark, tables).toArrow()["probabilities"].to_pylist())
+    result = training.soft_clusters(spark, tables).toArrow()
+    probabilities = np.array(result["probabilities"].to_pylist())
     assert probabilities.shape == (len(support.clean_products(tables)), 5)
     assert np.allclose(probabilities.sum(axis=1), 1)

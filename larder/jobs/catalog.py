@@ -81,29 +81,38 @@ class ClusterSummary:
         return self._table.read_companion("sums", self.SUMS)
 
     def _add(self, load_id: str, load: DataFrame) -> bool:
-        if load_id in self._table.applied_loads():
+        applied = self._table.applied_loads()
+        if load_id in applied:
             return False
         scored = versions.score_versions(parse_features(load), self._model)
         kept = scored.select("code", *versions.VERSION_ORDER, "cluster_id", *NUTRIENTS.names)
         with cached(versions.latest_versions(kept)) as arrived:
+            if not applied:
+                terms = arrived.select(self._term(1).alias("term")).select("term.*")
+                return self._table.replace(load_id, arrived, sums=self._total(terms))
+
             # Once it knows their size, Spark sends few codes to the table instead of shuffling it.
             arrived.count()
             stored = self._table.read(narrow=lambda rows: rows.join(arrived, "code", "left_semi"))
             terms = self._sums().union(self._changes(stored, arrived))
-            sums = terms.groupBy("cluster_id").agg(*(F.sum(n).alias(n) for n in terms.columns[1:]))
-            return self._table.apply(load_id, arrived, sums=sums.where("cluster_count > 0"))
+            return self._table.apply(load_id, arrived, sums=self._total(terms))
 
     def _changes(self, stored: DataFrame, arrived: DataFrame) -> DataFrame:
         """Terms that add each code's winning version to the sums, and take its stored one out."""
-
-        def term(sign: int) -> Column:
-            values = (f"cast({sign} * {n} AS {self.EXACT}) AS {n}" for n in NUTRIENTS.names)
-            return F.expr(f"struct(cluster_id, {sign} AS cluster_count, {', '.join(values)})")
-
-        contenders = stored.withColumn("withdrawn", term(-1)).unionByName(
+        contenders = stored.withColumn("withdrawn", self._term(-1)).unionByName(
             arrived, allowMissingColumns=True
         )
-        winner = F.max_by(term(1), F.struct(*versions.VERSION_ORDER))
+        winner = F.max_by(self._term(1), F.struct(*versions.VERSION_ORDER))
         withdrawn = F.first("withdrawn", ignorenulls=True)
         terms = contenders.groupBy("code").agg(F.array(winner, withdrawn).alias("terms"))
-        return terms.select(F.inline("terms")).where(F.col("cluster_id").isNotNull())
+        return terms.select(F.inline("terms"))
+
+    def _term(self, sign: int) -> Column:
+        values = (f"cast({sign} * {name} AS {self.EXACT}) AS {name}" for name in NUTRIENTS.names)
+        return F.expr(f"struct(cluster_id, {sign} AS cluster_count, {', '.join(values)})")
+
+    @staticmethod
+    def _total(terms: DataFrame) -> DataFrame:
+        sums = (F.sum(name).alias(name) for name in terms.columns[1:])
+        clustered = terms.where("cluster_id IS NOT NULL")
+        return clustered.groupBy("cluster_id").agg(*sums).where("cluster_count > 0")

@@ -43,6 +43,7 @@ RECORD_SCHEMA = (
 
 FUNNEL = ("rows_before_cleaning", "rows_after_cleaning", "rows_for_training")
 EXTRA_REPORTS = ("cluster_sizes", "cluster_means", "cluster_examples")
+REFUSED = "refused_files"
 
 
 @dataclass(frozen=True)
@@ -106,7 +107,10 @@ def cluster_exports(
 ) -> ClusteringRun:
     """Cluster the pooled rows of delivered files, after reporting those that must be refused."""
     layouts = exports.file_layouts(files, lines)
-    write_delimited(exports.refused_files(layouts), filesystem.join(output_dir, "refused_files"))
+    refused, refused_path = exports.refused_files(layouts), filesystem.join(output_dir, REFUSED)
+    write_delimited(refused, refused_path)
+    if not refused.isEmpty():
+        log.warning("Refused files that lack required columns; see %s", refused_path)
     return cluster_table(exports.export_rows(layouts, lines), source, output_dir, options)
 
 

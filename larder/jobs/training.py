@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.ml import PipelineModel
@@ -25,6 +26,8 @@ from larder.sources.models import from_pipeline, publish_model
 from larder.sources.scratch import cached, materialize
 from larder.sources.tables import write_table
 
+log = logging.getLogger(__name__)
+
 
 def train(
     rows: DataFrame, features: Sequence[str], k: int = DEFAULT_K, seed: int = DEFAULT_SEED
@@ -93,7 +96,9 @@ def cluster_each_group(
     with cached(grouped):
         scalings = materialize(group_scalings(grouped, [group], features))
         sizes = scalings.select(column(group), F.col("group_rows").alias(f"{group}_rows"))
-        write_table(sizes.where(column(f"{group}_rows") < k), skipped_path)
+        skipped = write_table(sizes.where(column(f"{group}_rows") < k), skipped_path)
+        if not skipped.isEmpty():
+            log.warning("Skipped each %s under %d rows; see %s", group, k, skipped_path)
 
         large_enough = scalings.where(F.col("group_rows") >= k)
         points = standardize_in_groups(grouped, large_enough, [group], features)

@@ -1,7 +1,8 @@
 """Descriptions of clusters. Unless noted, the input is clean rows with a ``cluster_id``.
 
 Windows here are partitioned by a value that has at most one row per cluster, or are top-n
-filters, so a cluster that holds most of the rows never meets in one task.
+filters, so a cluster that holds most of the rows never meets in one task. What is broadcast has
+one row per cluster too.
 """
 
 from __future__ import annotations

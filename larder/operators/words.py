@@ -83,9 +83,9 @@ def count_words_and_documents(documents: DataFrame, text: str, by: Sequence[str]
     aggregation, and no (document, word) pairs are shuffled.
     """
     split = documents.select(*columns(by), words(column(text)).alias("words"))
-    tokens = split.select(
+    tokens = split.withColumn("length", F.size("words")).select(
         *columns(by),
-        F.size("words").alias("length"),
+        "length",
         F.posexplode(F.concat("words", F.array_distinct("words"))).alias("index", "word"),
     )
     return tokens.groupBy(*columns(by), "word").agg(

@@ -1,10 +1,8 @@
 import os
-import tempfile
 
 import pytest
 from pyspark.sql import SparkSession
 
-from larder.sources.scratch import CHECKPOINT_DIR
 from tests import made_up
 
 
@@ -25,8 +23,6 @@ def spark():
     }
     session = SparkSession.builder.master("local[*]").config(map=settings).getOrCreate()
     session.sparkContext.setLogLevel("OFF")
-    if not session.conf.get(CHECKPOINT_DIR, None):
-        session.conf.set(CHECKPOINT_DIR, tempfile.mkdtemp(prefix="larder-tests-"))
     return session
 
 

@@ -73,7 +73,10 @@ ODD_NUMBERS = [
     *("20", "20.01", "100", "100.0001", "1000", "1000,5", "1e999"),
 ]
 
-NAMES = [None, " z", "B", "a", "Tea", "tea", "Tea  tea. TEA", "Éclair\u00a0noir", 'say "hi"', "ｚ", "🍵"]
+NAMES = [
+    *(None, " z", "B", "a", "Tea", "tea", "Tea  tea. TEA"),
+    *("Éclair\u00a0noir", 'say "hi"', "ｚ", "🍵"),
+]
 BRANDS = [None, "", ",", "Acme", "acme", " Acme , ACME,,Bolt ", "Bolt,Öko", "\u00a0Acme", "a;b"]
 WORDS = ["the", "The", "end", "end.", "Tea", "чай", "ЧАЙ", "a\u00a0b", "x\u2003y", "ｚ", "🍵", "42"]
 SPACES = [" ", " ", "  ", "\t", "\x0b", "\f", " \t "]

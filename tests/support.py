@@ -116,6 +116,15 @@ def best_cost(points: np.ndarray, k: int, runs: int = 10) -> float:
     return min(costs)
 
 
+def cost_of_summary(values: np.ndarray, sizes: np.ndarray, means: np.ndarray) -> float:
+    """The scaled cost of a clustering of unscaled values, from its clusters' sizes and means."""
+    assert sizes.sum() == len(values) and np.allclose(sizes @ means, values.sum(axis=0))
+    points = standard_scores(values)
+    deviations = np.where(points.any(axis=0), values.std(axis=0, ddof=1), np.inf)
+    between = sizes @ np.square((means - values.mean(axis=0)) / deviations).sum(axis=1)
+    return float(np.square(points).sum() - between)
+
+
 def pairwise_silhouettes(points: np.ndarray, labels: np.ndarray, squared=True) -> np.ndarray:
     """Every row's silhouette, straight from the distances between all pairs."""
     distances = squared_gaps(points, points) if squared else np.sqrt(squared_gaps(points, points))

@@ -162,14 +162,17 @@ def test_examples_sizes_and_centres_describe_the_same_fit(spark, awkward):
         assert {row.cluster_count for row in shown} == {len(members)}
 
 
-def test_delivered_files_are_pooled_and_the_unreadable_ones_reported(spark, awkward, tmp_path):
-    deliveries = inputs.deliveries(spark, awkward)
-    run = cluster_exports(*deliveries, "inbox", tmp_path, ClusteringOptions(k=3))
+@pytest.mark.parametrize("tables", ["sample", "awkward"], indirect=True)
+def test_the_rows_of_all_readable_files_are_clustered_together(spark, tables):
     clean_rows = inputs_sql.clean(f"({cleaning_sql.EXPORT_ROWS})")
-    values = support.matrix(support.run_sql(awkward, f"FROM {clean_rows}"))
-    summary = np.array(run.summary.collect())
-    assert summary[:, 1].sum() == len(values)
-    assert np.allclose(summary[:, 1] @ summary[:, 2:], values.sum(axis=0))
+    values = support.matrix(support.run_sql(tables, f"FROM {clean_rows}"))
+    summary = np.array(training.clustering_job_from_exports(spark, tables).collect())
+    cost = support.cost_of_summary(values, summary[:, 1], summary[:, 2:])
+    assert cost <= 1.5 * support.best_cost(support.standard_scores(values), 5)
+
+
+def test_unreadable_files_are_reported_with_their_missing_columns(spark, awkward, tmp_path):
+    cluster_exports(*inputs.deliveries(spark, awkward), "inbox", tmp_path, ClusteringOptions(k=3))
     refused = files.read_delimited(spark, tmp_path / "refused_files", ",").collect()
     missing = {int(row.file_id): row.missing_columns for row in refused}
     assert sorted(missing) == [5, 6, 7, 8, 9]

@@ -91,10 +91,11 @@ def test_monthly_loads_cover_the_feed_once_from_the_oldest(spark, awkward):
     assert sum(load.count() for load in loads.values()) == 550
 
 
-def test_a_refresh_labels_the_whole_clean_catalogue(spark, sample):
+@pytest.mark.parametrize("tables", ["sample", "awkward", "copies"], indirect=True)
+def test_a_refresh_labels_the_whole_clean_catalogue(spark, tables):
     current = inputs_sql.clean(f"({catalog_sql.CURRENT_PRODUCTS})")
-    labels = catalog.model_refresh_job(spark, sample).toArrow()
-    codes = support.run_sql(sample, f"SELECT code FROM {current}")["code"]
+    labels = catalog.model_refresh_job(spark, tables).toArrow()
+    codes = support.run_sql(tables, f"SELECT code FROM {current}")["code"]
     assert sorted(labels["code"].to_pylist()) == sorted(codes.to_pylist())
     assert len(labels["run_id"].unique()) == 1
 

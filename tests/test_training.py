@@ -46,7 +46,8 @@ def test_centres_are_converged_and_report_their_rows(spark, tables):
 
 
 def test_centres_in_original_units_are_the_foods_that_the_products_were_made_from(spark, tmp_path):
-    tables = made_up.write(tmp_path, {"food_products": made_up.products(FOODS * 3)})
+    dirty = [(value, 1, 1, 1, 1, 1) for value in ("n/a", "NaN", -1, "1000,5")]
+    tables = made_up.write(tmp_path, {"food_products": made_up.products(FOODS * 3 + dirty)})
     centres = sorted(row[1:] for row in training.kmeans_fit(spark, tables).collect())
     assert np.allclose(centres, sorted(FOODS))
 
@@ -83,9 +84,10 @@ def test_fitting_refuses_too_few_rows_a_single_cluster_and_gaps(spark):
         jobs.train(clean_frame(spark, FOODS).replace(45.0, None), FEATURES)
 
 
-def test_a_model_from_a_fifth_of_the_rows_serves_the_rest(spark, sample):
-    points = scaled_products(sample)
-    labels = training.sample_fit_assign_all(spark, sample).toArrow().sort_by("row_id")
+@varied
+def test_a_model_from_a_fifth_of_the_rows_serves_the_rest(spark, tables):
+    points = scaled_products(tables)
+    labels = training.sample_fit_assign_all(spark, tables).toArrow().sort_by("row_id")
     assert abs(labels["in_sample"].to_numpy().sum() - 0.2 * len(points)) <= 2 * len(points) ** 0.5
     assert_good_labels(points, labels["cluster_id"].to_numpy(), 5, slack=1.6)
 
@@ -168,13 +170,10 @@ def test_every_country_gets_a_good_clustering_of_its_own(spark, monkeypatch, tab
     cost = best = 0
     for country, clusters in summary.groupby("country"):
         values, sizes = countries[country], clusters.cluster_count.to_numpy()
-        points, means = support.standard_scores(values), clusters.filter(like="avg_").to_numpy()
-        assert set(clusters.country_rows) == {sizes.sum()} == {len(values)}
+        assert set(clusters.country_rows) == {len(values)}
         assert len(clusters) == min(5, len(np.unique(values, axis=0)))
-        assert np.allclose(sizes @ means, values.sum(axis=0))
-        deviations = np.where(points.any(axis=0), values.std(axis=0, ddof=1), np.inf)
-        between = sizes @ np.square((means - values.mean(axis=0)) / deviations).sum(axis=1)
-        cost, best = cost + np.square(points).sum() - between, best + best_cost(points, 5)
+        cost += support.cost_of_summary(values, sizes, clusters.filter(like="avg_").to_numpy())
+        best += best_cost(support.standard_scores(values), 5)
     assert cost <= 1.25 * best + 1e-9
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 
 from larder.jobs.clustering import run_clustering
 from larder.jobs.word_count import run_word_count
-from larder.operators.kmeans import DEFAULT_K
+from larder.operators.kmeans import DEFAULT_K, MAX_RESTARTS
 from larder.operators.sampling import DEFAULT_SEED
 from larder.operators.words import TOP_WORDS
 
@@ -53,6 +53,7 @@ def _parser() -> argparse.ArgumentParser:
     option("--k", type=int, default=DEFAULT_K, help="how many groups to look for")
     option("--sample-fraction", type=float, default=1.0, help="train on this share of clean rows")
     option("--seed", type=int, default=DEFAULT_SEED, help="fixes the sample and the first centres")
+    option("--max-restarts", type=int, default=MAX_RESTARTS, help="how often to redo a poor fit")
     option("--run-id", help="names the run in its record; made from the time unless given")
     option("--multiline", action="store_true", help="allow line breaks inside quoted fields")
     option("--strict", action="store_true", help="fail on a malformed number, not drop its row")

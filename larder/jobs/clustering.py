@@ -50,14 +50,16 @@ REFUSED = "refused_files"
 class ClusteringOptions:
     """How to cluster.
 
-    ``strict`` fails on a malformed number instead of dropping its row. ``extra_reports`` also
-    writes sizes, means and examples. ``keys`` are columns that identify the example rows.
-    ``on_written`` is told the name of each output as soon as that is complete.
+    ``max_restarts`` limits how often a clearly poor fit is redone from the next seed. ``strict``
+    fails on a malformed number instead of dropping its row. ``extra_reports`` also writes sizes,
+    means and examples. ``keys`` are columns that identify the example rows. ``on_written`` is
+    told the name of each output as soon as that is complete.
     """
 
     k: int = kmeans.DEFAULT_K
     sample_fraction: float = 1.0
     seed: int = sampling.DEFAULT_SEED
+    max_restarts: int = kmeans.MAX_RESTARTS
     run_id: str | None = None
     strict: bool = False
     extra_reports: bool = False
@@ -94,7 +96,8 @@ def run_clustering(
     Features may be spelled as in tables or as in exports, and outputs keep the input's spelling.
     """
     chosen = ClusteringOptions(**options)
-    raw = read_delimited(spark, input_path, sep, multiline=multiline)
+    # Multiline reads parse all columns, so there the check would trip over unnamed extra ones.
+    raw = read_delimited(spark, input_path, sep, multiline=multiline, check_headers=not multiline)
     return cluster_table(raw, str(input_path), output_dir, chosen, spec.spelled_as(raw.columns))
 
 
@@ -141,7 +144,9 @@ def cluster_table(
         funnel = [counter.get.get("rows", 0) for counter in counters]
         if funnel[-1] < options.k:
             raise cleaning.TooFewRowsError(options.k, funnel[-1])
-        pipeline = kmeans.fit_pipeline(training, spec.names, options.k, options.seed)
+        pipeline = kmeans.fit_pipeline(
+            training, spec.names, options.k, options.seed, options.max_restarts
+        )
         silhouette = kmeans.pipeline_silhouette(pipeline, training)
         assigned = pipeline.transform(training)
         summary = _settled(reports.cluster_stats(assigned, spec.names))

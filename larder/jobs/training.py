@@ -37,6 +37,15 @@ def train(
         return fit_pipeline(training, features, k, seed)
 
 
+def fit_centres(
+    rows: DataFrame, features: Sequence[str], k: int = DEFAULT_K, seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """Standardize and cluster, and report each scaled centre with its size and cost."""
+    with cached(rows.select(*columns(features))) as training:
+        model = from_pipeline(fit_pipeline(training, features, k, seed))
+        return materialize(reports.centre_costs(assign_clusters(training, model), model))
+
+
 def label_all_from_sample(
     rows: DataFrame,
     features: Sequence[str],

@@ -1,21 +1,44 @@
-"""One standardize-and-cluster model, fitted by MLlib."""
+"""One standardize-and-cluster model, fitted by MLlib.
+
+A single k-means run can end far from the best grouping, above all when many rows are copies. Each
+fit is therefore held against a quick search on a small sample, and redone from another seed if it
+is clearly worse. The sample only judges; the centres always come from all rows.
+"""
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import ClusteringEvaluator
 from pyspark.ml.feature import StandardScaler, VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from larder.functions.matrices import to_matrix
 from larder.operators.cleaning import require_min_rows
 from larder.operators.lloyd import MAX_ITERATIONS, TOLERANCE
-from larder.operators.sampling import DEFAULT_SEED
+from larder.operators.sampling import DEFAULT_SEED, draw_chance
+from larder.operators.seeding import search_centres, weighted_cost
+
+log = logging.getLogger(__name__)
 
 DEFAULT_K = 5
 
+# A fit is poor if its cost is this many times what the search shows to be within reach.
+POOR_COST_RATIO = 1.3
+MAX_RESTARTS = 5
+
+SAMPLE_ROWS_PER_CENTRE = 400
+SEARCH_ATTEMPTS = 8
+
+# Sampled rows times centres times features. A model beyond this is too large for a quick search.
+MAX_SEARCH_TERMS = 4_000_000
+
 RAW_VECTOR = "raw_features"
 SCALED_VECTOR = "features"
 
@@ -31,11 +54,16 @@ def require_k(k: int) -> None:
 
 
 def fit_pipeline(
-    training: DataFrame, features: Sequence[str], k: int = DEFAULT_K, seed: int = DEFAULT_SEED
+    training: DataFrame,
+    features: Sequence[str],
+    k: int = DEFAULT_K,
+    seed: int = DEFAULT_SEED,
+    max_restarts: int = MAX_RESTARTS,
 ) -> PipelineModel:
     """Fit scaling and k-means as one model, whose ``transform`` adds ``cluster_id``.
 
-    ``training`` is read several times, so cache or store it first.
+    ``training`` is read several times, so cache or store it first. With ``max_restarts`` 0 the
+    run from ``seed`` is kept, however poor it is.
     """
     require_k(k)
     require_min_rows(training, k)
@@ -54,11 +82,44 @@ def fit_pipeline(
     fitted = pipeline.fit(training)
 
     # Among many copies, two steps of k-means|| may find fewer than k of the distinct points.
-    if occupied_clusters(fitted) < k and fitted.stages[-1].summary.trainingCost > 1e-12:
+    if occupied_clusters(fitted) < k and _cost(fitted) > 1e-12:
         fitted = pipeline.fit(training, {kmeans.initSteps: 2 * k})
+
+    within_reach = _cost_within_reach(fitted, training, seed) if max_restarts else 0.0
+    for restart in range(1, max_restarts + 1):
+        if _cost(fitted) <= POOR_COST_RATIO * within_reach:
+            break
+        log.info("Restarting: the cost is %g, but %g is within reach", _cost(fitted), within_reach)
+        redone = pipeline.fit(training, {kmeans.seed: seed + restart})
+        fitted = min(fitted, redone, key=lambda fit: (-occupied_clusters(fit), _cost(fit)))
     return fitted
 
 
+def _cost(fitted: PipelineModel) -> float:
+    return fitted.stages[-1].summary.trainingCost
+
+
+def _cost_within_reach(fitted: PipelineModel, training: DataFrame, seed: int) -> float:
+    """The model's cost, lowered by as much as a search on a weighted sample can beat it."""
+    model, cost = fitted.stages[-1], _cost(fitted)
+    centres = np.array(model.clusterCenters())
+    k, width = centres.shape
+    size = SAMPLE_ROWS_PER_CENTRE * k
+    if cost <= 1e-12 or size * k * width > MAX_SEARCH_TERMS:
+        return cost
+
+    # Standardized rows have their mean at the origin, and a mean squared length of their width.
+    scaled = fitted.transform(training).select(vector_to_array(F.col(SCALED_VECTOR)).alias("point"))
+    remoteness = F.aggregate("point", F.lit(0.0), lambda total, x: total + x * x) / width
+    chance = draw_chance(size, F.lit(sum(model.summary.clusterSizes)), remoteness)
+    sample = scaled.withColumn("chance", chance).where(F.rand(seed) < F.col("chance")).toArrow()
+    points, weights = to_matrix(sample["point"], width), 1 / sample["chance"].to_numpy()
+
+    found = search_centres(points, weights, k, seed, SEARCH_ATTEMPTS, MAX_ITERATIONS)
+    own, searched = (weighted_cost(points, weights, c) for c in (centres, found))
+    return cost * searched / own if searched < own else cost
+
+
 def occupied_clusters(fitted: PipelineModel) -> int:
     """How many clusters of a freshly fitted model hold a training row."""
     return sum(size > 0 for size in fitted.stages[-1].summary.clusterSizes)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from larder.functions.geometry import squared_distance
@@ -69,8 +69,7 @@ def coreset(
     gap = F.expr(squared_distance([quote(name) for name in coordinates], means))
     # Among equal points the variance is rounding noise, and no row stands out.
     remoteness = F.when(F.col("_variance") > 1e-20, gap / F.col("_variance")).otherwise(1.0)
-    chance = F.least(size * (1 + remoteness) / (2 * F.col("group_rows")), F.lit(1.0))
-    chance = F.when(F.col("group_rows") > size, chance).otherwise(1.0)
+    chance = draw_chance(size, F.col("group_rows"), remoteness)
     return (
         attach(points, moments, by)
         .where(uniform(column(key), seed) < chance)
@@ -78,6 +77,15 @@ def coreset(
     )
 
 
+def draw_chance(size: int, rows: Column, remoteness: Column) -> Column:
+    """A row's chance of joining a coreset of about ``size`` out of ``rows``.
+
+    ``remoteness`` is its squared distance from the mean, as a multiple of the average one.
+    """
+    chance = F.least(size * (1 + remoteness) / (2 * rows), F.lit(1.0))
+    return F.when(rows > size, chance).otherwise(1.0)
+
+
 def require_fraction(fraction: float) -> None:
     if not fraction >= 0:
         raise ValueError(f"The sample fraction must not be negative, got {fraction}")

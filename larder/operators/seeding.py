@@ -70,12 +70,7 @@ def _search(
         points = np.array([table[name].to_numpy() for name in coordinates]).T
         weights = table["weight"].to_numpy()
         k, seed = table["k"][0].as_py(), table["seed"][0].as_py()
-        random = np.random.default_rng(seed % 2**64)
-        candidates = [
-            _improve(points, weights, _draw_centres(points, weights, k, random), iterations)
-            for _ in range(attempts)
-        ]
-        best = min(candidates, key=lambda c: weights @ squared_distances(points, c).min(axis=0))
+        best = search_centres(points, weights, k, seed, attempts, iterations)
         return (
             table.select(keys)
             .slice(0, 1)
@@ -90,6 +85,22 @@ def _search(
     return materialize(tasks.groupBy(*columns(keys)).applyInArrow(search, schema))
 
 
+def search_centres(
+    points: np.ndarray, weights: np.ndarray, k: int, seed: int, attempts: int, iterations: int
+) -> np.ndarray:
+    """The cheapest of several k-means runs on a bounded number of weighted points."""
+    random = np.random.default_rng(seed % 2**64)
+    candidates = [
+        _improve(points, weights, _draw_centres(points, weights, k, random), iterations)
+        for _ in range(attempts)
+    ]
+    return min(candidates, key=lambda centres: weighted_cost(points, weights, centres))
+
+
+def weighted_cost(points: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> float:
+    return float(weights @ squared_distances(points, centres).min(axis=0))
+
+
 def _draw_centres(
     points: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator
 ) -> np.ndarray:

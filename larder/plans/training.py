@@ -10,7 +10,7 @@ from larder.features import NUTRIENTS
 from larder.jobs import training
 from larder.jobs.clustering import ClusteringOptions, cluster_exports, cluster_table
 from larder.operators import mixture, reports, selection
-from larder.operators.scoring import assign_clusters, assign_with_each
+from larder.operators.scoring import assign_with_each
 from larder.plans.inputs import FEATURES, current_model, deliveries, products, raw_products
 from larder.sources import filesystem
 from larder.sources.models import (
@@ -39,9 +39,7 @@ def kmeans_fit(spark: SparkSession, tables: str) -> DataFrame:
 
 def kmeans_centres(spark: SparkSession, tables: str) -> DataFrame:
     """Five freshly fitted centres in scaled units, each with its size and cost."""
-    rows = products(spark, tables)
-    model = from_pipeline(training.train(rows, FEATURES))
-    return reports.centre_costs(assign_clusters(rows, model), model)
+    return training.fit_centres(products(spark, tables), FEATURES)
 
 
 def model_sink(spark: SparkSession, tables: str) -> DataFrame:

@@ -11,14 +11,23 @@ def read_text(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_delimited(
-    spark: SparkSession, path: str, sep: str = "\t", *, multiline: bool = False
+    spark: SparkSession,
+    path: str,
+    sep: str = "\t",
+    *,
+    multiline: bool = False,
+    check_headers: bool = False,
 ) -> DataFrame:
     """Delimited files with one shared header, every column as text.
 
     Empty fields are null, short lines are padded and surplus fields dropped. ``multiline``
     allows line breaks inside quotes, at the price that a file can no longer be split.
+
+    With ``check_headers``, a file whose columns are in another order fails the read instead of
+    being mixed up with the rest. So does parsing a column whose name is blank or repeated.
     """
-    return spark.read.csv(str(path), sep=sep, header=True, multiLine=multiline)
+    options = {"sep": sep, "multiLine": multiline, "enforceSchema": not check_headers}
+    return spark.read.csv(str(path), header=True, **options)
 
 
 def write_delimited(rows: DataFrame, path: str, sep: str = ",") -> None:

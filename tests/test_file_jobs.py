@@ -6,6 +6,7 @@ import re
 
 import numpy as np
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
 from larder import NUTRIENTS
@@ -57,6 +58,22 @@ def test_delimited_lines_are_padded_and_cut_to_the_header(spark, tmp_path):
     assert rows == [("1", None), ("1", "2"), (None, " x ")]
 
 
+def test_files_with_columns_in_another_order_are_not_mixed_up(spark, tmp_path):
+    write_products(tmp_path / "a.csv", FOODS)
+    swapped = [*NUTRIENTS.headers[:-2], "salt_100g", "proteins_100g"]
+    write_products(tmp_path / "b.csv", FOODS, headers=swapped)
+    with pytest.raises((PySparkException, Py4JJavaError), match="header does not conform"):
+        run_clustering(spark, tmp_path / "*.csv", tmp_path / "out")
+
+
+@pytest.mark.parametrize("multiline", [False, True])
+def test_unnamed_and_repeated_extra_columns_do_no_harm(spark, tmp_path, multiline):
+    headers = [*NUTRIENTS.headers, "", "note", "note"]
+    source = write_products(tmp_path / "in.csv", FOODS, headers=headers)
+    assert len(files.read_delimited(spark, source, multiline=multiline).collect()) == 5
+    assert run_clustering(spark, source, tmp_path / "out", multiline=multiline).summary.count() == 5
+
+
 def test_a_report_is_one_sorted_file_that_reads_back_unchanged(spark, tmp_path):
     rows = list(enumerate([" p ", None, "", "x,y", 'say "hi"', "two\nlines", "back\\slash"]))
     files.write_report(spark.range(99), tmp_path, ["id"])

@@ -10,7 +10,7 @@ from pyspark.errors import PySparkException
 from larder.jobs import training as jobs
 from larder.operators import kmeans, seeding
 from larder.operators.cleaning import TooFewRowsError, clean
-from larder.plans import evaluation_sql, inputs, training
+from larder.plans import cleaning_sql, evaluation_sql, inputs, inputs_sql, training
 from larder.sources.models import all_models, from_pipeline, read_registry
 from tests import made_up, support
 from tests.made_up import FEATURES, FOODS
@@ -71,6 +71,20 @@ def test_five_distinct_points_give_five_clusters_even_among_many_copies(spark):
     assert kmeans.occupied_clusters(jobs.train(rows, FEATURES)) == 5
 
 
+def test_a_poor_start_is_redone_unless_restarts_are_turned_off(spark, awkward):
+    delivered = inputs_sql.clean(f"({cleaning_sql.EXPORT_ROWS})")
+    table = support.run_sql(awkward, f"SELECT {inputs_sql.FEATURES} FROM {delivered}")
+    rows, points = spark.createDataFrame(table), support.standard_scores(support.matrix(table))
+
+    def cost(seed, **options):
+        fitted = kmeans.fit_pipeline(rows, FEATURES, seed=seed, **options)
+        return cost_of_centres(points, from_pipeline(fitted).centres)
+
+    best = best_cost(points, 5)
+    unlucky = next(seed for seed in range(60) if cost(seed, max_restarts=0) > 2 * best)
+    assert cost(unlucky) <= 1.3 * best
+
+
 def test_fewer_distinct_points_than_k_give_fewer_centres(spark):
     assert from_pipeline(jobs.train(clean_frame(spark, FOODS[:3] * 2), FEATURES)).k == 3
 

@@ -32,7 +32,7 @@ class ProductCatalog:
     )
 
     def __init__(self, spark: SparkSession, path: str):
-        self._table = LoadedTable(spark, path, self.SCHEMA, versions.latest_versions, 4)
+        self._table = LoadedTable(spark, path, self.SCHEMA, versions.latest_versions)
 
     def add_export(self, products: DataFrame, load_id: str = EXPORT_LOAD) -> bool:
         return self._table.apply(load_id, versions.export_versions(products))

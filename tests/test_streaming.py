@@ -17,7 +17,7 @@ from larder.streaming.updates import (
     ScoredUpdates,
 )
 from larder.streaming.words import DailyTopWords, RunningWordCount
-from tests import support
+from tests import made_up, support
 from tests.support import assert_same_rows
 
 
@@ -121,3 +121,18 @@ def test_running_scaling(stream, sql):
 def test_centres_follow_the_edits_week_by_week(stream, awkward, model):
     result = stream("product_updates", WeeklyKMeans, model).result()
     assert np.allclose(sorted(result.collect()), support.weekly_centres(awkward, model))
+
+
+def test_a_running_stream_picks_up_files_that_arrive_later(spark, tmp_path):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    job = RunningWordCount(spark, tmp_path / "job")
+    query = job.start(inbox, every="1 second")
+    try:
+        for text in ["Tea tea", "tea milk"]:
+            lines = made_up.frame(spark, "text_lines", [{"value": text}])
+            lines.coalesce(1).write.parquet(str(inbox), mode="append")
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    assert sorted(job.result().collect()) == [("milk", 1), ("tea", 3)]

@@ -73,8 +73,8 @@ def map_texts(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in _slices(batch, text):
-                values = function(part[text].cast(pa.large_binary()).to_pylist(), part)
+            for part in slices(batch, text):
+                values = function(utf8(part[text]), part)
                 kept = part.select(list(keep))
                 if "index" in values:
                     kept = kept.take(pa.array(values["index"], pa.int64()))
@@ -84,13 +84,18 @@ def map_texts(
     return rows.withColumn(text, text_or_empty(text)).mapInArrow(run, schema)
 
 
-def _slices(batch: pa.RecordBatch, text: str) -> Iterator[pa.RecordBatch]:
+def slices(batch: pa.RecordBatch, text: str = "text") -> Iterator[pa.RecordBatch]:
+    """A batch without null texts, cut into parts of about ``SLICE_BYTES``."""
     sizes = pc.binary_length(batch[text]).to_numpy().astype(np.int64)
     starts = np.flatnonzero(np.diff(np.cumsum(sizes) // SLICE_BYTES, prepend=-1))
     for start, length in zip(starts, np.diff(starts, append=len(batch))):
         yield batch.slice(start, length)
 
 
+def utf8(texts: pa.Array) -> list[bytes]:
+    return texts.cast(pa.large_binary()).to_pylist()
+
+
 def _to_arrow(values: Iterable, kind: pa.DataType) -> pa.Array:
     if isinstance(values, np.ndarray) and values.dtype == np.uint64:
         values = values.view(np.int64)

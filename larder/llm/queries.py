@@ -5,9 +5,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.llm import decontamination, line_dedup, packing, quality, simhash
+from larder.llm import (
+    decontamination,
+    licenses,
+    line_dedup,
+    main_text,
+    packing,
+    quality,
+    simhash,
+    substring_dedup,
+    token_files,
+    toxicity,
+)
+from larder.sources.scratch import scratch_path
 from larder.sources.tables import read_table
 
+END_OF_DOCUMENT = 2
+
 
 def deduplicated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many lines each document loses to earlier ones, and a digest of what it keeps."""
@@ -17,17 +31,47 @@ def deduplicated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def page_articles(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    pages = read_table(spark, sf_dir, "pages").select("page_id", "url", "html")
+    return main_text.extract_main_text(pages)
+
+
 def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Whether each document holds a passage of the benchmark."""
     docs, benchmark = (read_table(spark, sf_dir, name) for name in ("documents", "benchmark"))
     return decontamination.find_contamination(docs, benchmark)
 
 
+def deduplicated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How many words each document loses to earlier passages, and a digest of those it keeps."""
+    docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
+    single_spaced = F.trim(F.regexp_replace("text", r"\s{2,}|[\t-\r]", " "))
+    return substring_dedup.drop_repeated_passages(docs).select(
+        "doc_id", "n_words", "n_removed", F.sha2(single_spaced, 256).alias("kept_sha256")
+    )
+
+
 def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's quality counts, and whether the rules of its language and source keep it."""
     return quality.assess(read_table(spark, sf_dir, "documents"))
 
 
+def document_licenses(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The licences that each document states, and the terms of the one that governs it."""
+    return licenses.scan_licenses(read_table(spark, sf_dir, "documents"))
+
+
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's toxicity, by a model that never saw the labels of a ``held_out`` third."""
+    docs, labels = (read_table(spark, sf_dir, name) for name in ("documents", "labels"))
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    model = toxicity.train(docs, labels.where(~held_out))
+    return toxicity.score_toxicity(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "score", "predicted"
+    )
+
+
 def simhash_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's fingerprint, and the first document of its group of near copies."""
     return simhash.near_duplicate_groups(read_table(spark, sf_dir, "documents"))
@@ -36,3 +80,12 @@ def simhash_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The place of every piece of every document in training sequences of 2,048 tokens."""
     return packing.pack_best_fit(packing.count_tokens(read_table(spark, sf_dir, "documents")))
+
+
+def stored_token_ids(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Write all documents as token files, and report each one's place and checksum from them."""
+    path = scratch_path(spark, "token-files")
+    token_files.write_token_files(read_table(spark, sf_dir, "documents"), path, END_OF_DOCUMENT)
+    return token_files.read_token_files(spark, path, as_bytes=True).select(
+        "doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32")
+    )

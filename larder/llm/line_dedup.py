@@ -187,9 +187,9 @@ def _probe_shards(
     copies = probes.groupBy("shard").agg(F.ceil(F.count("*") / PROBES_PER_TASK).alias("copies"))
     copies = store(copies, "shard-copies")
     salt = F.pmod(F.xxhash64(*KEY, "line"), "copies")
-    salted = probes.join(copies, "shard").withColumn("copy", salt)
+    salted = probes.join(copies, "shard").withColumn("copy", salt).drop("copies")
     every_copy = F.explode(F.sequence(F.lit(0), F.col("copies") - 1))
-    copied = index.join(copies, "shard").withColumn("copy", every_copy)
+    copied = index.join(copies, "shard").withColumn("copy", every_copy).drop("copies")
 
     def answer(asked: pa.Table, stored: pa.Table) -> pa.Table:
         dropped = asked.select([*KEY, "line"])

@@ -175,15 +175,19 @@ def _furniture(page: Page) -> np.ndarray:
 
     A wrapper of the whole article is spared whatever its name, and so is an article's own heading.
     """
-    chars = [0, *accumulate(len(block.text) - block.link_chars for block in page.blocks)]
+    body = (len(b.text) - b.link_chars if b.owner.tag not in HEADINGS else 0 for b in page.blocks)
+    chars = [0, *accumulate(body)]
     anchors = [0, *accumulate(block.owner.tag == "h1" for block in page.blocks)]
     mains = [element for element in page.elements if element.tag == "main"][:1]
 
+    def is_edge(element: Element) -> bool:
+        return element.tag in ("aside", "footer", "header", "nav")
+
     def wraps_article(element: Element) -> bool:
         headed = anchors[element.end] > anchors[element.start]
         most = 2 * (chars[element.end] - chars[element.start]) > chars[-1]
         around = any(element.start <= m.start and m.end <= element.end for m in mains)
-        return element.tag in ("html", "body") or around or (headed and most)
+        return element.tag in ("html", "body") or around or (headed and most and not is_edge(element))
 
     suspects = [e for e in page.elements if e.names & FURNITURE and not wraps_article(e)]
     headers = [e for e in suspects if e.names & FURNITURE == {"header"}]

@@ -33,7 +33,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str | None = None) -> DataFram
     encoder = Encoder.shared(docs.sparkSession, tokenizer_path)
 
     def count(texts: list[bytes], _) -> dict:
-        return {"n_tokens": [len(encoder.value.encode(text)) + 1 for text in texts]}
+        return {"n_tokens": [len(ids) + 1 for ids in encoder.value.encode(texts)]}
 
     copies = F.xxhash64(corpus.text_or_empty()).alias("cluster_id")
     rows = docs.select("doc_id", "source", copies, "text")

@@ -60,7 +60,7 @@ def write_token_files(
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         offset, end = 0, np.array([end_id], np.uint32)
         for part in (part for batch in batches for part in corpus.slices(batch)):
-            encoded = [encoder.value.encode(text) for text in corpus.utf8(part["text"])]
+            encoded = encoder.value.encode(corpus.utf8(part["text"]))
             ids = np.concatenate([piece for own in encoded for piece in (own, end)])
             id_bits = -(-max(int(ids.max()).bit_length(), 1) // plane_bits) * plane_bits
             planes = compress(ids, id_bits, plane_bits, block_ids)

@@ -6,21 +6,23 @@ import json
 import os
 import re
 from array import array
-from functools import cached_property, lru_cache
+from functools import cached_property
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from larder.llm.corpus import Shared
 
 DEFAULT_FILE = "byte_bpe_50k.json"
-CACHED_WORDS = 1 << 19
-MAX_CACHED_CHARS = 64
+CACHED_PIECES = 1_000_000
+MAX_CACHED_BYTES = 40
+PIECES_PER_CALL = 500
 
-# The byte-level pre-tokenizer always cuts before a space that follows other than white space.
-_CUT = re.compile(r" (?<=\S )")
+_ID = np.dtype(np.uint32)
+_PLAIN_TOKEN = re.compile(r"[!-+/-~-]+")
 
 
 def default_tokenizer_path() -> str:
@@ -33,6 +35,7 @@ class Encoder:
     def __init__(self, definition: str):
         self.definition = definition
         self.by_word = _encodes_words_alone(json.loads(definition))
+        self._known: dict[bytes, bytes] = {}
 
     @classmethod
     def shared(cls, spark: SparkSession, path: str | None = None) -> Shared:
@@ -41,31 +44,82 @@ class Encoder:
         definition = Path(path or default_tokenizer_path()).read_text(encoding="utf-8")
         return Shared(spark, cls(definition))
 
-    def encode(self, text: bytes) -> np.ndarray:
-        decoded = text.decode(errors="replace")
+    def encode(self, texts: list[bytes]) -> list[np.ndarray]:
+        """The ids of each of one or more UTF-8 texts."""
         if not self.by_word:
-            return np.frombuffer(self._ids(decoded), np.uint32)
-        first, *others = _CUT.split(decoded)
-        short = max(map(len, others), default=0) <= MAX_CACHED_CHARS
-        parts = map(self._cached_word if short else self._any_word, others)
-        return np.frombuffer(self._ids(first) + b"".join(parts), np.uint32)
+            return [np.frombuffer(self._ids(text.decode(errors="replace")), _ID) for text in texts]
+        data, ends = b"".join(texts), np.cumsum([0, *map(len, texts)])
+        is_cut = _cuts(np.frombuffer(data, np.uint8))
+        is_cut[ends] = True
+        cuts = np.flatnonzero(is_cut)
+        buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
+        pieces = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers).dictionary_encode()
+        distinct = pieces.dictionary.to_numpy(zero_copy_only=False).tolist()
+        distinct = pa.array(self._look_up(distinct), pa.large_binary())
+        _, offsets, ids = distinct.take(pieces.indices).buffers()
+        bounds = np.frombuffer(offsets, np.int64, len(cuts))[np.searchsorted(cuts, ends)]
+        ids = np.frombuffer(ids, np.uint8, bounds[-1]).view(_ID)
+        return np.split(ids, bounds[1:-1] // _ID.itemsize)
+
+    def _look_up(self, pieces: list[bytes]) -> list[bytes]:
+        if len(self._known) > CACHED_PIECES:
+            self._known.clear()
+        found = list(map(self._known.get, pieces))
+        missing = [position for position, ids in enumerate(found) if ids is None]
+        for start in range(0, len(missing), PIECES_PER_CALL):
+            step = missing[start : start + PIECES_PER_CALL]
+            for position, ids in zip(step, self._encode_new([pieces[position] for position in step])):
+                found[position] = ids
+                if len(pieces[position]) <= MAX_CACHED_BYTES:
+                    self._known[pieces[position]] = ids
+        return found
+
+    def _encode_new(self, pieces: list[bytes]) -> list[bytes]:
+        """Plain words share one call, and their ids are parted again by the tokens' lengths."""
+        texts = [piece.decode(errors="replace") for piece in pieces]
+        words = [text for text in texts if text[0] in " \n" and not text[-1].isspace()]
+        ids = self._ids("".join(words))
+        token_ends = np.cumsum(self._token_bytes[np.frombuffer(ids, _ID)])
+        word_ends = np.cumsum([len(word.encode()) for word in words])
+        ends = (np.searchsorted(token_ends, word_ends, side="right") * _ID.itemsize).tolist()
+        parted = {word: ids[start:end] for word, start, end in zip(words, [0, *ends], ends)}
+        return [parted.get(text) or self._ids(text) for text in texts]
+
+    def _ids(self, text: str) -> bytes:
+        [encoding] = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        return array("I", encoding.ids).tobytes()
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
+        # A task has one core, so the library must not start threads of its own.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer = Tokenizer.from_str(self.definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
         return tokenizer
 
     @cached_property
-    def _cached_word(self):
-        return lru_cache(CACHED_WORDS)(lambda word: self._ids(" " + word))
+    def _token_bytes(self) -> np.ndarray:
+        """A byte-level vocabulary spells each byte as one character."""
+        vocabulary = self._tokenizer.get_vocab()
+        lengths = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        lengths[list(vocabulary.values())] = list(map(len, vocabulary))
+        return lengths
 
-    def _any_word(self, word: str) -> bytes:
-        return self._cached_word(word) if len(word) <= MAX_CACHED_CHARS else self._ids(" " + word)
 
-    def _ids(self, text: str) -> bytes:
-        return array("I", self._tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+def _cuts(data: np.ndarray) -> np.ndarray:
+    """For each offset up to the end, whether the byte-level pre-tokenizer surely cuts there.
+
+    It does before white space that follows something else, and before a full stop or comma that
+    follows a letter. No white space is encoded with a lead byte from C3 to E0, or from E4 up.
+    """
+    padded = np.concatenate([np.zeros(3, np.uint8), data, np.zeros(1, np.uint8)])
+    third, second, before, here = (padded[start : start + len(data) + 1] for start in range(4))
+    wide = (second >= 0xC3) | (third == 0xE0) | (third >= 0xE4)
+    solid = (before > 0x20) & ((before < 0x80) | wide)
+    letter = ((before | 0x20) >= ord("a")) & ((before | 0x20) <= ord("z"))
+    space, stop = (here == ord(" ")) | (here == ord("\n")), (here == ord(".")) | (here == ord(","))
+    return (solid & space) | (letter & stop)
 
 
 def _encodes_words_alone(definition: dict) -> bool:
@@ -78,7 +132,7 @@ def _encodes_words_alone(definition: dict) -> bool:
         and not splitter.get("add_prefix_space")
         and not definition["model"].get("dropout")
         and not any(
-            token["rstrip"] or token["single_word"] or re.search(r"\s", token["content"])
+            token["rstrip"] or token["single_word"] or not _PLAIN_TOKEN.fullmatch(token["content"])
             for token in definition.get("added_tokens", [])
         )
     )

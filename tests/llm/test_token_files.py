@@ -14,7 +14,8 @@ from larder.llm import queries, token_files
 from larder.llm.tokenizer import Encoder, default_tokenizer_path
 from tests.llm.support import documents, odd_rows, prose
 
-PIECES = [" ", "  ", "\n", "\t", " ", " ", "\x1c", "\x85", "a", "é", "1", "'s", ".", "<|endoftext|>"]
+SPACES = [" ", "  ", "\n", "\t", "\u00a0", "\u2003", "\u3000", "\x1c", "\x85"]
+PIECES = [*SPACES, "a", "Z", "é", "漢", "ก", "\U0001f600", "1", "'s", ".", ",", "<|endoftext|>", "x" * 70]
 
 
 @cache
@@ -26,17 +27,19 @@ def library_ids(text, path=None):
     return encoders(path or default_tokenizer_path())[1].encode(text or "", add_special_tokens=False).ids
 
 
-@settings(max_examples=400, deadline=None)
-@given(st.lists(st.sampled_from([*PIECES, "x" * 70]), max_size=12).map("".join))
-def test_encoding_word_by_word_changes_no_id(text):
-    assert encoders(default_tokenizer_path())[0].encode(text.encode()).tolist() == library_ids(text)
+@settings(max_examples=600, deadline=None)
+@given(st.lists(st.lists(st.sampled_from(PIECES), max_size=12).map("".join), min_size=1, max_size=4))
+def test_encoding_word_by_word_changes_no_id(texts):
+    encoder = encoders(default_tokenizer_path())[0]
+    encoded = encoder.encode([text.encode() for text in texts])
+    assert encoder.by_word and [ids.tolist() for ids in encoded] == list(map(library_ids, texts))
 
 
 def test_other_tokenizers_get_whole_texts():
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     encoder = encoders(path)[0]
     assert not encoder.by_word
-    assert encoder.encode(b"Two  Words").tolist() == library_ids("Two  Words", path)
+    assert encoder.encode([b"Two  Words"])[0].tolist() == library_ids("Two  Words", path)
 
 
 @pytest.mark.parametrize(("id_bits", "plane_bits"), [(24, 8), (17, 1)])

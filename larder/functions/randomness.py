@@ -9,7 +9,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def uniform(key: Column | str, seed: int) -> Column:
+def uniform(key: Column | str, seed: Column | int) -> Column:
     """A fast uniform draw from [0, 1)."""
     bits = F.xxhash64(F.lit(seed).cast("long"), key)
     return F.shiftrightunsigned(bits, 11) / float(2**53)

@@ -22,7 +22,7 @@ from larder.operators.seeding import starting_centres
 from larder.operators.statistics import deviation, scaled_names
 from larder.sources.scratch import materialize
 
-# A group is done once an iteration lowers its cost by less than this share.
+# A group of any size is done once a pass over all its rows lowers its cost by less than this share.
 MIN_GAIN = 0.005
 
 
@@ -67,7 +67,7 @@ class GroupedKMeans:
         # A repeated centre loses every tie and stays empty, so padding changes no label.
         padded = F.expr(f"concat(centres, array_repeat(centres[0], {self.k} - size(centres)))")
         centres = starts.select(
-            *columns(self.by), padded.alias("centres"), F.col("is_summarized").alias("is_moving")
+            *columns(self.by), padded.alias("centres"), F.lit(True).alias("is_moving")
         )
         for _ in range(MAX_ITERATIONS):
             moving = centres.where("is_moving").drop("is_moving")

@@ -1,16 +1,16 @@
 """One standardize-and-cluster model, fitted by MLlib.
 
-A single k-means run can end far from the best grouping, above all when many rows are copies. Each
-fit is therefore held against a quick search on a small sample, and redone from another seed if it
-is clearly worse. The sample only judges; the centres always come from all rows.
+A single k-means run can end far from the best grouping, above all when many rows are copies. A
+search on a small sample therefore proposes rival centres, and a fit is redone from another seed if
+the rival is clearly cheaper. Both costs are summed over all rows, by one rule for every k and width.
 """
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
-import numpy as np
+import pyarrow as pa
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import ClusteringEvaluator
@@ -19,26 +19,26 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from larder.functions.matrices import to_matrix
+from larder.functions.matrices import fast_squared_distances, to_matrix
 from larder.operators.cleaning import require_min_rows
 from larder.operators.lloyd import MAX_ITERATIONS, TOLERANCE
 from larder.operators.sampling import DEFAULT_SEED, draw_chance
-from larder.operators.seeding import search_centres, weighted_cost
+from larder.operators.seeding import search_centres
 
 log = logging.getLogger(__name__)
 
 DEFAULT_K = 5
 
-# A fit is poor if its cost is this many times what the search shows to be within reach.
+# A fit is poor if its cost is this many times that of the rival centres.
 POOR_COST_RATIO = 1.3
 MAX_RESTARTS = 5
+NO_COST = 1e-12
 
-SAMPLE_ROWS_PER_CENTRE = 400
+# The rival's sample has about SAMPLE_ROWS + k * SAMPLE_ROWS_PER_CENTRE rows.
+SAMPLE_ROWS = 2000
+SAMPLE_ROWS_PER_CENTRE = 20
 SEARCH_ATTEMPTS = 8
 
-# Sampled rows times centres times features. A model beyond this is too large for a quick search.
-MAX_SEARCH_TERMS = 4_000_000
-
 RAW_VECTOR = "raw_features"
 SCALED_VECTOR = "features"
 
@@ -63,13 +63,15 @@ def fit_pipeline(
     """Fit scaling and k-means as one model, whose ``transform`` adds ``cluster_id``.
 
     ``training`` is read several times, so cache or store it first. With ``max_restarts`` 0 the
-    run from ``seed`` is kept, however poor it is.
+    run from ``seed`` is kept, however poor it is. The last stage's ``getSeed`` tells which was.
     """
     require_k(k)
     require_min_rows(training, k)
     scaler = StandardScaler(
         inputCol=RAW_VECTOR, outputCol=SCALED_VECTOR, withMean=True, withStd=True
     )
+    scaling = Pipeline(stages=[assembler(features), scaler]).fit(training)
+    scaled = scaling.transform(training)
     kmeans = KMeans(
         featuresCol=SCALED_VECTOR,
         predictionCol="cluster_id",
@@ -78,20 +80,26 @@ def fit_pipeline(
         maxIter=MAX_ITERATIONS,
         tol=TOLERANCE,
     )
-    pipeline = Pipeline(stages=[assembler(features), scaler, kmeans])
-    fitted = pipeline.fit(training)
 
+    def fit(changes: dict) -> PipelineModel:
+        return PipelineModel([*scaling.stages, kmeans.fit(scaled, changes)])
+
+    fitted = fit({})
     # Among many copies, two steps of k-means|| may find fewer than k of the distinct points.
-    if occupied_clusters(fitted) < k and _cost(fitted) > 1e-12:
-        fitted = pipeline.fit(training, {kmeans.initSteps: 2 * k})
+    if occupied_clusters(fitted) < k and _cost(fitted) > NO_COST:
+        fitted = fit({kmeans.initSteps: 2 * k})
+    if not max_restarts or _cost(fitted) <= NO_COST:
+        return fitted
 
-    within_reach = _cost_within_reach(fitted, training, seed) if max_restarts else 0.0
+    rival = _rival_cost(scaled, fitted, seed)
     for restart in range(1, max_restarts + 1):
-        if _cost(fitted) <= POOR_COST_RATIO * within_reach:
+        if _cost(fitted) <= POOR_COST_RATIO * rival + NO_COST:
             break
-        log.info("Restarting: the cost is %g, but %g is within reach", _cost(fitted), within_reach)
-        redone = pipeline.fit(training, {kmeans.seed: seed + restart})
-        fitted = min(fitted, redone, key=lambda fit: (-occupied_clusters(fit), _cost(fit)))
+        log.info("Restarting: the cost is %g, but %g is within reach", _cost(fitted), rival)
+        redone = fit({kmeans.seed: seed + restart})
+        fitted = min(fitted, redone, key=lambda model: (-occupied_clusters(model), _cost(model)))
+    if (kept := fitted.stages[-1].getSeed()) != seed:
+        log.warning("The fit from seed %d was poor; keeping the one from seed %d", seed, kept)
     return fitted
 
 
@@ -99,25 +107,26 @@ def _cost(fitted: PipelineModel) -> float:
     return fitted.stages[-1].summary.trainingCost
 
 
-def _cost_within_reach(fitted: PipelineModel, training: DataFrame, seed: int) -> float:
-    """The model's cost, lowered by as much as a search on a weighted sample can beat it."""
-    model, cost = fitted.stages[-1], _cost(fitted)
-    centres = np.array(model.clusterCenters())
-    k, width = centres.shape
-    size = SAMPLE_ROWS_PER_CENTRE * k
-    if cost <= 1e-12 or size * k * width > MAX_SEARCH_TERMS:
-        return cost
+def _rival_cost(scaled: DataFrame, fitted: PipelineModel, seed: int) -> float:
+    """The cost, over all rows, of the best centres that a search finds on a weighted sample."""
+    model = fitted.stages[-1]
+    k, width = model.getK(), len(model.clusterCenters()[0])
+    size = SAMPLE_ROWS + SAMPLE_ROWS_PER_CENTRE * k
 
     # Standardized rows have their mean at the origin, and a mean squared length of their width.
-    scaled = fitted.transform(training).select(vector_to_array(F.col(SCALED_VECTOR)).alias("point"))
+    points = scaled.select(vector_to_array(F.col(SCALED_VECTOR)).alias("point"))
     remoteness = F.aggregate("point", F.lit(0.0), lambda total, x: total + x * x) / width
     chance = draw_chance(size, F.lit(sum(model.summary.clusterSizes)), remoteness)
-    sample = scaled.withColumn("chance", chance).where(F.rand(seed) < F.col("chance")).toArrow()
-    points, weights = to_matrix(sample["point"], width), 1 / sample["chance"].to_numpy()
+    sample = points.withColumn("chance", chance).where(F.rand(seed) < F.col("chance")).toArrow()
+    drawn, weights = to_matrix(sample["point"], width), 1 / sample["chance"].to_numpy()
+    centres = search_centres(drawn, weights, k, seed, SEARCH_ATTEMPTS, MAX_ITERATIONS)
+
+    def costs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            distances = fast_squared_distances(to_matrix(batch["point"], width), centres)
+            yield pa.record_batch({"cost": [distances.min(axis=0).sum()]})
 
-    found = search_centres(points, weights, k, seed, SEARCH_ATTEMPTS, MAX_ITERATIONS)
-    own, searched = (weighted_cost(points, weights, c) for c in (centres, found))
-    return cost * searched / own if searched < own else cost
+    return points.mapInArrow(costs, "cost double").agg(F.sum("cost")).first()[0]
 
 
 def occupied_clusters(fitted: PipelineModel) -> int:

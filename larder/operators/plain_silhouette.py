@@ -52,7 +52,7 @@ def estimate_plain_silhouettes(
     assigned: DataFrame, coordinates: Sequence[str], key: str, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """Each cluster's exact size and its mean silhouette, which is null for a lone cluster."""
-    sample = coreset(assigned, ["cluster_id"], coordinates, key, SUMMARY_ROWS, seed).toArrow()
+    sample = coreset(assigned, ["cluster_id"], coordinates, key, SUMMARY_ROWS, [seed]).toArrow()
     cluster_ids = np.unique(sample["cluster_id"].to_numpy())
     summaries = [
         _Summary.of(sample.filter(pc.field("cluster_id") == int(cluster_id)), coordinates)

@@ -51,14 +51,14 @@ def coreset(
     coordinates: Sequence[str],
     key: str,
     size: int,
-    seed: int = DEFAULT_SEED,
+    seeds: Sequence[int] = (DEFAULT_SEED,),
 ) -> DataFrame:
-    """About ``size`` weighted rows per group that stand in for it in sums of distances.
+    """For each ``seed``, about ``size`` weighted rows per group that stand in for its distances.
 
     Half of the draws are uniform and half follow the squared distance from the group's mean
     (Bachem, Lucic and Krause, "Scalable k-Means Clustering via Lightweight Coresets", 2018), so
     a few far-off rows are not lost among a billion alike. Smaller groups are kept whole. The
-    result also holds each group's size as ``group_rows``.
+    result also holds each group's size as ``group_rows``. All seeds share one pass, but no draw.
     """
     means = [f"_mean_{position}" for position in range(len(coordinates))]
     moments = points.groupBy(*columns(by)).agg(
@@ -72,11 +72,16 @@ def coreset(
     chance = draw_chance(size, F.col("group_rows"), remoteness)
     return (
         attach(points, moments, by)
-        .where(uniform(column(key), seed) < chance)
-        .select(*columns([*by, *coordinates]), (1 / chance).alias("weight"), "group_rows")
+        .withColumns({"_chance": chance, "seed": F.explode(F.array(*map(_long, seeds)))})
+        .where(uniform(column(key), F.col("seed")) < F.col("_chance"))
+        .select(*columns([*by, *coordinates]), F.expr("1 / _chance AS weight"), "group_rows", "seed")
     )
 
 
+def _long(number: int) -> Column:
+    return F.lit(number).cast("long")
+
+
 def draw_chance(size: int, rows: Column, remoteness: Column) -> Column:
     """A row's chance of joining a coreset of about ``size`` out of ``rows``.
 

@@ -1,7 +1,7 @@
 """Starting centres for many k-means fits at once.
 
 Each fit starts from a weighted summary of its group that has a bounded size, so that it can be
-searched inside one task. Passes over all rows then have little left to correct.
+searched inside one task. That is only ever a start: passes over all rows decide when a fit is done.
 """
 
 from __future__ import annotations
@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from larder.functions.matrices import squared_distances, sums_by_label
+from larder.functions.matrices import fast_squared_distances, squared_distances, sums_by_label
 from larder.functions.names import columns
-from larder.operators.joins import attach
+from larder.operators.joins import attach, join_on
 from larder.operators.ranking import top_per_group
 from larder.operators.sampling import coreset
 from larder.sources.scratch import materialize
@@ -37,9 +37,11 @@ def starting_centres(
 
     They are the cheapest of ``attempts`` k-means++ draws, each improved on the summary for up
     to ``iterations``. There are fewer than k only if the group has fewer distinct points.
-    ``is_summarized`` is false where the summary was the whole group.
+    A seed's centres do not depend on the other seeds. ``is_summarized`` is false where the summary
+    was the whole group.
     """
-    summary = coreset(points, by, coordinates, key, CORESET_ROWS, seed=runs[0][1])
+    seeds = sorted({seed for _, seed in runs})
+    summary = coreset(points, by, coordinates, key, CORESET_ROWS, seeds)
     starts = _search(summary, by, coordinates, runs, attempts, iterations)
 
     short = starts.where(F.col("is_summarized") & (F.size("centres") < F.col("k")))
@@ -50,7 +52,8 @@ def starting_centres(
     groups = short.select(*columns(by), F.lit(CORESET_ROWS + 1).alias("group_rows")).distinct()
     distinct = attach(points.select(*columns([*by, *coordinates])), groups, by).distinct()
     missed = top_per_group(distinct, by, columns(coordinates), max(k for k, _ in runs))
-    summary = summary.unionByName(missed.drop("position").withColumn("weight", F.lit(1.0)))
+    missed = missed.drop("position").withColumn("weight", F.lit(1.0))
+    summary = summary.unionByName(join_on(missed, short.select(*columns(by), "seed").distinct(), by))
     return _search(summary, by, coordinates, runs, attempts, iterations)
 
 
@@ -78,8 +81,8 @@ def _search(
             .append_column("is_summarized", [[table["group_rows"][0].as_py() > coreset_rows]])
         )
 
-    listed = ", ".join(f"struct({k} AS k, {seed}L AS seed)" for k, seed in runs)
-    tasks = summary.selectExpr("*", f"inline(array({listed}))")
+    listed = ", ".join(f"struct({k} AS k, {seed}L AS run_seed)" for k, seed in runs)
+    tasks = summary.selectExpr("*", f"inline(array({listed}))").where("seed = run_seed")
     results = StructType.fromDDL("centres array<array<double>>, is_summarized boolean")
     schema = StructType([*(tasks.schema[name] for name in keys), *results])
     return materialize(tasks.groupBy(*columns(keys)).applyInArrow(search, schema))
@@ -98,7 +101,7 @@ def search_centres(
 
 
 def weighted_cost(points: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> float:
-    return float(weights @ squared_distances(points, centres).min(axis=0))
+    return float(weights @ fast_squared_distances(points, centres).min(axis=0))
 
 
 def _draw_centres(
@@ -126,7 +129,7 @@ def _improve(
     for _ in range(iterations):
         sums = sums_by_label(labels, weighted, len(centres))
         moved = sums[:, 1:] / sums[:, :1]
-        relabelled = squared_distances(points, moved).argmin(axis=0)
+        relabelled = fast_squared_distances(points, moved).argmin(axis=0)
         if not np.bincount(relabelled, minlength=len(centres)).all():
             break
         centres = moved

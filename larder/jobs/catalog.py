@@ -32,7 +32,7 @@ class ProductCatalog:
     )
 
     def __init__(self, spark: SparkSession, path: str):
-        self._table = LoadedTable(spark, path, self.SCHEMA, versions.latest_versions)
+        self._table = LoadedTable(spark, path, self.SCHEMA, versions.latest_versions, "code")
 
     def add_export(self, products: DataFrame, load_id: str = EXPORT_LOAD) -> bool:
         return self._table.apply(load_id, versions.export_versions(products))
@@ -61,7 +61,7 @@ class ClusterSummary:
     def __init__(self, spark: SparkSession, path: str, model: ClusterModel):
         pin_model(spark, model, path)
         self._model = model
-        self._table = LoadedTable(spark, path, self.VERSIONS, versions.latest_versions)
+        self._table = LoadedTable(spark, path, self.VERSIONS, versions.latest_versions, "code")
 
     def add_export(self, products: DataFrame, load_id: str = EXPORT_LOAD) -> bool:
         return self._add(load_id, versions.export_versions(products))
@@ -81,19 +81,20 @@ class ClusterSummary:
         return self._table.read_companion("sums", self.SUMS)
 
     def _add(self, load_id: str, load: DataFrame) -> bool:
-        applied = self._table.applied_loads()
-        if load_id in applied:
+        if self._table.has(load_id):
             return False
         scored = versions.score_versions(parse_features(load), self._model)
-        kept = scored.select("code", *versions.VERSION_ORDER, "cluster_id", *NUTRIENTS.names)
+        # Values outside the bounds count nowhere, and may not even fit the sums' type.
+        values = (F.when(F.col("cluster_id").isNotNull(), F.col(n)).alias(n) for n in NUTRIENTS.names)
+        kept = scored.select("code", *versions.VERSION_ORDER, "cluster_id", *values)
         with cached(versions.latest_versions(kept)) as arrived:
-            if not applied:
+            if not self._table.load_count():
                 terms = arrived.select(self._term(1).alias("term")).select("term.*")
                 return self._table.replace(load_id, arrived, sums=self._total(terms))
 
             # Once it knows their size, Spark sends few codes to the table instead of shuffling it.
             arrived.count()
-            stored = self._table.read(narrow=lambda rows: rows.join(arrived, "code", "left_semi"))
+            stored = self._table.read_keys(arrived)
             terms = self._sums().union(self._changes(stored, arrived))
             return self._table.apply(load_id, arrived, sums=self._total(terms))
 

@@ -21,21 +21,20 @@ def run_word_count(spark: SparkSession, input_path: str, top: int = words.TOP_WO
 
 def write_vocabulary(lines: DataFrame, path: str) -> DataFrame:
     """Store every word with its rank and coverage, in rank order across the files."""
-    ranking = words.rank_vocabulary(words.count_words(lines))
-    return write_table(ranking.orderBy("position"), path).orderBy("position")
+    return write_table(words.rank_vocabulary(words.count_words(lines)), path)
 
 
 class WordCountTable:
     """Stored word counts, with the first and last day on which each word was received.
 
-    Each load is counted on its own and merged into a new version of the table, so old text is
-    never read again, a repeated load is skipped, and a stop leaves the last version usable.
+    Each load is counted and stored on its own, so neither old text nor old counts are read again,
+    a repeated load is skipped, and a stop leaves the last version usable.
     """
 
     SCHEMA = "word string, count bigint, first_received date, last_received date"
 
     def __init__(self, spark: SparkSession, path: str):
-        self._table = LoadedTable(spark, path, self.SCHEMA, self._merge, max_increments=0)
+        self._table = LoadedTable(spark, path, self.SCHEMA, self._merge, "word")
 
     def add(self, load_id: str, lines: DataFrame) -> bool:
         """Count a load of lines (value, received_at). Returns False if it is already in."""

@@ -86,7 +86,7 @@ def cluster_name_words(spark: SparkSession, tables: str) -> DataFrame:
 
 def cluster_ingredient_keywords(spark: SparkSession, tables: str) -> DataFrame:
     """The 20 ingredient words that most set each cluster apart from the others."""
-    listed = raw_products(spark, tables, spread=True).where(F.col("ingredients_text").isNotNull())
+    listed = raw_products(spark, tables).where(F.col("ingredients_text").isNotNull())
     labelled = scoring.assign_clusters(clean(listed), current_model(spark, tables))
     return reports.cluster_keywords(labelled, "ingredients_text")
 

@@ -84,7 +84,7 @@ def product_silhouettes(spark: SparkSession, tables: str) -> DataFrame:
 
 def approx_plain_silhouette(spark: SparkSession, tables: str) -> DataFrame:
     """Each cluster's estimated textbook silhouette, to compare with other tools' figures."""
-    rows = clean(raw_products(spark, tables, spread=True))
+    rows = clean(raw_products(spark, tables))
     labelled = assign_clusters(rows, current_model(spark, tables))
     return estimate_plain_silhouettes(labelled, scaled_names(FEATURES), "row_id")
 

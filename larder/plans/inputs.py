@@ -16,11 +16,11 @@ FEATURES = NUTRIENTS.names
 
 
 def text_lines(spark: SparkSession, tables: str) -> DataFrame:
-    return read_table(spark, tables, "text_lines", spread=True)
+    return read_table(spark, tables, "text_lines")
 
 
-def raw_products(spark: SparkSession, tables: str, *, spread: bool = False) -> DataFrame:
-    return read_table(spark, tables, "food_products", spread=spread)
+def raw_products(spark: SparkSession, tables: str) -> DataFrame:
+    return read_table(spark, tables, "food_products")
 
 
 def products(spark: SparkSession, tables: str) -> DataFrame:

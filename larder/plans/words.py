@@ -61,7 +61,7 @@ def top_words_per_source(spark: SparkSession, tables: str) -> DataFrame:
 
 def document_word_frequencies(spark: SparkSession, tables: str) -> DataFrame:
     """Per language, each word's occurrences and the number of documents that use it."""
-    documents = read_table(spark, tables, "documents", spread=True)
+    documents = read_table(spark, tables, "documents")
     return words.count_words_and_documents(documents, "text", ["lang"])
 
 

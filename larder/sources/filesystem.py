@@ -38,13 +38,6 @@ def create_marker(spark: SparkSession, path: str) -> None:
     filesystem.create(hadoop_path, False).close()
 
 
-def file_size(spark: SparkSession, path: str) -> int:
-    """The size of a single file, and 0 for a folder."""
-    filesystem, hadoop_path = resolve(spark, path)
-    status = filesystem.getFileStatus(hadoop_path)
-    return status.getLen() if status.isFile() else 0
-
-
 def size_in_bytes(spark: SparkSession, path: str) -> int:
     """The size of a file, or of everything in a folder."""
     filesystem, hadoop_path = resolve(spark, path)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from urllib.parse import quote, unquote
 
@@ -12,46 +12,52 @@ from pyspark.sql.types import StructType
 
 from larder.functions import names
 from larder.sources import filesystem
-from larder.sources.tables import small_table
+from larder.sources.tables import only_keys, small_table
 
 Transform = Callable[[DataFrame], DataFrame]
 
-# A commit holds the whole table, all changes since the last snapshot, or one load.
-SNAPSHOT = "snapshot"
-ROLLUP = "rollup"
-INCREMENT = "increment"
-
-# The whole table is rewritten only once the changes have grown to this share of its size.
+# A part is merged with the newer ones only once these have grown to this share of its size.
 REWRITE_AT_SHARE = 0.25
 
+COMMITS_PER_FOLDER = 1000
+
+# Keys are hashed to this many slots, which bounds the broadcast of those that have changed.
+KEY_SLOTS = 1 << 23
+
 
 @dataclass(frozen=True)
 class Commit:
-    version: int
-    kind: str
+    """A load, and the ``parts`` that make up the table with it: older versions, then its own."""
+
+    parts: tuple[int, ...]
     load_id: str
 
+    @property
+    def version(self) -> int:
+        return self.parts[-1]
+
     @property
     def marker(self) -> str:
-        return f"{self.version:010d}.{self.kind}.{quote(self.load_id, safe='')}"
+        older = "-".join(map(str, self.parts[:-1]))
+        return f"{self.version:010d}.{older}.{quote(self.load_id, safe='')}"
 
     @classmethod
     def from_marker(cls, marker: str) -> Commit:
-        version, kind, load_id = marker.split(".", 2)
-        return cls(int(version), kind, unquote(load_id))
+        version, older, load_id = marker.split(".", 2)
+        return cls((*map(int, filter(None, older.split("-"))), int(version)), unquote(load_id))
 
 
 class LoadedTable:
-    """A table made of its latest snapshot and the increments stored since.
+    """A table made of a few parts: a large old one, and ever smaller newer ones.
 
     Every load is written to a folder of its own and counts only once its marker exists in
-    ``commits/``. A stop half way therefore leaves the earlier table as it was, and the markers
-    tell which loads to skip when they are offered again. A table has one writer at a time.
+    ``commits/``. A stop half way therefore leaves the earlier table as it was. The last marker
+    names all current parts, and ``loads/`` tells which loads to skip when they are offered again,
+    so neither costs more as the history grows. A table has one writer at a time.
 
-    ``merge`` reduces rows to one per key, and must give the same result however its input is
-    grouped and ordered; without it the table is append-only. A load costs only its own size,
-    until ``max_increments`` are pending and the next one merges them: with each other while
-    they are small beside the snapshot, and into a new snapshot once they are not.
+    ``merge`` reduces the rows of each ``key`` and must give the same result however its input is
+    grouped and ordered; without it the table is append-only. A load costs only its own size, until
+    ``max_increments`` parts are pending and the next one takes in the newest, small ones.
     """
 
     def __init__(
@@ -60,81 +66,115 @@ class LoadedTable:
         path: str,
         schema: str,
         merge: Transform | None = None,
+        key: str | None = None,
         max_increments: int = 8,
     ):
+        if (merge is None) != (key is None):
+            raise ValueError("merge and key go together")
         self.spark = spark
         self.path = str(path)
         self.schema = schema
         self.merge = merge
+        self.key = key
         self.max_increments = max_increments
 
-    def applied_loads(self) -> list[str]:
-        return [commit.load_id for commit in self._commits()]
-
-    def read(self, narrow: Transform | None = None) -> DataFrame:
-        """The current rows. ``narrow`` picks keys early, so that only those are merged."""
-        live = _live(self._commits())
-        rows = self._scan(live)
-        if narrow:
-            rows = narrow(rows)
-        return self.merge(rows) if self.merge and len(live) > 1 else rows
+    def load_count(self) -> int:
+        last = self._last_commit()
+        return last.version + 1 if last else 0
+
+    def has(self, load_id: str) -> bool:
+        """Whether this load is applied."""
+        return self._is_applied(load_id, self._last_commit())
+
+    def read(self) -> DataFrame:
+        """The current rows. Of the oldest part, only the keys that later ones may have changed
+        are merged; all its other rows are read as they lie, without a shuffle."""
+        parts = self._parts()
+        if not self.merge or len(parts) < 2:
+            return self._scan(parts)
+        slot = F.pmod(F.xxhash64(names.column(self.key)), F.lit(KEY_SLOTS))
+        snapshot, changes = self._scan(parts[:1]), self._scan(parts[1:])
+        changed = F.broadcast(changes.select(slot.alias("_slot")).distinct())
+        touched, untouched = (
+            snapshot.join(changed, slot == F.col("_slot"), how) for how in ("semi", "anti")
+        )
+        return untouched.unionByName(self.merge(touched.unionByName(changes)))
+
+    def read_keys(self, keys: DataFrame) -> DataFrame:
+        """The current rows of the keys that occur in ``keys``. A few keys skip most of the table."""
+        parts = self._parts()
+        rows = only_keys(self._scan(parts), keys, self.key)
+        return self.merge(rows) if len(parts) > 1 else rows
 
     def read_companion(self, name: str, schema: str) -> DataFrame:
         """The table that was committed under this name with the latest load."""
-        return self._scan(self._commits()[-1:], name, schema)
+        return self._scan(self._parts()[-1:], name, schema)
 
     def apply(self, load_id: str, rows: DataFrame, **companions: DataFrame) -> bool:
         """Add a load, unless it is applied already. Returns whether anything was written.
 
         ``companions`` are further tables that become visible together with the load.
         """
-        commits = self._commits()
-        if any(commit.load_id == load_id for commit in commits):
+        last = self._last_commit()
+        if self._is_applied(load_id, last):
             return False
-        rows, kind = self._conform(rows), INCREMENT
-        if self.merge:
-            kind, absorbed = self._plan_merge(_live(commits))
-            rows = self.merge(rows.unionByName(self._scan(absorbed)) if absorbed else rows)
-        self._commit(Commit(len(commits), kind, load_id), rows=rows, **companions)
+        parts = last.parts if last else ()
+        kept = self._parts_to_keep(parts)
+        rows = self._conform(rows)
+        if absorbed := parts[len(kept) :]:
+            rows = rows.unionByName(self._scan(absorbed))
+        self._commit(last, kept, load_id, self.merge(rows) if self.merge else rows, companions)
         return True
 
     def replace(self, load_id: str, rows: DataFrame, **companions: DataFrame) -> bool:
         """Make ``rows`` the whole table, unless this load is applied already."""
-        commits = self._commits()
-        if any(commit.load_id == load_id for commit in commits):
+        last = self._last_commit()
+        if self._is_applied(load_id, last):
             return False
-        commit = Commit(len(commits), SNAPSHOT, load_id)
-        self._commit(commit, rows=self._conform(rows), **companions)
+        self._commit(last, (), load_id, self._conform(rows), companions)
         return True
 
     def superseded_folders(self) -> list[str]:
         """Folders that new readers no longer need, for a retention policy to expire."""
-        commits = self._commits()
-        live = _live(commits)
-        return [self._folder(commit) for commit in commits if commit not in live]
-
-    def _plan_merge(self, live: list[Commit]) -> tuple[str, list[Commit]]:
-        """The kind of the next commit, and the earlier commits that it takes in."""
-        if not live or not self.max_increments:
-            return SNAPSHOT, live
-        if len(live) <= self.max_increments:
-            return INCREMENT, []
-        snapshot, *changes = (filesystem.size_in_bytes(self.spark, self._folder(c)) for c in live)
-        if sum(changes) < REWRITE_AT_SHARE * snapshot:
-            return ROLLUP, live[1:]
-        return SNAPSHOT, live
-
-    def _commits(self) -> list[Commit]:
-        markers = filesystem.list_names(self.spark, filesystem.join(self.path, "commits"))
-        return [Commit.from_marker(marker) for marker in markers]
-
-    def _folder(self, commit: Commit) -> str:
-        return filesystem.join(self.path, "data", f"{commit.version:010d}")
-
-    def _scan(self, commits: list[Commit], name: str = "rows", schema: str = "") -> DataFrame:
-        if not commits:
+        parts = self._parts()
+        return [self._folder(v) for v in range(max(parts, default=0)) if v not in parts]
+
+    def _parts_to_keep(self, parts: tuple[int, ...]) -> tuple[int, ...]:
+        """The parts that the next load leaves as they are."""
+        if len(parts) <= self.max_increments:
+            return parts
+        sizes = [filesystem.size_in_bytes(self.spark, self._folder(part)) for part in parts]
+        kept = len(parts) - 1
+        while kept and sum(sizes[kept:]) >= REWRITE_AT_SHARE * sizes[kept - 1]:
+            kept -= 1
+        return parts[:kept]
+
+    def _parts(self) -> tuple[int, ...]:
+        last = self._last_commit()
+        return last.parts if last else ()
+
+    def _last_commit(self) -> Commit | None:
+        commits = filesystem.join(self.path, "commits")
+        for folder in reversed(filesystem.list_names(self.spark, commits)):
+            if markers := filesystem.list_names(self.spark, filesystem.join(commits, folder)):
+                return Commit.from_marker(markers[-1])
+        return None
+
+    def _is_applied(self, load_id: str, last: Commit | None) -> bool:
+        if last is None:
+            return False
+        return last.load_id == load_id or filesystem.exists(self.spark, self._receipt(load_id))
+
+    def _receipt(self, load_id: str) -> str:
+        return filesystem.join(self.path, "loads", f"load-{quote(load_id, safe='')}")
+
+    def _folder(self, version: int) -> str:
+        return filesystem.join(self.path, "data", f"{version:010d}")
+
+    def _scan(self, parts: Sequence[int], name: str = "rows", schema: str = "") -> DataFrame:
+        if not parts:
             return small_table(self.spark, [], schema or self.schema)
-        folders = [filesystem.join(self._folder(commit), name) for commit in commits]
+        folders = [filesystem.join(self._folder(part), name) for part in parts]
         return self.spark.read.schema(schema or self.schema).parquet(*folders)
 
     def _conform(self, rows: DataFrame) -> DataFrame:
@@ -142,19 +182,30 @@ class LoadedTable:
         types = {names.quote(field.name): field.dataType.simpleString() for field in fields}
         return rows.selectExpr(*(f"cast({name} AS {to}) AS {name}" for name, to in types.items()))
 
-    def _commit(self, commit: Commit, **tables: DataFrame) -> None:
-        for name, table in tables.items():
-            table.write.parquet(filesystem.join(self._folder(commit), name), mode="overwrite")
-        filesystem.create_marker(self.spark, filesystem.join(self.path, "commits", commit.marker))
-
-
-def _live(commits: list[Commit]) -> list[Commit]:
-    """The commits that make up the current table."""
-    live = []
-    for commit in commits:
-        kept = {SNAPSHOT: 0, ROLLUP: 1, INCREMENT: len(live)}[commit.kind]
-        live[kept:] = [commit]
-    return live
+    def _commit(
+        self,
+        last: Commit | None,
+        kept: tuple[int, ...],
+        load_id: str,
+        rows: DataFrame,
+        companions: dict[str, DataFrame],
+    ) -> None:
+        """The marker is the commit. The load before it gets its receipt first, so none is lost."""
+        commit = Commit((*kept, last.version + 1 if last else 0), load_id)
+        folder = self._folder(commit.version)
+        writer = rows.write
+        if self.key and not kept:
+            # The oldest part is the large one. Laid out by key, a look-up skips most of it.
+            writer = rows.sortWithinPartitions(self.key).write
+            writer = writer.option(f"parquet.bloom.filter.enabled#{self.key}", True)
+            writer = writer.option("parquet.bloom.filter.adaptive.enabled", True)
+        writer.parquet(filesystem.join(folder, "rows"), mode="overwrite")
+        for name, table in companions.items():
+            table.write.parquet(filesystem.join(folder, name), mode="overwrite")
+        if last and not filesystem.exists(self.spark, self._receipt(last.load_id)):
+            filesystem.create_marker(self.spark, self._receipt(last.load_id))
+        shelf = f"{commit.version // COMMITS_PER_FOLDER:07d}"
+        filesystem.create_marker(self.spark, filesystem.join(self.path, "commits", shelf, commit.marker))
 
 
 def monthly_loads(rows: DataFrame, time: str = "received_at") -> Iterator[tuple[str, DataFrame]]:

@@ -6,6 +6,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,6 +15,8 @@ from larder.sources.tables import write_table
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+_step_folder: ContextVar[str | None] = ContextVar("step_folder", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors share, as named by ``spark.checkpoint.dir``.
@@ -37,11 +40,35 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute rows now and cut their lineage with a reliable checkpoint."""
+    """Compute rows now and cut their lineage, by a reliable checkpoint or, in a step, a table."""
+    if folder := _step_folder.get():
+        return write_table(rows, filesystem.join(folder, uuid.uuid4().hex))
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """An unused path in the shared folder. What the block writes there goes when it ends."""
+    path = scratch_path(spark, purpose)
+    try:
+        yield path
+    finally:
+        owner, own_folder = filesystem.resolve(spark, path)
+        owner.delete(own_folder, True)
+
+
+@contextmanager
+def step(spark: SparkSession) -> Iterator[None]:
+    """One step of a job that runs for ever, which releases all that it has materialized."""
+    with scratch_folder(spark, "step") as folder:
+        outer = _step_folder.set(folder)
+        try:
+            yield
+        finally:
+            _step_folder.reset(outer)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows in executor memory for a block of work that reads them several times."""
@@ -55,10 +82,5 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 @contextmanager
 def stashed(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows as Parquet in a scratch folder made for them, until the block ends."""
-    spark = rows.sparkSession
-    path = scratch_path(spark, "stash")
-    try:
+    with scratch_folder(rows.sparkSession, "stash") as path:
         yield write_table(rows, path)
-    finally:
-        owner, own_folder = filesystem.resolve(spark, path)
-        owner.delete(own_folder, True)

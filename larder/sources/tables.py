@@ -9,25 +9,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from larder.functions.names import column
 from larder.sources import filesystem
 
-# The range of file sizes that one task would read alone although sharing the work pays.
-SPREAD_FROM_BYTES = 1 << 20
-SPREAD_UP_TO_BYTES = 256 << 20
+# Up to this many keys are handed to the Parquet reader as a filter.
+MAX_PUSHED_KEYS = 1000
 
 
-def read_table(spark: SparkSession, folder: str, name: str, *, spread: bool = False) -> DataFrame:
-    """The table ``<folder>/<name>.parquet``, which may be one file or a folder of them.
-
-    Parquet splits only between row groups, so a single modest file keeps one core busy. Ahead of
-    work that is heavy per row, ``spread`` shares such a file among all cores. Larger tables split
-    by themselves and are never shuffled.
-    """
-    path = filesystem.join(folder, f"{name}.parquet")
-    rows = spark.read.parquet(path)
-    if spread and SPREAD_FROM_BYTES <= filesystem.file_size(spark, path) <= SPREAD_UP_TO_BYTES:
-        return rows.repartition(spark.sparkContext.defaultParallelism)
-    return rows
+def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """The table ``<folder>/<name>.parquet``, which may be one file or a folder of them."""
+    return spark.read.parquet(filesystem.join(folder, f"{name}.parquet"))
 
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
@@ -36,6 +27,18 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(str(path))
 
 
+def only_keys(stored: DataFrame, keys: DataFrame, name: str) -> DataFrame:
+    """The stored rows whose column ``name`` has a value that it has in ``keys``.
+
+    A few keys become a filter, by which the reader skips row groups. More are joined.
+    """
+    wanted = keys.select(column(name))
+    listed = [value for (value,) in wanted.take(MAX_PUSHED_KEYS + 1)]
+    if len(listed) <= MAX_PUSHED_KEYS:
+        return stored.where(column(name).isin(listed))
+    return stored.join(wanted, name, "left_semi")
+
+
 def small_table(
     spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str
 ) -> DataFrame:

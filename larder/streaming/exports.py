@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from larder.operators import exports
@@ -11,7 +10,8 @@ from larder.operators.cleaning import clean
 from larder.operators.quality import rejected_rows
 from larder.sources import schemas
 from larder.sources.loads import LoadedTable
-from larder.sources.scratch import cached
+from larder.sources.scratch import cached, step
+from larder.sources.tables import only_keys
 from larder.streaming.base import StreamJob, as_loads
 
 
@@ -19,8 +19,8 @@ class ExportIngest(StreamJob):
     """Appends the clean rows of each delivered file to a table, and quarantines the rest.
 
     The stream carries one row per file, sent once all the file's lines are in the table at
-    ``lines_path``. A file is therefore always taken whole, however the batches fall. Lines are
-    fetched by a range of file ids, so a table stored in that order is mostly skipped.
+    ``lines_path``. A file is therefore always taken whole, however the batches fall. Only the
+    batch's own lines are fetched, so a table stored in order of file ids is mostly skipped.
     """
 
     input_schema = schemas.EXPORT_FILES
@@ -55,11 +55,11 @@ class ExportIngest(StreamJob):
         return self._refused.read()
 
     def _add(self, load_id: str, files: DataFrame) -> bool:
-        first, last = files.agg(F.min("file_id"), F.max("file_id")).first()
         stored = self.spark.read.schema(schemas.EXPORT_LINES).parquet(self._lines_path)
-        lines = stored.where(F.col("file_id").between(first, last))
-        layouts = exports.file_layouts(files, lines)
-        self._refused.apply(load_id, exports.refused_files(layouts))
-        with cached(exports.export_rows(layouts, lines)) as rows:
-            self._rejected.apply(load_id, rejected_rows(rows, ["file_id", "line_no", "line"]))
-            return self._products.apply(load_id, clean(rows))
+        lines = only_keys(stored, files, "file_id")
+        with step(self.spark):
+            layouts = exports.file_layouts(files, lines)
+            self._refused.apply(load_id, exports.refused_files(layouts))
+            with cached(exports.export_rows(layouts, lines)) as rows:
+                self._rejected.apply(load_id, rejected_rows(rows, ["file_id", "line_no", "line"]))
+                return self._products.apply(load_id, clean(rows))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, replace
 from datetime import date
+from itertools import groupby
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,7 @@ from larder.operators.scoring import assign_clusters
 from larder.operators.statistics import scaled_names
 from larder.operators.versions import clean_updates
 from larder.sources.loads import LoadedTable
+from larder.sources.schemas import feature_fields
 from larder.sources.scratch import cached
 from larder.sources.tables import small_table
 from larder.streaming.base import as_loads
@@ -29,16 +31,20 @@ DECAY = 0.5
 class _Week:
     """The centres and weights as a week began, and what the week has added to each so far."""
 
-    monday: date | None
+    monday: date
     centres: np.ndarray
     weights: np.ndarray
     counts: np.ndarray
     sums: np.ndarray
 
     @classmethod
-    def starting(cls, monday: date | None, centres: np.ndarray, weights: np.ndarray) -> _Week:
+    def starting(cls, monday: date, centres: np.ndarray, weights: np.ndarray) -> _Week:
         return cls(monday, centres, weights, np.zeros(len(centres)), np.zeros(centres.shape))
 
+    def rows(self) -> list[tuple]:
+        values = (value.tolist() for value in (self.centres, self.weights, self.counts, self.sums))
+        return [(self.monday, cluster_id, *row) for cluster_id, row in enumerate(zip(*values))]
+
     def outcome(self) -> tuple[np.ndarray, np.ndarray]:
         """The centres and weights if the week ended now."""
         if not self.counts.any():
@@ -52,19 +58,21 @@ class _Week:
 class WeeklyKMeans(ModelStreamJob):
     """Moves a model's centres towards each week's edits, keeping its scaling and cluster ids.
 
-    All edits of a week are assigned to the centres that the week began with, and the week is
-    folded in when the next one starts, so batch boundaries make no difference. The feed is in
-    arrival order; should an edit of a finished week still turn up, it joins the current week.
+    All edits of a week are assigned to the centres that the week began with. The clean edits and
+    each week's start are stored, so when a batch brings edits of an earlier week, that week takes
+    them and the later ones are folded in again. Batch boundaries therefore make no difference.
     """
 
-    STATE = (
-        "cluster_id int, monday date, centre array<double>, weight double, "
+    WEEKS = (
+        "monday date, cluster_id int, centre array<double>, weight double, "
         "week_count double, week_sum array<double>"
     )
+    EDITS = f"monday date, {feature_fields('double')}"
 
     def __init__(self, spark: SparkSession, folder: str, model: ClusterModel):
         super().__init__(spark, folder, model)
-        self._state = LoadedTable(spark, self.path("centres"), self.STATE)
+        self._state = LoadedTable(spark, self.path("centres"), self.WEEKS)
+        self._edits = LoadedTable(spark, self.path("edits"), self.EDITS)
 
     def writer(self, arrivals: DataFrame) -> DataStreamWriter:
         edits = clean_updates(arrivals, keep=["received_at"])
@@ -72,27 +80,32 @@ class WeeklyKMeans(ModelStreamJob):
         return as_loads(edits.select(monday, *columns(self.model.features)), self._add)
 
     def result(self) -> DataFrame:
-        centres, weights = self._current_week().outcome()
+        centres, weights = self._outcome(self._stored_weeks())
         table = centres_table(self.spark, self.model.with_centres(centres))
         weight = F.lit(weights)[F.col("cluster_id")].alias("weight")
         return table.select("cluster_id", weight, *columns(table.columns[1:]))
 
     def _add(self, load_id: str, edits: DataFrame) -> bool:
-        if load_id in self._state.applied_loads():
+        if self._state.has(load_id):
             return False
-        week = self._current_week()
-        # Sorted, the cached batches of other weeks are skipped by their statistics.
+        known = {week.monday: week for week in self._stored_weeks()}
+        # Sorted, the cached batches and row groups of other weeks are skipped by their statistics.
         with cached(edits.sortWithinPartitions("monday")) as edits:
-            for monday in sorted(day for (day,) in edits.select("monday").distinct().collect()):
-                if week.monday is None or monday > week.monday:
-                    week = _Week.starting(monday, *week.outcome())
-                week = self._with_edits(week, edits.where(F.col("monday") == monday))
-        values = (week.centres, week.weights, week.counts, week.sums)
-        rows = [
-            (cluster_id, week.monday, *row)
-            for cluster_id, row in enumerate(zip(*(value.tolist() for value in values)))
-        ]
-        return self._state.replace(load_id, small_table(self.spark, rows, self.STATE).coalesce(1))
+            touched = {day for (day,) in edits.select("monday").distinct().collect()}
+            self._edits.apply(load_id, edits)
+            first, weeks = min(touched, default=date.max), []
+            for monday in sorted(touched | known.keys()):
+                if monday < first:
+                    weeks.append(known[monday])
+                    continue
+                # Only the first touched week still starts from the centres that it had.
+                is_stale = monday in known and monday > first
+                fresh = _Week.starting(monday, *self._outcome(weeks))
+                week = fresh if is_stale else known.get(monday, fresh)
+                source = self._edits.read() if is_stale else edits
+                weeks.append(self._with_edits(week, source.where(F.col("monday") == monday)))
+        rows = [row for week in weeks for row in week.rows()]
+        return self._state.replace(load_id, small_table(self.spark, rows, self.WEEKS).coalesce(1))
 
     def _with_edits(self, week: _Week, edits: DataFrame) -> _Week:
         assigned = assign_clusters(edits, self.model.with_centres(week.centres))
@@ -105,9 +118,12 @@ class WeeklyKMeans(ModelStreamJob):
             sums[cluster_id] += total
         return replace(week, counts=counts, sums=sums)
 
-    def _current_week(self) -> _Week:
-        rows = sorted(self._state.read().collect())
-        if not rows:
-            return _Week.starting(None, np.array(self.model.centres), np.ones(self.model.k))
-        _, mondays, *values = zip(*rows)
-        return _Week(mondays[0], *map(np.array, values))
+    def _outcome(self, weeks: list[_Week]) -> tuple[np.ndarray, np.ndarray]:
+        return weeks[-1].outcome() if weeks else (np.array(self.model.centres), np.ones(self.model.k))
+
+    def _stored_weeks(self) -> list[_Week]:
+        """Oldest first. There are k short rows for each week, however many edits it has."""
+        by_week = groupby(sorted(self._state.read().collect()), key=lambda row: row.monday)
+        return [
+            _Week(monday, *map(np.array, zip(*(row[2:] for row in rows)))) for monday, rows in by_week
+        ]

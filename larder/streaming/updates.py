@@ -65,7 +65,7 @@ class CurrentClusters(ModelStreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, model: ClusterModel):
         super().__init__(spark, folder, model)
-        self._table = LoadedTable(spark, self.path("clusters"), self.SCHEMA, self._latest)
+        self._table = LoadedTable(spark, self.path("clusters"), self.SCHEMA, self._latest, "code")
 
     def writer(self, arrivals: DataFrame) -> DataStreamWriter:
         return as_loads(versions.score_versions(arrivals, self.model), self._table.apply)
@@ -127,6 +127,6 @@ class RunningScaling(StreamJob):
         return as_loads(statistics, self._table.replace).outputMode("complete")
 
     def result(self) -> DataFrame:
-        if self._table.applied_loads():
+        if self._table.load_count():
             return self._table.read()
         return small_table(self.spark, [(n, 0, None, None) for n in NUTRIENTS.names], self.SCHEMA)

@@ -23,10 +23,11 @@ class RunningWordCount(StreamJob):
     """The count of every word over all lines so far, however late or undated they are."""
 
     input_schema = schemas.TEXT_LINES
+    SCHEMA = "word string, count bigint"
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._counts = LoadedTable(spark, self.path("counts"), "word string, count bigint", _add_up)
+        self._counts = LoadedTable(spark, self.path("counts"), self.SCHEMA, _add_up, "word")
 
     def writer(self, arrivals: DataFrame) -> DataStreamWriter:
         occurrences = words.tokenize(arrivals).withColumn("count", F.lit(1))
@@ -50,7 +51,7 @@ class DailyTopWords(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, top: int = words.TOP_WORDS):
         super().__init__(spark, folder)
         self._top = top
-        self._report = LoadedTable(spark, self.path("top_words"), self.REPORT, _latest_per_day)
+        self._report = LoadedTable(spark, self.path("top_words"), self.REPORT, _latest_per_day, "day")
         self._set_aside = LoadedTable(spark, self.path("set_aside"), self.input_schema)
 
     def writer(self, arrivals: DataFrame) -> DataStreamWriter:
@@ -63,8 +64,7 @@ class DailyTopWords(StreamJob):
         return self._set_aside.read()
 
     def _add(self, load_id: str, lines: DataFrame) -> bool:
-        reported = self._report.applied_loads()
-        if load_id in reported:
+        if self._report.has(load_id):
             return False
         deadline = F.col("written_at") + F.expr(f"INTERVAL {MAX_DELAY_HOURS} HOURS")
         is_on_time = (F.col("received_at") <= deadline).eqNullSafe(True)
@@ -80,7 +80,8 @@ class DailyTopWords(StreamJob):
 
         totals = _add_up(self._stored_counts(days) if days else counts.limit(0), "day")
         ranking = words.top_words_per_group(totals, ["day"], self._top)
-        return self._report.apply(load_id, ranking.withColumn("version", F.lit(len(reported))))
+        version = F.lit(self._report.load_count())
+        return self._report.apply(load_id, ranking.withColumn("version", version))
 
     def _stored_counts(self, days: list) -> DataFrame:
         folder = self.path("counts")

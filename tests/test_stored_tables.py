@@ -1,5 +1,6 @@
 """Tables that are built load by load take each load once, in any order, and survive stops."""
 
+import re
 from dataclasses import replace
 from datetime import date, timedelta
 from types import SimpleNamespace
@@ -13,7 +14,7 @@ from larder.jobs.catalog import ClusterSummary, ProductCatalog
 from larder.jobs.refresh import ModelRefresh, RefreshPolicy
 from larder.jobs.word_count import WordCountTable
 from larder.plans import catalog, catalog_sql, inputs, inputs_sql
-from larder.sources import filesystem, scratch
+from larder.sources import filesystem, loads, scratch
 from larder.sources.loads import LoadedTable, monthly_loads
 from larder.sources.tables import small_table
 from tests import made_up, support
@@ -31,7 +32,7 @@ def ones(spark, count):
 
 
 def test_small_loads_are_merged_without_rewriting_a_large_table(spark, tmp_path):
-    table = LoadedTable(spark, tmp_path, COUNTS, add_up, max_increments=2)
+    table = LoadedTable(spark, tmp_path, COUNTS, add_up, "id", max_increments=2)
     table.apply("large", ones(spark, 50_000))
     for number in range(5):
         assert table.apply(f"small/{number}.0", ones(spark, 3))
@@ -42,7 +43,7 @@ def test_small_loads_are_merged_without_rewriting_a_large_table(spark, tmp_path)
 
 
 def test_a_load_that_fails_leaves_the_table_as_it_was(spark, tmp_path):
-    table = LoadedTable(spark, tmp_path, COUNTS, add_up, max_increments=0)
+    table = LoadedTable(spark, tmp_path, COUNTS, add_up, "id", max_increments=0)
     assert table.read().isEmpty()
     table.apply("first", ones(spark, 2))
     broken = ones(spark, 1).withColumn("n", F.raise_error(F.lit("lost")).cast("int"))
@@ -53,6 +54,47 @@ def test_a_load_that_fails_leaves_the_table_as_it_was(spark, tmp_path):
     assert sorted(table.read().collect()) == [(0, 2), (1, 1)]
 
 
+def test_reading_with_pending_loads_shuffles_only_the_changed_keys(spark, tmp_path, configure):
+    configure("spark.sql.adaptive.enabled", "false")
+    table = LoadedTable(spark, tmp_path, COUNTS, add_up, "id")
+    table.apply("large", ones(spark, 5000))
+    table.apply("small", ones(spark, 2).union(small_table(spark, [(None, 1)], COUNTS)))
+    plan = table.read()._jdf.queryExecution().executedPlan().toString()
+    assert re.match(r"Union\n:- \S+ BroadcastHashJoin .*LeftAnti.*\n.*ColumnarToRow\n.*FileScan", plan)
+    assert table.read().groupBy("n").count().orderBy("n").collect() == [(1, 4999), (2, 2)]
+    looked_up = table.read_keys(ones(spark, 3))
+    assert "PushedFilters: [In(id" in looked_up._jdf.queryExecution().executedPlan().toString()
+    assert sorted(looked_up.collect()) == [(0, 2), (1, 2), (2, 1)]
+
+
+def test_an_append_only_table_stays_a_few_folders(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(loads, "COMMITS_PER_FOLDER", 4)
+    table = LoadedTable(spark, tmp_path, COUNTS, max_increments=2)
+    for number in range(10):
+        assert table.apply(str(number), ones(spark, 2))
+        assert len({file.rpartition("/")[0] for file in table.read().inputFiles()}) <= 3
+    assert not any(table.apply(str(number), ones(spark, 2)) for number in range(10))
+    assert (table.read().count(), table.load_count()) == (20, 10)
+    assert max(len(list(shelf.glob("0*"))) for shelf in (tmp_path / "commits").iterdir()) == 4
+
+
+def test_values_too_large_for_the_sums_count_nowhere(spark, awkward, tmp_path):
+    huge = [(1, value, 1, 1, 1, 1) for value in ("1e30", "-1e25", "Infinity", "NaN")]
+    export = made_up.frame(spark, "food_products", made_up.products([*FOODS, *huge]))
+    edits = [update(n, f"{n:05d}", 1, values, deleted=n % 2 == 0) for n, values in enumerate(huge)]
+    summary = ClusterSummary(spark, tmp_path, inputs.current_model(spark, awkward))
+    summary.add_export(export)
+    summary.add_updates("edits", made_up.frame(spark, "product_updates", edits))
+    assert [row[1:] for row in summary.read().collect()] == [pytest.approx((1, *FOODS[4]))]
+
+
+def test_a_step_releases_what_it_materializes(spark):
+    with scratch.step(spark):
+        [file] = scratch.materialize(ones(spark, 1)).inputFiles()
+        assert filesystem.exists(spark, file)
+    assert not filesystem.exists(spark, file)
+
+
 def test_word_counts_take_each_load_once(spark, tmp_path):
     def load(day, value):
         line = {"received_at": MONDAY + timedelta(day), "value": value}
@@ -86,9 +128,9 @@ def test_a_summary_refuses_the_cluster_ids_of_another_model(spark, awkward, tmp_
 
 
 def test_monthly_loads_cover_the_feed_once_from_the_oldest(spark, awkward):
-    loads = dict(monthly_loads(inputs.updates(spark, awkward)))
-    assert list(loads) == ["2025-03", "2025-04", "2025-05", "2025-06"]
-    assert sum(load.count() for load in loads.values()) == 550
+    months = dict(monthly_loads(inputs.updates(spark, awkward)))
+    assert list(months) == ["2025-03", "2025-04", "2025-05", "2025-06"]
+    assert sum(load.count() for load in months.values()) == 550
 
 
 @pytest.mark.parametrize("tables", ["sample", "awkward", "copies"], indirect=True)
@@ -107,20 +149,20 @@ def test_a_refresh_publishes_only_after_drift_and_only_a_better_model(spark, awk
 
     heavier = [[1.1 * value for value in food] for food in FOODS[:4]]
     edits = [update(n, str(n), 0, heavier[n % 4]) for n in range(200)]
-    loads = [("a", made_up.frame(spark, "product_updates", edits))]
+    offers = [("a", made_up.frame(spark, "product_updates", edits))]
     old = refresh().current_model()
 
-    not_better = refresh(min_improvement=1.0).run(loads)
+    not_better = refresh(min_improvement=1.0).run(offers)
     assert not_better.candidate_cost < not_better.previous_cost and not not_better.published
     before = {row.code: row.cluster_id for row in refresh().labels().collect()}
 
-    assert refresh().run(loads).published
+    assert refresh().run(offers).published
     new, labels = refresh().current_model(), refresh().labels().collect()
     assert new.run_id > old.run_id and {row.run_id for row in labels} == {new.run_id}
     assert {row.code: row.cluster_id for row in labels} == before
     assert max(row.distance for row in labels) < 1e-9
 
-    settled = refresh().run(loads)
+    settled = refresh().run(offers)
     assert settled.drift < 1e-9 and settled.candidate_cost is None and not settled.published
     assert refresh().last_decision().first().run_id == new.run_id
 

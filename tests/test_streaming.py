@@ -123,6 +123,20 @@ def test_centres_follow_the_edits_week_by_week(stream, awkward, model):
     assert np.allclose(sorted(result.collect()), support.weekly_centres(awkward, model))
 
 
+def test_weekly_centres_are_the_same_when_every_batch_spans_all_weeks(
+    spark, awkward, model, tmp_path, configure
+):
+    configure("spark.sql.shuffle.partitions", 2)
+    feed, inbox = pq.read_table(f"{awkward}/product_updates.parquet"), tmp_path / "inbox"
+    inbox.mkdir()
+    for parts in ([0, 1], [2]):
+        for part in parts:
+            pq.write_table(feed.take(np.arange(part, len(feed), 3)), inbox / f"{part}.parquet")
+        WeeklyKMeans(spark, tmp_path / "job", model).catch_up(inbox, files_per_batch=1)
+    result = WeeklyKMeans(spark, tmp_path / "job", model).result()
+    assert np.allclose(sorted(result.collect()), support.weekly_centres(awkward, model))
+
+
 def test_a_running_stream_picks_up_files_that_arrive_later(spark, tmp_path):
     inbox = tmp_path / "inbox"
     inbox.mkdir()

@@ -26,10 +26,11 @@ def file_layouts(files: DataFrame, lines: DataFrame, spec: FeatureSpec = NUTRIEN
     ``positions`` holds their places from 1. ``missing_columns`` names the absent ones, sorted,
     and is null for a file that can be read.
     """
-    headers = (
-        lines.where(~is_blank(F.col("line")))
-        .groupBy("file_id")
-        .agg(F.min("line_no").alias("header_line_no"), F.min_by("line", "line_no").alias("header"))
+    # Carrying the text through the aggregate would make Spark sort all lines.
+    filled = lines.where(~is_blank(F.col("line"))).select("file_id", "line_no", "line")
+    firsts = filled.groupBy("file_id").agg(F.min("line_no").alias("line_no"))
+    headers = attach(filled, firsts, ["file_id", "line_no"]).selectExpr(
+        "file_id", "line_no AS header_line_no", "line AS header"
     )
     names = F.transform(split_fields(F.col("header"), F.col("sep")), field_value)
     named = files.join(headers, "file_id", "left").withColumn("names", F.coalesce(names, F.array()))

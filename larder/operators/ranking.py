@@ -48,7 +48,9 @@ class OrderedGroups:
         self._inside = Window.partitionBy(*columns(self._keys)).orderBy(*order_by)
         # Spark draws the edges from a sample. The checkpoint pins them for all later passes.
         blocks = rows.repartitionByRange(*columns(group_by), *order_by)
-        self._rows = materialize(blocks.withColumn(BLOCK, F.spark_partition_id()))
+        pinned = materialize(blocks.withColumn(BLOCK, F.spark_partition_id()))
+        # Hashing the block numbers would leave some tasks empty and give others several blocks.
+        self._rows = pinned.repartitionById(max(pinned.rdd.getNumPartitions(), 1), BLOCK)
 
     @property
     def rows(self) -> DataFrame:

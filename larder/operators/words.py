@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from larder.functions.names import column, columns
 from larder.functions.text import lowercase, split_whitespace, words
 from larder.operators.joins import attach, join_on
-from larder.operators.ranking import OrderedGroups, top_per_group
+from larder.operators.ranking import top_per_group
 from larder.sources.scratch import materialize
 
 TOP_WORDS = 20
@@ -69,11 +69,31 @@ def top_word_shares(counts: DataFrame, by: Sequence[str], count: int = TOP_WORDS
 
 
 def rank_vocabulary(counts: DataFrame) -> DataFrame:
-    """Give every word its ``position`` and the ``cumulative_share`` of text covered so far."""
-    ranking = OrderedGroups(counts, [], [F.desc("count"), "word"])
-    ranked = ranking.add_running_sums(position=F.lit(1), covered=F.col("count")).rows
-    share = F.col("covered") / F.col("total_covered")
-    return ranked.select("word", "count", "position", share.alias("cumulative_share"))
+    """Give every word its ``position`` and the ``cumulative_share`` of text covered so far.
+
+    The words are sorted once and then stay where they lie, in rank order. In a run of equally
+    frequent words both figures rise by even steps, so only the runs need running sums. A text of
+    n words has under sqrt(2n) different counts, and each partition's edge cuts one more run.
+    """
+    order = [F.desc("count"), "word"]
+    ordered = counts.repartitionByRange(*order).sortWithinPartitions(*order)
+    places = {"block": F.spark_partition_id(), "place": F.monotonically_increasing_id()}
+    placed = materialize(ordered.withColumns(places))
+    runs = placed.groupBy("block", "count").agg(F.min("place").alias("first"), F.count("*").alias("n"))
+    occurrences, so_far = F.col("count") * F.col("n"), Window.orderBy("first")
+    starts = runs.select(
+        "block",
+        "count",
+        "first",
+        (F.sum("n").over(so_far) - F.col("n")).alias("words_before"),
+        (F.sum(occurrences).over(so_far) - occurrences).alias("covered_before"),
+        F.sum(occurrences).over(Window.partitionBy()).alias("total"),
+    )
+    steps = F.col("place") - F.col("first") + 1
+    share = (F.col("covered_before") + steps * F.col("count")) / F.col("total")
+    return placed.join(F.broadcast(starts), ["block", "count"]).select(
+        "word", "count", (F.col("words_before") + steps).alias("position"), share.alias("cumulative_share")
+    )
 
 
 def count_words_and_documents(documents: DataFrame, text: str, by: Sequence[str]) -> DataFrame:

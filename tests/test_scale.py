@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from larder.operators import joins
 from larder.operators.ranking import OrderedGroups
 from larder.operators.rowwise import drop_repeats
+from larder.operators.words import count_words, rank_vocabulary
 from larder.plans import (
     catalog,
     catalog_sql,
@@ -17,6 +18,7 @@ from larder.plans import (
     clusters,
     clusters_sql,
     features,
+    inputs,
     words,
     words_sql,
 )
@@ -117,3 +119,11 @@ def test_copies_of_one_edit_are_thinned_before_a_stream_shuffles_them(spark, tmp
     query.awaitTermination()
     [state] = query.lastProgress.stateOperators
     assert state.numRowsTotal == 6001 and state.customMetrics["numDroppedDuplicateRows"] <= 2
+
+
+def test_the_ranked_vocabulary_is_written_as_it_lies(spark, sample, as_if_large):
+    ranked = rank_vocabulary(count_words(inputs.text_lines(spark, sample)))
+    own_side = plan(ranked).partition("BroadcastExchange")[0]
+    assert "Exchange" not in own_side and "Sort" not in own_side
+    positions = [row.position for row in ranked.collect()]
+    assert positions == list(range(1, len(positions) + 1))

@@ -6,7 +6,8 @@
 3. Each cell finds its rows' neighbours among its own rows, which bounds how far to look.
 4. A row visits every other cell within that bound, and the best of all findings are kept.
 
-The sample only shapes the cells. Any cells give the same distances.
+The sample only shapes the cells. Any cells give the same distances. Spark counts the rows and the
+visitors of each cell, and splits those that have too many, so no task holds over a fixed number.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from larder.functions.kdtree import KDTree
@@ -30,10 +31,15 @@ MIN_CELL_ROWS = 4_000
 MAX_CELL_ROWS = 250_000
 SAMPLE_ROWS_PER_CELL = 32
 
-# This bounds the sample and the tree, which is sent to every task. Past 16 billion distinct
-# rows the cells grow instead: a trillion rows make cells of some 800 MB.
+# This bounds the sample and the tree, which is sent to every task.
 MAX_SAMPLE_ROWS = 1 << 21
 
+# A task holds about this many hosts at most, and as many visitors.
+MAX_TASK_ROWS = 500_000
+
+# Sampled rows that bound how far a row must look when its own cell has too few others.
+GUIDE_ROWS = 2048
+
 _LEAF_ROWS = 128
 _FOUND = "neighbours array<long>, squared array<double>"
 
@@ -45,7 +51,7 @@ def nearest_neighbours(
 
     ``key`` is a unique integer. Rows with equal coordinates are neighbours at distance 0.
     """
-    points = rows.select(column(key).cast("long").alias("id"), *columns(coordinates))
+    points = materialize(rows.select(column(key).cast("long").alias("id"), *columns(coordinates)))
     residents = materialize(top_per_group(points, coordinates, ["id"], count + 1))
     point = F.array(*columns(coordinates)).alias("point")
     searched = _search_cells(residents.select("id", point), len(coordinates), count)
@@ -70,7 +76,9 @@ def nearest_neighbours(
 
 
 def _search_cells(residents: DataFrame, width: int, count: int) -> DataFrame:
-    cells = _draw_cells(residents, width)
+    sample = _draw_sample(residents)
+    cells = KDTree(to_matrix(sample["point"], width), SAMPLE_ROWS_PER_CELL)
+    guides = sample.take(np.arange(0, len(sample), len(sample) // GUIDE_ROWS + 1))
 
     @F.arrow_udf("int")
     def home_cell(points: pa.Array) -> pa.Array:
@@ -78,12 +86,16 @@ def _search_cells(residents: DataFrame, width: int, count: int) -> DataFrame:
 
     def search_home(table: pa.Table) -> pa.Table:
         neighbours, squared = _nearest(table, table, np.inf, width, count)
+        reach = squared.max(axis=1)
+        if np.isinf(reach).any():
+            reach = np.nextafter(_nearest(table, guides, np.inf, width, count)[1].max(axis=1), np.inf)
         return pa.table(
             {
-                **{name: table[name] for name in ("id", "point", "cell")},
+                **{name: table[name] for name in ("id", "point", "cell", "room")},
                 "neighbours": to_lists(neighbours),
                 "squared": to_lists(squared),
-                "visits": _cells_to_visit(table, cells, squared.max(axis=1), width),
+                "reach": reach,
+                "visits": _cells_to_visit(table, cells, reach, width),
             }
         )
 
@@ -95,19 +107,28 @@ def _search_cells(residents: DataFrame, width: int, count: int) -> DataFrame:
         )
         return found.filter(np.isfinite(squared).any(axis=1))
 
-    def by_cell(rows: DataFrame):
-        return rows.repartitionById(cells.leaf_count, "cell").groupBy("cell")
+    # A full cell has several rooms, each of which is visited like a cell of its own.
+    located = residents.withColumn("cell", home_cell("point"))
+    rooms = _parts_of_crowded_cells(located)
+    housed = located.withColumn("room", F.pmod(F.xxhash64("id"), rooms).cast("int"))
+    schema = f"id long, point array<double>, cell int, room int, {_FOUND}, reach double, visits array<int>"
+    home = materialize(_by_task(housed, cells, "room").applyInArrow(search_home, schema))
 
-    home = materialize(
-        by_cell(residents.withColumn("cell", home_cell("point"))).applyInArrow(
-            search_home, f"id long, point array<double>, cell int, {_FOUND}, visits array<int>"
-        )
+    visits = home.select(
+        "id", "point", "reach", F.struct("cell", "room").alias("home"), F.explode("visits").alias("cell")
+    )
+    visitors = visits.withColumn("room", F.explode(F.sequence(F.lit(0), rooms - 1))).where(
+        F.struct("cell", "room") != F.col("home")
     )
-    visitors = home.select(
-        "id", "point", F.array_max("squared").alias("reach"), F.explode("visits").alias("cell")
+    shifts = _parts_of_crowded_cells(visits.where(F.expr("cell != home.cell") | (rooms > 1)))
+    visitors = visitors.withColumn("shift", F.pmod(F.xxhash64("id", F.lit(1)), shifts).cast("int"))
+    hosts = home.select(*(F.col(name).alias(name) for name in ("id", "point", "cell", "room")))
+    hosts = hosts.withColumn("shift", F.explode(F.sequence(F.lit(0), shifts - 1)))
+    away = (
+        _by_task(visitors.drop("home"), cells, "room", "shift")
+        .cogroup(_by_task(hosts, cells, "room", "shift"))
+        .applyInArrow(search_away, f"id long, {_FOUND}")
     )
-    hosts = home.select(*(F.col(name).alias(name) for name in ("id", "point", "cell")))
-    away = by_cell(visitors).cogroup(by_cell(hosts)).applyInArrow(search_away, f"id long, {_FOUND}")
 
     found = home.select(*away.columns).union(away)
     candidates = found.select(
@@ -116,23 +137,38 @@ def _search_cells(residents: DataFrame, width: int, count: int) -> DataFrame:
     return top_per_group(candidates, ["id"], ["squared", "neighbour"], count)
 
 
-def _draw_cells(residents: DataFrame, width: int) -> KDTree:
+def _draw_sample(residents: DataFrame) -> pa.Table:
     total = residents.count()
     per_core = total / residents.sparkSession.sparkContext.defaultParallelism
     cell_rows = min(max(per_core, MIN_CELL_ROWS), MAX_CELL_ROWS)
     fraction = min(SAMPLE_ROWS_PER_CELL / cell_rows, MAX_SAMPLE_ROWS / max(total, 1), 1.0)
-    sample = residents.select("point").sample(fraction=fraction, seed=DEFAULT_SEED).toArrow()
-    return KDTree(to_matrix(sample["point"], width), SAMPLE_ROWS_PER_CELL)
+    return residents.sample(fraction=fraction, seed=DEFAULT_SEED).toArrow()
+
+
+def _parts_of_crowded_cells(rows: DataFrame) -> Column:
+    """Into how many parts a row's ``cell`` must be cut. The tree bounds the number of cells."""
+    counts = rows.groupBy("cell").count().where(F.col("count") > MAX_TASK_ROWS).collect()
+    if not counts:
+        return F.lit(1)
+    parts = np.ones(max(cell for cell, _ in counts) + 1, np.int32)
+    for cell, crowd in counts:
+        parts[cell] = -(-crowd // MAX_TASK_ROWS)
+    return F.coalesce(F.get(F.lit(parts), F.col("cell")), F.lit(1))
+
+
+def _by_task(rows: DataFrame, cells: KDTree, *parts: str) -> GroupedData:
+    """Grouped by cell and part. Whole cells get a partition each, and further parts share them."""
+    task = F.col("cell") + F.pmod(F.hash(*parts), F.lit(cells.leaf_count))
+    numbered = rows.withColumn("task", task).repartitionById(cells.leaf_count, "task")
+    return numbered.groupBy("task", "cell", *parts)
 
 
 def _cells_to_visit(rows: pa.Table, cells: KDTree, reach: np.ndarray, width: int) -> pa.ListArray:
-    """For each row of one cell, the other cells that come within its squared reach."""
-    home = rows["cell"][0].as_py()
+    """For each row, the cells that come within its squared reach, its own included."""
     visitors, hosts = [np.empty(0, np.int64)], [np.empty(0, np.int32)]
     for cell, near in cells.within(to_matrix(rows["point"], width), reach):
-        if cell != home:
-            visitors.append(near)
-            hosts.append(np.full(len(near), cell, np.int32))
+        visitors.append(near)
+        hosts.append(np.full(len(near), cell, np.int32))
     visitors, hosts = np.concatenate(visitors), np.concatenate(hosts)
     offsets = np.append(0, np.bincount(visitors, minlength=len(rows)).cumsum())
     return pa.ListArray.from_arrays(np.int32(offsets), hosts[visitors.argsort()])

@@ -116,3 +116,29 @@ def test_neighbours_across_many_cells_with_copies_ties_and_outliers(spark, monke
     points[random.random(rows) < 1 / 3] = 1
     found = neighbours.nearest_neighbours(frame(spark, points), "id", names(3))
     assert_exact_neighbours(found, np.arange(rows), points)
+
+
+def test_tasks_stay_small_with_a_dense_core_far_outliers_and_too_few_cells(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "MIN_CELL_ROWS", 40)
+    monkeypatch.setattr(neighbours, "MAX_SAMPLE_ROWS", 80)
+    monkeypatch.setattr(neighbours, "MAX_TASK_ROWS", 100)
+    search = neighbours._nearest
+
+    def bounded(queries, candidates, *others):
+        assert max(len(queries), len(candidates)) <= 150
+        return search(queries, candidates, *others)
+
+    monkeypatch.setattr(neighbours, "_nearest", bounded)
+    random = np.random.default_rng(5)
+    points = np.vstack([random.normal(size=(900, 3)), 1000 * random.normal(size=(12, 3))])
+    found = neighbours.nearest_neighbours(frame(spark, points), "id", names(3))
+    assert_exact_neighbours(found, np.arange(len(points)), points)
+
+
+def test_rows_alone_in_their_cell_still_find_their_neighbours(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "SAMPLE_ROWS_PER_CELL", 2)
+    monkeypatch.setattr(neighbours, "MIN_CELL_ROWS", 3)
+    monkeypatch.setattr(neighbours, "MAX_CELL_ROWS", 3)
+    points = np.random.default_rng(6).normal(size=(40, 2))
+    found = neighbours.nearest_neighbours(frame(spark, points), "id", names(2))
+    assert_exact_neighbours(found, np.arange(40), points)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import batched, starmap
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from larder.features import NUTRIENTS, Feature, FeatureSpec
 from larder.functions import numbers
 from larder.functions.names import column, columns
 from larder.operators.cleaning import is_clean, is_complete, parse_features
-from larder.sources.tables import small_table
+from larder.sources.scratch import materialize
 
 # The energy in a gram of each macronutrient, in kcal.
 KCAL_PER_GRAM_OF_FAT = 9
@@ -21,8 +22,8 @@ KCAL_PER_GRAM_OF_CARBOHYDRATE_OR_PROTEIN = 4
 ENERGY_SLACK_KCAL = 20
 ENERGY_SLACK_SHARE = 0.25
 
-# The pattern report holds up to 2^features rows, and collects them.
-MAX_PATTERN_FEATURES = 16
+# A pattern of unusable features is a list of bit masks, each for this many features.
+FEATURES_PER_MASK = 6
 
 
 def row_funnel(rows: DataFrame, spec: FeatureSpec = NUTRIENTS, by: Sequence[str] = ()) -> DataFrame:
@@ -87,25 +88,44 @@ def feature_profile(rows: DataFrame, spec: FeatureSpec = NUTRIENTS) -> DataFrame
 def unusable_patterns(rows: DataFrame, spec: FeatureSpec = NUTRIENTS) -> DataFrame:
     """How many rows each combination of unusable features costs.
 
-    ``rows_if_ignored`` is the number of clean rows there would be without those features.
+    ``rows_if_ignored`` is the number of clean rows there would be without those features: the sum
+    over the patterns that lie within this one. These are found a few features at a time, following
+    only beginnings that occur, so no table of all possible patterns is ever built.
     """
-    if len(spec.features) > MAX_PATTERN_FEATURES:
-        raise ValueError(f"Patterns are reported for up to {MAX_PATTERN_FEATURES} features")
-    bits = [1 << position for position in range(len(spec.features))]
-    pattern = sum(_is_unusable(f).cast("int") * bit for f, bit in zip(spec.features, bits))
-    counts = dict(parse_features(rows, spec).groupBy(pattern.alias("pattern")).count().collect())
-
-    within = [counts.get(mask, 0) for mask in range(1 << len(bits))]
-    for bit in bits:
-        within = [n + within[mask ^ bit] if mask & bit else n for mask, n in enumerate(within)]
-
-    def describe(mask: int) -> str:
-        return ",".join(name for name, bit in zip(spec.names, bits) if mask & bit)
-
-    return small_table(
-        rows.sparkSession,
-        [(describe(mask), n, n / within[-1], within[mask]) for mask, n in counts.items()],
-        "unusable_features string, row_count bigint, share double, rows_if_ignored bigint",
+    unusable = [_is_unusable(feature).cast("int") for feature in spec.features]
+    masks = [
+        sum(flag * (1 << bit) for bit, flag in enumerate(flags))
+        for flags in batched(unusable, FEATURES_PER_MASK)
+    ]
+    counts = parse_features(rows, spec).groupBy(F.array(*masks).alias("pattern")).count()
+    counts = materialize(counts)
+
+    within = counts.select("pattern", F.array().cast("array<int>").alias("part"))
+    for position in range(len(masks)):
+        own = f"pattern[{position}]"
+        submasks = f"explode(filter(sequence(0, {own}), mask -> mask & {own} = mask)) AS mask"
+        beginning = F.slice("pattern", 1, position + 1).alias("part")
+        within = (
+            within.selectExpr("pattern", "part", submasks)
+            .selectExpr("pattern", "array_append(part, mask) AS part")
+            .join(counts.groupBy(beginning).agg(F.sum("count").alias("rows")), "part")
+        )
+
+    def if_unusable(index: int, name: str) -> Column:
+        position, bit = divmod(index, FEATURES_PER_MASK)
+        return F.when(F.getbit(F.col("pattern")[position], F.lit(bit)) == 1, name)
+
+    row_count = F.sum(F.when(F.col("part") == F.col("pattern"), F.col("rows")))
+    total = counts.agg(F.sum("count")).first()[0]
+    return (
+        within.groupBy("pattern")
+        .agg(row_count.alias("row_count"), F.sum("rows").alias("rows_if_ignored"))
+        .select(
+            F.concat_ws(",", *starmap(if_unusable, enumerate(spec.names))).alias("unusable_features"),
+            "row_count",
+            (F.col("row_count") / F.lit(total)).alias("share"),
+            "rows_if_ignored",
+        )
     )
 
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
@@ -15,7 +14,8 @@ from larder.functions.geometry import double
 from larder.functions.names import columns, quote
 from larder.operators.kmeans import RAW_VECTOR, assembler
 from larder.operators.sampling import DEFAULT_SEED
-from larder.sources.scratch import cached
+from larder.sources import filesystem
+from larder.sources.scratch import cached, scratch_folder
 from larder.sources.tables import small_table
 
 MAX_RULES = 32
@@ -32,8 +32,6 @@ RULES_SCHEMA = (
     "cluster_id int, row_count bigint, agreeing_rows bigint"
 )
 
-_STEP = re.compile(r"If \(feature (\d+) <= (\S+)\)|Predict:")
-
 
 @dataclass
 class _Node:
@@ -93,21 +91,24 @@ def _grow(rows: DataFrame, features: Sequence[str], k: int) -> _Node:
         featuresCol=RAW_VECTOR, maxDepth=TREE_DEPTH, maxBins=CANDIDATE_THRESHOLDS, seed=DEFAULT_SEED
     )
     tree = classifier.fit(assembler(features).transform(rows).select(RAW_VECTOR, label))
-    steps = _STEP.finditer(tree.toDebugString)
+    with scratch_folder(rows.sparkSession, "tree") as folder:
+        tree.write().session(rows.sparkSession).save(folder)
+        nodes = {n.id: n for n in rows.sparkSession.read.parquet(filesystem.join(folder, "data")).collect()}
 
-    def read(lower: tuple, upper: tuple) -> _Node:
-        axis, threshold = next(steps).groups()
-        if axis is None:
+    def read(number: int, lower: tuple, upper: tuple) -> _Node:
+        node = nodes[number]
+        if node.leftChild < 0:
             return _Node(lower, upper)
-        axis = int(axis)
+        axis, [threshold] = node.split.featureIndex, node.split.leftCategoriesOrThreshold
 
         def cut(bounds: tuple) -> tuple:
-            return (*bounds[:axis], float(threshold), *bounds[axis + 1 :])
+            return (*bounds[:axis], threshold, *bounds[axis + 1 :])
 
-        return _Node(lower, upper, axis, (read(lower, cut(upper)), read(cut(lower), upper)))
+        left, right = read(node.leftChild, lower, cut(upper)), read(node.rightChild, cut(lower), upper)
+        return _Node(lower, upper, axis, (left, right))
 
     unbounded = (None,) * len(features)
-    return read(unbounded, unbounded)
+    return read(0, unbounded, unbounded)
 
 
 def _leaf_number(node: _Node, features: Sequence[str], numbers: Iterator[int]) -> str:

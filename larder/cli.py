@@ -1,4 +1,4 @@
-"""The two file jobs on the command line: ``larder word-count`` and ``larder cluster``."""
+"""The jobs on the command line: ``larder word-count``, ``cluster``, ``register`` and ``score``."""
 
 from __future__ import annotations
 
@@ -8,10 +8,12 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 
 from larder.jobs.clustering import run_clustering
+from larder.jobs.registry import register_run, score_exports
 from larder.jobs.word_count import run_word_count
 from larder.operators.kmeans import DEFAULT_K, MAX_RESTARTS
 from larder.operators.sampling import DEFAULT_SEED
 from larder.operators.words import TOP_WORDS
+from larder.plans.inputs import deliveries
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -33,6 +35,15 @@ def _cluster(spark: SparkSession, **options) -> None:
     run.summary.show(options["k"], truncate=False)
 
 
+def _register(spark: SparkSession, input_path: str, registry: str) -> None:
+    print(register_run(spark, input_path, registry).run_id)
+
+
+def _score(spark: SparkSession, input_path: str, registry: str, run_id: str, output_dir: str) -> None:
+    labels = score_exports(registry, run_id, *deliveries(spark, input_path), output_dir)
+    labels.groupBy("cluster_id").count().orderBy("cluster_id").show()
+
+
 def _parser() -> argparse.ArgumentParser:
     shared = argparse.ArgumentParser(add_help=False)
     shared.add_argument("--input", dest="input_path", required=True, help="a file, folder or glob")
@@ -58,4 +69,14 @@ def _parser() -> argparse.ArgumentParser:
     option("--multiline", action="store_true", help="allow line breaks inside quoted fields")
     option("--strict", action="store_true", help="fail on a malformed number, not drop its row")
     option("--extra-reports", action="store_true", help="also write sizes, means and examples")
+
+    register = jobs.add_parser("register", parents=[shared], help="add a finished run to a registry")
+    register.set_defaults(job=_register)
+    register.add_argument("--registry", required=True, help="the Parquet table of models")
+
+    score = jobs.add_parser("score", parents=[shared], help="label the tables of delivered files")
+    score.set_defaults(job=_score)
+    score.add_argument("--registry", required=True, help="the Parquet table of models")
+    score.add_argument("--run-id", required=True, help="which of its models to use")
+    score.add_argument("--output-dir", required=True, help="takes the labels and refused files")
     return parser

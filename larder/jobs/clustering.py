@@ -18,6 +18,7 @@ import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import datetime, timezone
+from functools import reduce
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -28,7 +29,7 @@ from larder.functions.names import columns
 from larder.model import new_run_id
 from larder.operators import cleaning, exports, kmeans, reports, sampling
 from larder.sources import filesystem
-from larder.sources.files import read_delimited, write_delimited, write_record, write_report
+from larder.sources.files import read_by_header, write_delimited, write_record, write_report
 from larder.sources.models import load_pipeline, save_pipeline
 from larder.sources.scratch import stashed
 from larder.sources.tables import small_table
@@ -44,6 +45,7 @@ RECORD_SCHEMA = (
 FUNNEL = ("rows_before_cleaning", "rows_after_cleaning", "rows_for_training")
 EXTRA_REPORTS = ("cluster_sizes", "cluster_means", "cluster_examples")
 REFUSED = "refused_files"
+LOGGED_REFUSALS = 10
 
 
 @dataclass(frozen=True)
@@ -87,18 +89,26 @@ def run_clustering(
     output_dir: str,
     *,
     sep: str = "\t",
-    multiline: bool = False,
+    multiline: bool | str = False,
     spec: FeatureSpec = NUTRIENTS,
     **options,
 ) -> ClusteringRun:
     """Cluster the products in delimited files. ``options`` are those of ``ClusteringOptions``.
 
-    Features may be spelled as in tables or as in exports, and outputs keep the input's spelling.
+    Each file is read by its own header, so files may differ in the order of their columns and in
+    their extra ones. Features may be spelled as in tables or as in exports, and outputs keep the
+    first file's spelling. ``multiline`` is as in ``read_by_header``.
     """
     chosen = ClusteringOptions(**options)
-    # Multiline reads parse all columns, so there the check would trip over unnamed extra ones.
-    raw = read_delimited(spark, input_path, sep, multiline=multiline, check_headers=not multiline)
-    return cluster_table(raw, str(input_path), output_dir, chosen, spec.spelled_as(raw.columns))
+    tables = read_by_header(spark, input_path, spec.headers[0], sep, multiline)
+    # An empty file has no header, and lacks no column unless there is no other file.
+    tables = [table for table in tables if table.columns] or [spark.range(0).drop("id")]
+    spelled = spec.spelled_as(tables[0].columns)
+    projected = (
+        cleaning.project_columns(table, spec.spelled_as(table.columns), chosen.keys) for table in tables
+    )
+    raw = reduce(DataFrame.union, projected)
+    return cluster_table(raw, str(input_path), output_dir, chosen, spelled)
 
 
 def cluster_exports(
@@ -108,13 +118,13 @@ def cluster_exports(
     output_dir: str,
     options: ClusteringOptions = ClusteringOptions(),
 ) -> ClusteringRun:
-    """Cluster the pooled rows of delivered files, after reporting those that must be refused."""
+    """Cluster the pooled rows of delivered files, and report those that must be refused."""
     layouts = exports.file_layouts(files, lines)
-    refused, refused_path = exports.refused_files(layouts), filesystem.join(output_dir, REFUSED)
-    write_delimited(refused, refused_path)
-    if not refused.isEmpty():
-        log.warning("Refused files that lack required columns; see %s", refused_path)
-    return cluster_table(exports.export_rows(layouts, lines), source, output_dir, options)
+    refused = exports.refused_files(layouts)
+    for file in refused.take(LOGGED_REFUSALS):
+        log.warning("Refusing file %s, which lacks %s", file.file_id, file.missing_columns)
+    rows = exports.export_rows(layouts, lines)
+    return cluster_table(rows, source, output_dir, options, refused=refused)
 
 
 def cluster_table(
@@ -123,9 +133,12 @@ def cluster_table(
     output_dir: str,
     options: ClusteringOptions = ClusteringOptions(),
     spec: FeatureSpec = NUTRIENTS,
+    refused: DataFrame | None = None,
 ) -> ClusteringRun:
     """Clean, sample and cluster a table; ``source`` names it in the run record.
 
+    ``refused`` lists files that were left out. Without it, an earlier run's list is emptied.
+
     The input is read once. That pass counts the rows at each step and stores the training rows,
     so the fit, the silhouette and the reports all see the same sample, even if executors are lost.
     """
@@ -160,6 +173,13 @@ def cluster_table(
     save_pipeline(pipeline, model_path)
     options.on_written("model")
 
+    refused_path = filesystem.join(output_dir, REFUSED)
+    if refused is None and filesystem.exists(spark, refused_path):
+        refused = small_table(spark, [], "file_id bigint, missing_columns string")
+    if refused is not None:
+        write_delimited(refused, refused_path)
+        options.on_written(REFUSED)
+
     tables = {"cluster_stats": summary}
     if with_extras:
         sizes = summary.select("cluster_id", "cluster_count")

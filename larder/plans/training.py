@@ -9,17 +9,12 @@ from pyspark.sql import functions as F
 from larder.features import NUTRIENTS
 from larder.jobs import training
 from larder.jobs.clustering import ClusteringOptions, cluster_exports, cluster_table
-from larder.operators import mixture, reports, selection
+from larder.jobs.registry import publish_best_k, publish_best_seed
+from larder.operators import mixture, reports
 from larder.operators.scoring import assign_with_each
 from larder.plans.inputs import FEATURES, current_model, deliveries, products, raw_products
 from larder.sources import filesystem
-from larder.sources.models import (
-    from_pipeline,
-    load_pipeline,
-    publish_model,
-    registry_row,
-    save_pipeline,
-)
+from larder.sources.models import from_pipeline, load_pipeline, registry_row, save_pipeline
 from larder.sources.scratch import scratch_path
 from larder.sources.tables import read_table
 
@@ -96,14 +91,16 @@ def kmeans_warm_start(spark: SparkSession, tables: str) -> DataFrame:
     return training.warm_start(products(spark, tables), model, scratch_path(spark, "registry"))
 
 
-def choose_k(spark: SparkSession, tables: str) -> DataFrame:
-    """A fit for every k from 2 to 10. The one with the best silhouette is saved."""
-    return _keep_best(spark, selection.choose_k(products(spark, tables), FEATURES, "row_id"))
+def choose_k(spark: SparkSession, tables: str, registry: str | None = None) -> DataFrame:
+    """A fit for every k from 2 to 10. The best by silhouette goes to ``registry``, or a trial one."""
+    registry = registry or scratch_path(spark, "registry")
+    return publish_best_k(products(spark, tables), FEATURES, "row_id", registry)
 
 
-def cluster_stability(spark: SparkSession, tables: str) -> DataFrame:
-    """Fits from five seeds and their agreement with the cheapest, which is saved."""
-    return _keep_best(spark, selection.choose_seed(products(spark, tables), FEATURES, "row_id"))
+def cluster_stability(spark: SparkSession, tables: str, registry: str | None = None) -> DataFrame:
+    """Fits from five seeds and their agreement with the cheapest, which is saved as in ``choose_k``."""
+    registry = registry or scratch_path(spark, "registry")
+    return publish_best_seed(products(spark, tables), FEATURES, "row_id", registry)
 
 
 def kmeans_per_country(spark: SparkSession, tables: str) -> DataFrame:
@@ -128,8 +125,3 @@ def embedding_clusters(spark: SparkSession, tables: str) -> DataFrame:
     """The same standardizing and clustering, applied to the wide vectors of ``embeddings``."""
     labelled = training.cluster_vectors(read_table(spark, tables, "embeddings"), "embedding")
     return labelled.select("vec_id", "cluster_id")
-
-
-def _keep_best(spark: SparkSession, chosen: selection.Selection) -> DataFrame:
-    publish_model(spark, chosen.best.as_new_run(), scratch_path(spark, "registry"))
-    return chosen.candidates

@@ -35,6 +35,14 @@ def newest_model(registry: DataFrame) -> ClusterModel:
     return models[0]
 
 
+def find_model(spark: SparkSession, path: str, run_id: str) -> ClusterModel | None:
+    """The model of one run, or None if the registry lacks it or does not exist yet."""
+    if not filesystem.exists(spark, path):
+        return None
+    row = read_registry(spark, path).where(F.col("run_id") == run_id).first()
+    return _from_row(row) if row else None
+
+
 def all_models(registry: DataFrame) -> list[ClusterModel]:
     """Every model, oldest first. A registry grows by one short row per run, not with the data."""
     return sorted(map(_from_row, registry.collect()), key=lambda model: model.run_id)

@@ -6,7 +6,6 @@ import re
 
 import numpy as np
 import pytest
-from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
 from larder import NUTRIENTS
@@ -16,7 +15,7 @@ from larder.jobs.word_count import run_word_count
 from larder.operators.cleaning import MissingColumnsError, TooFewRowsError
 from larder.plans import cleaning_sql, inputs, inputs_sql, training
 from larder.sources import files
-from larder.sources.models import from_pipeline
+from larder.sources.models import all_models, from_pipeline, read_registry
 from larder.sources.tables import small_table
 from tests import support
 from tests.made_up import FOODS
@@ -58,12 +57,20 @@ def test_delimited_lines_are_padded_and_cut_to_the_header(spark, tmp_path):
     assert rows == [("1", None), ("1", "2"), (None, " x ")]
 
 
-def test_files_with_columns_in_another_order_are_not_mixed_up(spark, tmp_path):
-    write_products(tmp_path / "a.csv", FOODS)
-    swapped = [*NUTRIENTS.headers[:-2], "salt_100g", "proteins_100g"]
-    write_products(tmp_path / "b.csv", FOODS, headers=swapped)
-    with pytest.raises((PySparkException, Py4JJavaError), match="header does not conform"):
-        run_clustering(spark, tmp_path / "*.csv", tmp_path / "out")
+@pytest.mark.parametrize("multiline", [False, True, "*/b*"])
+def test_each_file_is_read_by_its_own_header(spark, tmp_path, multiline):
+    write_products(tmp_path / "a 100%.csv", FOODS)
+    swapped = ["product_name", "brands", *reversed(NUTRIENTS.names)]
+    # Spark's multiline reader cannot open a file whose name looks like a pattern.
+    name = "b.csv" if multiline else "b[1].csv"
+    write_products(tmp_path / name, [food[::-1] for food in FOODS], headers=swapped)
+    (tmp_path / "c.csv").touch()
+    run = run_clustering(spark, tmp_path / "*.csv", tmp_path / "out", multiline=multiline)
+    assert np.allclose(sorted(row[1:] for row in run.summary.collect()), sorted((2, *f) for f in FOODS))
+
+    write_products(tmp_path / "d.csv", FOODS, headers=NUTRIENTS.headers[1:-1])
+    with pytest.raises(MissingColumnsError, match="product_name, salt_100g"):
+        run_clustering(spark, tmp_path / "*.csv", tmp_path / "out", multiline=multiline)
 
 
 @pytest.mark.parametrize("multiline", [False, True])
@@ -195,6 +202,36 @@ def test_unreadable_files_are_reported_with_their_missing_columns(spark, awkward
     assert sorted(missing) == [5, 6, 7, 8, 9]
     assert (missing[6], missing[7]) == ("energy-kcal_100g", "brands, product_name")
 
+    with pytest.raises(TooFewRowsError):
+        delivered, lines = inputs.deliveries(spark, awkward)
+        cluster_exports(delivered.where("file_id = 5"), lines, "inbox", tmp_path)
+    assert files.read_delimited(spark, tmp_path / "refused_files", ",").count() == 5
+    run_clustering(spark, write_products(tmp_path / "in.csv", FOODS), tmp_path)
+    assert files.read_delimited(spark, tmp_path / "refused_files", ",").isEmpty()
+
+
+def test_a_run_is_registered_once_and_scores_deliveries(spark, awkward, tmp_path):
+    registry, run, scores = (str(tmp_path / name) for name in ("registry", "run", "scores"))
+    inputs.registry(spark, awkward).write.parquet(registry)
+    source = write_products(tmp_path / "in.csv", FOODS)
+    run_clustering(spark, source, run, run_id="new")
+    for _ in range(2):
+        main(["register", "--input", run, "--registry", registry])
+    models = all_models(read_registry(spark, registry))
+    assert len(models) == 4 and models[-1].features == tuple(NUTRIENTS.names)
+
+    main(["score", "--input", awkward, "--registry", registry, "--run-id", "new", "--output-dir", scores])
+    labels = spark.read.parquet(f"{scores}/labels").orderBy("line_id").toArrow()
+    clean_rows = inputs_sql.clean(f"({cleaning_sql.EXPORT_ROWS})")
+    expected = support.run_sql(awkward, f"FROM {clean_rows} ORDER BY line_id")
+    points = models[-1].scaling.scale(support.matrix(expected))
+    assert labels["cluster_id"].to_pylist() == support.nearest(points, models[-1].centres).tolist()
+    assert files.read_delimited(spark, f"{scores}/refused_files", ",").count() == 5
+
+    run_clustering(spark, source, run, k=2, run_id="new")
+    with pytest.raises(ValueError, match="another model"):
+        main(["register", "--input", run, "--registry", registry])
+
 
 def test_pooling_no_delivered_rows_fails_like_too_few(spark, empty):
     with pytest.raises(TooFewRowsError, match="only 0"):

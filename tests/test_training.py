@@ -6,12 +6,15 @@ import numpy as np
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
+from pyspark.ml.functions import array_to_vector
 
 from larder.jobs import training as jobs
-from larder.operators import kmeans, seeding
+from larder.operators import kmeans, seeding, selection
 from larder.operators.cleaning import TooFewRowsError, clean
+from larder.operators.grouped_kmeans import GroupedKMeans
 from larder.plans import cleaning_sql, evaluation_sql, inputs, inputs_sql, training
 from larder.sources.models import all_models, from_pipeline, read_registry
+from larder.sources.tables import small_table
 from tests import made_up, support
 from tests.made_up import FEATURES, FOODS
 from tests.support import best_cost, cost_of_centres, cost_of_labels, nearest
@@ -34,6 +37,13 @@ def assert_good_labels(points, labels, k, slack=1.5):
     assert cost_of_labels(points, labels) <= slack * best_cost(points, k) + 1e-9
 
 
+def assert_converged(points, labels):
+    """At least 95% of the rows are nearest to the mean of their own cluster."""
+    used = np.unique(labels)
+    means = [points[labels == label].mean(axis=0) for label in used]
+    assert (used[nearest(points, means)] == labels).mean() >= 0.95
+
+
 @varied
 def test_centres_are_converged_and_report_their_rows(spark, tables):
     points = scaled_products(tables)
@@ -64,6 +74,7 @@ def test_a_reloaded_model_gives_the_same_labels(spark, awkward):
     labels = training.model_save_and_reload(spark, awkward).toArrow().sort_by("row_id")
     assert labels["cluster_id"] == labels["reloaded_cluster_id"]
     assert_good_labels(scaled_products(awkward), labels["cluster_id"].to_numpy(), 5)
+    assert_converged(scaled_products(awkward), labels["cluster_id"].to_numpy())
 
 
 def test_five_distinct_points_give_five_clusters_even_among_many_copies(spark):
@@ -71,7 +82,7 @@ def test_five_distinct_points_give_five_clusters_even_among_many_copies(spark):
     assert kmeans.occupied_clusters(jobs.train(rows, FEATURES)) == 5
 
 
-def test_a_poor_start_is_redone_unless_restarts_are_turned_off(spark, awkward):
+def test_a_poor_start_is_redone_unless_restarts_are_turned_off(spark, awkward, caplog):
     delivered = inputs_sql.clean(f"({cleaning_sql.EXPORT_ROWS})")
     table = support.run_sql(awkward, f"SELECT {inputs_sql.FEATURES} FROM {delivered}")
     rows, points = spark.createDataFrame(table), support.standard_scores(support.matrix(table))
@@ -83,6 +94,42 @@ def test_a_poor_start_is_redone_unless_restarts_are_turned_off(spark, awkward):
     best = best_cost(points, 5)
     unlucky = next(seed for seed in range(60) if cost(seed, max_restarts=0) > 2 * best)
     assert cost(unlucky) <= 1.3 * best
+    assert f"The fit from seed {unlucky} was poor; keeping the one from seed" in caplog.text
+
+
+@pytest.mark.parametrize("k, width", [(50, 6), (5, 768)])
+def test_many_centres_and_wide_vectors_are_held_to_the_same_rule(spark, monkeypatch, caplog, k, width):
+    monkeypatch.setattr(kmeans, "POOR_COST_RATIO", 0.5)
+    monkeypatch.setattr(kmeans, "SEARCH_ATTEMPTS", 1)
+    vectors = np.random.default_rng(1).normal(size=(200, width)).tolist()
+    rows = small_table(spark, [(vector,) for vector in vectors], "vector array<double>").coalesce(1)
+    with caplog.at_level("INFO", logger=kmeans.log.name):
+        kmeans.fit_pipeline(rows.select(array_to_vector("vector").alias("v")), ["v"], k, max_restarts=1)
+    assert "Restarting" in caplog.text
+
+
+def test_a_seeds_start_does_not_depend_on_the_other_seeds(spark, awkward, monkeypatch):
+    monkeypatch.setattr(seeding, "CORESET_ROWS", 50)
+    rows = inputs.products(spark, awkward)
+    together = selection.starting_models(rows, FEATURES, "row_id", [(3, 42), (3, 43)])
+    assert together[1:] == selection.starting_models(rows, FEATURES, "row_id", [(3, 43)])
+
+
+@pytest.mark.parametrize("query", [training.choose_k, training.cluster_stability])
+def test_the_best_candidate_is_saved_in_the_given_registry(spark, awkward, tmp_path, query):
+    best = query(spark, awkward, str(tmp_path)).where("is_best").first()
+    [saved] = all_models(read_registry(spark, tmp_path))
+    assert np.array_equal(saved.centres, best.centres)
+
+
+@pytest.mark.parametrize("summary_rows", [50, 5000])
+def test_groups_of_any_size_end_on_a_pass_over_all_rows(spark, awkward, monkeypatch, summary_rows):
+    monkeypatch.setattr(seeding, "CORESET_ROWS", summary_rows)
+    passes = []
+    iterate = GroupedKMeans._iterate
+    monkeypatch.setattr(GroupedKMeans, "_iterate", lambda *given: passes.append(1) or iterate(*given))
+    GroupedKMeans(["country"], FEATURES, 2).fit(inputs.products(spark, awkward), "row_id")
+    assert passes
 
 
 def test_fewer_distinct_points_than_k_give_fewer_centres(spark):
@@ -210,8 +257,7 @@ def test_subclusters_split_each_cluster_well(spark, monkeypatch, tables):
         members = points[clusters == cluster_id]
         labels = result["subcluster_id"].to_numpy()[clusters == cluster_id]
         assert_good_labels(members, labels, 3)
-        means = [members[labels == label].mean(axis=0) for label in range(labels.max() + 1)]
-        assert (nearest(members, means) == labels).mean() >= 0.95
+        assert_converged(members, labels)
 
 
 def test_rare_points_are_found_among_more_copies_than_a_summary_holds(spark, monkeypatch, tmp_path):
@@ -230,6 +276,7 @@ def test_wide_vectors_are_clustered_without_the_unusable_ones(spark, tables):
     assert result["vec_id"].to_pylist() == usable["row_id"].to_pylist()
     points = support.standard_scores(np.array(usable["point"].to_pylist()))
     assert_good_labels(points, result["cluster_id"].to_numpy(), 5)
+    assert_converged(points, result["cluster_id"].to_numpy())
 
 
 def test_soft_clusters_recover_planted_groups_and_doubt_the_rows_between(spark, tmp_path):

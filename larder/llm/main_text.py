@@ -7,8 +7,9 @@ adverts, cannot recur; it is recognized by its markup, and by lying outside the
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterable
-from itertools import accumulate
+from itertools import accumulate, compress
 
 import numpy as np
 import pyarrow as pa
@@ -17,11 +18,11 @@ from pyspark.sql import functions as F
 
 from larder.functions.names import columns
 from larder.llm import corpus
-from larder.llm.page_tree import FURNITURE, HEADINGS, Element, Page
+from larder.llm.page_tree import FURNITURE, HEADINGS, Block, Element, Page
 from larder.llm.storage import store
 from larder.operators.joins import Lookup
 
-PROSE = HEADINGS | {"p", "pre", "blockquote"}
+EDGES = frozenset(["aside", "footer", "header", "nav"])
 MAX_LINK_SHARE = 0.7
 
 # The share of a page's remaining text that an element must hold to be taken for the article.
@@ -41,9 +42,10 @@ def extract_main_text(
     by line feeds. A null or empty page, or one without an article, gives an empty text.
 
     A subtree recurs if ``min_pages`` different pages of a host have it, and ``min_share`` of them.
-    It is then deleted, unless it is prose or lies in an ``<article>``: authors do repeat themselves.
-    There it must be on more than ``min_pages`` pages, and on ``sitewide_share`` of them. Copies of
-    one page count once, and a page without a host is judged by its markup alone.
+    It is then deleted, unless it lies in the article and is marked up like the article's own text:
+    authors do repeat themselves. Such a subtree must be on more than ``min_pages`` pages, and on
+    ``sitewide_share`` of them. Copies of one page count once, repeated rows each get their text, and
+    a page without a host is judged by its markup alone.
     """
     if min_share <= 0:
         raise ValueError("min_share must be above 0, since it bounds the template of a host")
@@ -76,9 +78,9 @@ def site_templates(
     def hash_subtrees(htmls: list[bytes], _) -> dict:
         contents, subtrees = [], []
         for page in (Page(html.decode(errors="replace")) for html in htmls):
-            furniture = _furniture(page)
-            contents.append(hash(tuple(b.digest for b, out in zip(page.blocks, furniture) if not out)))
-            subtrees.append([_WHOLE_PAGE, *{node.digest for node in (*page.elements, *page.blocks)}])
+            digests = [block.digest for block in page.blocks]
+            contents.append(hash(tuple(compress(digests, ~_furniture(page)))))
+            subtrees.append([_WHOLE_PAGE, *{*digests, *(e.digest for e in page.elements)}])
         return {"content": contents, "subtrees": subtrees}
 
     hosted = pages.select(_host().alias("host"), "html").where(F.col("host").isNotNull())
@@ -111,33 +113,40 @@ def site_templates(
 
 def article_text(page: Page, recurring: frozenset[int], sitewide: frozenset[int]) -> str:
     """The blocks of the article that are neither template nor furniture."""
-    furniture = _furniture(page)
+    content = ~_furniture(page)
     template, repeated = _matching(page, sitewide), _matching(page, recurring)
-    live = ~furniture & ~template
-    if not live.any():
-        # A page of nothing but template is itself what its host keeps serving.
-        live = ~furniture
+    # A page of nothing but template is itself what its host keeps serving.
+    live = content & ~template if (content & ~template).any() else content
     if not live.any():
         return ""
     weights = [
         keep * (1 if again else max(len(block.text) - block.link_chars, 1))
         for block, keep, again in zip(page.blocks, live.tolist(), repeated.tolist())
     ]
-    headlines = [n for n, block in enumerate(page.blocks) if block.owner.tag == "h1" and live[n]]
+    titles = [number for number, block in enumerate(page.blocks) if block.owner.tag == "h1"]
+    headlines = [number for number in titles if live[number]]
     article = _article(page, weights, headlines)
-    chosen = _inside(page, [article])
+    numbers = range(article.start, article.end)
     if article.tag == "article":
-        own = [n for n in range(article.start, article.end) if page.blocks[n].owner.tag == "h1"]
+        own = [number for number in titles if number in numbers]
         if own and template[own[0]]:
             # Where the headline recurs too, the host serves near copies of this very article.
-            live = ~furniture
-        chosen[[n for n in headlines if n < article.start and not own][-1:]] = True
-    else:
-        for number, block in enumerate(page.blocks):
-            mostly_links = block.link_chars > MAX_LINK_SHARE * len(block.text)
-            if block.owner.tag not in PROSE and (repeated[number] or mostly_links):
-                chosen[number] = False
-    return "\n".join(block.text for block, keep in zip(page.blocks, chosen & live) if keep)
+            live = content
+        if not own:
+            numbers = [*[number for number in headlines if number < article.start][-1:], *numbers]
+
+    blocks = [(page.blocks[number], repeated[number]) for number in numbers if live[number]]
+    own_kinds = {("p", ""), *(block.owner.kind for block, again in blocks if not again)}
+
+    def belongs(block: Block, again: bool) -> bool:
+        if block.owner.tag in HEADINGS:
+            return True
+        if again and block.owner.kind not in own_kinds:
+            return False
+        is_link = block.link_chars > MAX_LINK_SHARE * len(block.text)
+        return not is_link or article.tag == "article" or block.owner.tag == "p"
+
+    return "\n".join(block.text for block, again in blocks if belongs(block, again))
 
 
 def _article(page: Page, weights: list[int], headlines: list[int]) -> Element:
@@ -156,15 +165,13 @@ def _article(page: Page, weights: list[int], headlines: list[int]) -> Element:
         return best
     first = headlines[0] if headlines else weights.index(max(weights))
     share = SHARE_UNDER_HEADLINE if headlines else SHARE_WITHOUT_HEADLINE
-    kinds = [(e.parent, e.names) for e in page.elements if weight(e) and e.names != {"div"}]
-    seen, continued = set(), set()
-    for kind in kinds:
-        (continued if kind in seen else seen).add(kind)
+    # An element with siblings of its own kind is one section of several. A bare div tells nothing.
+    siblings = Counter((e.parent, e.kind) for e in page.elements if weight(e) and e.kind != ("div", ""))
     element = page.blocks[first].owner
     while element.parent and (
         weight(element) < share * totals[-1]
         or weight(element) == weights[first]
-        or (element.parent, element.names) in continued
+        or siblings[element.parent, element.kind] > 1
     ):
         element = element.parent
     return element
@@ -180,14 +187,14 @@ def _furniture(page: Page) -> np.ndarray:
     anchors = [0, *accumulate(block.owner.tag == "h1" for block in page.blocks)]
     mains = [element for element in page.elements if element.tag == "main"][:1]
 
-    def is_edge(element: Element) -> bool:
-        return element.tag in ("aside", "footer", "header", "nav")
-
     def wraps_article(element: Element) -> bool:
-        headed = anchors[element.end] > anchors[element.start]
-        most = 2 * (chars[element.end] - chars[element.start]) > chars[-1]
-        around = any(element.start <= m.start and m.end <= element.end for m in mains)
-        return element.tag in ("html", "body") or around or (headed and most and not is_edge(element))
+        if element.tag in ("html", "body"):
+            return True
+        if any(element.start <= main.start and main.end <= element.end for main in mains):
+            return True
+        if element.tag in EDGES or anchors[element.end] == anchors[element.start]:
+            return False
+        return element.tag == "article" or 2 * (chars[element.end] - chars[element.start]) > chars[-1]
 
     suspects = [e for e in page.elements if e.names & FURNITURE and not wraps_article(e)]
     headers = [e for e in suspects if e.names & FURNITURE == {"header"}]

@@ -47,6 +47,7 @@ class Element:
     """A block-level element, whose text is the page's blocks from ``start`` to before ``end``."""
 
     tag: str
+    css_class: str
     names: frozenset[str]
     parent: Element | None
     start: int
@@ -54,6 +55,10 @@ class Element:
     digest: int = 0
     parts: list[int] = field(default_factory=list)
 
+    @property
+    def kind(self) -> tuple[str, str]:
+        return self.tag, self.css_class
+
 
 @dataclass(slots=True)
 class Block:
@@ -75,7 +80,7 @@ class Page(HTMLParser):
         super().__init__()
         self.blocks: list[Block] = []
         self.elements: list[Element] = []
-        self._element = Element("", frozenset(), None, 0)
+        self._element = Element("", "", frozenset(), None, 0)
         self._open: list[tuple[str, Element | None, bool]] = [("", self._element, False)]
         self._open_tags = Counter()
         self._hiding = self._link_chars = 0
@@ -104,7 +109,8 @@ class Page(HTMLParser):
             while self._element.tag == "p" or tag in _ENDED_BY.get(self._element.tag, ()):
                 self.handle_endtag(self._element.tag)
             self._end_block()
-            self._element = Element(tag, names, self._element, len(self.blocks))
+            css_class = attributes.get("class") or ""
+            self._element = Element(tag, css_class, names, self._element, len(self.blocks))
         self._open.append((tag, None if inline else self._element, hidden))
         self._open_tags[tag] += 1
         self._hiding += hidden

@@ -29,8 +29,10 @@ LONG = prose(1, 60)
         ("<b><p>a</b> b</p></div></span><![bad[ x ]]>", "a b"),
         ("<div>" * 20_000 + "deep", "deep"),
         ("<nav>only a menu</nav>", ""),
+        (f"<article class=has-comments><h1>T</h1><p>a</article><div><p>{LONG}", "T\na"),
+        (f"<div class=c1><h1>T</h1><p>{LONG}</div><div class=c2><p>{LONG}!</div>", f"T\n{LONG}"),
     ],
-    ids=range(12),
+    ids=range(14),
 )
 def test_markup(markup, expected):
     assert article_text(Page(markup), frozenset(), frozenset()) == expected

@@ -1,4 +1,4 @@
-"""The working form of a table of documents, and the steps that all corpus operators take with it."""
+"""The working form of a table of documents, and the steps that all corpus operators share."""
 
 from __future__ import annotations
 
@@ -24,7 +24,7 @@ SLICE_BYTES = 1 << 20
 
 
 def pack(docs: DataFrame) -> DataFrame:
-    """The ``KEY`` and ``text`` of each document, with its other columns out of the way in ``row``."""
+    """The ``KEY`` and ``text`` of each document, with its other columns set aside in ``row``."""
     others = [name for name in docs.columns if name.lower() != "text"]
     return docs.select(
         F.coalesce(F.col("doc_id").cast("long"), F.lit(NULL_ID)).alias("doc"),

@@ -128,7 +128,7 @@ def _overlaps(
         .agg(F.max(length).alias("length"), F.min("item_id").alias("item_id"))
         .groupBy(*KEY)
         .agg(F.flatten(F.collect_list(covered)).alias("words"), F.min("item_id").alias("item_id"))
-        .select(*KEY, F.size(F.array_distinct("words")).cast("long").alias("n_overlap_words"), "item_id")
+        .selectExpr(*KEY, "bigint(size(array_distinct(words))) AS n_overlap_words", "item_id")
     )
     return store(overlaps, "overlaps")
 

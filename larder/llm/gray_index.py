@@ -65,7 +65,7 @@ def near_links(codes: DataFrame, max_distance: int, page_size: int = PAGE_SIZE)
 
 @dataclass(frozen=True)
 class Table:
-    """An order of the blocks, given as (lowest bit, width), whose first ``key_bits`` are the key."""
+    """An order of the blocks, each (lowest bit, width). The first ``key_bits`` are the key."""
 
     blocks: tuple[tuple[int, int], ...]
     key_bits: int
@@ -197,7 +197,9 @@ def _levels(arranged: np.ndarray, height: int) -> list[tuple[np.ndarray, np.ndar
     return levels
 
 
-def _link(table: Table, sides: list[np.ndarray], max_distance: int) -> tuple[np.ndarray, np.ndarray]:
+def _link(
+    table: Table, sides: list[np.ndarray], max_distance: int
+) -> tuple[np.ndarray, np.ndarray]:
     """A spanning forest of the near pairs of equal key, within one run of codes or between two."""
     within, codes = len(sides) == 1, np.concatenate(sides)
     height = (max(map(len, sides)) - 1).bit_length()

@@ -20,7 +20,7 @@ def scramble(values: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class HashedWords:
-    """The words of several texts as one array of hashes; text i has those in ``bounds[i:i + 2]``."""
+    """The words of several texts as one array of hashes, and the ``bounds`` between texts."""
 
     hashes: np.ndarray
     bounds: np.ndarray

@@ -40,7 +40,8 @@ SPELLINGS = {
 
 _LINE_START = r"(?m)^[^\p{L}\p{N}\n©(]*+"
 _COPYRIGHT_LINE = (
-    r"(?:copyright:?[ \t]*(?:\(c\)|©|\d{4}|[\[<{])|\(c\)[ \t]*\d{4}|©).*?(all rights reserved.?)?\h*$"
+    r"(?:copyright:?[ \t]*(?:\(c\)|©|\d{4}|[\[<{])|\(c\)[ \t]*\d{4}|©)"
+    r".*?(all rights reserved.?)?\h*$"
 )
 _LIST_MARKER = r"\(?(?:\d{1,2}|[a-z])[.)]\h"
 _VERSION_WORD = r"v(?:ersion|\.)?\s*(?=\d)"
@@ -50,16 +51,16 @@ _RESERVATION = "allrightsreserved"
 
 
 def scan_licenses(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:
-    """One row per input row: ``doc_id``, ``license``, its ``terms`` and ``scope``, and ``licenses``.
+    """Per input row: ``doc_id``, ``license``, its ``terms`` and ``scope``, and ``licenses``.
 
     A licence is found where the entire text, an entire paragraph or an entire line equals a row of
-    ``known`` (``license``, ``terms``, ``text``), by default ``builtin_licenses``. Case, white space,
-    punctuation, list markers, copyright lines and the ``SPELLINGS`` do not count. Any other change
-    does, so an edited licence is not taken for the original.
+    ``known`` (``license``, ``terms``, ``text``), by default ``builtin_licenses``. Case, white
+    space, punctuation, list markers, copyright lines and the ``SPELLINGS`` do not count. Any other
+    change does, so an edited licence is not taken for the original.
 
     ``licenses`` lists all that were found, in order of id. ``license`` is the first by
-    ``PRECEDENCE`` of terms, then by widest scope, then by id. Without a match, as for null and empty
-    texts, the list is empty and the other three are null.
+    ``PRECEDENCE`` of terms, then by widest scope, then by id. Without a match, as for null and
+    empty texts, the list is empty and the other three are null.
     """
     known = builtin_licenses(docs.sparkSession) if known is None else known
     rows = corpus.pack(docs)

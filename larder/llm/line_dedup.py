@@ -42,11 +42,12 @@ def drop_repeated_lines(
     broadcast_bytes: int = BROADCAST_BYTES,
     keys_per_shard: int = KEYS_PER_SHARD,
 ) -> DataFrame:
-    """The documents without their repeated lines; ``with_counts`` adds ``n_lines`` and ``n_dropped``.
+    """The documents without their repeated lines.
 
-    Texts are split at line feeds. A line's key is the line without ASCII white space at its ends
-    and with A-Z in lower case. A key of at least ``min_chars`` code points that occurs under at
-    least ``min_documents`` ids loses all its lines, except those in the smallest of these ids.
+    ``with_counts`` adds ``n_lines``, as they were before, and ``n_dropped``. Texts are split at
+    line feeds. A line's key is the line without ASCII white space at its ends and with A-Z in lower
+    case. A key of at least ``min_chars`` code points that occurs under at least ``min_documents``
+    ids loses all its lines, except those in the smallest of these ids.
 
     A null or empty text is one empty line and comes back empty. Rows that share an id count as
     one document, and so do all rows without an id. Lines are counted by a 128-bit hash, and a
@@ -130,7 +131,7 @@ class Shard:
 
 
 def _slot_keys(keys: np.ndarray, fingerprints: np.ndarray) -> np.ndarray:
-    """All 128 bits folded into 64, so that lines which agree only in ``key`` get different slots."""
+    """All 128 bits folded into 64, so that lines which agree only in ``key`` get a slot each."""
     return (keys ^ fingerprints).view(np.uint64)
 
 

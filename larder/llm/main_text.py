@@ -38,14 +38,14 @@ def extract_main_text(
 ) -> DataFrame:
     """The rows (``url``, ``html``, ...) with the article's ``text`` and ``n_chars`` for ``html``.
 
-    Character references are decoded, white space in a block becomes one space, and blocks are joined
-    by line feeds. A null or empty page, or one without an article, gives an empty text.
+    Character references are decoded, white space in a block becomes one space, and blocks are
+    joined by line feeds. A null or empty page, or one without an article, gives an empty text.
 
     A subtree recurs if ``min_pages`` different pages of a host have it, and ``min_share`` of them.
     It is then deleted, unless it lies in the article and is marked up like the article's own text:
     authors do repeat themselves. Such a subtree must be on more than ``min_pages`` pages, and on
-    ``sitewide_share`` of them. Copies of one page count once, repeated rows each get their text, and
-    a page without a host is judged by its markup alone.
+    ``sitewide_share`` of them. Copies of one page count once, repeated rows each get their text,
+    and a page without a host is judged by its markup alone.
     """
     if min_share <= 0:
         raise ValueError("min_share must be above 0, since it bounds the template of a host")
@@ -166,7 +166,9 @@ def _article(page: Page, weights: list[int], headlines: list[int]) -> Element:
     first = headlines[0] if headlines else weights.index(max(weights))
     share = SHARE_UNDER_HEADLINE if headlines else SHARE_WITHOUT_HEADLINE
     # An element with siblings of its own kind is one section of several. A bare div tells nothing.
-    siblings = Counter((e.parent, e.kind) for e in page.elements if weight(e) and e.kind != ("div", ""))
+    siblings = Counter(
+        (e.parent, e.kind) for e in page.elements if weight(e) and e.kind != ("div", "")
+    )
     element = page.blocks[first].owner
     while element.parent and (
         weight(element) < share * totals[-1]
@@ -194,7 +196,8 @@ def _furniture(page: Page) -> np.ndarray:
             return True
         if element.tag in EDGES or anchors[element.end] == anchors[element.start]:
             return False
-        return element.tag == "article" or 2 * (chars[element.end] - chars[element.start]) > chars[-1]
+        holds_most = 2 * (chars[element.end] - chars[element.start]) > chars[-1]
+        return holds_most or element.tag == "article"
 
     suspects = [e for e in page.elements if e.names & FURNITURE and not wraps_article(e)]
     headers = [e for e in suspects if e.names & FURNITURE == {"header"}]

@@ -50,9 +50,10 @@ def pack_best_fit(
     """Place every token of the rows (``doc_id``, ``n_tokens``, ``source``, ``cluster``) once.
 
     The result has one row per piece: its ``sequence_id`` and ``offset`` there, then ``doc_id``,
-    ``piece`` (from 0), ``token_start`` in the document, ``n_tokens``, ``source`` and ``cluster_id``.
-    A sequence holds at most ``capacity`` tokens, ``max_per_source`` pieces of a source and one
-    piece of a duplicate cluster. Sequence ids are unique and repeatable, but not consecutive.
+    ``piece`` (from 0), ``token_start`` in the document, ``n_tokens``, ``source`` and
+    ``cluster_id``. A sequence holds at most ``capacity`` tokens, ``max_per_source`` pieces of a
+    source and one piece of a duplicate cluster. Sequence ids are unique and repeatable, but not
+    consecutive.
 
     Null sources and clusters conflict with nothing. Rows with a null size, or none above 0, give no
     piece. A repeated row is packed again. Pieces of equal size are placed in order of id.
@@ -89,7 +90,7 @@ def pack_best_fit(
 
 @dataclass
 class Bin:
-    """``closed`` has a bit for each source that has its share here, and for each cluster present."""
+    """``closed`` has a bit for each source that has its share here, and for each cluster."""
 
     closed: int = 0
     sources: Counter = field(default_factory=Counter)
@@ -120,7 +121,7 @@ def best_fit(
             bins.append(Bin())
         chosen = bins[number]
         chosen.sources[source] += 1
-        chosen.closed |= cluster_bit | (source_bit if chosen.sources[source] >= max_per_source else 0)
+        chosen.closed |= conflicts if chosen.sources[source] >= max_per_source else cluster_bit
         if residual > length:
             insort(by_residual, (residual - length, number))
         numbers.append(number)

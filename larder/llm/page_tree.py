@@ -11,8 +11,8 @@ import xxhash
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = frozenset(
-    "a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark nobr q rt ruby s samp "
-    "small span strike strong sub sup time tt u var".split()
+    "a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark nobr q rt ruby s "
+    "samp small span strike strong sub sup time tt u var".split()
 )
 INVISIBLE = frozenset(
     "audio button canvas iframe noscript object script select style svg template textarea title "

@@ -153,7 +153,8 @@ def _keyed(docs: DataFrame) -> DataFrame:
 def _verdicts(docs: DataFrame, spreads: float, min_group_size: int) -> DataFrame:
     n_words = F.col("n_words")
     failed = (n_words < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * n_words)
-    measured = store(measure(_keyed(docs).drop("row")), "measures").withColumn("base_failed", failed)
+    measured = store(measure(_keyed(docs).drop("row")), "measures")
+    measured = measured.withColumn("base_failed", failed)
     usual = Lookup(_usual_values(measured.where("NOT base_failed"), min_group_size), GROUP)
 
     def outside(name: str, signal: Signal) -> Column:

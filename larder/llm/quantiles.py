@@ -22,7 +22,7 @@ _LOG_GROWTH = 2 * math.log1p(ACCURACY)
 
 
 def sketch(rows: DataFrame, group_by: Sequence[str], values: Mapping[str, Column]) -> DataFrame:
-    """Rows of (group, ``signal``, ``bucket``, ``weight``) for named values that are not negative."""
+    """Rows of (group, ``signal``, ``bucket``, ``weight``) for named values from 0 up."""
     buckets = (
         F.struct(
             F.lit(name).alias("signal"),
@@ -39,7 +39,7 @@ def sketch(rows: DataFrame, group_by: Sequence[str], values: Mapping[str, Column
 
 
 def merge(sketches: DataFrame, group_by: Sequence[str]) -> DataFrame:
-    """Add up the sketches that agree in ``group_by``: those of finer groups, or of several loads."""
+    """Add up the sketches that agree in ``group_by``: those of finer groups or other loads."""
     return sketches.groupBy(*group_by, "signal", "bucket").agg(F.sum("weight").alias("weight"))
 
 

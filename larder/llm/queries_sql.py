@@ -22,7 +22,8 @@ WITH lines AS (
     FROM keyed
 )
 SELECT doc_id, count(*) AS n_lines, count(*) FILTER (dropped) AS n_dropped,
-    sha256(coalesce(string_agg(line, chr(10) ORDER BY number) FILTER (NOT dropped), '')) AS kept_sha256
+    sha256(coalesce(string_agg(line, chr(10) ORDER BY number) FILTER (NOT dropped), ''))
+        AS kept_sha256
 FROM judged
 GROUP BY doc_id
 """
@@ -54,8 +55,9 @@ WITH split AS (
     ) AS lines
     FROM documents
 ), windows AS ({_WINDOWS.format(length=8)}),
-twice AS (SELECT doc_id, start FROM windows QUALIFY count(*) OVER (PARTITION BY doc_id, passage) > 1),
-repeats AS (
+twice AS (
+    SELECT doc_id, start FROM windows QUALIFY count(*) OVER (PARTITION BY doc_id, passage) > 1
+), repeats AS (
     SELECT doc_id, count(DISTINCT place) AS n
     FROM (SELECT doc_id, unnest(range(start, start + 8)) AS place FROM twice)
     GROUP BY doc_id

@@ -40,7 +40,8 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """One row of each of the ``near_duplicate_groups``: that with the smallest id, unchanged.
 
-    Of different texts under that id, the one with the smallest hash stays, and of repeated rows one.
+    Of different texts under that id, the one with the smallest hash stays, and of repeated rows
+    one.
     """
     _, leaders = _group(docs, shingle_words, max_distance, PAGE_SIZE)
     staying = leaders.where(F.col("leader") == F.col("first")).select("leader.*")

@@ -1,4 +1,4 @@
-"""A gap-weighted subsequence kernel on words (Lodhi et al., JMLR 2002), and an SVM to go with it."""
+"""A gap-weighted subsequence kernel on words (Lodhi et al., JMLR 2002), and an SVM for it."""
 
 from __future__ import annotations
 

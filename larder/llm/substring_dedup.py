@@ -32,7 +32,7 @@ _LOW_HALF = np.uint64((1 << 32) - 1)
 
 
 def drop_repeated_passages(docs: DataFrame, window: int = 20) -> DataFrame:
-    """The documents without repeated passages, with ``n_words``, ``n_removed`` and ``removed_spans``.
+    """The documents without repeats, with ``n_words``, ``n_removed`` and ``removed_spans``.
 
     Words are the pieces between ASCII white space, compared unchanged. A word goes, with the white
     space after it, if it lies in a window of ``window`` words that also starts earlier: under a
@@ -57,7 +57,7 @@ def drop_repeated_passages(docs: DataFrame, window: int = 20) -> DataFrame:
 
 
 def _occurrences(rows: DataFrame, window: int) -> DataFrame:
-    """Each ``place`` of each compacted path, its ``length``, and the ``first`` place of its words."""
+    """Each ``place`` of each compacted path, its ``length``, and its words' ``first`` place."""
     if window < 1:
         raise ValueError("window must be at least 1")
     regions = store(_candidate_regions(rows.select(*KEY, "text"), window), "regions")
@@ -107,7 +107,8 @@ def _candidate_regions(texts: DataFrame, window: int) -> DataFrame:
 
     def cut_regions(texts: list[bytes], batch: pa.RecordBatch) -> dict:
         found = {"index": [], "region": [], "text": []}
-        for index, (text, starts, lengths) in enumerate(zip(texts, batch["starts"], batch["lengths"])):
+        marked = zip(texts, batch["starts"], batch["lengths"])
+        for index, (text, starts, lengths) in enumerate(marked):
             words = text.split()
             for start, length in _runs(_covered(len(words), starts, lengths)):
                 found["index"].append(index)
@@ -128,7 +129,7 @@ def _candidate_regions(texts: DataFrame, window: int) -> DataFrame:
 
 
 def _edges(regions: DataFrame, window: int) -> DataFrame:
-    """Each window of each region as an ``edge``, with its ``offset`` and the ``next`` edge there."""
+    """Each window of each region as an ``edge``, with its ``offset`` and the ``next`` edge."""
 
     def hash_windows(texts: list[bytes], _) -> dict:
         words = HashedWords.of(texts)
@@ -182,7 +183,8 @@ def _read_spans(paths: DataFrame, window: int) -> DataFrame:
                 found["index"].append(index)
                 found["start"].append(region + head)
                 found["length"].append(tail + window - head)
-                found["digest"].append(hashlib.sha256(b" ".join(words[head : tail + window])).digest())
+                passage = b" ".join(words[head : tail + window])
+                found["digest"].append(hashlib.sha256(passage).digest())
         return found
 
     return corpus.map_texts(paths, read, "start int, length int, digest binary", keep=KEY)

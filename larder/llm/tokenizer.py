@@ -53,7 +53,8 @@ class Encoder:
         is_cut[ends] = True
         cuts = np.flatnonzero(is_cut)
         buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
-        pieces = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers).dictionary_encode()
+        pieces = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers)
+        pieces = pieces.dictionary_encode()
         distinct = pieces.dictionary.to_numpy(zero_copy_only=False).tolist()
         distinct = pa.array(self._look_up(distinct), pa.large_binary())
         _, offsets, ids = distinct.take(pieces.indices).buffers()
@@ -68,7 +69,8 @@ class Encoder:
         missing = [position for position, ids in enumerate(found) if ids is None]
         for start in range(0, len(missing), PIECES_PER_CALL):
             step = missing[start : start + PIECES_PER_CALL]
-            for position, ids in zip(step, self._encode_new([pieces[position] for position in step])):
+            encoded = self._encode_new([pieces[position] for position in step])
+            for position, ids in zip(step, encoded):
                 found[position] = ids
                 if len(pieces[position]) <= MAX_CACHED_BYTES:
                     self._known[pieces[position]] = ids

@@ -1,8 +1,8 @@
 """Score documents for insults with a string-kernel SVM over their sentences.
 
 The kernel of two sentences is the sum of the subsequence kernels of their words. With Nyström
-landmarks the SVM is linear in that sum, so a word's share of the margin is computed once and reused.
-A document is as toxic as its worst sentence, however long it is.
+landmarks the SVM is linear in that sum, so a word's share of the margin is computed once and
+reused. A document is as toxic as its worst sentence, however long it is.
 """
 
 from __future__ import annotations
@@ -110,8 +110,11 @@ class ToxicityModel:
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """One row per input row: ``doc_id``, a ``score`` from 0 to 1, and ``predicted``, which is 1 from
-    ``THRESHOLD`` up. Only the text is read, all of it. One without words, or null, scores about 0."""
+    """One row per input row: ``doc_id``, a ``score`` from 0 to 1, and ``predicted``.
+
+    That is 1 from ``THRESHOLD`` up. Only the text is read, all of it. A null text, or one without
+    words, scores about 0.
+    """
     shared = corpus.Shared(docs.sparkSession, model)
 
     def score(texts: list[bytes], _) -> dict:
@@ -131,15 +134,13 @@ def train(
     """Fit a model to the ``labels`` (``doc_id``, ``toxic`` as 0 or 1) of some of the documents.
 
     The fit uses a bounded sample: of each class, the first ``max_documents`` ids by hash, as far as
-    their texts have at most ``max_chars`` characters. Null ids, labels and texts are left out, equal
-    texts count once, and a text with both labels counts as toxic. If nothing that is left tells the
-    classes apart, the model finds nothing toxic.
+    their texts have at most ``max_chars`` characters. Null ids, labels and texts are left out,
+    equal texts count once, and a text with both labels counts as toxic. If nothing that is left
+    tells the classes apart, the model finds nothing toxic.
     """
     ids = labels.select("doc_id", F.col("toxic").cast("int")).dropna().distinct()
-    first = [
-        ids.where(F.col("toxic") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_documents)
-        for label in (0, 1)
-    ]
+    order = [F.xxhash64("doc_id"), "doc_id"]
+    first = [ids.where(f"toxic = {label}").orderBy(*order).limit(max_documents) for label in (0, 1)]
     sample = (
         docs.select("doc_id", F.make_valid_utf8("text").alias("text"))
         .join(F.broadcast(first[0].union(first[1])), "doc_id")
@@ -156,8 +157,8 @@ def train(
 def fit(texts: Sequence[str], toxic: np.ndarray, n_landmarks: int = 768) -> ToxicityModel:
     """Fit to labelled sentences or longer texts.
 
-    Every sentence of a clean text is clean, and in a toxic text those with a word that is typical of
-    toxic texts are toxic. These words are the first landmarks. Each round then adds the clean
+    Every sentence of a clean text is clean, and in a toxic text those with a word that is typical
+    of toxic texts are toxic. These words are the first landmarks. Each round then adds the clean
     sentences, and the clean words, that scored highest.
     """
     sentences = Sentences.of(texts)
@@ -165,7 +166,9 @@ def fit(texts: Sequence[str], toxic: np.ndarray, n_landmarks: int = 768) -> Toxi
     insults = _insults(sentences, spans, toxic) if in_toxic.any() and not in_toxic.all() else None
     if not insults:
         return ToxicityModel(Landmarks(["none"]), np.zeros(1, np.float32), bias=-1.0)
-    positives = _toxic_sentences([sentences.words[spans[n]] for n in np.flatnonzero(in_toxic)], insults)
+    positives = _toxic_sentences(
+        [sentences.words[spans[n]] for n in np.flatnonzero(in_toxic)], insults
+    )
     clean = np.flatnonzero(~in_toxic)
     clean_words = list(dict.fromkeys(w for n in clean.tolist() for w in sentences.words[spans[n]]))
     negatives = set(clean[:: -(-len(clean) // NEGATIVES_PER_ROUND)].tolist())
@@ -192,7 +195,9 @@ def _insults(sentences: Sentences, spans: list[slice], toxic: np.ndarray) -> Cou
     texts = [[] for _ in toxic]
     for text, span in zip(sentences.texts.tolist(), spans):
         texts[text] += sentences.words[span]
-    distinct = {(label, _min_shingle(words)): set(words) for label, words in zip(toxic.tolist(), texts)}
+    distinct = {
+        (label, _min_shingle(words)): set(words) for label, words in zip(toxic.tolist(), texts)
+    }
 
     def cues(word: str) -> list[str]:
         return [f"{word} ", *(word[:length] for length in STEM_LENGTHS if len(word) >= length)]
@@ -218,7 +223,9 @@ def _insults(sentences: Sentences, spans: list[slice], toxic: np.ndarray) -> Cou
     }
     insults = {word for word, value in doubt.items() if value <= math.log(CERTAIN)}
     for (label, _), vocabulary in distinct.items():
-        best = min(((doubt.get(word, math.inf), word) for word in vocabulary), default=(math.inf, ""))
+        best = min(
+            ((doubt.get(word, math.inf), word) for word in vocabulary), default=(math.inf, "")
+        )
         if label and best[0] <= math.log(PLAUSIBLE):
             insults.add(best[1])
     return Counter({word: count for word, count in words.items() if word in insults})

@@ -39,8 +39,12 @@ def test_edited_passages_match_brute_force(spark):
         passage = draw.choice(items).split()[draw.randrange(15) :][: draw.randrange(10, 25)]
         for place in draw.sample(range(len(passage)), draw.randrange(7)):
             passage[place] = "swapped"
-        rows.append((doc_id, " ".join([prose(doc_id, doc_id % 7), *passage, prose(-doc_id, doc_id % 3)])))
-    result = decontamination.find_contamination(documents(spark, rows), benchmark(spark, enumerate(items)))
+        rows.append(
+            (doc_id, " ".join([prose(doc_id, doc_id % 7), *passage, prose(-doc_id, doc_id % 3)]))
+        )
+    result = decontamination.find_contamination(
+        documents(spark, rows), benchmark(spark, enumerate(items))
+    )
     expected = {doc_id: overlap_words(text, items) for doc_id, text in rows}
     assert {doc_id: row.n_overlap_words for doc_id, row in by_id(result).items()} == expected
     assert 20 < sum(map(bool, expected.values())) < 70
@@ -67,7 +71,9 @@ def test_sample_finds_whole_items_and_little_else(spark, sample, sample_document
     def plain(text):
         return " ".join(re.findall(r"\w+", text.lower()))
 
-    items = [plain(text) for text in pq.read_table(f"{sample}/benchmark.parquet")["text"].to_pylist()]
+    items = [
+        plain(text) for text in pq.read_table(f"{sample}/benchmark.parquet")["text"].to_pylist()
+    ]
     docs = [(doc["doc_id"], plain(doc["text"])) for doc in sample_documents.to_pylist()]
     quoting = {doc_id for doc_id, text in docs if any(item in text for item in items)}
     found = set(by_id(queries.benchmark_contamination(spark, sample).where("contaminated")))

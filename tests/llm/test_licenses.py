@@ -18,10 +18,22 @@ def test_immaterial_changes_match_and_others_do_not(spark):
     cases = [
         (f"The MIT Licence\n\nCopyright (c) 2031 Ann Example\n{commented}", "MIT", "text"),
         (f"© Example Org\nAll rights reserved.\n\n{bulleted}", "BSD-3-Clause", "text"),
-        (f"{prose(1, 30)}\n\n# {body('Apache-2.0').strip()}\n\n{prose(2, 9)}", "Apache-2.0", "paragraph"),
+        (
+            f"{prose(1, 30)}\n\n# {body('Apache-2.0').strip()}\n\n{prose(2, 9)}",
+            "Apache-2.0",
+            "paragraph",
+        ),
         (f"{prose(3, 30)}\nLICENCED under the apache licence v2\r\nmore", "Apache-2.0", "line"),
-        ("Copyright 2031 Ann Example. All rights reserved.\ntext", "LicenseRef-All-Rights-Reserved", "line"),
-        ("All rights reserved.\nLicensed under CC BY-NC 4.0.\nLicense: MIT", "CC-BY-NC-4.0", "line"),
+        (
+            "Copyright 2031 Ann Example. All rights reserved.\ntext",
+            "LicenseRef-All-Rights-Reserved",
+            "line",
+        ),
+        (
+            "All rights reserved.\nLicensed under CC BY-NC 4.0.\nLicense: MIT",
+            "CC-BY-NC-4.0",
+            "line",
+        ),
         (mit.replace("free of charge", "for a fee"), None, None),
         ("This is not released under the MIT License.", None, None),
         ("Licensed under the Apache License, Version 1.1.", None, None),
@@ -47,7 +59,9 @@ def test_sample_finds_every_notice(spark, sample, sample_documents):
 
 
 def test_own_catalogue_and_odd_rows(spark, odd, no_documents):
-    known = [("House", "permissive", prose(6, 40)), ("Blank", "permissive", "--"), ("None", None, None)]
+    known = [
+        ("House", "permissive", prose(6, 40)), ("Blank", "permissive", "--"), ("None", None, None)
+    ]
     known = small_table(spark, known, "license string, terms string, text string")
     result = scan_licenses(odd, known)
     assert "Python" not in result._jdf.queryExecution().executedPlan().toString()

@@ -5,7 +5,9 @@ from larder.llm import line_dedup, queries, queries_sql
 from larder.llm.perfect_hash import PerfectHash
 from tests.llm.support import assert_matches_sql, by_id, documents, odd_rows, prose
 
-BOTH_PLANS = pytest.mark.parametrize("limit", [line_dedup.BROADCAST_BYTES, -1], ids=["sent", "asked"])
+BOTH_PLANS = pytest.mark.parametrize(
+    "limit", [line_dedup.BROADCAST_BYTES, -1], ids=["sent", "asked"]
+)
 
 
 @pytest.mark.parametrize("n_keys", [1, 2, 65, 50_000])
@@ -33,10 +35,14 @@ def test_keys_and_owners(spark, limit, monkeypatch):
         *hot,
     ]
     found = by_id(
-        line_dedup.drop_repeated_lines(documents(spark, rows), broadcast_bytes=limit, keys_per_shard=1)
+        line_dedup.drop_repeated_lines(
+            documents(spark, rows), broadcast_bytes=limit, keys_per_shard=1
+        )
     )
     assert found[1].text == rows[1][1]
-    assert (found[2].text, found[2].n_lines, found[2].n_dropped) == ("short one\nÉÉÉÉÉÉÉÉÉÉ\nééééééééé", 5, 2)
+    assert (
+        found[2].text, found[2].n_lines, found[2].n_dropped
+    ) == ("short one\nÉÉÉÉÉÉÉÉÉÉ\nééééééééé", 5, 2)
     assert (found[3].text, found[3].n_lines) == (rows[2][1], 3)
     assert found[None].text == "own"
     assert [found[doc_id].n_dropped for doc_id, _ in hot] == [0] + [1] * 59
@@ -51,7 +57,9 @@ def test_the_count_array_applies_a_higher_threshold(spark):
 
 @BOTH_PLANS
 def test_odd_rows_pass_unchanged(odd, no_documents, limit):
-    result = line_dedup.drop_repeated_lines(odd.selectExpr("*", "7 AS N_Lines"), broadcast_bytes=limit)
+    result = line_dedup.drop_repeated_lines(
+        odd.selectExpr("*", "7 AS N_Lines"), broadcast_bytes=limit
+    )
     assert result.columns == [*odd.columns, "n_lines", "n_dropped"]
     rows = result.collect()
     assert sorted(row.text for row in rows) == sorted(row[1] or "" for row in odd_rows())
@@ -60,6 +68,8 @@ def test_odd_rows_pass_unchanged(odd, no_documents, limit):
 
 
 def test_a_small_index_shuffles_no_text(spark):
-    result = line_dedup.drop_repeated_lines(documents(spark, [(n, "the same long line") for n in (1, 2)]))
+    result = line_dedup.drop_repeated_lines(
+        documents(spark, [(n, "the same long line") for n in (1, 2)])
+    )
     plan = result._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan and "Join" not in plan

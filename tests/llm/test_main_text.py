@@ -24,8 +24,14 @@ LONG = prose(1, 60)
         (f"<article><h1>T</h1><p>a</article><div id=userComments><article><p>{LONG}", "T\na"),
         (f"<form><div class='with-sidebar'><h1>T</h1><p>{LONG}</div></form>", f"T\n{LONG}"),
         ("<article><p>a<span class=ad>buy</span> b<p hidden>h<p style='display: none'>i", "a b"),
-        ("<article><ul><li>a<li>b<ul><li>c</ul></ul><table><tr><td>d<td>e</table>", "a\nb\nc\nd\ne"),
-        (f"<main><section><h1>T</h1><p>{LONG}</section><section><p>b</section></main>", f"T\n{LONG}\nb"),
+        (
+            "<article><ul><li>a<li>b<ul><li>c</ul></ul><table><tr><td>d<td>e</table>",
+            "a\nb\nc\nd\ne",
+        ),
+        (
+            f"<main><section><h1>T</h1><p>{LONG}</section><section><p>b</section></main>",
+            f"T\n{LONG}\nb",
+        ),
         ("<b><p>a</b> b</p></div></span><![bad[ x ]]>", "a b"),
         ("<div>" * 20_000 + "deep", "deep"),
         ("<nav>only a menu</nav>", ""),
@@ -44,7 +50,8 @@ def test_unmarked_templates_go_by_recurrence_on_their_own_host(spark):
     def page(n):
         favourite = f"<p>{motto}" * (n < 3)
         teaser = f"<div><div>{prose(200 + n % 2, 9)}</div></div>"
-        return f"<div><h1>Title {n}</h1><p>{prose(n, 30)}<p>{notice}</p>{favourite}</p>{teaser}</div>"
+        article = f"<h1>Title {n}</h1><p>{prose(n, 30)}<p>{notice}</p>{favourite}</p>"
+        return f"<div>{article}{teaser}</div>"
 
     rows = [(n, f"https://Site.example/{n}", page(n)) for n in range(10)]
     rows += [(20, "http://other.example:80/", page(20))]
@@ -67,14 +74,20 @@ def test_sample_gives_exactly_the_articles(spark, sample):
         article = re.search("<article>(.*)</article>", page["html"], re.DOTALL)[1]
         blocks = re.split("</?(?:p|h1)>", re.sub("<b>|<br>", "", article))
         expected = "\n".join(filter(None, (" ".join(html.unescape(b).split()) for b in blocks)))
-        assert (found[page["page_id"]].text, found[page["page_id"]].n_chars) == (expected, len(expected))
+        assert (
+            found[page["page_id"]].text, found[page["page_id"]].n_chars
+        ) == (expected, len(expected))
 
 
 def test_odd_rows(spark):
     long = prose(2, 200_000)
-    rows = [(1, None, "<p>\U0001f600"), (2, "no url", None), (None, "//h", ""), *[(4, "//h", long)] * 2]
+    rows = [
+        (1, None, "<p>\U0001f600"), (2, "no url", None), (None, "//h", ""), *[(4, "//h", long)] * 2
+    ]
     pages = with_clashing_columns(small_table(spark, rows, SCHEMA), "text", "recurring")
     result = extract_main_text(pages)
     assert result.columns[-3:] == ["recurring", "text", "n_chars"]
-    assert sorted((r.n_chars, r.host) for r in result.collect()) == [(n, "own") for n in (0, 0, 1, *[len(long)] * 2)]
+    assert sorted((r.n_chars, r.host) for r in result.collect()) == [
+        (n, "own") for n in (0, 0, 1, *[len(long)] * 2)
+    ]
     assert extract_main_text(small_table(spark, [], SCHEMA)).count() == 0

@@ -27,7 +27,8 @@ def test_each_piece_takes_the_tightest_compatible_bin(max_per_source):
         open_bins = [
             (100 - sum(p[0] for p in held), number)
             for number, held in enumerate(bins)
-            if sum(p[1] == source for p in held) < max_per_source and all(p[2] != cluster for p in held)
+            if sum(p[1] == source for p in held) < max_per_source
+            and all(p[2] != cluster for p in held)
         ]
         _, number = min((b for b in open_bins if b[0] >= length), default=(0, len(bins)))
         bins += [[]] * (number == len(bins))

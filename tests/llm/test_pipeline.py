@@ -7,8 +7,10 @@ from tests.llm.support import by_id, documents, prose, with_clashing_columns
 
 
 def write_tables(spark, folder, docs, items):
-    docs.withColumn("n_chars", F.length("text").cast("long")).write.parquet(f"{folder}/documents.parquet")
-    small_table(spark, items, "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
+    docs = docs.withColumn("n_chars", F.length("text").cast("long"))
+    docs.write.parquet(f"{folder}/documents.parquet")
+    benchmark = small_table(spark, items, "item_id long, text string")
+    benchmark.write.parquet(f"{folder}/benchmark.parquet")
     return spark.read.parquet(f"{folder}/documents.parquet")
 
 

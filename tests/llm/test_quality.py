@@ -11,7 +11,8 @@ def test_sample_matches_sql_and_labels(spark, sample, sample_documents):
     result = queries.quality_verdicts(spark, sample)
     assert_matches_sql(result, queries_sql.QUALITY_COUNTS, sample_documents)
     labelled = result.join(spark.read.parquet(f"{sample}/labels.parquet"), "doc_id")
-    kept = dict(labelled.where("NOT base_failed").groupBy("quality").agg(F.avg(F.expr("int(kept)"))).collect())
+    judged = labelled.where("NOT base_failed").groupBy("quality")
+    kept = dict(judged.agg(F.expr("avg(int(kept))")).collect())
     assert kept[1] > 0.98 and kept[0] < 0.1
 
 
@@ -24,7 +25,9 @@ def test_counts_by_hand(spark):
     assert [found[n].n_repeat_words for n in range(5)] == [16, 9, 0, 0, 0]
     assert [found[2][name] for name in quality.COUNTS] == [8, 12, 4, 1, 0]
     assert (found[3].n_words, found[4].n_words, found[4].kept) == (2, 0, False)
-    assert_matches_sql(result, queries_sql.QUALITY_COUNTS, pa.table({"doc_id": range(5), "text": texts}))
+    assert_matches_sql(
+        result, queries_sql.QUALITY_COUNTS, pa.table({"doc_id": range(5), "text": texts})
+    )
 
 
 def test_fences_adapt_to_the_source_and_small_groups_borrow(spark):
@@ -34,7 +37,9 @@ def test_fences_adapt_to_the_source_and_small_groups_borrow(spark):
     rows = [(n, prose(n, 80), "en", "news") for n in range(60)]
     rows += [(100 + n, table_row(n), "en", None) for n in range(30)]
     rows += [(200, table_row(200), "en", "news"), (201, table_row(201), "en", "tiny")]
-    rows += [(202, prose(202, 80).upper(), "en", "news"), (203, prose(203, 80) + " R&D", "en", "news")]
+    rows += [
+        (202, prose(202, 80).upper(), "en", "news"), (203, prose(203, 80) + " R&D", "en", "news")
+    ]
     docs = documents(spark, rows)
     found = by_id(quality.assess(docs, min_group_size=20).where("NOT kept"))
     assert set(found) == {200, 201, 202}
@@ -44,10 +49,12 @@ def test_fences_adapt_to_the_source_and_small_groups_borrow(spark):
 
 def test_merged_sketches_give_accurate_quantiles(spark):
     values = np.random.default_rng(1).lognormal(size=3001)
-    rows = small_table(spark, enumerate(values.tolist()), "n long, x double").selectExpr("n % 7 AS part", "x")
+    rows = small_table(spark, [(n % 7, x) for n, x in enumerate(values)], "part long, x double")
     merged = quantiles.merge(quantiles.sketch(rows, ["part"], {"x": F.col("x")}), [])
     found = quantiles.quantiles(merged, [], low=0.1, median=0.5).first()
-    np.testing.assert_allclose([found.low, found.median], np.quantile(values, [0.1, 0.5]), rtol=0.011)
+    np.testing.assert_allclose(
+        [found.low, found.median], np.quantile(values, [0.1, 0.5]), rtol=0.011
+    )
     assert found["count"] == len(values)
 
 

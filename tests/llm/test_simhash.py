@@ -41,7 +41,9 @@ def test_fingerprints_follow_sparks_own_hash(spark):
 
 def test_sample_matches_brute_force(spark, sample):
     rows = queries.simhash_groups(spark, sample).orderBy("doc_id").collect()
-    roots = partition(range(len(rows)), near_pairs([np.uint64(int(r.fingerprint, 16)) for r in rows], 4))
+    roots = partition(
+        range(len(rows)), near_pairs([np.uint64(int(r.fingerprint, 16)) for r in rows], 4)
+    )
     assert [row.component_id for row in rows] == [rows[roots[n]].doc_id for n in range(len(rows))]
 
 
@@ -72,7 +74,9 @@ def test_components_of_a_chain_and_a_hub_over_many_tasks(spark, configure):
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
     chain = random.Random(2).sample(range(1000), 200)
     edges = [*zip(chain, chain[1:]), *((5000, 5001 + n) for n in range(100)), (-1, -2)]
-    roots = dict(components.connected_components(small_table(spark, edges, "a long, b long")).collect())
+    roots = dict(
+        components.connected_components(small_table(spark, edges, "a long, b long")).collect()
+    )
     assert len(set(roots.values())) == 3
     assert partition(roots, roots.items()) == partition(roots, edges)
 
@@ -88,5 +92,7 @@ def test_one_row_of_each_group_stays(spark, odd):
 def test_odd_rows(odd, no_documents):
     rows = simhash.near_duplicate_groups(odd).collect()
     assert len(rows) == len(odd_rows())
-    assert {(r.fingerprint, r.component_id) for r in rows if r.doc_id in (2, 3, 4)} == {("0" * 16, 2)}
+    assert {
+        (r.fingerprint, r.component_id) for r in rows if r.doc_id in (2, 3, 4)
+    } == {("0" * 16, 2)}
     assert simhash.near_duplicate_groups(no_documents).count() == 0

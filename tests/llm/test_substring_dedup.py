@@ -25,8 +25,12 @@ def kept_words(rows, window):
 def branching_rows():
     """Two-word vocabularies give a graph full of branches, loops and overlapping repeats."""
     draw = random.Random(3)
-    rows = [(n, prose(n, draw.randrange(40), vocabulary=draw.choice([1, 2, 2, 3]))) for n in range(80)]
-    return rows + [(100 + n, f"{prose(n, 3)} {prose(999, 30)} {prose(n % 3, 9)}") for n in range(30)]
+    rows = [
+        (n, prose(n, draw.randrange(40), vocabulary=draw.choice([1, 2, 2, 3]))) for n in range(80)
+    ]
+    return rows + [
+        (100 + n, f"{prose(n, 3)} {prose(999, 30)} {prose(n % 3, 9)}") for n in range(30)
+    ]
 
 
 def test_sample_matches_sql(spark, sample, sample_documents):
@@ -63,5 +67,7 @@ def test_layout_stays_and_spans_are_reported(spark):
 def test_odd_rows_pass_unchanged(odd, no_documents):
     result = drop_repeated_passages(odd)
     assert result.columns == [*odd.columns, "n_words", "n_removed", "removed_spans"]
-    assert sorted(row.text for row in result.collect()) == sorted(row[1] or "" for row in odd_rows())
+    assert sorted(
+        row.text for row in result.collect()
+    ) == sorted(row[1] or "" for row in odd_rows())
     assert drop_repeated_passages(no_documents).count() == 0

@@ -15,7 +15,9 @@ from larder.llm.tokenizer import Encoder, default_tokenizer_path
 from tests.llm.support import documents, odd_rows, prose
 
 SPACES = [" ", "  ", "\n", "\t", "\u00a0", "\u2003", "\u3000", "\x1c", "\x85"]
-PIECES = [*SPACES, "a", "Z", "é", "漢", "ก", "\U0001f600", "1", "'s", ".", ",", "<|endoftext|>", "x" * 70]
+PIECES = [
+    *SPACES, "a", "Z", "é", "漢", "ก", "\U0001f600", "1", "'s", ".", ",", "<|endoftext|>", "x" * 70
+]
 
 
 @cache
@@ -24,11 +26,14 @@ def encoders(path):
 
 
 def library_ids(text, path=None):
-    return encoders(path or default_tokenizer_path())[1].encode(text or "", add_special_tokens=False).ids
+    _, tokenizer = encoders(path or default_tokenizer_path())
+    return tokenizer.encode(text or "", add_special_tokens=False).ids
 
 
 @settings(max_examples=600, deadline=None)
-@given(st.lists(st.lists(st.sampled_from(PIECES), max_size=12).map("".join), min_size=1, max_size=4))
+@given(
+    st.lists(st.lists(st.sampled_from(PIECES), max_size=12).map("".join), min_size=1, max_size=4)
+)
 def test_encoding_word_by_word_changes_no_id(texts):
     encoder = encoders(default_tokenizer_path())[0]
     encoded = encoder.encode([text.encode() for text in texts])
@@ -75,6 +80,8 @@ def test_odd_rows(spark, odd, no_documents, tmp_path):
     token_files.write_token_files(odd, f"{tmp_path}/odd", end_id=2)
     rows = token_files.read_token_files(spark, f"{tmp_path}/odd").orderBy("start").collect()
     assert [row.doc_id for row in rows] == [-1, 1, 2, 3, 4, 5, 6, 6, 7, 7, None]
-    assert sorted(row.ids for row in rows) == sorted([*library_ids(row[1]), 2] for row in odd_rows())
+    assert sorted(row.ids for row in rows) == sorted(
+        [*library_ids(row[1]), 2] for row in odd_rows()
+    )
     token_files.write_token_files(no_documents, f"{tmp_path}/none", end_id=2)
     assert token_files.read_token_files(spark, f"{tmp_path}/none").count() == 0

@@ -28,14 +28,19 @@ def subsequence_weights(word):
 @pytest.fixture(scope="module")
 def model():
     draw = random.Random(1)
-    texts = [f"{prose(n, 9)}. {prose(-n, 4)} {draw.choice(INSULTS) * (n % 4 == 0)} {prose(n + 999, 3)}" for n in range(300)]
+    insults = [draw.choice(INSULTS) * (n % 4 == 0) for n in range(300)]
+    texts = [
+        f"{prose(n, 9)}. {prose(-n, 4)} {w} {prose(n + 999, 3)}" for n, w in enumerate(insults)
+    ]
     return toxicity.fit(texts, np.arange(300) % 4 == 0, n_landmarks=90)
 
 
 def test_kernel_and_nystrom_features_match_brute_force():
     words = ["a", "banana", "bandana", "nanab", "äöü"]
     vectors = [subsequence_weights(word) for word in words]
-    expected = np.array([[sum(w * b.get(k, 0) for k, w in a.items()) for b in vectors] for a in vectors])
+    expected = np.array(
+        [[sum(w * b.get(k, 0) for k, w in a.items()) for b in vectors] for a in vectors]
+    )
     landmarks = string_kernel.Landmarks(words)
     [kernel] = landmarks.kernel(words)
     np.testing.assert_allclose(kernel, expected**string_kernel.DEGREE, atol=1e-6)
@@ -43,10 +48,14 @@ def test_kernel_and_nystrom_features_match_brute_force():
     np.testing.assert_allclose(features @ features.T, kernel, atol=1e-4)
 
 
-@pytest.mark.parametrize("insult", ["GORMCLOD", "g o r m c l o d", "fop.doo*dle", "dimwhixstle", "fopdooodle"])
+@pytest.mark.parametrize(
+    "insult", ["GORMCLOD", "g o r m c l o d", "fop.doo*dle", "dimwhixstle", "fopdooodle"]
+)
 def test_disguised_insults_are_found_at_the_end_of_a_long_text(model, insult):
     clean = prose(5000, 3000)
-    assert list(model.scores([clean, f"{clean} you {insult}!"]) >= toxicity.THRESHOLD) == [False, True]
+    assert list(
+        model.scores([clean, f"{clean} you {insult}!"]) >= toxicity.THRESHOLD
+    ) == [False, True]
 
 
 def test_held_out_accuracy(spark, sample):
@@ -63,7 +72,11 @@ def test_odd_rows(spark, model, odd, no_documents):
     assert toxicity.score_toxicity(no_documents, model).count() == 0
 
 
-@pytest.mark.parametrize("labels", [[], [(1, 1)], [(1, 0), (1, 1), (2, 1), (3, 0), (None, 1), (6, None)]])
+@pytest.mark.parametrize(
+    "labels", [[], [(1, 1)], [(1, 0), (1, 1), (2, 1), (3, 0), (None, 1), (6, None)]]
+)
 def test_labels_without_evidence_give_a_model_that_finds_nothing(spark, odd, labels):
     model = toxicity.train(odd, small_table(spark, labels, "doc_id long, toxic int"))
-    assert toxicity.score_toxicity(documents(spark, [(1, prose(1, 40))]), model).first().predicted == 0
+    assert toxicity.score_toxicity(
+        documents(spark, [(1, prose(1, 40))]), model
+    ).first().predicted == 0

@@ -39,7 +39,9 @@ def _register(spark: SparkSession, input_path: str, registry: str) -> None:
     print(register_run(spark, input_path, registry).run_id)
 
 
-def _score(spark: SparkSession, input_path: str, registry: str, run_id: str, output_dir: str) -> None:
+def _score(
+    spark: SparkSession, input_path: str, registry: str, run_id: str, output_dir: str
+) -> None:
     labels = score_exports(registry, run_id, *deliveries(spark, input_path), output_dir)
     labels.groupBy("cluster_id").count().orderBy("cluster_id").show()
 
@@ -70,7 +72,9 @@ def _parser() -> argparse.ArgumentParser:
     option("--strict", action="store_true", help="fail on a malformed number, not drop its row")
     option("--extra-reports", action="store_true", help="also write sizes, means and examples")
 
-    register = jobs.add_parser("register", parents=[shared], help="add a finished run to a registry")
+    register = jobs.add_parser(
+        "register", parents=[shared], help="add a finished run to a registry"
+    )
     register.set_defaults(job=_register)
     register.add_argument("--registry", required=True, help="the Parquet table of models")
 

@@ -85,7 +85,9 @@ class ClusterSummary:
             return False
         scored = versions.score_versions(parse_features(load), self._model)
         # Values outside the bounds count nowhere, and may not even fit the sums' type.
-        values = (F.when(F.col("cluster_id").isNotNull(), F.col(n)).alias(n) for n in NUTRIENTS.names)
+        values = (
+            F.when(F.col("cluster_id").isNotNull(), F.col(n)).alias(n) for n in NUTRIENTS.names
+        )
         kept = scored.select("code", *versions.VERSION_ORDER, "cluster_id", *values)
         with cached(versions.latest_versions(kept)) as arrived:
             if not self._table.load_count():

@@ -105,7 +105,8 @@ def run_clustering(
     tables = [table for table in tables if table.columns] or [spark.range(0).drop("id")]
     spelled = spec.spelled_as(tables[0].columns)
     projected = (
-        cleaning.project_columns(table, spec.spelled_as(table.columns), chosen.keys) for table in tables
+        cleaning.project_columns(table, spec.spelled_as(table.columns), chosen.keys)
+        for table in tables
     )
     raw = reduce(DataFrame.union, projected)
     return cluster_table(raw, str(input_path), output_dir, chosen, spelled)

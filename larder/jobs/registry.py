@@ -28,8 +28,8 @@ def register_run(
 ) -> ClusterModel:
     """Add the model of a finished clustering run to a registry, under the run's id.
 
-    Earlier models stay. Registering a run again changes nothing, and another model under a taken
-    id is refused. Features are registered by their table names, however the run's files spelled them.
+    Earlier models stay. Registering a run again changes nothing, and another model under a taken id
+    is refused. Features are registered by their table names, however the run's files spelled them.
     """
     run = read_run(spark, run_folder)
     model = from_pipeline(run.pipeline, run.record.first().run_id)

@@ -2,7 +2,8 @@
 
 A single k-means run can end far from the best grouping, above all when many rows are copies. A
 search on a small sample therefore proposes rival centres, and a fit is redone from another seed if
-the rival is clearly cheaper. Both costs are summed over all rows, by one rule for every k and width.
+the rival is clearly cheaper. Both costs are summed over all rows, by one rule for every k and
+width.
 """
 
 from __future__ import annotations

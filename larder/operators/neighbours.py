@@ -41,6 +41,7 @@ MAX_TASK_ROWS = 500_000
 GUIDE_ROWS = 2048
 
 _LEAF_ROWS = 128
+_HOUSED = "id long, point array<double>, cell int, room int"
 _FOUND = "neighbours array<long>, squared array<double>"
 
 
@@ -88,7 +89,8 @@ def _search_cells(residents: DataFrame, width: int, count: int) -> DataFrame:
         neighbours, squared = _nearest(table, table, np.inf, width, count)
         reach = squared.max(axis=1)
         if np.isinf(reach).any():
-            reach = np.nextafter(_nearest(table, guides, np.inf, width, count)[1].max(axis=1), np.inf)
+            _, to_guides = _nearest(table, guides, np.inf, width, count)
+            reach = np.minimum(reach, np.nextafter(to_guides.max(axis=1), np.inf))
         return pa.table(
             {
                 **{name: table[name] for name in ("id", "point", "cell", "room")},
@@ -111,11 +113,15 @@ def _search_cells(residents: DataFrame, width: int, count: int) -> DataFrame:
     located = residents.withColumn("cell", home_cell("point"))
     rooms = _parts_of_crowded_cells(located)
     housed = located.withColumn("room", F.pmod(F.xxhash64("id"), rooms).cast("int"))
-    schema = f"id long, point array<double>, cell int, room int, {_FOUND}, reach double, visits array<int>"
+    schema = f"{_HOUSED}, {_FOUND}, reach double, visits array<int>"
     home = materialize(_by_task(housed, cells, "room").applyInArrow(search_home, schema))
 
     visits = home.select(
-        "id", "point", "reach", F.struct("cell", "room").alias("home"), F.explode("visits").alias("cell")
+        "id",
+        "point",
+        "reach",
+        F.struct("cell", "room").alias("home"),
+        F.explode("visits").alias("cell"),
     )
     visitors = visits.withColumn("room", F.explode(F.sequence(F.lit(0), rooms - 1))).where(
         F.struct("cell", "room") != F.col("home")

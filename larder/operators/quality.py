@@ -116,12 +116,13 @@ def unusable_patterns(rows: DataFrame, spec: FeatureSpec = NUTRIENTS) -> DataFra
         return F.when(F.getbit(F.col("pattern")[position], F.lit(bit)) == 1, name)
 
     row_count = F.sum(F.when(F.col("part") == F.col("pattern"), F.col("rows")))
+    described = F.concat_ws(",", *starmap(if_unusable, enumerate(spec.names)))
     total = counts.agg(F.sum("count")).first()[0]
     return (
         within.groupBy("pattern")
         .agg(row_count.alias("row_count"), F.sum("rows").alias("rows_if_ignored"))
         .select(
-            F.concat_ws(",", *starmap(if_unusable, enumerate(spec.names))).alias("unusable_features"),
+            described.alias("unusable_features"),
             "row_count",
             (F.col("row_count") / F.lit(total)).alias("share"),
             "rows_if_ignored",

@@ -93,7 +93,8 @@ def _grow(rows: DataFrame, features: Sequence[str], k: int) -> _Node:
     tree = classifier.fit(assembler(features).transform(rows).select(RAW_VECTOR, label))
     with scratch_folder(rows.sparkSession, "tree") as folder:
         tree.write().session(rows.sparkSession).save(folder)
-        nodes = {n.id: n for n in rows.sparkSession.read.parquet(filesystem.join(folder, "data")).collect()}
+        stored = rows.sparkSession.read.parquet(filesystem.join(folder, "data"))
+        nodes = {node.id: node for node in stored.collect()}
 
     def read(number: int, lower: tuple, upper: tuple) -> _Node:
         node = nodes[number]
@@ -104,7 +105,8 @@ def _grow(rows: DataFrame, features: Sequence[str], k: int) -> _Node:
         def cut(bounds: tuple) -> tuple:
             return (*bounds[:axis], threshold, *bounds[axis + 1 :])
 
-        left, right = read(node.leftChild, lower, cut(upper)), read(node.rightChild, cut(lower), upper)
+        left = read(node.leftChild, lower, cut(upper))
+        right = read(node.rightChild, cut(lower), upper)
         return _Node(lower, upper, axis, (left, right))
 
     unbounded = (None,) * len(features)

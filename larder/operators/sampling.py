@@ -74,7 +74,9 @@ def coreset(
         attach(points, moments, by)
         .withColumns({"_chance": chance, "seed": F.explode(F.array(*map(_long, seeds)))})
         .where(uniform(column(key), F.col("seed")) < F.col("_chance"))
-        .select(*columns([*by, *coordinates]), F.expr("1 / _chance AS weight"), "group_rows", "seed")
+        .select(
+            *columns([*by, *coordinates]), F.expr("1 / _chance AS weight"), "group_rows", "seed"
+        )
     )
 
 

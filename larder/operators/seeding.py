@@ -53,7 +53,8 @@ def starting_centres(
     distinct = attach(points.select(*columns([*by, *coordinates])), groups, by).distinct()
     missed = top_per_group(distinct, by, columns(coordinates), max(k for k, _ in runs))
     missed = missed.drop("position").withColumn("weight", F.lit(1.0))
-    summary = summary.unionByName(join_on(missed, short.select(*columns(by), "seed").distinct(), by))
+    short_seeds = short.select(*columns(by), "seed").distinct()
+    summary = summary.unionByName(join_on(missed, short_seeds, by))
     return _search(summary, by, coordinates, runs, attempts, iterations)
 
 

@@ -79,7 +79,9 @@ def rank_vocabulary(counts: DataFrame) -> DataFrame:
     ordered = counts.repartitionByRange(*order).sortWithinPartitions(*order)
     places = {"block": F.spark_partition_id(), "place": F.monotonically_increasing_id()}
     placed = materialize(ordered.withColumns(places))
-    runs = placed.groupBy("block", "count").agg(F.min("place").alias("first"), F.count("*").alias("n"))
+    runs = placed.groupBy("block", "count").agg(
+        F.min("place").alias("first"), F.count("*").alias("n")
+    )
     occurrences, so_far = F.col("count") * F.col("n"), Window.orderBy("first")
     starts = runs.select(
         "block",
@@ -92,7 +94,10 @@ def rank_vocabulary(counts: DataFrame) -> DataFrame:
     steps = F.col("place") - F.col("first") + 1
     share = (F.col("covered_before") + steps * F.col("count")) / F.col("total")
     return placed.join(F.broadcast(starts), ["block", "count"]).select(
-        "word", "count", (F.col("words_before") + steps).alias("position"), share.alias("cumulative_share")
+        "word",
+        "count",
+        (F.col("words_before") + steps).alias("position"),
+        share.alias("cumulative_share"),
     )
 
 

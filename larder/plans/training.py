@@ -92,13 +92,13 @@ def kmeans_warm_start(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def choose_k(spark: SparkSession, tables: str, registry: str | None = None) -> DataFrame:
-    """A fit for every k from 2 to 10. The best by silhouette goes to ``registry``, or a trial one."""
+    """A fit for every k from 2 to 10. The best goes to ``registry``, or else to a trial one."""
     registry = registry or scratch_path(spark, "registry")
     return publish_best_k(products(spark, tables), FEATURES, "row_id", registry)
 
 
 def cluster_stability(spark: SparkSession, tables: str, registry: str | None = None) -> DataFrame:
-    """Fits from five seeds and their agreement with the cheapest, which is saved as in ``choose_k``."""
+    """Fits from five seeds and their agreement with the cheapest, saved as in ``choose_k``."""
     registry = registry or scratch_path(spark, "registry")
     return publish_best_seed(products(spark, tables), FEATURES, "row_id", registry)
 

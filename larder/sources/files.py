@@ -46,7 +46,8 @@ def read_by_header(
     if len(headers) > 1:
         place = F.monotonically_increasing_id().alias("place")
         found = (
-            lines.where(F.col("value").contains(landmark) & F.expr("_metadata.file_block_start = 0"))
+            lines.where("_metadata.file_block_start = 0")
+            .where(F.col("value").contains(landmark))
             .select("_metadata.file_path", "value", place)
             .groupBy("file_path")
             .agg(F.min_by("value", "place"))

@@ -101,7 +101,7 @@ class LoadedTable:
         return untouched.unionByName(self.merge(touched.unionByName(changes)))
 
     def read_keys(self, keys: DataFrame) -> DataFrame:
-        """The current rows of the keys that occur in ``keys``. A few keys skip most of the table."""
+        """The current rows of the keys in ``keys``. A few keys skip most of the table."""
         parts = self._parts()
         rows = only_keys(self._scan(parts), keys, self.key)
         return self.merge(rows) if len(parts) > 1 else rows
@@ -205,7 +205,9 @@ class LoadedTable:
         if last and not filesystem.exists(self.spark, self._receipt(last.load_id)):
             filesystem.create_marker(self.spark, self._receipt(last.load_id))
         shelf = f"{commit.version // COMMITS_PER_FOLDER:07d}"
-        filesystem.create_marker(self.spark, filesystem.join(self.path, "commits", shelf, commit.marker))
+        filesystem.create_marker(
+            self.spark, filesystem.join(self.path, "commits", shelf, commit.marker)
+        )
 
 
 def monthly_loads(rows: DataFrame, time: str = "received_at") -> Iterator[tuple[str, DataFrame]]:

@@ -119,11 +119,14 @@ class WeeklyKMeans(ModelStreamJob):
         return replace(week, counts=counts, sums=sums)
 
     def _outcome(self, weeks: list[_Week]) -> tuple[np.ndarray, np.ndarray]:
-        return weeks[-1].outcome() if weeks else (np.array(self.model.centres), np.ones(self.model.k))
+        if not weeks:
+            return np.array(self.model.centres), np.ones(self.model.k)
+        return weeks[-1].outcome()
 
     def _stored_weeks(self) -> list[_Week]:
         """Oldest first. There are k short rows for each week, however many edits it has."""
         by_week = groupby(sorted(self._state.read().collect()), key=lambda row: row.monday)
         return [
-            _Week(monday, *map(np.array, zip(*(row[2:] for row in rows)))) for monday, rows in by_week
+            _Week(monday, *map(np.array, zip(*(row[2:] for row in rows))))
+            for monday, rows in by_week
         ]

@@ -51,7 +51,9 @@ class DailyTopWords(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, top: int = words.TOP_WORDS):
         super().__init__(spark, folder)
         self._top = top
-        self._report = LoadedTable(spark, self.path("top_words"), self.REPORT, _latest_per_day, "day")
+        self._report = LoadedTable(
+            spark, self.path("top_words"), self.REPORT, _latest_per_day, "day"
+        )
         self._set_aside = LoadedTable(spark, self.path("set_aside"), self.input_schema)
 
     def writer(self, arrivals: DataFrame) -> DataStreamWriter:

@@ -66,7 +66,9 @@ def test_each_file_is_read_by_its_own_header(spark, tmp_path, multiline):
     write_products(tmp_path / name, [food[::-1] for food in FOODS], headers=swapped)
     (tmp_path / "c.csv").touch()
     run = run_clustering(spark, tmp_path / "*.csv", tmp_path / "out", multiline=multiline)
-    assert np.allclose(sorted(row[1:] for row in run.summary.collect()), sorted((2, *f) for f in FOODS))
+    assert np.allclose(
+        sorted(row[1:] for row in run.summary.collect()), sorted((2, *f) for f in FOODS)
+    )
 
     write_products(tmp_path / "d.csv", FOODS, headers=NUTRIENTS.headers[1:-1])
     with pytest.raises(MissingColumnsError, match="product_name, salt_100g"):
@@ -220,7 +222,19 @@ def test_a_run_is_registered_once_and_scores_deliveries(spark, awkward, tmp_path
     models = all_models(read_registry(spark, registry))
     assert len(models) == 4 and models[-1].features == tuple(NUTRIENTS.names)
 
-    main(["score", "--input", awkward, "--registry", registry, "--run-id", "new", "--output-dir", scores])
+    main(
+        [
+            "score",
+            "--input",
+            awkward,
+            "--registry",
+            registry,
+            "--run-id",
+            "new",
+            "--output-dir",
+            scores,
+        ]
+    )
     labels = spark.read.parquet(f"{scores}/labels").orderBy("line_id").toArrow()
     clean_rows = inputs_sql.clean(f"({cleaning_sql.EXPORT_ROWS})")
     expected = support.run_sql(awkward, f"FROM {clean_rows} ORDER BY line_id")

@@ -60,7 +60,9 @@ def test_reading_with_pending_loads_shuffles_only_the_changed_keys(spark, tmp_pa
     table.apply("large", ones(spark, 5000))
     table.apply("small", ones(spark, 2).union(small_table(spark, [(None, 1)], COUNTS)))
     plan = table.read()._jdf.queryExecution().executedPlan().toString()
-    assert re.match(r"Union\n:- \S+ BroadcastHashJoin .*LeftAnti.*\n.*ColumnarToRow\n.*FileScan", plan)
+    assert re.match(
+        r"Union\n:- \S+ BroadcastHashJoin .*LeftAnti.*\n.*ColumnarToRow\n.*FileScan", plan
+    )
     assert table.read().groupBy("n").count().orderBy("n").collect() == [(1, 4999), (2, 2)]
     looked_up = table.read_keys(ones(spark, 3))
     assert "PushedFilters: [In(id" in looked_up._jdf.queryExecution().executedPlan().toString()

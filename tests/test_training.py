@@ -98,13 +98,17 @@ def test_a_poor_start_is_redone_unless_restarts_are_turned_off(spark, awkward, c
 
 
 @pytest.mark.parametrize("k, width", [(50, 6), (5, 768)])
-def test_many_centres_and_wide_vectors_are_held_to_the_same_rule(spark, monkeypatch, caplog, k, width):
+def test_many_centres_and_wide_vectors_are_held_to_the_same_rule(
+    spark, monkeypatch, caplog, k, width
+):
     monkeypatch.setattr(kmeans, "POOR_COST_RATIO", 0.5)
     monkeypatch.setattr(kmeans, "SEARCH_ATTEMPTS", 1)
     vectors = np.random.default_rng(1).normal(size=(200, width)).tolist()
     rows = small_table(spark, [(vector,) for vector in vectors], "vector array<double>").coalesce(1)
     with caplog.at_level("INFO", logger=kmeans.log.name):
-        kmeans.fit_pipeline(rows.select(array_to_vector("vector").alias("v")), ["v"], k, max_restarts=1)
+        kmeans.fit_pipeline(
+            rows.select(array_to_vector("vector").alias("v")), ["v"], k, max_restarts=1
+        )
     assert "Restarting" in caplog.text
 
 
@@ -127,7 +131,9 @@ def test_groups_of_any_size_end_on_a_pass_over_all_rows(spark, awkward, monkeypa
     monkeypatch.setattr(seeding, "CORESET_ROWS", summary_rows)
     passes = []
     iterate = GroupedKMeans._iterate
-    monkeypatch.setattr(GroupedKMeans, "_iterate", lambda *given: passes.append(1) or iterate(*given))
+    monkeypatch.setattr(
+        GroupedKMeans, "_iterate", lambda *given: passes.append(1) or iterate(*given)
+    )
     GroupedKMeans(["country"], FEATURES, 2).fit(inputs.products(spark, awkward), "row_id")
     assert passes
 

@@ -1,6 +1,7 @@
 """Operators that turn crawled text into training data for language models.
 
-They take a table of documents with an integer ``doc_id`` and a ``text``, and share these rules:
+They take a table of documents with an integer ``doc_id`` and a ``text``. Unless its docstring says
+otherwise, each follows these rules:
 
 * A null text is an empty text.
 * A null ``doc_id`` counts as the largest id, and is still null in the result.

@@ -22,6 +22,9 @@ NULL_ID = (1 << 63) - 1
 # Python handles this much text at a time, or one document if it is longer.
 SLICE_BYTES = 1 << 20
 
+# Up to this many keys, of 16 bytes each, are sent to the documents so that no text is shuffled.
+MAX_BROADCAST_KEYS = 1_000_000
+
 
 def pack(docs: DataFrame) -> DataFrame:
     """The ``KEY`` and ``text`` of each document, with its other columns set aside in ``row``."""
@@ -45,6 +48,12 @@ def unpack(rows: DataFrame, docs: DataFrame, results: Sequence[str] = ()) -> Dat
     return rows.select(*originals, *results)
 
 
+def without(rows: DataFrame, unwanted: DataFrame) -> DataFrame:
+    """The rows whose ``KEY`` is not in a stored table, which is counted to choose the join."""
+    keys = unwanted.select(*KEY)
+    return rows.join(F.broadcast(keys) if keys.count() <= MAX_BROADCAST_KEYS else keys, KEY, "anti")
+
+
 def text_or_empty(name: str = "text") -> Column:
     return F.coalesce(column(name).cast("string"), F.lit(""))
 

@@ -74,7 +74,7 @@ def drop_contaminated(
 ) -> DataFrame:
     """The rows that ``find_contamination`` finds clean, unchanged."""
     overlaps = _overlaps(docs, benchmark, window, max_substitutions, min_item_words)
-    return corpus.unpack(corpus.pack(docs).join(overlaps.select(*KEY), KEY, "anti"), docs)
+    return corpus.unpack(corpus.without(corpus.pack(docs), overlaps), docs)
 
 
 @dataclass(frozen=True)

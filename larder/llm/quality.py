@@ -77,7 +77,7 @@ def drop_low_quality(docs: DataFrame, spreads: float = 5.0, min_group_size: int
     """The rows that ``assess`` keeps, unchanged."""
     verdicts = _verdicts(docs, spreads, min_group_size)
     rejected = store(verdicts.where("NOT kept").select(*KEY).distinct(), "rejected")
-    return corpus.unpack(_keyed(docs).join(rejected, KEY, "anti"), docs)
+    return corpus.unpack(corpus.without(_keyed(docs), rejected), docs)
 
 
 def measure(rows: DataFrame) -> DataFrame:

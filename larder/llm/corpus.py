@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import string
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 
 import numpy as np
@@ -14,6 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from larder.functions.names import column, columns
+from larder.llm.storage import store
 
 # Together these identify a document, also where ids are null or repeated.
 KEY = ["doc", "version"]
@@ -50,14 +52,35 @@ def unpack(rows: DataFrame, docs: DataFrame, results: Sequence[str] = ()) -> Dat
 
 def without(rows: DataFrame, unwanted: DataFrame) -> DataFrame:
     """The rows whose ``KEY`` is not in a stored table, which is counted to choose the join."""
-    keys = unwanted.select(*KEY)
-    return rows.join(F.broadcast(keys) if keys.count() <= MAX_BROADCAST_KEYS else keys, KEY, "anti")
+    return rows.join(_sized(unwanted.select(*KEY)), KEY, "anti")
+
+
+def one_of_each(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """One row for each ``KEY`` in a stored table. If these are few, no other row is shuffled."""
+    return rows.join(_sized(wanted.select(*KEY)), KEY, "semi").dropDuplicates(KEY)
+
+
+def survivors(rows: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """One row for each ``KEY`` that is ``kept`` in ``verdicts``, which has a row for every row."""
+    keys = verdicts.groupBy(*KEY).agg(F.max("kept").alias("kept"), F.count("*").alias("rows"))
+    exceptions = store(keys.where("NOT kept OR rows > 1"), "exceptions")
+    plain, repeated = without(rows, exceptions), exceptions.where("kept")
+    return plain if repeated.isEmpty() else plain.unionByName(one_of_each(rows, repeated))
+
+
+def _sized(keys: DataFrame) -> DataFrame:
+    return F.broadcast(keys) if keys.count() <= MAX_BROADCAST_KEYS else keys
 
 
 def text_or_empty(name: str = "text") -> Column:
     return F.coalesce(column(name).cast("string"), F.lit(""))
 
 
+def lower_ascii(text: Column) -> Column:
+    """A-Z in lower case, and every other character as it is."""
+    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+
+
 def original_id(doc: Column | str) -> Column:
     """The ``doc_id`` that a ``doc`` stands for."""
     return F.nullif(doc, F.lit(NULL_ID))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from larder.llm import (
     decontamination,
+    exact_dedup,
     licenses,
     line_dedup,
     main_text,
@@ -89,3 +90,11 @@ def stored_token_ids(spark: SparkSession, sf_dir: str) -> DataFrame:
     return token_files.read_token_files(spark, path, as_bytes=True).select(
         "doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32")
     )
+
+
+def exact_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's group of texts that are equal but for case, of which the last one stays."""
+    groups = exact_dedup.exact_duplicate_groups(read_table(spark, sf_dir, "documents"), "largest")
+    return groups.select(
+        "doc_id", "keep_id", "group_size", "kept", F.sha2("normalised", 256).alias("text_sha256")
+    )

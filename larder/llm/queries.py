@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.llm import (
@@ -12,6 +12,7 @@ from larder.llm import (
     line_dedup,
     main_text,
     packing,
+    periodic_runs,
     quality,
     simhash,
     substring_dedup,
@@ -47,9 +48,8 @@ def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
 def deduplicated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many words each document loses to earlier passages, and a digest of those it keeps."""
     docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
-    single_spaced = F.trim(F.regexp_replace("text", r"\s{2,}|[\t-\r]", " "))
     return substring_dedup.drop_repeated_passages(docs).select(
-        "doc_id", "n_words", "n_removed", F.sha2(single_spaced, 256).alias("kept_sha256")
+        "doc_id", "n_words", "n_removed", _digest_of_words().alias("kept_sha256")
     )
 
 
@@ -98,3 +98,32 @@ def exact_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
     return groups.select(
         "doc_id", "keep_id", "group_size", "kept", F.sha2("normalised", 256).alias("text_sha256")
     )
+
+
+def loop_report(docs: DataFrame) -> DataFrame:
+    """Per document its periodic runs: their number, the one that repeats most often, and digests.
+
+    Of runs that repeat equally often the first is shown, and without a run its columns are null.
+    """
+
+    def stronger(best: Column, run: Column) -> Column:
+        repeats_more = run["length"] * best["period"] > best["length"] * run["period"]
+        return F.when(repeats_more, run).otherwise(best)
+
+    def line(run: Column) -> Column:
+        return F.format_string("%d,%d,%d\n", run["start"], run["length"], run["period"])
+
+    collapsed = periodic_runs.collapse_periodic_runs(docs.select("doc_id", "text"))
+    return collapsed.withColumn("best", F.reduce("runs", F.get("runs", 0), stronger)).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "best.*",
+        F.expr("1000 * best.length div best.period").alias("exponent_milli"),
+        F.sha2(F.array_join(F.transform("runs", line), ""), 256).alias("runs_sha256"),
+        _digest_of_words().alias("collapsed_sha256"),
+    )
+
+
+def _digest_of_words() -> Column:
+    """The SHA-256 of the words of ``text``, joined by single spaces."""
+    return F.sha2(F.trim(F.regexp_replace("text", r"\s{2,}|[\t-\r]", " ")), 256)

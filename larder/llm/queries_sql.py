@@ -70,3 +70,47 @@ SELECT doc_id, len(words) AS n_words,
     len(words) < 20 OR 100 * coalesce(n, 0) > 30 * len(words) AS base_failed
 FROM split LEFT JOIN repeats USING (doc_id)
 """
+
+_LOWERED = """translate(
+    coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'
+)"""
+
+EXACT_COPIES = f"""
+SELECT doc_id, max(doc_id) OVER copies AS keep_id, count(*) OVER copies AS group_size,
+    doc_id = keep_id AS kept, sha256(lowered) AS text_sha256
+FROM (SELECT doc_id, {_LOWERED} AS lowered FROM documents)
+WINDOW copies AS (PARTITION BY lowered)
+"""
+
+LETTER_RUNS = f"""
+SELECT doc_id, unnest(regexp_extract_all({_LOWERED}, '[a-zÀ-ÿ]+')) AS word FROM documents
+"""
+
+# ``words`` is a query that gives a row with a ``word`` for every occurrence.
+SPELLING_VARIANTS = """
+WITH RECURSIVE counted AS (
+    SELECT word, count(*) AS n FROM ({words}) WHERE length(word) >= 7 GROUP BY word HAVING n >= 2
+), gapped AS (
+    SELECT word, place, word[:place] || word[place + 2:] AS rest
+    FROM (SELECT word, unnest(range(length(word))) AS place FROM counted)
+), near AS (
+    SELECT a.word, b.word AS other FROM gapped a JOIN gapped b USING (place, rest)
+    WHERE a.word <> b.word
+    UNION SELECT word, rest FROM gapped
+    UNION SELECT rest, word FROM gapped
+), best AS (
+    SELECT near.word, count(*) AS n_near, max(n) AS best_n,
+        first(other ORDER BY n DESC, other) AS best
+    FROM near JOIN counted ON counted.word = other
+    GROUP BY near.word
+), forms AS (
+    SELECT word, if(best_n >= 10 * n, best, NULL) AS form, n, coalesce(n_near, 0) AS n_near,
+        if(best_n >= 10 * n, best_n, NULL) AS form_n
+    FROM counted LEFT JOIN best USING (word)
+), steps AS (
+    SELECT word, word AS root, form AS next FROM forms
+    UNION ALL
+    SELECT steps.word, next, form FROM steps JOIN forms ON forms.word = next
+)
+SELECT word, form, root, n, n_near, form_n FROM forms JOIN steps USING (word) WHERE next IS NULL
+"""

@@ -145,7 +145,7 @@ def _visits(batch: pa.RecordBatch, splitters: np.ndarray) -> pa.RecordBatch:
     visits = []
     for who, leaves in chain(search(words, 0), search(words, 1)):
         first, count = pages_of(leaves)
-        visits.append(np.repeat(who, count) * n_pages + ranges(first, count))
+        visits.append(np.repeat(who, count) * n_pages + corpus.ranges(first, count))
     who, pages = np.divmod(np.unique(np.concatenate(visits)), n_pages)
     first, count = pages_of(words.paths)
     homes = first + batch["salt"].to_numpy() % count

@@ -1,6 +1,8 @@
 """Small corpora for the tests. All their texts are made up."""
 
 import random
+from itertools import groupby
+from operator import eq, itemgetter
 
 import duckdb
 import pyarrow as pa
@@ -64,3 +66,22 @@ def assert_matches_sql(result, sql, docs: pa.Table):
     expected = connection.execute(sql).fetchall()
     names = [column[0] for column in connection.description]
     assert sorted(map(tuple, result.select(*names).collect())) == sorted(expected)
+
+
+def all_runs(words, min_words=24, min_repeats=3):
+    """Every periodic run as (start, length, period), by trying every period at every word."""
+    periods = {}
+    for period in range(1, len(words) // min_repeats + 1):
+        start = 0
+        for repeats, stretch in groupby(map(eq, words, words[period:])):
+            length = len(list(stretch)) + period
+            if repeats and length >= max(min_words, min_repeats * period):
+                periods.setdefault((start, length), period)
+            start += length - period
+    return sorted(((*place, period) for place, period in periods.items()), key=itemgetter(0, 2))
+
+
+def first_periods(words, runs):
+    """The words that no run holds after its first period."""
+    dropped = {place for start, n, period in runs for place in range(start + period, start + n)}
+    return [word for place, word in enumerate(words) if place not in dropped]

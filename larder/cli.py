@@ -1,4 +1,4 @@
-"""The jobs on the command line: ``larder word-count``, ``cluster``, ``register`` and ``score``."""
+"""The commands ``larder word-count``, ``inspect``, ``cluster``, ``register`` and ``score``."""
 
 from __future__ import annotations
 
@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 
 from larder.jobs.clustering import run_clustering
+from larder.jobs.intake import inspect_headers
 from larder.jobs.registry import register_run, score_exports
 from larder.jobs.word_count import run_word_count
 from larder.operators.kmeans import DEFAULT_K, MAX_RESTARTS
@@ -29,6 +30,12 @@ def main(arguments: Sequence[str] | None = None) -> None:
         job(spark, **options)
 
 
+def _inspect(spark: SparkSession, input_path: str, top: int) -> None:
+    layouts = inspect_headers(spark, input_path)
+    order = [layouts.missing_columns.isNull(), layouts.file_count.desc(), "first_file"]
+    layouts.orderBy(order).show(top, truncate=False, vertical=True)
+
+
 def _cluster(spark: SparkSession, **options) -> None:
     run = run_clustering(spark, **options)
     run.record.show(truncate=False, vertical=True)
@@ -58,6 +65,10 @@ def _parser() -> argparse.ArgumentParser:
     count.set_defaults(job=run_word_count)
     count.add_argument("--top", type=int, default=TOP_WORDS, help="how many words to show")
 
+    inspect = jobs.add_parser("inspect", parents=[shared], help="check the headers of product files")
+    inspect.set_defaults(job=_inspect)
+    inspect.add_argument("--top", type=int, default=20, help="how many to show, faulty ones first")
+
     cluster = jobs.add_parser("cluster", parents=[shared], help="group products by their nutrients")
     cluster.set_defaults(job=_cluster)
     option = cluster.add_argument

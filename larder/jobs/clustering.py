@@ -18,7 +18,6 @@ import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import datetime, timezone
-from functools import reduce
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -26,10 +25,11 @@ from pyspark.sql import functions as F
 
 from larder.features import NUTRIENTS, FeatureSpec
 from larder.functions.names import columns
+from larder.jobs.intake import read_products
 from larder.model import new_run_id
 from larder.operators import cleaning, exports, kmeans, reports, sampling
 from larder.sources import filesystem
-from larder.sources.files import read_by_header, write_delimited, write_record, write_report
+from larder.sources.files import write_delimited, write_record, write_report
 from larder.sources.models import load_pipeline, save_pipeline
 from larder.sources.scratch import stashed
 from larder.sources.tables import small_table
@@ -95,21 +95,11 @@ def run_clustering(
 ) -> ClusteringRun:
     """Cluster the products in delimited files. ``options`` are those of ``ClusteringOptions``.
 
-    Each file is read by its own header, so files may differ in the order of their columns and in
-    their extra ones. Features may be spelled as in tables or as in exports, and outputs keep the
-    first file's spelling. ``multiline`` is as in ``read_by_header``.
+    Each file is read by its own header, as ``read_products`` describes, and is scanned once.
     """
     chosen = ClusteringOptions(**options)
-    tables = read_by_header(spark, input_path, spec.headers[0], sep, multiline)
-    # An empty file has no header, and lacks no column unless there is no other file.
-    tables = [table for table in tables if table.columns] or [spark.range(0).drop("id")]
-    spelled = spec.spelled_as(tables[0].columns)
-    projected = (
-        cleaning.project_columns(table, spec.spelled_as(table.columns), chosen.keys)
-        for table in tables
-    )
-    raw = reduce(DataFrame.union, projected)
-    return cluster_table(raw, str(input_path), output_dir, chosen, spelled)
+    raw = read_products(spark, input_path, sep, multiline, spec, chosen.keys)
+    return cluster_table(raw, str(input_path), output_dir, chosen, spec.spelled_as(raw.columns))
 
 
 def cluster_exports(

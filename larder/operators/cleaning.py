@@ -15,8 +15,9 @@ from larder.operators.rowwise import with_fenced_columns
 
 
 class MissingColumnsError(ValueError):
-    def __init__(self, missing: Sequence[str]):
-        super().__init__(f"The input is missing columns: {', '.join(missing)}")
+    def __init__(self, missing: Sequence[str], where: str = ""):
+        message = f"The input is missing columns: {', '.join(missing)}"
+        super().__init__(f"{message} ({where})" if where else message)
         self.missing = list(missing)
 
 

@@ -112,26 +112,28 @@ KEYED_SAMPLE = f"""
     WHERE ('0x' || substr(md5('42:' || code), 1, 8))::BIGINT < 0.2 * 2 ^ 32
 """
 
-# Every non-blank line of a listed file as a list of values. A field is quoted or runs to the
-# next separator; the separator is put in front so that each field, even an empty one, has one.
-_SPLIT_LINES = r"""(
-    SELECT line_id, file_id, line_no,
-        line_no = min(line_no) OVER (PARTITION BY file_id) AS is_header,
-        list_transform(
-            regexp_extract_all(
-                sep || line,
-                replace('@((?:"(?:\\"|[^"])*"?)?[^@]*)', '@', regexp_escape(sep)),
-                1
+
+def fields(line: str, sep: str) -> str:
+    """A line as a list of values. A field is quoted or runs to the next separator; the separator
+    is put in front so that each field, even an empty one, has one."""
+    return rf"""list_transform(
+        regexp_extract_all(
+            {sep} || {line}, replace('@((?:"(?:\\"|[^"])*"?)?[^@]*)', '@', regexp_escape({sep})), 1
+        ),
+        lambda field: nullif(
+            if(
+                field LIKE '"%',
+                replace(regexp_replace(field, '^"((?:\\"|[^"])*)"?', '\1'), '\"', '"'),
+                field
             ),
-            lambda field: nullif(
-                if(
-                    field LIKE '"%',
-                    replace(regexp_replace(field, '^"((?:\\"|[^"])*)"?', '\1'), '\"', '"'),
-                    field
-                ),
-                ''
-            )
-        ) AS fields
+            ''
+        )
+    )"""
+
+
+_SPLIT_LINES = rf"""(
+    SELECT line_id, file_id, line_no, {fields("line", "sep")} AS fields,
+        line_no = min(line_no) OVER (PARTITION BY file_id) AS is_header
     FROM export_lines JOIN export_files USING (file_id)
     WHERE NOT regexp_full_match(line, '[ \t]*')
 )"""

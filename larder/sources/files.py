@@ -2,13 +2,9 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Sequence
-from fnmatch import fnmatchcase
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 def read_text(spark: SparkSession, path: str) -> DataFrame:
@@ -32,43 +28,6 @@ def read_delimited(
     return spark.read.csv(paths, sep=sep, header=True, multiLine=multiline)
 
 
-def read_by_header(
-    spark: SparkSession, path: str, landmark: str, sep: str = "\t", multiline: bool | str = False
-) -> list[DataFrame]:
-    """One table for each different header among the delimited files under a path.
-
-    ``landmark`` is a column name that every header should hold. Only the lines that contain it
-    leave the scan for headers, and files without one form a table of their own. ``multiline`` may
-    be a pattern such as ``*/quoted/*``; all other files can then still be split.
-    """
-    lines = read_text(spark, path)
-    headers = dict.fromkeys(map(unquote, lines.inputFiles()), "")
-    if len(headers) > 1:
-        place = F.monotonically_increasing_id().alias("place")
-        found = (
-            lines.where("_metadata.file_block_start = 0")
-            .where(F.col("value").contains(landmark))
-            .select("_metadata.file_path", "value", place)
-            .groupBy("file_path")
-            .agg(F.min_by("value", "place"))
-        )
-        by_name = {_without_slashes(unquote(file)): header for file, header in found.collect()}
-        headers = {file: by_name.get(_without_slashes(file), "") for file in headers}
-    groups: dict[tuple[str, bool], list[str]] = {}
-    for file, header in sorted(headers.items()):
-        has_breaks = fnmatchcase(file, multiline) if isinstance(multiline, str) else multiline
-        groups.setdefault((header, has_breaks), []).append(re.sub(r"([][{}*?\\])", r"\\\1", file))
-    return [
-        read_delimited(spark, path if len(groups) == 1 else files, sep, multiline=has_breaks)
-        for (_, has_breaks), files in groups.items()
-    ]
-
-
-def _without_slashes(file: str) -> str:
-    """Spark spells the same file as ``file:/a`` in one place and ``file:///a`` in another."""
-    return file.replace(":///", ":/")
-
-
 def write_delimited(rows: DataFrame, path: str, sep: str = ",") -> None:
     """Write delimited files with a header in place of any earlier ones, trimming nothing."""
     rows.write.csv(

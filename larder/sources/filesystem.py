@@ -16,6 +16,12 @@ def resolve(spark: SparkSession, path: str):
     return hadoop_path.getFileSystem(configuration), hadoop_path
 
 
+def qualify(spark: SparkSession, path: str) -> str:
+    """The absolute form of a path, with its file system's scheme."""
+    filesystem, hadoop_path = resolve(spark, path)
+    return filesystem.makeQualified(hadoop_path).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     filesystem, hadoop_path = resolve(spark, path)
     return filesystem.exists(hadoop_path)

@@ -39,10 +39,16 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return filesystem.join(shared_folder(spark), "larder", f"{purpose}-{uuid.uuid4().hex}")
 
 
+def step_path(spark: SparkSession, purpose: str) -> str:
+    """An unused path that is released with the current ``step``, if there is one."""
+    folder = _step_folder.get() or filesystem.join(shared_folder(spark), "larder")
+    return filesystem.join(folder, f"{purpose}-{uuid.uuid4().hex}")
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows now and cut their lineage, by a reliable checkpoint or, in a step, a table."""
-    if folder := _step_folder.get():
-        return write_table(rows, filesystem.join(folder, uuid.uuid4().hex))
+    if _step_folder.get():
+        return write_table(rows, step_path(rows.sparkSession, "rows"))
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
 
@@ -60,7 +66,7 @@ def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
 
 @contextmanager
 def step(spark: SparkSession) -> Iterator[None]:
-    """One step of a job that runs for ever, which releases all that it has materialized."""
+    """One step of a longer job, which releases all that it has materialized."""
     with scratch_folder(spark, "step") as folder:
         outer = _step_folder.set(folder)
         try:

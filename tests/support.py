@@ -3,12 +3,17 @@
 from __future__ import annotations
 
 import math
+import time
+import uuid
+from collections import Counter
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import cache
 
 import duckdb
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from larder import ClusterModel
 from larder.plans import inputs_sql
@@ -65,6 +70,35 @@ def _is_close(a, b) -> bool:
     return a == b
 
 
+@contextmanager
+def measured(spark: SparkSession) -> Iterator[Counter]:
+    """Once the block has ended, what all its tasks read and shuffled."""
+    context, group, work = spark.sparkContext, uuid.uuid4().hex, Counter()
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield work
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    for stage in {stage for job in jobs for stage in job.stageIds}:
+        metrics = context._jsc.sc().statusStore().lastStageAttempt(stage)
+        for name in ("inputBytes", "inputRecords", "shuffleWriteBytes", "shuffleWriteRecords"):
+            work[name] += getattr(metrics, name)()
+
+
+@contextmanager
+def final_plans(spark: SparkSession) -> Iterator[list[str]]:
+    """Once the block has ended, the plans that its queries ran with."""
+    start, plans = time.time(), []
+    yield plans
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    queries = spark._jsparkSession.sharedState().statusStore().executionsList().reverseIterator()
+    while queries.hasNext() and (query := queries.next()).submissionTime() >= int(1000 * start):
+        plans.append(query.physicalPlanDescription())
+
+
 def matrix(table: pa.Table, names=FEATURES) -> np.ndarray:
     return np.column_stack([table[name].to_numpy() for name in names])
 

@@ -2,35 +2,31 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from larder.sources.scratch import scratch_path
+from larder.sources.scratch import step_path
+from larder.sources.settings import overridden
 
 RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
-def store(rows: DataFrame, purpose: str) -> DataFrame:
+def store(rows: DataFrame, purpose: str, path: str | None = None) -> DataFrame:
     """Write rows to a new Parquet table and return it, which cuts their lineage.
 
     Spark then knows the table's size and broadcasts it only if it is small. Where it is large,
     both sides of a join with it are plain shuffles, in which Spark can split a hot key.
+
+    Without a ``path`` the table goes when the ``larder.sources.scratch.step`` around the call ends.
     """
     spark = rows.sparkSession
-    path = scratch_path(spark, purpose)
+    path = path or step_path(spark, purpose)
     with releasing_shuffles(spark):
         rows.write.parquet(path, compression="zstd")
     return spark.read.schema(rows.schema).parquet(path)
 
 
-@contextmanager
-def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+def releasing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
     """Free the shuffle files of each write in this block as soon as that write is done."""
-    before = spark.conf.get(RELEASE_SHUFFLES)
-    spark.conf.set(RELEASE_SHUFFLES, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(RELEASE_SHUFFLES, before)
+    return overridden(spark, {RELEASE_SHUFFLES: "true"})

@@ -1,14 +1,16 @@
 """Extract the articles of web pages by removing the template of their site.
 
-Every element's subtree is hashed, Spark counts the hashes per host, and subtrees that recur across
-many pages of a host are deleted. What differs from page to page, such as comments and rotating
-adverts, cannot recur; it is recognized by its markup, and by lying outside the article's element.
+Every element's subtree is hashed twice, with its words and without. Spark counts the hashes per
+host, and subtrees that recur across many pages of a host are deleted: notices by their words, and
+menus, adverts and footers by their shape even where their words vary. Markup that names its own
+role is believed too, which is all there is to go by on a host with few pages.
 """
 
 from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterable
+from dataclasses import dataclass, fields
 from itertools import accumulate, compress
 
 import numpy as np
@@ -23,7 +25,10 @@ from larder.llm.storage import store
 from larder.operators.joins import Lookup
 
 EDGES = frozenset(["aside", "footer", "header", "nav"])
-MAX_LINK_SHARE = 0.7
+LAYOUT = frozenset(["center", "div"])
+
+# A shape with more of its host's text than this may be where the articles are.
+MAX_FRAME_SHARE = 0.2
 
 # The share of a page's remaining text that an element must hold to be taken for the article.
 SHARE_UNDER_HEADLINE = 0.2
@@ -33,6 +38,15 @@ _HOST = r"^\s*(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:\s]+)"
 _WHOLE_PAGE = -1
 
 
+@dataclass(frozen=True)
+class Template:
+    """The hashes on some pages of a host, on most, and those of the latter that hold little text."""
+
+    recurring: frozenset[int] = frozenset()
+    sitewide: frozenset[int] = frozenset()
+    frame: frozenset[int] = frozenset()
+
+
 def extract_main_text(
     pages: DataFrame, min_pages: int = 3, min_share: float = 0.05, sitewide_share: float = 0.6
 ) -> DataFrame:
@@ -42,10 +56,17 @@ def extract_main_text(
     joined by line feeds. A null or empty page, or one without an article, gives an empty text.
 
     A subtree recurs if ``min_pages`` different pages of a host have it, and ``min_share`` of them.
-    It is then deleted, unless it lies in the article and is marked up like the article's own text:
-    authors do repeat themselves. Such a subtree must be on more than ``min_pages`` pages, and on
-    ``sitewide_share`` of them. Copies of one page count once, repeated rows each get their text,
-    and a page without a host is judged by its markup alone.
+    It is sitewide if it is on more than ``min_pages`` pages, and on ``sitewide_share`` of them.
+
+    * One that recurs with its words is deleted. If it lies in the article and is marked up like the
+      article's own text, it must be sitewide, since authors do repeat themselves.
+    * One that recurs only in shape is deleted if it is a menu of links. Where no ``<article>`` says
+      otherwise, it also goes if it is sitewide, holds little of the host's text, and stands before
+      the headline or at the end.
+
+    No text of an article is deleted for a mere part of a class or id. Copies of one page count
+    once, repeated rows each get their text, and a page without a host is judged by its markup
+    alone. A page of any length or depth is read whole. Other columns pass through.
     """
     if min_share <= 0:
         raise ValueError("min_share must be above 0, since it bounds the template of a host")
@@ -57,9 +78,9 @@ def extract_main_text(
         known, texts = {}, []
         for position, (html, host) in enumerate(zip(htmls, batch["host"].to_pylist())):
             if host not in known:
-                lists = (batch[name][position].as_py() for name in ("recurring", "sitewide"))
-                known[host] = [frozenset(digests or ()) for digests in lists]
-            texts.append(article_text(Page(html.decode(errors="replace")), *known[host]))
+                lists = (batch[part.name][position].as_py() for part in fields(Template))
+                known[host] = Template(*(frozenset(hashes or ()) for hashes in lists))
+            texts.append(article_text(Page(html.decode(errors="replace")), known[host]))
         return {"text": texts}
 
     marked = Lookup(templates, ["host"]).attach_to(rows, "left")
@@ -67,38 +88,49 @@ def extract_main_text(
     return extracted.select("row.*", "text", F.length("text").cast("long").alias("n_chars"))
 
 
-def site_templates(
-    pages: DataFrame, min_pages: int, min_share: float, sitewide_share: float
-) -> DataFrame:
-    """For each ``host``, the digests of its ``recurring`` and of its ``sitewide`` subtrees.
+def count_subtrees(pages: DataFrame) -> DataFrame:
+    """For each ``host`` and ``subtree`` hash, the ``count`` of different pages that have it.
 
-    A host has at most 1 / ``min_share`` times as many as its average page, however large it is.
+    ``chars`` is the text outside links that a shape holds on all of them.
     """
 
     def hash_subtrees(htmls: list[bytes], _) -> dict:
         contents, subtrees = [], []
         for page in (Page(html.decode(errors="replace")) for html in htmls):
             digests = [block.digest for block in page.blocks]
-            contents.append(hash(tuple(compress(digests, ~_furniture(page)))))
-            subtrees.append([_WHOLE_PAGE, *{*digests, *(e.digest for e in page.elements)}])
+            contents.append(hash(tuple(compress(digests, ~_furniture(page, "labels")))))
+            chars = [0, *accumulate(block.own_chars for block in page.blocks)]
+            held = Counter(dict.fromkeys([*digests, *(e.digest for e in page.elements)], 0))
+            for element in page.elements:
+                held[element.shape] += chars[element.end] - chars[element.start]
+            subtrees.append([(_WHOLE_PAGE, chars[-1]), *held.items()])
         return {"content": contents, "subtrees": subtrees}
 
     hosted = pages.select(_host().alias("host"), "html").where(F.col("host").isNotNull())
-    hashed = corpus.map_texts(
-        hosted, hash_subtrees, "content long, subtrees array<long>", keep=["host"], text="html"
-    )
-    counts = (
-        hashed.groupBy("host", "content")
+    results = "content long, subtrees array<struct<subtree: long, chars: int>>"
+    return (
+        corpus.map_texts(hosted, hash_subtrees, results, keep=["host"], text="html")
+        .groupBy("host", "content")
         .agg(F.min("subtrees").alias("subtrees"))
-        .select("host", F.explode("subtrees").alias("subtree"))
+        .select("host", F.inline("subtrees"))
         .groupBy("host", "subtree")
-        .count()
+        .agg(F.count("*").alias("count"), F.sum("chars").alias("chars"))
     )
-    counts = store(counts.where(F.col("count") >= min_pages), "subtree-counts")
+
+
+def site_templates(
+    pages: DataFrame, min_pages: int, min_share: float, sitewide_share: float
+) -> DataFrame:
+    """For each ``host``, the parts of its ``Template``.
+
+    A host has at most 1 / ``min_share`` times as many hashes as its average page, however large.
+    """
+    counts = store(count_subtrees(pages).where(F.col("count") >= min_pages), "subtree-counts")
     whole = F.col("subtree") == _WHOLE_PAGE
-    totals = counts.where(whole).select("host", F.col("count").alias("n_pages"))
+    totals = counts.where(whole).selectExpr("host", "count AS n_pages", "chars AS all_chars")
     share = F.col("count") / F.col("n_pages")
     sitewide = (share >= sitewide_share) & (F.col("count") > min_pages)
+    frame = sitewide & (F.col("chars") <= MAX_FRAME_SHARE * F.col("all_chars"))
     return (
         counts.where(~whole)
         .join(totals, "host")
@@ -107,33 +139,40 @@ def site_templates(
         .agg(
             F.collect_list("subtree").alias("recurring"),
             F.collect_list(F.when(sitewide, F.col("subtree"))).alias("sitewide"),
+            F.collect_list(F.when(frame, F.col("subtree"))).alias("frame"),
         )
     )
 
 
-def article_text(page: Page, recurring: frozenset[int], sitewide: frozenset[int]) -> str:
+def article_text(page: Page, template: Template = Template()) -> str:
     """The blocks of the article that are neither template nor furniture."""
-    content = ~_furniture(page)
-    template, repeated = _matching(page, sitewide), _matching(page, recurring)
+    content = ~_furniture(page, "labels") & ~_menus(page, template)
+    fixed, repeated = _matching(page, template.sitewide), _matching(page, template.recurring)
     # A page of nothing but template is itself what its host keeps serving.
-    live = content & ~template if (content & ~template).any() else content
+    live = content & ~fixed if (content & ~fixed).any() else content
     if not live.any():
         return ""
+    # Part of a name is a reason to seek the article elsewhere, but not to cut into it.
+    unsuspected = live & ~_furniture(page, "names")
+    likely = unsuspected if unsuspected.any() else live
     weights = [
-        keep * (1 if again else max(len(block.text) - block.link_chars, 1))
-        for block, keep, again in zip(page.blocks, live.tolist(), repeated.tolist())
+        keep * (1 if again else max(block.own_chars, 1))
+        for block, keep, again in zip(page.blocks, likely.tolist(), repeated.tolist())
     ]
     titles = [number for number, block in enumerate(page.blocks) if block.owner.tag == "h1"]
-    headlines = [number for number in titles if live[number]]
+    headlines = [number for number in titles if likely[number]]
     article = _article(page, weights, headlines)
     numbers = range(article.start, article.end)
     if article.tag == "article":
         own = [number for number in titles if number in numbers]
-        if own and template[own[0]]:
+        if own and fixed[own[0]]:
             # Where the headline recurs too, the host serves near copies of this very article.
             live = content
         if not own:
             numbers = [*[number for number in headlines if number < article.start][-1:], *numbers]
+    else:
+        anchor = headlines[0] if headlines else weights.index(max(weights))
+        numbers = _unframed(page, template, [n for n in numbers if live[n]], anchor)
 
     blocks = [(page.blocks[number], repeated[number]) for number in numbers if live[number]]
     own_kinds = {("p", ""), *(block.owner.kind for block, again in blocks if not again)}
@@ -143,12 +182,36 @@ def article_text(page: Page, recurring: frozenset[int], sitewide: frozenset[int]
             return True
         if again and block.owner.kind not in own_kinds:
             return False
-        is_link = block.link_chars > MAX_LINK_SHARE * len(block.text)
-        return not is_link or article.tag == "article" or block.owner.tag == "p"
+        return not block.is_link or article.tag == "article" or block.owner.tag == "p"
 
     return "\n".join(block.text for block, again in blocks if belongs(block, again))
 
 
+def _menus(page: Page, template: Template) -> np.ndarray:
+    """The blocks in subtrees of a recurring shape that hold only links, under minor headings."""
+    is_entry = (
+        block.owner.tag != "h1" and (block.is_link or block.owner.tag in HEADINGS)
+        for block in page.blocks
+    )
+    entries = [0, *accumulate(is_entry)]
+
+    def is_menu(element: Element) -> bool:
+        all_entries = entries[element.end] - entries[element.start] == element.end - element.start
+        return all_entries and element.tag not in ("p", "article", *HEADINGS)
+
+    recurring = (e for e in page.elements if e.links > 1 and e.shape in template.recurring)
+    return _inside(page, filter(is_menu, recurring))
+
+
+def _unframed(page: Page, template: Template, numbers: list[int], anchor: int) -> list[int]:
+    """The blocks without the host's frame at their two ends. The ``anchor`` is part of the text."""
+    frames = [e for e in page.elements if e.shape in template.frame and not e.start <= anchor < e.end]
+    has_headline = page.blocks[anchor].owner.tag == "h1"
+    framed = _inside(page, (e for e in frames if e.tag in LAYOUT or has_headline and e.end <= anchor))
+    text = [number for number in numbers if not framed[number]]
+    return [number for number in numbers if text[0] <= number <= text[-1]]
+
+
 def _article(page: Page, weights: list[int], headlines: list[int]) -> Element:
     """The marked article, or else the smallest element around the start of the main text."""
     totals = [0, *accumulate(weights)]
@@ -179,12 +242,12 @@ def _article(page: Page, weights: list[int], headlines: list[int]) -> Element:
     return element
 
 
-def _furniture(page: Page) -> np.ndarray:
-    """The blocks that their markup sets apart from the article.
+def _furniture(page: Page, by: str) -> np.ndarray:
+    """The blocks that the ``labels``, or all the ``names``, of their elements set apart.
 
-    A wrapper of the whole article is spared whatever its name, and so is an article's own heading.
+    A wrapper of the whole article is spared whatever its name, and so is an article's own header.
     """
-    body = (len(b.text) - b.link_chars if b.owner.tag not in HEADINGS else 0 for b in page.blocks)
+    body = (b.own_chars if b.owner.tag not in HEADINGS else 0 for b in page.blocks)
     chars = [0, *accumulate(body)]
     anchors = [0, *accumulate(block.owner.tag == "h1" for block in page.blocks)]
     mains = [element for element in page.elements if element.tag == "main"][:1]
@@ -199,13 +262,13 @@ def _furniture(page: Page) -> np.ndarray:
         holds_most = 2 * (chars[element.end] - chars[element.start]) > chars[-1]
         return holds_most or element.tag == "article"
 
-    suspects = [e for e in page.elements if e.names & FURNITURE and not wraps_article(e)]
-    headers = [e for e in suspects if e.names & FURNITURE == {"header"}]
-    flags = _inside(page, (e for e in suspects if e.names & FURNITURE != {"header"}))
-    if headers:
-        content = _inside(page, (e for e in page.elements if e.names & {"article", "main", "post"}))
-        headings = np.array([block.owner.tag in HEADINGS for block in page.blocks])
-        flags |= _inside(page, headers) & ~(content & headings)
+    def named(words: frozenset[str] | set[str]) -> list[Element]:
+        return [e for e in page.elements if getattr(e, by) & words and not wraps_article(e)]
+
+    flags = _inside(page, named(FURNITURE))
+    if headers := named({"header"}):
+        content = (e for e in page.elements if e.names & {"article", "main", "post"})
+        flags |= _inside(page, headers) & ~_inside(page, (e for e in content if e not in headers))
     return flags
 
 

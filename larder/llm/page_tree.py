@@ -1,4 +1,4 @@
-"""A web page as blocks of text under a tree of elements, each with a hash of its subtree."""
+"""A web page as blocks of text under a tree of elements, each with two hashes of its subtree."""
 
 from __future__ import annotations
 
@@ -9,10 +9,12 @@ from html.parser import HTMLParser
 
 import xxhash
 
+# As in a browser, a tag that is in none of these three sets is inline.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-INLINE = frozenset(
-    "a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark nobr q rt ruby s "
-    "samp small span strike strong sub sup time tt u var".split()
+BLOCK = frozenset(
+    "address article aside blockquote body caption center dd details dialog dir div dl dt fieldset "
+    "figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup html legend li main menu nav ol "
+    "p pre search section summary table tbody td tfoot th thead tr ul".split()
 )
 INVISIBLE = frozenset(
     "audio button canvas iframe noscript object script select style svg template textarea title "
@@ -30,30 +32,49 @@ _ENDED_BY = {
     "tr": {"tr"},
 }
 
-# Words in a tag, class, id or role that mark what surrounds an article.
-FURNITURE = frozenset(
-    "ad ads advert advertisement advertising adverts alert aside banner breadcrumb breadcrumbs "
-    "comment comments complementary consent contentinfo cookie cookies dialog footer form gdpr "
-    "header masthead menu modal nav navbar navigation newsletter notice pagination popup promo "
-    "related replies reply share sharing sidebar social sponsor sponsored subscribe widget".split()
+# Words in a tag, class, id or role that name what surrounds an article.
+ADVERTS = frozenset("ad ads advert advertisement advertising adverts sponsor sponsored".split())
+COMMENTS = frozenset("comment comments replies reply".split())
+FURNITURE = ADVERTS | COMMENTS | frozenset(
+    "alert aside banner breadcrumb breadcrumbs complementary consent contentinfo cookie cookies "
+    "dialog footer form gdpr masthead menu modal nav navbar navigation newsletter notice "
+    "pagination popup promo related share sharing sidebar social subscribe widget".split()
 )
 
+# Words that only tell how or where a thing is laid out, as in "share-buttons" or "site-footer".
+PACKAGING = frozenset(
+    "area article articles bar block bottom box buttons container content entry icons left links "
+    "list main page post posts right section site slot thread top unit user wrap wrapper".split()
+)
+
+MAX_LINK_SHARE = 0.7
+
 _NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+_BETWEEN_LINKS = " \t\r\n\xa0|/,-–·•›»"
 
 
 @dataclass(slots=True, eq=False)
 class Element:
-    """A block-level element, whose text is the page's blocks from ``start`` to before ``end``."""
+    """A block-level element, whose text is the page's blocks from ``start`` to before ``end``.
+
+    ``names`` are all words in its tag, classes, id and role. ``labels`` are those that make up a
+    whole name, but for ``PACKAGING``: "share" is a label of "share-box", and not of "share-price".
+    """
 
     tag: str
     css_class: str
     names: frozenset[str]
+    labels: frozenset[str]
     parent: Element | None
+    path: int
     start: int
     end: int = 0
     digest: int = 0
+    shape: int = 0
+    links: int = 0
     parts: list[int] = field(default_factory=list)
+    outlines: set[int] = field(default_factory=set)
 
     @property
     def kind(self) -> tuple[str, str]:
@@ -62,10 +83,11 @@ class Element:
 
 @dataclass(slots=True)
 class Block:
-    """The text between two block-level tags."""
+    """The text between two block-level tags. Its ``own_chars`` are those outside links."""
 
     text: str
-    link_chars: int
+    own_chars: int
+    is_link: bool
     owner: Element
     digest: int
 
@@ -73,17 +95,19 @@ class Block:
 class Page(HTMLParser):
     """``blocks`` are in page order, and ``elements`` lists those with text, children first.
 
-    A digest covers tags and text but no attributes, which differ between the pages of one layout.
+    A ``digest`` covers tags and text but no attributes, which differ between the pages of a layout.
+    A ``shape`` covers no text: only the element's place in the page, and which kinds of children
+    and links it nests, however many of each. A menu keeps its shape when its entries change.
     """
 
     def __init__(self, html: str):
         super().__init__()
         self.blocks: list[Block] = []
         self.elements: list[Element] = []
-        self._element = Element("", "", frozenset(), None, 0)
+        self._element = Element("", "", frozenset(), frozenset(), None, 0, 0)
         self._open: list[tuple[str, Element | None, bool]] = [("", self._element, False)]
         self._open_tags = Counter()
-        self._hiding = self._link_chars = 0
+        self._hiding = self._link_chars = self._own_chars = 0
         self._text: list[str] = []
         # Marked sections are comments to a browser, but malformed ones make the parser raise.
         self.feed(html.replace("<![", "<!?["))
@@ -92,28 +116,30 @@ class Page(HTMLParser):
             self._pop()
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        attributes = dict(attrs)
-        names = _names(tag, attributes)
-        inline = tag in INLINE or tag in INVISIBLE or self._hiding
         if tag in VOID:
             if tag in ("br", "hr") and not self._hiding:
                 self._end_block()
             return
+        attributes = dict(attrs)
+        names, labels = _names(tag, attributes)
+        is_block = tag in BLOCK and not self._hiding
         hidden = (
             tag in INVISIBLE
             or "hidden" in attributes
             or "style" in attributes and bool(_HIDING_STYLE.search(attributes["style"] or ""))
-            or tag in INLINE and not names.isdisjoint(FURNITURE) and not self._open_tags["code"]
+            or not is_block and not labels.isdisjoint(FURNITURE if "-" in tag else ADVERTS)
         )
-        if not inline:
+        if is_block:
             while self._element.tag == "p" or tag in _ENDED_BY.get(self._element.tag, ()):
                 self.handle_endtag(self._element.tag)
             self._end_block()
-            css_class = attributes.get("class") or ""
-            self._element = Element(tag, css_class, names, self._element, len(self.blocks))
-        self._open.append((tag, None if inline else self._element, hidden))
+            parent, css_class = self._element, attributes.get("class") or ""
+            path = xxhash.xxh3_64_intdigest(tag.encode(), parent.path)
+            self._element = Element(tag, css_class, names, labels, parent, path, len(self.blocks))
+        self._open.append((tag, self._element if is_block else None, hidden))
         self._open_tags[tag] += 1
         self._hiding += hidden
+        self._element.links += tag == "a" and not self._hiding
 
     def handle_endtag(self, tag: str) -> None:
         """An inline end tag closes no block, so misnested formatting leaves the tree alone."""
@@ -121,13 +147,17 @@ class Page(HTMLParser):
             if tag == "p" and not self._hiding:
                 self._end_block()
             return
-        while not (tag in INLINE and self._open[-1][1]) and self._pop() != tag:
+        while (tag in BLOCK or not self._open[-1][1]) and self._pop() != tag:
             pass
 
     def handle_data(self, data: str) -> None:
-        if not self._hiding:
-            self._text.append(data)
-            self._link_chars += len(data.strip()) if self._open_tags["a"] else 0
+        if self._hiding:
+            return
+        self._text.append(data)
+        if self._open_tags["a"]:
+            self._link_chars += len(data.strip())
+        else:
+            self._own_chars += len(data.strip(_BETWEEN_LINKS))
 
     def _pop(self) -> str:
         tag, element, hidden = self._open.pop()
@@ -137,25 +167,40 @@ class Page(HTMLParser):
             self._end_block()
             element.end, self._element = len(self.blocks), element.parent
             if element.parts:
-                element.digest = _digest(f"{tag}{element.parts}")
-                self.elements.append(element)
-                if element.parent:
-                    element.parent.parts.append(element.digest)
+                self._hash(element)
         return tag
 
+    def _hash(self, element: Element) -> None:
+        outline = _digest(f"{element.tag}{sum(element.outlines)}")
+        element.digest = _digest(f"{element.tag}{element.parts}")
+        element.shape = _digest(f"{element.path}<{element.css_class}>{outline}")
+        self.elements.append(element)
+        if parent := element.parent:
+            parent.parts.append(element.digest)
+            parent.outlines.add(outline)
+            parent.links += element.links
+
     def _end_block(self) -> None:
         if self._text and (text := " ".join("".join(self._text).split())):
-            self.blocks.append(Block(text, self._link_chars, self._element, _digest(text)))
+            is_link = self._link_chars > MAX_LINK_SHARE * (self._link_chars + self._own_chars)
+            self.blocks.append(Block(text, self._own_chars, is_link, self._element, _digest(text)))
             self._element.parts.append(self.blocks[-1].digest)
-        self._text, self._link_chars = [], 0
+            self._element.outlines.add(1 + is_link)
+        self._text, self._link_chars, self._own_chars = [], 0, 0
 
 
-def _names(tag: str, attributes: dict[str, str | None]) -> frozenset[str]:
-    """The tag, and the words in the element's class, id and role."""
-    names = [tag]
+def _names(tag: str, attributes: dict[str, str | None]) -> tuple[frozenset[str], frozenset[str]]:
+    """An element's names and labels. The id of a heading or a section is its topic, not its role."""
+    names, labels = {tag}, {tag}
     for key in attributes.keys() & ("class", "id", "role"):
-        names += map(str.lower, _NAME_PARTS.findall(attributes[key] or ""))
-    return frozenset(names)
+        for name in (attributes[key] or "").split():
+            parts = set(map(str.lower, _NAME_PARTS.findall(name)))
+            if key == "id" and (tag in HEADINGS or tag == "section" and not parts & COMMENTS):
+                continue
+            names |= parts
+            if parts - PACKAGING - {"header"} <= FURNITURE:
+                labels |= parts
+    return frozenset(names), frozenset(labels)
 
 
 def _digest(text: str) -> int:

@@ -1,11 +1,12 @@
 import html
 import re
+from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
 
 from larder.llm import queries
-from larder.llm.main_text import article_text, extract_main_text
+from larder.llm.main_text import article_text, count_subtrees, extract_main_text
 from larder.llm.page_tree import Page
 from larder.sources.tables import small_table
 from tests.llm.support import by_id, prose, with_clashing_columns
@@ -20,7 +21,7 @@ LONG = prose(1, 60)
         ("<p>a &amp;\n <b>b</b>c&#233;&nbsp;d<p>e<br>f", "a & bcé d\ne\nf"),
         ("<title>t</title><script>x='</p>'</script><style>p{}</style><!-- c --><p>a", "a"),
         ("<nav>n</nav><header><h1>Site</h1></header><article><p>a</article><footer>f", "a"),
-        ("<article><header><h1>T</h1><p>by x</header><p>a<aside>s</aside><form>f</form>", "T\na"),
+        ("<article><header><h1>T</h1><p>b</header><p>a<aside>s</aside><form>f</form>", "T\nb\na"),
         (f"<article><h1>T</h1><p>a</article><div id=userComments><article><p>{LONG}", "T\na"),
         (f"<form><div class='with-sidebar'><h1>T</h1><p>{LONG}</div></form>", f"T\n{LONG}"),
         ("<article><p>a<span class=ad>buy</span> b<p hidden>h<p style='display: none'>i", "a b"),
@@ -41,7 +42,7 @@ LONG = prose(1, 60)
     ids=range(14),
 )
 def test_markup(markup, expected):
-    assert article_text(Page(markup), frozenset(), frozenset()) == expected
+    assert article_text(Page(markup)) == expected
 
 
 def test_unmarked_templates_go_by_recurrence_on_their_own_host(spark):
@@ -62,6 +63,71 @@ def test_unmarked_templates_go_by_recurrence_on_their_own_host(spark):
     assert notice in found[20].text and notice in found[35].text
 
 
+def delicate_article(n):
+    markup = (
+        f"<header><h1>Title {n}</h1><p>Lead {n}</header><p>{prose(n, 30)}"
+        f'<p>closed at <span class="share-price">41.{n}</span> <x-day>today</x-day> too'
+        f'<h2 id="social-policy">Policy {n}</h2><h2 id="comments">Comments {n}</h2>'
+        f'<div class="menu-costs">Costs {n}</div><div class="share-buttons">Share {n}</div>'
+        f'<section id="related-work"><h2>Work {n}</h2><p>Others {n}</section>'
+    )
+    lines = [f"Title {n}", f"Lead {n}", prose(n, 30), f"closed at 41.{n} today too"]
+    lines += [f"{name} {n}" for name in ("Policy", "Comments", "Costs", "Work", "Others")]
+    return f"<article>{markup}</article>", "\n".join(lines)
+
+
+def test_no_article_text_goes_for_part_of_a_name(spark):
+    rows = [(n, "//one.example" if n else None, delicate_article(n)[0]) for n in range(9)]
+    found = by_id(extract_main_text(small_table(spark, rows, SCHEMA)), "page_id")
+    assert [found[n].text for n in range(9)] == [delicate_article(n)[1] for n in range(9)]
+
+
+def varying_page(n, wrapper="body"):
+    """No word recurs and no name tells what is what."""
+    links = "".join(f"<li><a href=/>{prose(n * 9 + k, 2)}</a>" for k in range(3 + n % 4))
+    text = f"<h1>Title {n}</h1><p>{prose(n, 60)}</p><ul>{links}</ul><ol><li>Step {n}</ol>"
+    if wrapper == "article":
+        return f"<article>{text}</article>"
+    return f"<body><ul><li>Menu {n}<li>Item {n}</ul><div>Buy {n}</div>{text}<div>Imprint {n}</div>"
+
+
+@pytest.mark.parametrize("wrapper", ["body", "article"])
+def test_unmarked_furniture_with_varying_words_goes_by_its_shape(spark, wrapper):
+    rows = [(n, f"//{'many' if n else 'lone'}.example", varying_page(n, wrapper)) for n in range(9)]
+    found = by_id(extract_main_text(small_table(spark, rows, SCHEMA)), "page_id")
+    is_clean = [found[n].text == f"Title {n}\n{prose(n, 60)}\nStep {n}" for n in range(9)]
+    assert is_clean == [False] + [True] * 8
+
+
+def test_subtree_counts_match_brute_force(spark):
+    def markup(n):
+        return delicate_article(n)[0] if n % 5 == 0 else varying_page(n) + f"<p>Notice {n % 3}"
+
+    rows = [(n, f"//h{n % 7 // 3}", markup(n % 40)) for n in range(120)]
+    expected = Counter()
+    for url, page in {(url, html) for _, url, html in rows}:
+        parsed = Page(page)
+        hashes = {part.digest for part in [*parsed.blocks, *parsed.elements]}
+        expected.update((url[2:], h) for h in {-1, *hashes, *(e.shape for e in parsed.elements)})
+    counts = count_subtrees(small_table(spark, rows, SCHEMA)).collect()
+    assert {(row.host, row.subtree): row["count"] for row in counts} == expected
+
+
+def test_the_sample_without_its_telling_markup_needs_the_template(spark, sample):
+    pages = spark.read.parquet(f"{sample}/pages.parquet")
+    flat = "regexp_replace(html, '</?article>| class=.ad.', '')"
+    unmarked = pages.selectExpr(
+        "page_id", "'//one' AS url", f"regexp_replace({flat}, '(</?)(nav|footer)>', '$1div>') AS html"
+    )
+    articles = extract_main_text(pages).select("page_id", "text")
+
+    def share_right(min_pages):
+        found = extract_main_text(unmarked, min_pages).join(articles, ["page_id", "text"])
+        return found.count() / pages.count()
+
+    assert share_right(min_pages=3) > 0.98 and share_right(min_pages=10**9) < 0.02
+
+
 def test_near_copies_of_one_article_are_no_template(spark):
     rows = [(n, "http://a.example/", f"<article><h1>T</h1><p>{LONG}<p>visit {n}") for n in range(8)]
     found = by_id(extract_main_text(small_table(spark, rows, SCHEMA)), "page_id")

@@ -38,43 +38,89 @@ SPELLINGS = {
     "https": "http",
 }
 
-_LINE_START = r"(?m)^[^\p{L}\p{N}\n©(]*+"
-_COPYRIGHT_LINE = (
-    r"(?:copyright:?[ \t]*(?:\(c\)|©|\d{4}|[\[<{])|\(c\)[ \t]*\d{4}|©)"
-    r".*?(all rights reserved.?)?\h*$"
+# Where a licence names its holder: the words before and after the name, read likewise.
+HOLDER_SLOTS = [
+    ("neitherthenameof", "northenamesof"),
+    ("softwareisprovidedby", "asisandany"),
+    ("innoeventshall", "beliableforany"),
+    ("providedasisand", "disclaimsallwarranties"),
+]
+
+# Equivalent ways to say which licence applies, read likewise. All become the word "license".
+LEAD_IN = (
+    r"^(?:spdxlicenseidentifier|(?:(?:this[a-z]{4,8}|text|content)is)?"
+    r"(?:licensed|released|distributed|available|published)under(?:thetermsof)?"
+    r"(?:the|a(?!pache|gpl|rtistic))?)"
 )
-_LIST_MARKER = r"\(?(?:\d{1,2}|[a-z])[.)]\h"
-_VERSION_WORD = r"v(?:ersion|\.)?\s*(?=\d)"
+
+# Words with which a licence goes on after a copyright statement.
+OPENINGS = [
+    "all rights reserved",
+    "everyone is permitted",
+    "permission (?:is|to)",
+    "redistribution and use",
+    "this (?:is free|source code|[a-z]{4,8} is)",
+    "(?:licen[sc]ed|released|distributed|available|published) under",
+    "licen[sc]e:",
+    "spdx",
+    "comes with",
+]
+
+# Words that set conditions, and so are never taken for part of a holder's name.
+CONDITIONS = "no|non|not|never|only|except|without|must|may|shall|licen[sc]e"
+
+# Beside these words, reserved rights only head a licence, even if that one is not known.
+GRANTS = "redistributionanduse|herebygrant"
+
+# Every repetition that can fail is bounded, so that matching stays linear in any text.
+_GAP = r"[^\p{L}\p{N}]{1,200}+"
+_GAP_IN_PARAGRAPH = r"[^\p{L}\p{N}\n]{0,80}+\n?+[^\p{L}\p{N}\n]{0,80}+"
+_COPYRIGHT = r"(?:copyright[\s:*#/]{0,20}+(?:\(c\)|©|\d{4}|[\[<{])|\(c\) ?\d{4}|©)"
+_HOLDER = rf"(?:{_GAP_IN_PARAGRAPH}(?!(?:{CONDITIONS})\b)[\p{{L}}\p{{N}}]{{1,40}}+){{0,40}}?"
+_OPENING = "|".join(OPENINGS).replace(" ", _GAP)
+_COPYRIGHT_STATEMENT = rf"{_COPYRIGHT}{_HOLDER}{_GAP}(?={_OPENING})"
+_COPYRIGHT_LINE = rf"(?m)^[^\p{{L}}\p{{N}}\n©(]{{0,20}}+{_COPYRIGHT}.*"
+_LIST_MARKER = r"([.:;]\s[^\p{L}\p{N}]{0,200}+)(?:\d{1,2}|[a-z])[.)](?=\s)"
 _ZERO_MINOR = r"\.0(?<=\d\.0)(?!\d)"
 _NOT_ALPHANUMERIC = r"[^\p{L}\p{N}\n]+"
+_VERSION_WORD = r"v(?:ersion)?(?=\d)"
 _RESERVATION = "allrightsreserved"
+_END_OF_TERMS = "endoftermsandconditions"
+_LICENSE = "license string, terms string"
 
 
 def scan_licenses(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:
     """Per input row: ``doc_id``, ``license``, its ``terms`` and ``scope``, and ``licenses``.
 
-    A licence is found where the entire text, an entire paragraph or an entire line equals a row of
-    ``known`` (``license``, ``terms``, ``text``), by default ``builtin_licenses``. Case, white
-    space, punctuation, list markers, copyright lines and the ``SPELLINGS`` do not count. Any other
-    change does, so an edited licence is not taken for the original.
+    A licence is found where the entire text equals a ``known`` one (``license``, ``terms``,
+    ``text``), by default one of the ``builtin_digests``. Failing that, entire paragraphs and lines
+    are looked up, which finds the notices in other texts. Case, wrapping, punctuation, list
+    markers, copyright statements, holders' names, the ``SPELLINGS`` and the wording of a ``LEAD_IN``
+    do not count. Any other change does, so an edited licence is not taken for the original.
 
     ``licenses`` lists all that were found, in order of id. ``license`` is the first by
     ``PRECEDENCE`` of terms, then by widest scope, then by id. Without a match, as for null and
-    empty texts, the list is empty and the other three are null.
+    empty texts, the list is empty and the other three are null. A text of any length is read whole,
+    in linear time. Repeated rows each get their result, and other columns are ignored.
     """
-    known = builtin_licenses(docs.sparkSession) if known is None else known
+    table = builtin_digests(docs.sparkSession) if known is None else license_digests(known)
     rows = corpus.pack(docs)
     units = rows.select(*KEY, _canonical_lines(corpus.text_or_empty()).alias("lines"))
+    units = units.withColumn("lines", _without_idle_reservations(F.col("lines")))
     units = units.select(*KEY, F.posexplode(_units(F.col("lines"))).alias("scope", "units"))
     digests = units.select(*KEY, "scope", F.explode("units").alias("unit")).select(
         *KEY, "scope", _digest(F.col("unit")).alias("digest")
     )
-    matches = Lookup(_known_digests(known), ["digest"]).attach_to(digests)
+    matches = Lookup(table, ["digest"]).attach_to(digests)
+    is_part = F.col("scope") > 0
     rank = F.array_position(F.lit(PRECEDENCE), F.col("terms"))
     found = matches.groupBy(*KEY).agg(
-        F.min(F.struct(rank.alias("rank"), "scope", "license", "terms")).alias("best"),
+        F.min(F.struct(is_part, rank, "scope", "license", "terms")).alias("best"),
         F.sort_array(F.collect_set("license")).alias("licenses"),
     )
+    # The notices within a whole licence are its examples.
+    listed = F.when(F.col("best.scope") > 0, F.col("licenses")).otherwise(F.array("best.license"))
+    found = found.withColumn("licenses", listed)
     return (
         rows.select(*KEY)
         .join(store(found, "licenses"), KEY, "left")
@@ -88,29 +134,48 @@ def scan_licenses(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:
     )
 
 
-def builtin_licenses(spark: SparkSession) -> DataFrame:
-    """Common short licences in full, and the usual notices of these and of long ones."""
-    schema = "license string, terms string, text string"
-    return small_table(spark, license_catalog.known_texts(), schema)
-
+def license_digests(known: DataFrame) -> DataFrame:
+    """One ``license`` and its ``terms`` for each ``digest`` of the ``known`` texts.
 
-def _known_digests(known: DataFrame) -> DataFrame:
-    """One licence per digest. A known text of which nothing is left matches nothing."""
+    A text with an appendix is also known without it. One of which nothing is left matches nothing.
+    """
     whole = F.replace(_canonical_lines(corpus.text_or_empty()), F.lit("\n"))
-    return (
-        known.select("license", "terms", whole.alias("unit"))
+    terms_alone = F.substring_index("whole", _END_OF_TERMS, 1)
+    return _one_per_digest(
+        known.select("license", "terms", whole.alias("whole"))
+        .withColumn("unit", F.explode(F.array("whole", terms_alone)))
         .where(F.col("unit") != "")
-        .groupBy(_digest(F.col("unit")).alias("digest"))
-        .agg(F.min(F.struct("license", "terms")).alias("first"))
-        .select("digest", "first.*")
+        .withColumn("digest", _digest(F.col("unit")))
     )
 
 
+def builtin_digests(spark: SparkSession) -> DataFrame:
+    """The digests of common licences in full, and of the notices that name them."""
+    texts = small_table(spark, license_catalog.known_texts(), f"{_LICENSE}, text string")
+    listed = small_table(spark, license_catalog.known_digests(), f"{_LICENSE}, digest string")
+    return _one_per_digest(listed.unionByName(license_digests(texts)))
+
+
+def _one_per_digest(digests: DataFrame) -> DataFrame:
+    first = F.min(F.struct("license", "terms")).alias("first")
+    return digests.groupBy("digest").agg(first).select("digest", "first.*")
+
+
 def _canonical_lines(text: Column) -> Column:
-    """Lower-case letters and digits, and the line feeds between them."""
-    text = F.replace(F.lower(text), F.lit("&"), F.lit("and"))
-    text = F.regexp_replace(text, f"{_LINE_START}(?:{_COPYRIGHT_LINE}|{_LIST_MARKER})", "$1")
-    return F.regexp_replace(text, f"{_VERSION_WORD}|{_ZERO_MINOR}|{_NOT_ALPHANUMERIC}", "")
+    """Lower-case letters and digits, and the line feeds between them.
+
+    A copyright statement ends at one of the ``OPENINGS``, wherever its lines were broken. Only if
+    none follows does it end with its line.
+    """
+    text = F.regexp_replace(F.replace(F.lower(text), F.lit("&"), F.lit("and")), r"\h{2,}", " ")
+    text = F.regexp_replace(text, _COPYRIGHT_STATEMENT, "\n\n")
+    text = F.regexp_replace(text, f"{_COPYRIGHT_LINE}|{_LIST_MARKER}", "$1")
+    return F.regexp_replace(text, f"{_ZERO_MINOR}|{_NOT_ALPHANUMERIC}", "")
+
+
+def _without_idle_reservations(lines: Column) -> Column:
+    grants = lines.contains("reserved") & F.replace(lines, F.lit("\n")).rlike(GRANTS)
+    return F.when(grants, F.regexp_replace(lines, "all\n?rights\n?reserved", "")).otherwise(lines)
 
 
 def _units(lines: Column) -> Column:
@@ -123,7 +188,10 @@ def _units(lines: Column) -> Column:
 def _digest(unit: Column) -> Column:
     """A reservation of rights counts only where it stands alone."""
     joined = F.replace(unit, F.lit("\n"))
-    canonical = F.replace(joined, F.lit(_RESERVATION))
+    canonical = F.replace(F.replace(joined, F.lit(_RESERVATION)), F.lit(_END_OF_TERMS))
     for spelling, usual in SPELLINGS.items():
         canonical = F.replace(canonical, F.lit(spelling), F.lit(usual))
+    for before, after in HOLDER_SLOTS:
+        canonical = F.regexp_replace(canonical, f"{before}.{{1,120}}?{after}", before + after)
+    canonical = F.regexp_replace(F.regexp_replace(canonical, _VERSION_WORD, ""), LEAD_IN, "license")
     return F.sha2(F.when(joined == _RESERVATION, joined).otherwise(canonical), 256)

@@ -1,10 +1,38 @@
+import re
 import textwrap
+import time
+from pathlib import Path
+
+import pytest
 
 from larder.llm import license_catalog, queries
 from larder.llm.licenses import scan_licenses
 from larder.sources.tables import small_table
 from tests.llm.support import by_id, documents, odd_rows, prose
 
+# Debian and its relatives keep the published texts here, under these names.
+PUBLISHED = Path("/usr/share/common-licenses")
+PUBLISHED_IDS = {
+    "Apache-2.0": "Apache-2.0",
+    "Artistic": "Artistic-1.0-Perl",
+    "BSD": "BSD-3-Clause",
+    "CC0-1.0": "CC0-1.0",
+    "GFDL-1.2": "GFDL-1.2",
+    "GFDL-1.3": "GFDL-1.3",
+    "GPL-1": "GPL-1.0",
+    "GPL-2": "GPL-2.0",
+    "GPL-3": "GPL-3.0",
+    "LGPL-2": "LGPL-2.0",
+    "LGPL-2.1": "LGPL-2.1",
+    "LGPL-3": "LGPL-3.0",
+    "MPL-1.1": "MPL-1.1",
+    "MPL-2.0": "MPL-2.0",
+}
+
+
+def scan(spark, texts):
+    return scan_licenses(documents(spark, list(enumerate(texts)))).orderBy("doc_id").collect()
+
 
 def body(license_id):
     return next(text for name, _, text in license_catalog.known_texts() if name == license_id)
@@ -44,6 +72,48 @@ def test_immaterial_changes_match_and_others_do_not(spark):
     assert found[5].terms == "restricted"
 
 
+@pytest.mark.skipif(not PUBLISHED.is_dir(), reason="this system has no licence texts")
+def test_published_licences_match_whole_however_they_are_laid_out(spark):
+    cases = []
+    for name, license_id in PUBLISHED_IDS.items():
+        text = (PUBLISHED / name).read_text()
+        # The copyright holder is made up.
+        holders = r"\[yyyy\] \[name.*\]|<year> +<name of author>|(?i:the regents|the university)"
+        forms = [
+            text,
+            " ".join(text.split()),
+            textwrap.indent(textwrap.fill(" ".join(text.upper().split()), 53), " * "),
+            "Copyright 2031 Ann Example\n\n" + text.replace("\n", "\r\n"),
+            re.sub(holders, "2031 Example Org", text),
+            text.partition("END OF TERMS")[0],
+        ]
+        cases += [(form, license_id) for form in forms]
+        cases += [(text.replace(" without ", " with ", 1).replace(" not ", " ", 1), None), (f"{text} Not for resale.", None)]
+    found = scan(spark, [text for text, _ in cases])
+    whole = [row.licenses if row.scope == "text" else [None] for row in found]
+    assert whole == [[license_id] for _, license_id in cases]
+    assert "reserved" not in {row.terms for row in found}
+
+
+def test_a_notice_may_follow_a_copyright_statement(spark):
+    cases = {
+        "Copyright 2020 Foo. Released under the MIT License.": "MIT",
+        "Intro © 2020 Foo, Inc. This file is available under the terms of the GNU GPL v2": "GPL-2.0",
+        "// (c) 2020 Foo\n// SPDX-License-Identifier: AGPL-3.0\ncode": "AGPL-3.0",
+        "Copyright 2020 Foo. Not released under the MIT License.": None,
+        f"Copyright 2020 Foo\nFor private use only.\n{body('MIT')}": None,
+    }
+    assert [row.license for row in scan(spark, cases)] == list(cases.values())
+
+
+def test_long_runs_of_anything_take_seconds(spark):
+    fillers = [" " * 100, "\n" * 10, ". " * 5, "©" * 5, "copyright 2020 ", "in no event shall "]
+    texts = [f"Copyright 2020 Foo{filler * 10_000}x\nLicense: MIT" for filler in fillers]
+    start = time.perf_counter()
+    assert {row.license for row in scan(spark, texts)} == {"MIT"}
+    assert time.perf_counter() - start < 60
+
+
 def test_sample_finds_every_notice(spark, sample, sample_documents):
     notices = {
         "Licensed under CC BY-NC 4.0.": "CC-BY-NC-4.0",

@@ -92,8 +92,9 @@ def map_texts(
     results: str,
     keep: Sequence[str] = (),
     text: str = "text",
+    slice_bytes: int = SLICE_BYTES,
 ) -> DataFrame:
-    """Run ``function(texts, batch)`` over slices of about ``SLICE_BYTES`` of UTF-8 text.
+    """Run ``function(texts, batch)`` over slices of about ``slice_bytes`` of UTF-8 text.
 
     It returns the columns that ``results`` declares, with one value per text. If it makes another
     number of rows, it also returns ``"index"``: for each of them, the position of its text. The
@@ -105,7 +106,7 @@ def map_texts(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, text):
+            for part in slices(batch, text, slice_bytes):
                 values = function(utf8(part[text]), part)
                 kept = part.select(list(keep))
                 if "index" in values:
@@ -116,10 +117,12 @@ def map_texts(
     return rows.withColumn(text, text_or_empty(text)).mapInArrow(run, schema)
 
 
-def slices(batch: pa.RecordBatch, text: str = "text") -> Iterator[pa.RecordBatch]:
-    """A batch without null texts, cut into parts of about ``SLICE_BYTES``."""
+def slices(
+    batch: pa.RecordBatch, text: str = "text", slice_bytes: int = SLICE_BYTES
+) -> Iterator[pa.RecordBatch]:
+    """A batch without null texts, cut into parts of about ``slice_bytes``."""
     sizes = pc.binary_length(batch[text]).to_numpy().astype(np.int64)
-    starts = np.flatnonzero(np.diff(np.cumsum(sizes) // SLICE_BYTES, prepend=-1))
+    starts = np.flatnonzero(np.diff(np.cumsum(sizes) // slice_bytes, prepend=-1))
     for start, length in zip(starts, np.diff(starts, append=len(batch))):
         yield batch.slice(start, length)
 

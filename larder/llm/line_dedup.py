@@ -2,7 +2,8 @@
 
 One pass counts the documents of every line hash. The hashes that repeat are cut into shards, and
 each shard becomes a perfect hash over three arrays: fingerprints, document counts and first
-documents. Lines are never shuffled or joined; documents look them up in those arrays.
+documents. Executors write the shards to the shared folder and read them from there. At any size of
+the index, documents look their lines up where they lie: no probe and no text is shuffled or joined.
 """
 
 from __future__ import annotations
@@ -16,21 +17,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from larder.llm import corpus
-from larder.llm.corpus import KEY
+from larder.llm.array_files import ArrayFolder, new_folder
 from larder.llm.perfect_hash import PerfectHash
-from larder.llm.storage import store
+from larder.llm.storage import releasing_shuffles, store
 
-KEYS_PER_SHARD = 250_000
-BROADCAST_BYTES = 64 << 20
-PROBES_PER_TASK = 1_000_000
+# A key takes 21 bytes, so a shard is a file of about 21 MB.
+KEYS_PER_SHARD = 1_000_000
 
-# A slot holds a fingerprint, a count and a doc id; the hash and its ranks add under a byte.
-BYTES_PER_KEY = 8 + 4 + 8 + 1
+# The lines of this much text are probed together, so that each shard is visited once for all.
+PROBE_BYTES = 16 << 20
 
-_SHARD_SCHEMA = (
-    "shard long, level_words binary, bitmap binary, fingerprints binary, counts binary, "
-    "owners binary"
-)
 _RESULTS = "text string, n_lines long, n_dropped long"
 
 
@@ -39,7 +35,6 @@ def drop_repeated_lines(
     min_chars: int = 10,
     min_documents: int = 2,
     with_counts: bool = True,
-    broadcast_bytes: int = BROADCAST_BYTES,
     keys_per_shard: int = KEYS_PER_SHARD,
 ) -> DataFrame:
     """The documents without their repeated lines.
@@ -49,25 +44,33 @@ def drop_repeated_lines(
     case. A key of at least ``min_chars`` code points that occurs under at least ``min_documents``
     ids loses all its lines, except those in the smallest of these ids.
 
-    A null or empty text is one empty line and comes back empty. Rows that share an id count as
-    one document, and so do all rows without an id. Lines are counted by a 128-bit hash, and a
+    A null or empty text is one empty line and comes back empty, and a text of any length is read
+    whole. Rows that share an id count as one document, and so do all rows without an id. Other
+    columns pass through, and no rows give no rows. Lines are counted by a 128-bit hash, and a
     unique line passes the fingerprint of a repeated one once in 2^64 probes.
 
-    An index of up to ``broadcast_bytes`` is sent to every task, and no text is shuffled. A larger
-    one stays in its shards, which answer the documents' probes. The result is the same.
+    The driver learns only the name of each shard's file. See ``ArrayFolder`` for how these are read.
     """
     if min_documents < 2:
         raise ValueError("min_documents must be at least 2")
-    rows = corpus.pack(docs)
-    lines = _line_hashes(rows, min_chars)
-    repeated = store(_count_documents(lines), "repeated-lines")
-    n_keys = repeated.count()
-    n_shards = max(1, -(-n_keys // keys_per_shard))
-    index = _build_index(repeated, n_shards)
-    if n_keys * BYTES_PER_KEY <= broadcast_bytes:
-        cleaned = _probe_in_place(rows, index, n_shards, min_chars, min_documents)
-    else:
-        cleaned = _probe_shards(rows, lines, store(index, "line-index"), n_shards, min_documents)
+    rows = corpus.pack(docs).drop("version")
+    repeated = store(_count_documents(_line_hashes(rows, min_chars)), "repeated-lines")
+    index = corpus.Shared(docs.sparkSession, _build_index(repeated, keys_per_shard))
+
+    def probe(texts: list[bytes], batch: pa.RecordBatch) -> dict:
+        lines = LineHashes.of(texts, min_chars)
+        counts, owners = index.value.look_up(lines.key, lines.fingerprint)
+        lost = (counts >= min_documents) & (owners != batch["doc"].to_numpy()[lines.text])
+        dropped = [set() for _ in texts]
+        for text, line in zip(lines.text[lost].tolist(), lines.line[lost].tolist()):
+            dropped[text].add(line)
+        return {
+            "text": list(map(_without_lines, texts, dropped)),
+            "n_lines": [text.count(b"\n") + 1 for text in texts],
+            "n_dropped": list(map(len, dropped)),
+        }
+
+    cleaned = corpus.map_texts(rows, probe, _RESULTS, keep=["row"], slice_bytes=PROBE_BYTES)
     return corpus.unpack(cleaned, docs, ["n_lines", "n_dropped"] if with_counts else [])
 
 
@@ -94,40 +97,56 @@ class LineHashes:
         return cls(text, line, key, rest)
 
 
-class Shard:
-    """The arrays of one shard, and the perfect hash that gives each of its keys a slot in them."""
-
-    def __init__(self, stored: dict):
-        self.hash = PerfectHash(
-            np.frombuffer(stored["level_words"], "<i8"), np.frombuffer(stored["bitmap"], "<u8")
-        )
-        self.ranks = self.hash.ranks()
-        self.fingerprints = np.frombuffer(stored["fingerprints"], "<i8")
-        self.counts = np.frombuffer(stored["counts"], "<u4")
-        self.owners = np.frombuffer(stored["owners"], "<i8")
-
-    @staticmethod
-    def build(lines: pa.Table) -> pa.Table:
-        """The stored form of the shard that holds these repeated lines."""
-        keys = _slot_keys(lines["key"].to_numpy(), lines["fingerprint"].to_numpy())
-        perfect = PerfectHash.build(keys)
-        _, order = np.unique(perfect.slots(keys, perfect.ranks()), return_index=True)
-        by_slot = lines.take(order)
-        arrays = {
-            "level_words": perfect.level_words.astype("<i8"),
-            "bitmap": perfect.bitmap,
-            "fingerprints": by_slot["fingerprint"].to_numpy().astype("<i8"),
-            "counts": by_slot["documents"].to_numpy().clip(max=(1 << 32) - 1).astype("<u4"),
-            "owners": by_slot["owner"].to_numpy().astype("<i8"),
-        }
-        stored = {name: [array.tobytes()] for name, array in arrays.items()}
-        return pa.table({"shard": lines["shard"][:1], **stored})
-
-    def drops(self, keys, fingerprints, docs, min_documents: int) -> np.ndarray:
-        """Whether each of these documents loses the line that it asks about."""
-        slots = self.hash.slots(_slot_keys(keys, fingerprints), self.ranks)
-        known = (slots >= 0) & (self.fingerprints[slots] == fingerprints)
-        return known & (self.counts[slots] >= min_documents) & (self.owners[slots] != docs)
+@dataclass(frozen=True)
+class LineIndex:
+    """The ``files`` of those of the ``n_shards`` shards that hold a key."""
+
+    folder: ArrayFolder
+    files: dict[int, str]
+    n_shards: int
+
+    def look_up(self, keys: np.ndarray, fingerprints: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each line's number of documents and the first of them; 0 for a line that is in one."""
+        counts, owners = np.zeros((2, len(keys)), np.int64)
+        order = np.argsort(keys % self.n_shards)
+        numbers, firsts = np.unique(keys[order] % self.n_shards, return_index=True)
+        for number, own in zip(numbers.tolist(), np.split(order, firsts[1:])):
+            if number in self.files:
+                shard = self.folder.read(self.files[number])
+                perfect = PerfectHash(shard["level_words"], shard["bitmap"])
+                slots = perfect.slots(_slot_keys(keys[own], fingerprints[own]), shard["ranks"])
+                known = (slots >= 0) & (shard["fingerprints"][slots] == fingerprints[own])
+                counts[own[known]] = shard["counts"][slots[known]]
+                owners[own[known]] = shard["owners"][slots[known]]
+        return counts, owners
+
+
+def _build_index(repeated: DataFrame, keys_per_shard: int) -> LineIndex:
+    folder = new_folder(repeated.sparkSession, "line-index")
+    n_shards = max(1, -(-repeated.count() // keys_per_shard))
+
+    def write(lines: pa.Table) -> pa.Table:
+        return pa.table({"shard": lines["shard"][:1], "file": [folder.write(_shard(lines))]})
+
+    shards = repeated.withColumn("shard", F.pmod("key", F.lit(n_shards))).groupBy("shard")
+    with releasing_shuffles(repeated.sparkSession):
+        files = shards.applyInArrow(write, "shard long, file string").collect()
+    return LineIndex(folder, dict(files), n_shards)
+
+
+def _shard(lines: pa.Table) -> dict[str, np.ndarray]:
+    """The perfect hash of these repeated lines, and the arrays in which it gives each a slot."""
+    keys = _slot_keys(lines["key"].to_numpy(), lines["fingerprint"].to_numpy())
+    perfect = PerfectHash.build(keys)
+    _, order = np.unique(perfect.slots(keys, perfect.ranks()), return_index=True)
+    by_slot = lines.take(order)
+    return {
+        **vars(perfect),
+        "ranks": perfect.ranks(),
+        "fingerprints": by_slot["fingerprint"].to_numpy(),
+        "counts": by_slot["documents"].to_numpy().clip(max=(1 << 32) - 1).astype(np.uint32),
+        "owners": by_slot["owner"].to_numpy(),
+    }
 
 
 def _slot_keys(keys: np.ndarray, fingerprints: np.ndarray) -> np.ndarray:
@@ -140,86 +159,21 @@ def _line_hashes(rows: DataFrame, min_chars: int) -> DataFrame:
         lines = LineHashes.of(texts, min_chars)
         return {"index": lines.text, **vars(lines)}
 
-    results = "line int, key long, fingerprint long"
-    return corpus.map_texts(rows.select(*KEY, "text"), hash_lines, results, keep=KEY)
+    results = "key long, fingerprint long"
+    return corpus.map_texts(rows.select("doc", "text"), hash_lines, results, keep=["doc"])
 
 
 def _count_documents(lines: DataFrame) -> DataFrame:
     """The hashes found in several documents. Both steps reduce hot lines before they shuffle."""
     return (
-        lines.select("key", "fingerprint", "doc")
-        .distinct()
+        lines.distinct()
         .groupBy("key", "fingerprint")
         .agg(F.min("doc").alias("owner"), F.count("*").alias("documents"))
         .where(F.col("documents") > 1)
     )
 
 
-def _build_index(repeated: DataFrame, n_shards: int) -> DataFrame:
-    sharded = repeated.withColumn("shard", F.pmod("key", F.lit(n_shards)))
-    return sharded.groupBy("shard").applyInArrow(Shard.build, _SHARD_SCHEMA)
-
-
-def _probe_in_place(
-    rows: DataFrame, index: DataFrame, n_shards: int, min_chars: int, min_documents: int
-) -> DataFrame:
-    shards = {stored["shard"]: Shard(stored) for stored in index.toArrow().to_pylist()}
-    shared = corpus.Shared(rows.sparkSession, shards)
-
-    def probe(texts: list[bytes], batch: pa.RecordBatch) -> dict:
-        lines = LineHashes.of(texts, min_chars)
-        docs = batch["doc"].to_numpy()[lines.text]
-        dropped = [[] for _ in texts]
-        for number, shard in shared.value.items():
-            own = np.flatnonzero(lines.key % n_shards == number)
-            own = own[shard.drops(lines.key[own], lines.fingerprint[own], docs[own], min_documents)]
-            for text, line in zip(lines.text[own].tolist(), lines.line[own].tolist()):
-                dropped[text].append(line)
-        return _without_lines(texts, dropped)
-
-    return corpus.map_texts(rows.drop("version"), probe, _RESULTS, keep=["row"])
-
-
-def _probe_shards(
-    rows: DataFrame, lines: DataFrame, index: DataFrame, n_shards: int, min_documents: int
-) -> DataFrame:
-    """Each shard gets as many copies as its probes need, so a hot line is spread over tasks."""
-    probes = store(lines.withColumn("shard", F.pmod("key", F.lit(n_shards))), "line-probes")
-    copies = probes.groupBy("shard").agg(F.ceil(F.count("*") / PROBES_PER_TASK).alias("copies"))
-    copies = store(copies, "shard-copies")
-    salt = F.pmod(F.xxhash64(*KEY, "line"), "copies")
-    salted = probes.join(copies, "shard").withColumn("copy", salt).drop("copies")
-    every_copy = F.explode(F.sequence(F.lit(0), F.col("copies") - 1))
-    copied = index.join(copies, "shard").withColumn("copy", every_copy).drop("copies")
-
-    def answer(asked: pa.Table, stored: pa.Table) -> pa.Table:
-        dropped = asked.select([*KEY, "line"])
-        if not (len(asked) and len(stored)):
-            return dropped.slice(0, 0)
-        arrays = (asked[name].to_numpy() for name in ("key", "fingerprint", "doc"))
-        return dropped.filter(Shard(stored.to_pylist()[0]).drops(*arrays, min_documents))
-
-    drops = (
-        salted.groupBy("shard", "copy")
-        .cogroup(copied.groupBy("shard", "copy"))
-        .applyInArrow(answer, "doc long, version long, line int")
-        .groupBy(*KEY)
-        .agg(F.collect_set("line").alias("dropped"))
-    )
-
-    def cut(texts: list[bytes], batch: pa.RecordBatch) -> dict:
-        return _without_lines(texts, batch["dropped"].to_pylist())
-
-    marked = rows.join(store(drops, "dropped-lines"), KEY, "left")
-    return corpus.map_texts(marked, cut, _RESULTS, keep=["row"])
-
-
-def _without_lines(texts: list[bytes], dropped: list[list[int] | None]) -> dict:
-    def kept(text: bytes, numbers: set[int]) -> bytes:
-        return b"\n".join(line for n, line in enumerate(text.split(b"\n")) if n not in numbers)
-
-    return {
-        "text": [kept(text, set(lost)) if lost else text for text, lost in zip(texts, dropped)],
-        "n_lines": [text.count(b"\n") + 1 for text in texts],
-        "n_dropped": [len(lost or ()) for lost in dropped],
-    }
+def _without_lines(text: bytes, dropped: set[int]) -> bytes:
+    if not dropped:
+        return text
+    return b"\n".join(line for n, line in enumerate(text.split(b"\n")) if n not in dropped)

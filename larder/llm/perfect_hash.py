@@ -51,6 +51,8 @@ class PerfectHash:
             below = np.bitwise_count(self.bitmap[word] & (own_bit - _ONE))
             slots[waiting[found]] = (ranks[word] + below)[found]
             waiting, first_word = waiting[~found], first_word + n_words
+            if not len(waiting):
+                break
         return slots
 
 

@@ -1,14 +1,14 @@
+import random
+from collections import defaultdict
+
 import numpy as np
 import pytest
+from pyarrow import fs
 
-from larder.llm import line_dedup, queries, queries_sql
+from larder.llm import array_files, line_dedup, queries, queries_sql
 from larder.llm.perfect_hash import PerfectHash
 from tests.llm.support import assert_matches_sql, by_id, documents, odd_rows, prose
 
-BOTH_PLANS = pytest.mark.parametrize(
-    "limit", [line_dedup.BROADCAST_BYTES, -1], ids=["sent", "asked"]
-)
-
 
 @pytest.mark.parametrize("n_keys", [1, 2, 65, 50_000])
 def test_perfect_hash_is_minimal_and_small(n_keys):
@@ -23,9 +23,8 @@ def test_sample_matches_sql(spark, sample, sample_documents):
     assert_matches_sql(result, queries_sql.DEDUPLICATED_LINES, sample_documents)
 
 
-@BOTH_PLANS
-def test_keys_and_owners(spark, limit, monkeypatch):
-    monkeypatch.setattr(line_dedup, "PROBES_PER_TASK", 20)
+@pytest.mark.parametrize("keys_per_shard", [1, line_dedup.KEYS_PER_SHARD])
+def test_keys_and_owners(spark, keys_per_shard):
     hot = [(100 + n, f"a line in every page\n{prose(n, 5)}") for n in range(60)]
     rows = [
         (2, "\t Shared Line Here \r\nshort one\nÉÉÉÉÉÉÉÉÉÉ\nééééééééé\nshared line here"),
@@ -34,11 +33,8 @@ def test_keys_and_owners(spark, limit, monkeypatch):
         (None, "shared line here\nown"),
         *hot,
     ]
-    found = by_id(
-        line_dedup.drop_repeated_lines(
-            documents(spark, rows), broadcast_bytes=limit, keys_per_shard=1
-        )
-    )
+    docs = documents(spark, rows)
+    found = by_id(line_dedup.drop_repeated_lines(docs, keys_per_shard=keys_per_shard))
     assert found[1].text == rows[1][1]
     assert (
         found[2].text, found[2].n_lines, found[2].n_dropped
@@ -55,21 +51,44 @@ def test_the_count_array_applies_a_higher_threshold(spark):
     assert found[1].text == "seen just twice"
 
 
-@BOTH_PLANS
-def test_odd_rows_pass_unchanged(odd, no_documents, limit):
-    result = line_dedup.drop_repeated_lines(
-        odd.selectExpr("*", "7 AS N_Lines"), broadcast_bytes=limit
-    )
+def test_odd_rows_pass_unchanged(odd, no_documents):
+    result = line_dedup.drop_repeated_lines(odd.selectExpr("*", "7 AS N_Lines"))
     assert result.columns == [*odd.columns, "n_lines", "n_dropped"]
     rows = result.collect()
     assert sorted(row.text for row in rows) == sorted(row[1] or "" for row in odd_rows())
     assert {(row["count"], row["a.b"], row.n_dropped) for row in rows} == {("own", "own", 0)}
-    assert line_dedup.drop_repeated_lines(no_documents, broadcast_bytes=limit).count() == 0
+    assert line_dedup.drop_repeated_lines(no_documents).count() == 0
+
 
+@pytest.mark.parametrize("keys_per_shard", [20, line_dedup.KEYS_PER_SHARD])
+def test_any_number_of_shards_matches_brute_force_without_a_shuffle(spark, keys_per_shard):
+    draw = random.Random(2)
+    pool = [f"{' ' * (n % 2)}{prose(n // 2, 1 + n // 2 % 4)}" for n in range(3000)]
+    lines = {doc_id: draw.choices(pool, k=draw.randint(1, 30)) for doc_id in range(200)}
+    lines[100] = draw.choices(pool, k=100_000)
+    holders = defaultdict(set)
+    for doc_id, own in lines.items():
+        for line in own:
+            holders[line.strip()].add(doc_id)
 
-def test_a_small_index_shuffles_no_text(spark):
-    result = line_dedup.drop_repeated_lines(
-        documents(spark, [(n, "the same long line") for n in (1, 2)])
-    )
+    def stays(line, doc_id):
+        return len(line.strip()) < 10 or doc_id == min(holders[line.strip()])
+
+    docs = documents(spark, [(doc_id, "\n".join(own)) for doc_id, own in lines.items()])
+    result = line_dedup.drop_repeated_lines(docs, keys_per_shard=keys_per_shard)
+    assert {doc_id: row.text for doc_id, row in by_id(result).items()} == {
+        doc_id: "\n".join(line for line in own if stays(line, doc_id))
+        for doc_id, own in lines.items()
+    }
     plan = result._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan and "Join" not in plan
+
+
+def test_a_store_that_cannot_be_mapped_is_read_in_bounded_memory(monkeypatch):
+    monkeypatch.setattr(array_files, "CACHE_BYTES", 20_000)
+    remote, folder = fs._MockFileSystem(), array_files.ArrayFolder("remote://index")
+    remote.create_dir("index")
+    monkeypatch.setattr(folder, "_open", lambda: (remote, "index"))
+    names = [folder.write({"values": np.full(1000, n), "none": np.arange(0)}) for n in range(5)]
+    assert [folder.read(name)["values"].sum() for name in names * 2] == [*range(0, 5000, 1000)] * 2
+    assert len(folder._kept) == 2

@@ -27,59 +27,112 @@ SYMBOLS = "[#*$%&|<>]"
 
 @dataclass(frozen=True)
 class Signal:
-    """A ratio of two counts, in which junk stands out above the usual values, or on both sides.
-
-    ``min_spread`` stands in for the spread of a group in which nearly all values are equal, so that
-    one ampersand does not make an outlier. ``noise`` is the chance variation of a single unit of
-    the denominator, which widens the fences of short texts.
-    """
+    """A rate of one count to another, in which junk lies above the usual, or on either side."""
 
     numerator: str
     denominator: str
-    min_spread: float
-    noise: float
     two_sided: bool = False
 
     @property
-    def value(self) -> Column:
-        return F.try_divide(self.numerator, self.denominator)
+    def smoothed(self) -> Column:
+        """The rate with one more occurrence, since no text can show a rate below one in itself."""
+        return F.try_divide(F.col(self.numerator) + 1, self.denominator)
+
+    def is_outside(self, fence: Column, chance: float) -> Column:
+        count, size = F.col(self.numerator), F.col(self.denominator)
+        above = count - chance * F.sqrt(count) > fence["high"] * size
+        below = count + chance * F.sqrt(count) < fence["low"] * size
+        return above | below if self.two_sided else above
 
 
 SIGNALS = {
-    "word_length": Signal("word_chars", "n_words", min_spread=0.2, noise=3.0, two_sided=True),
-    "symbols": Signal("n_symbols", "n_words", min_spread=0.01, noise=0.2),
-    "capitals": Signal("n_capitals", "word_chars", min_spread=0.02, noise=0.5),
-    "non_letters": Signal("n_non_letters", "word_chars", min_spread=0.02, noise=1.0),
-    "duplicate_lines": Signal("n_dup_lines", "n_lines", min_spread=0.04, noise=0.2),
-    "repeated_words": Signal("n_repeat_words", "n_words", min_spread=0.06, noise=0.0),
+    "word_length": Signal("word_chars", "n_words", two_sided=True),
+    "symbols": Signal("n_symbols", "n_words"),
+    "capitals": Signal("n_capitals", "word_chars"),
+    "non_letters": Signal("n_non_letters", "word_chars"),
+    "duplicate_lines": Signal("n_dup_lines", "n_words"),
+    "repeated_words": Signal("n_repeat_words", "n_words"),
 }
 
 
-def assess(docs: DataFrame, spreads: float = 5.0, min_group_size: int = 100) -> DataFrame:
+@dataclass(frozen=True)
+class Policy:
+    """How quantiles become fences. It is the same for every signal and every group.
+
+    A group's spread is the ratio between its median and the nearer of its outer deciles, which junk
+    on one side does not widen. Its fences lie ``reach`` such ratios above and below the median. A
+    text must cross one by ``chance`` standard errors of its own count, which spares a stray symbol.
+
+    A group of under ``min_group_size`` texts takes the merged sketch of its language, and if that
+    is too thin as well, the merged sketch of all texts.
+    """
+
+    reach: float = 2.5
+    chance: float = 4.0
+    min_group_size: int = 100
+
+
+def assess(
+    docs: DataFrame, policy: Policy = Policy(), history: DataFrame | None = None
+) -> DataFrame:
     """One row per input row: ``doc_id``, the ``COUNTS``, ``base_failed``, ``kept`` and ``reasons``.
 
     A text fails outright with under ``MIN_WORDS`` words, or with over ``MAX_REPEAT_PERCENT`` of
     them in windows of ``REPEAT_WINDOW`` words that it repeats. Null and empty texts thus fail.
 
-    The other texts set the fences of their ``lang`` and ``source``: for each of the ``SIGNALS``,
-    so many ``spreads`` from the median. The spread is the distance from the median to the nearer
-    quartile, which junk on one side does not widen. ``reasons`` names the signals outside.
+    The other texts set the ``fences`` of their ``lang`` and ``source``, together with a ``history``
+    of ``sketch_signals`` from earlier loads. ``reasons`` names the ``SIGNALS`` that lie outside.
 
-    A group of under ``min_group_size`` texts takes the merged sketch of its language. Null
-    languages and sources form groups of their own, and repeated rows count again.
+    Null languages and sources form groups of their own. Equal texts of a group count once towards
+    its fences, and each row gets their verdict. A text of any length is measured whole, in one
+    task. Other columns are ignored, and no rows give no rows.
     """
-    verdicts = _verdicts(docs, spreads, min_group_size)
     doc_id = corpus.original_id("doc").alias("doc_id")
-    return verdicts.select(doc_id, *COUNTS, "base_failed", "kept", "reasons")
+    return _verdicts(docs, policy, history).select(doc_id, *COUNTS, "base_failed", "kept", "reasons")
 
 
-def drop_low_quality(docs: DataFrame, spreads: float = 5.0, min_group_size: int = 100) -> DataFrame:
+def drop_low_quality(
+    docs: DataFrame, policy: Policy = Policy(), history: DataFrame | None = None
+) -> DataFrame:
     """The rows that ``assess`` keeps, unchanged."""
-    verdicts = _verdicts(docs, spreads, min_group_size)
+    verdicts = _verdicts(docs, policy, history)
     rejected = store(verdicts.where("NOT kept").select(*KEY).distinct(), "rejected")
     return corpus.unpack(corpus.without(_keyed(docs), rejected), docs)
 
 
+def sketch_signals(docs: DataFrame) -> DataFrame:
+    """The sketches of each group's ``SIGNALS``. Those of several loads merge by their union."""
+    return _sketches(_measures(docs))
+
+
+def fences(sketches: DataFrame, policy: Policy = Policy()) -> DataFrame:
+    """The ``low`` and ``high`` fence of each group and ``signal``, and the ``count`` behind them.
+
+    ``basis`` tells whose sketch was used: that of the ``source``, ``language`` or ``corpus``.
+    """
+
+    def level(group: list[str], basis: str) -> DataFrame:
+        merged = quantiles.merge(sketches, group)
+        found = quantiles.quantiles(merged, group, lower=0.1, median=0.5, upper=0.9)
+        margin = F.pow(F.expr("least(median / lower, upper / median)"), policy.reach)
+        fence = F.struct(
+            (F.col("median") / margin).alias("low"),
+            (F.col("median") * margin).alias("high"),
+            "count",
+            F.lit(basis).alias("basis"),
+        )
+        return found.select(*group, "signal", fence.alias(f"of_{basis}"))
+
+    levels = join_on(level(GROUP, "source"), level(["lang"], "language"), ["lang", "signal"])
+    chosen = (
+        F.when(F.col("of_source.count") >= policy.min_group_size, F.col("of_source"))
+        .when(F.col("of_language.count") >= policy.min_group_size, F.col("of_language"))
+        .otherwise(F.col("of_corpus"))
+    )
+    levels = levels.join(F.broadcast(level([], "corpus")), "signal")
+    return levels.withColumn("fence", chosen).select(*GROUP, "signal", "fence.*")
+
+
 def measure(rows: DataFrame) -> DataFrame:
     """Replace ``text`` by the counts that the rules read."""
     text = corpus.text_or_empty()
@@ -150,44 +203,31 @@ def _keyed(docs: DataFrame) -> DataFrame:
     return rows.withColumn("version", F.xxhash64("version", F.to_json(F.struct(*GROUP))))
 
 
-def _verdicts(docs: DataFrame, spreads: float, min_group_size: int) -> DataFrame:
+def _measures(docs: DataFrame) -> DataFrame:
     n_words = F.col("n_words")
     failed = (n_words < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * n_words)
-    measured = store(measure(_keyed(docs).drop("row")), "measures")
-    measured = measured.withColumn("base_failed", failed)
-    usual = Lookup(_usual_values(measured.where("NOT base_failed"), min_group_size), GROUP)
-
-    def outside(name: str, signal: Signal) -> Column:
-        norm = F.try_element_at("usual", F.lit(name))
-        chance = F.try_divide(F.lit(signal.noise), F.sqrt(signal.denominator))
-        spread = F.hypot(F.greatest(norm["spread"], F.lit(signal.min_spread)), chance)
-        excess = signal.value - norm["median"]
-        return F.when((F.abs(excess) if signal.two_sided else excess) > spreads * spread, name)
-
-    reasons = F.array_compact(F.array(*(outside(*named) for named in SIGNALS.items())))
-    return (
-        usual.attach_to(measured, "left")
-        .withColumn("reasons", reasons)
-        .withColumn("kept", ~F.col("base_failed") & (F.size("reasons") == 0))
-    )
+    return store(measure(_keyed(docs).drop("row")), "measures").withColumn("base_failed", failed)
 
 
-def _usual_values(measured: DataFrame, min_group_size: int) -> DataFrame:
-    """For each group, a map from signal to its ``median`` and ``spread``."""
-    values = {name: signal.value for name, signal in SIGNALS.items()}
-    sketches = store(quantiles.sketch(measured, GROUP, values), "quality-sketches")
+def _sketches(measured: DataFrame) -> DataFrame:
+    rates = {name: signal.smoothed for name, signal in SIGNALS.items()}
+    # A large group of copies would otherwise draw the fences tight around itself.
+    texts = measured.where("NOT base_failed").drop("doc").distinct()
+    return quantiles.sketch(texts, GROUP, rates)
 
-    def norms(merged: DataFrame, group: list[str], name: str) -> DataFrame:
-        found = quantiles.quantiles(merged, group, lower=0.25, median=0.5, upper=0.75)
-        spread = F.least(F.expr("median - lower"), F.expr("upper - median")).alias("spread")
-        norm = F.struct("median", spread, "count").alias(name)
-        return found.select(*group, "signal", norm)
 
-    own = norms(sketches, GROUP, "own")
-    language = norms(quantiles.merge(sketches, ["lang"]), ["lang"], "language")
-    chosen = F.when(F.col("own.count") >= min_group_size, F.col("own")).otherwise(F.col("language"))
+def _verdicts(docs: DataFrame, policy: Policy, history: DataFrame | None) -> DataFrame:
+    measured = _measures(docs)
+    sketches = store(_sketches(measured), "quality-sketches")
+    learned = fences(sketches if history is None else sketches.unionByName(history), policy)
+    by_signal = F.map_from_entries(F.collect_list(F.struct("signal", F.struct("low", "high"))))
+    by_group = Lookup(learned.groupBy(*GROUP).agg(by_signal.alias("fences")), GROUP)
+    crossed = (
+        F.when(signal.is_outside(F.try_element_at("fences", F.lit(name)), policy.chance), name)
+        for name, signal in SIGNALS.items()
+    )
     return (
-        join_on(own, language, ["lang", "signal"])
-        .groupBy(*GROUP)
-        .agg(F.map_from_entries(F.collect_list(F.struct("signal", chosen))).alias("usual"))
+        by_group.attach_to(measured, "left")
+        .withColumn("reasons", F.array_compact(F.array(*crossed)))
+        .withColumn("kept", ~F.col("base_failed") & (F.size("reasons") == 0))
     )

@@ -13,20 +13,19 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# A quantile is off by at most this share of (value + RESOLUTION). Values up to a billion then
-# fall into fewer than 3,000 buckets, whatever the number of rows.
+# A quantile is off by at most this share of its value. Values from a billionth to a billion then
+# fall into about 4,200 buckets, whatever the number of rows.
 ACCURACY = 0.005
-RESOLUTION = 0.001
 
 _LOG_GROWTH = 2 * math.log1p(ACCURACY)
 
 
 def sketch(rows: DataFrame, group_by: Sequence[str], values: Mapping[str, Column]) -> DataFrame:
-    """Rows of (group, ``signal``, ``bucket``, ``weight``) for named values from 0 up."""
+    """Rows of (group, ``signal``, ``bucket``, ``weight``) for named values above 0."""
     buckets = (
         F.struct(
             F.lit(name).alias("signal"),
-            F.round(F.log1p(value / RESOLUTION) / _LOG_GROWTH).cast("int").alias("bucket"),
+            F.round(F.log(value) / _LOG_GROWTH).cast("int").alias("bucket"),
         )
         for name, value in values.items()
     )
@@ -47,7 +46,7 @@ def quantiles(sketches: DataFrame, group_by: Sequence[str], **ranks: float) -> D
     """For each group and signal its ``count``, and a column for each named rank from 0 to 1."""
     one_sketch = Window.partitionBy(*group_by, "signal")
     seen = F.sum("weight").over(one_sketch.orderBy("bucket")) / F.sum("weight").over(one_sketch)
-    value = F.expm1(F.col("bucket") * _LOG_GROWTH) * RESOLUTION
+    value = F.exp(F.col("bucket") * _LOG_GROWTH)
     return (
         sketches.withColumn("seen", seen)
         .groupBy(*group_by, "signal")

@@ -1,11 +1,18 @@
 import numpy as np
 import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
 from larder.llm import quality, quantiles, queries, queries_sql
 from larder.sources.tables import small_table
 from tests.llm.support import assert_matches_sql, by_id, documents, odd_rows, prose
 
+SMALL_GROUPS = quality.Policy(min_group_size=20)
+
+
+def with_symbols(seed, count):
+    return prose(seed, 2000).replace(" ", "% ", count)
+
 
 def test_sample_matches_sql_and_labels(spark, sample, sample_documents):
     result = queries.quality_verdicts(spark, sample)
@@ -41,10 +48,69 @@ def test_fences_adapt_to_the_source_and_small_groups_borrow(spark):
         (202, prose(202, 80).upper(), "en", "news"), (203, prose(203, 80) + " R&D", "en", "news")
     ]
     docs = documents(spark, rows)
-    found = by_id(quality.assess(docs, min_group_size=20).where("NOT kept"))
+    found = by_id(quality.assess(docs, SMALL_GROUPS).where("NOT kept"))
     assert set(found) == {200, 201, 202}
     assert "symbols" in found[200].reasons and found[202].reasons == ["capitals"]
-    assert len(by_id(quality.drop_low_quality(docs, min_group_size=20))) == len(rows) - 3
+    assert len(by_id(quality.drop_low_quality(docs, SMALL_GROUPS))) == len(rows) - 3
+
+
+def test_groups_with_one_median_judge_a_text_by_their_spread(spark):
+    counts = {"narrow": [38, 39, 40, 41, 42], "wide": [10, 20, 40, 80, 160]}
+    rows = [
+        (n, with_symbols(n, count), "en", source)
+        for source, usual in counts.items()
+        for n, count in enumerate([*usual * 5, 200])
+    ]
+    kept = quality.drop_low_quality(documents(spark, rows), SMALL_GROUPS).select("doc_id", "source")
+    assert {(row[0], row[3]) for row in rows} - set(kept.collect()) == {(25, "narrow")}
+
+
+def test_verdicts_agree_with_exact_quantiles_within_the_sketch_error(spark, sample):
+    docs, policy = spark.read.parquet(f"{sample}/documents.parquet"), quality.Policy(2.0, 1.0, 28)
+    verdicts = quality.assess(docs, policy).where("NOT base_failed").select("doc_id", "kept")
+    texts = docs.dropDuplicates(["text", *quality.GROUP])
+    rows = quality.measure(texts).join(verdicts, "doc_id").toPandas()
+
+    def exact(values, rank):
+        found = np.quantile(values, rank, method="inverted_cdf")
+        for group in (values.groupby(rows.lang), values.groupby([rows.lang, rows.source])):
+            own = group.transform(np.quantile, rank, method="inverted_cdf")
+            found = np.where(group.transform("size") >= policy.min_group_size, own, found)
+        return found
+
+    def kept(slack):
+        inside = True
+        for signal in quality.SIGNALS.values():
+            count, size = rows[signal.numerator], rows[signal.denominator]
+            lower, median, upper = (exact((count + 1) / size, rank) for rank in (0.1, 0.5, 0.9))
+            margin = slack * np.minimum(median / lower, upper / median) ** policy.reach
+            inside &= (count - count**0.5) / size <= median * margin
+            inside &= ((count + count**0.5) / size >= median / margin) | (not signal.two_sided)
+        return inside
+
+    error = (1 + quantiles.ACCURACY) ** (1 + 2 * policy.reach)
+    assert (kept(1 / error) <= rows.kept).all() and (rows.kept <= kept(error)).all()
+    assert (kept(1) == rows.kept).mean() > 0.99 and 0.05 < 1 - rows.kept.mean() < 0.3
+
+
+def test_thin_groups_borrow_from_their_language_the_corpus_and_earlier_loads(spark):
+    groups = [("en", "big")] * 20 + [("en", "thin"), (None, "thin")]
+    rows = [(n, with_symbols(n, 40), *group) for n, group in enumerate(groups)]
+    history = quality.sketch_signals(documents(spark, rows))
+    found = quality.fences(history, SMALL_GROUPS).where("signal = 'symbols'").orderBy("count")
+    assert [(row.basis, row["count"], row.high) for row in found.collect()] == [
+        (basis, count, pytest.approx(41 / 2000, rel=quantiles.ACCURACY))
+        for count, basis in enumerate(["source", "language", "corpus"], 20)
+    ]
+    late = documents(spark, [(99, with_symbols(99, 400), "en", "big")])
+    assert quality.assess(late, SMALL_GROUPS).first().kept
+    assert not quality.assess(late, SMALL_GROUPS, history).first().kept
+
+
+def test_a_long_text_full_of_repeats(spark):
+    text = "\n".join(prose(n % 14_000, 10) for n in range(20_000))
+    row = quality.assess(documents(spark, [(1, text)])).first()
+    assert (row.n_dup_lines, row.n_repeat_words, row.base_failed) == (6000, 120_000, True)
 
 
 def test_merged_sketches_give_accurate_quantiles(spark):

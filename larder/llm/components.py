@@ -44,7 +44,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for edges in _gather(batches):
+    for edges in gather(batches, EDGES_PER_STEP):
         ends = np.concatenate([edges["a"].to_numpy(), edges["b"].to_numpy()])
         order = scramble(ends.view(np.uint64))
         _, first, numbers = np.unique(order, return_index=True, return_inverse=True)
@@ -53,11 +53,12 @@ def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"node": nodes, "root": nodes[labels]})
 
 
-def _gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+def gather(batches: Iterator[pa.RecordBatch], n_rows: int) -> Iterator[pa.Table]:
+    """Batches joined into tables that have just reached so many rows, and then the rest."""
     waiting = []
     for batch in batches:
         waiting.append(batch)
-        if sum(map(len, waiting)) >= EDGES_PER_STEP:
+        if sum(map(len, waiting)) >= n_rows:
             yield pa.Table.from_batches(waiting)
             waiting = []
     if waiting:

@@ -1,84 +1,98 @@
 """Link 64-bit codes that differ in few bits, through a hierarchical index in Gray order.
 
-Neighbours in Gray order share most of their bits (Tang et al., EDBT 2015). A node of the index
-stands for a run of codes and holds the ``mask`` of the bits on which they all agree, with the
+Neighbours in Gray order share most of their leading bits (Tang et al., EDBT 2015). A node of the
+index stands for a run of codes and holds the ``mask`` of the bits on which they all agree, with the
 ``pattern`` of those bits. Masks only grow on the way down, so the differences between two nodes
-accumulate, and once they exceed the distance no code below the one is near a code below the other.
+accumulate, and once they exceed the budget no code below the one is near a code below the other.
+Nothing else prunes: no part of two codes has to be equal for them to be compared.
 
-One order alone prunes little among random codes. The bits are therefore cut into blocks, and each
-choice of blocks that a near pair could share gets a table in which these lead as the ``key``.
+The budget is tight near the root. Read as a ring, the bits of a near pair have a starting block
+from which their differences never run ahead of their even share (Qin and Xiao, VLDB 2018). The
+index is built once from each block, and each of these orders allows only that share.
 
-Spark sorts the tables, cuts them into pages and descends the levels above the pages with joins.
-A task only ever sees one page, or the parts of two pages that share a key.
+Spark sorts the codes, cuts them into pages and descends the levels above the pages with joins. A
+task descends the rest of the way, for one pair of pages at a time.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import combinations
+from functools import reduce
+from operator import and_, or_
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from larder.llm.components import merge_labels
+from larder.llm.components import gather, merge_labels
 from larder.llm.storage import store
 
-PAGE_SIZE = 8192
+ORDERS = 3
+PAGE_SIZE = 1 << 17
 FAN_OUT_BITS = 4
-PAIRS_PER_STEP = 100_000
+PAIRS_PER_STEP = 1 << 15
 
-# Keys grow until random codes share one with no more than this many others, as a power of two.
-_KEY_SLACK_BITS = 4
-_MAX_SHARED_BLOCKS = 4
+_PAGE_SCHEMA = "order int, number int, mask long, pattern long, codes binary"
 
-_RUN_SCHEMA = (
-    "table int, whole boolean, key long, first_rank long, mask long, pattern long, codes binary"
-)
 
-
-def near_links(codes: DataFrame, max_distance: int, page_size: int = PAGE_SIZE) -> DataFrame:
+def near_links(
+    codes: DataFrame, max_distance: int, page_size: int = PAGE_SIZE, n_orders: int = ORDERS
+) -> DataFrame:
     """Edges (``a``, ``b``) that connect two of the distinct values in ``code`` exactly if a chain
     of steps of at most ``max_distance`` bits leads from one to the other.
 
-    Each page yields a spanning forest of its links, so a dense group never gives all its pairs.
+    Each pair of pages yields a spanning forest of its links, so a dense group never gives all its
+    pairs. ``page_size`` and ``n_orders`` change the work, never the connections.
     """
     if not 0 <= max_distance <= 16:
         raise ValueError("max_distance must be between 0 and 16")
-    tables = _tables(codes.count(), max_distance)
-    runs = store(_cut_pages(codes, tables, page_size), "gray-pages")
-    pages = runs.where("whole").select("table", "codes")
-    crossing = _pairs_across_pages(runs.where("NOT whole"), max_distance)
+    orders = ring_orders(n_orders, max_distance)
+    pages = store(_cut_pages(codes, orders, page_size), "gray-pages")
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for number, left, right in zip(*batch.columns):
-                sides = [np.frombuffer(s.as_py(), "<u8") for s in (left, right) if s.is_valid]
-                a, b = _link(tables[number.as_py()], sides, max_distance)
+            for number, *stored in zip(*batch.columns):
+                sides = [np.frombuffer(side.as_py(), "<u8") for side in stored if side.is_valid]
+                a, b = _spanning_forest(orders[number.as_py()], sides)
                 yield pa.record_batch({"a": a.view(np.int64), "b": b.view(np.int64)})
 
-    work = pages.unionByName(crossing, allowMissingColumns=True).hint("rebalance")
-    return work.select("table", "codes", "other").mapInArrow(search, "a long, b long").distinct()
+    return _page_pairs(pages, orders).mapInArrow(search, "a long, b long").distinct()
 
 
 @dataclass(frozen=True)
-class Table:
-    """An order of the blocks, each (lowest bit, width). The first ``key_bits`` are the key."""
+class Order:
+    """The Gray order of codes turned left by ``turn`` bits.
+
+    Its ``budget`` lists ever longer runs of leading bits, each with how many of them may differ.
+    """
+
+    turn: int
+    budget: tuple[tuple[int, int], ...]
+
+    def ranks(self, codes: np.ndarray) -> np.ndarray:
+        return gray_rank((codes << np.uint64(self.turn)) | (codes >> np.uint64(-self.turn % 64)))
+
+    def within_budget(self, differing: np.ndarray) -> np.ndarray:
+        checks = (np.bitwise_count(differing & np.uint64(bits)) <= n for bits, n in self.budget)
+        return reduce(and_, checks)
+
+    def within_budget_sql(self, differing: Column) -> Column:
+        signed = [(bits - (bits >> 63 << 64), n) for bits, n in self.budget]
+        return reduce(and_, (F.bit_count(differing.bitwiseAND(bits)) <= n for bits, n in signed))
 
-    blocks: tuple[tuple[int, int], ...]
-    key_bits: int
 
-    def arrange(self, codes: np.ndarray) -> np.ndarray:
-        arranged = np.zeros_like(codes)
-        for low, width in self.blocks:
-            block = (codes >> np.uint64(low)) & np.uint64((1 << width) - 1)
-            arranged = (arranged << np.uint64(width)) | block
-        return arranged
+def ring_orders(count: int, max_distance: int) -> list[Order]:
+    """So many orders, of which at least one admits any difference of up to ``max_distance`` bits."""
+    edges = [64 * block // count for block in range(count + 1)]
+    blocks = [(1 << 64 - start) - (1 << 64 - end) for start, end in zip(edges, edges[1:])] * 2
 
-    def keys(self, arranged: np.ndarray) -> np.ndarray:
-        return arranged >> np.uint64(64 - self.key_bits)
+    def budget(first: int) -> Iterator[tuple[int, int]]:
+        for taken in range(1, count + 1):
+            yield sum(blocks[first : first + taken]), taken * max_distance // count
+
+    return [Order(edges[first], tuple(budget(first))) for first in range(count)]
 
 
 def gray_rank(codes: np.ndarray) -> np.ndarray:
@@ -88,138 +102,121 @@ def gray_rank(codes: np.ndarray) -> np.ndarray:
     return codes
 
 
-def _tables(n_codes: int, max_distance: int) -> list[Table]:
-    """Of ``max_distance + shared`` blocks, two near codes agree in ``shared`` at least."""
-    shared, wanted_bits = 2, n_codes.bit_length() - _KEY_SLACK_BITS
-    while shared < _MAX_SHARED_BLOCKS and 64 * shared // (max_distance + shared) < wanted_bits:
-        shared += 1
-    edges = np.linspace(0, 64, max_distance + shared + 1).astype(int).tolist()
-    blocks = [(low, high - low) for low, high in zip(edges, edges[1:])]
-    return [
-        Table((*key, *(b for b in blocks if b not in key)), sum(width for _, width in key))
-        for key in combinations(blocks, shared)
-    ]
+def descend(order: Order, sides: list[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The positions of the pairs within budget, in one run of sorted codes or between two."""
+    height = (max(map(len, sides)) - 1).bit_length()
+    trees = [_levels(side, height) for side in sides]
+    pending = [(height, np.zeros(1, np.int64), np.zeros(1, np.int64))]
+    while pending:
+        level, a, b = pending.pop()
+        (masks_a, patterns_a), (masks_b, patterns_b) = trees[0][level], trees[-1][level]
+        differing = patterns_a.take(a, mode="clip") ^ patterns_b.take(b, mode="clip")
+        differing &= masks_a.take(a, mode="clip") & masks_b.take(b, mode="clip")
+        alive = order.within_budget(differing) & (a < len(masks_a)) & (b < len(masks_b))
+        if len(sides) == 1:
+            alive &= a <= b if level else a < b
+        alive = np.flatnonzero(alive)
+        a, b = a[alive], b[alive]
+        if level:
+            a = np.concatenate([2 * a, 2 * a, 2 * a + 1, 2 * a + 1])
+            b = np.concatenate([2 * b, 2 * b + 1] * 2)
+            for start in range(0, len(a), PAIRS_PER_STEP):
+                step = slice(start, start + PAIRS_PER_STEP)
+                pending.append((level - 1, a[step], b[step]))
+        elif len(a):
+            yield a, b
+
+
+def _levels(codes: np.ndarray, height: int) -> list[tuple[np.ndarray, np.ndarray]]:
+    """The masks and patterns of a binary tree over sorted codes, from the leaves to the root."""
+    levels = [(~np.zeros_like(codes), codes)]
+    for _ in range(height):
+        masks, patterns = levels[-1]
+        left = np.arange(0, len(masks), 2)
+        right = np.minimum(left + 1, len(masks) - 1)
+        shared = masks[left] & masks[right] & ~(patterns[left] ^ patterns[right])
+        levels.append((shared, patterns[left] & shared))
+    return levels
+
 
+def _spanning_forest(order: Order, sides: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    codes = np.concatenate(sides)
+    labels = np.arange(len(codes))
+    for a, b in descend(order, sides):
+        labels = merge_labels(labels, a, b + len(codes) - len(sides[-1]))
+    linked = labels != np.arange(len(codes))
+    return codes[linked], codes[labels[linked]]
 
-def _cut_pages(codes: DataFrame, tables: list[Table], page_size: int) -> DataFrame:
-    """Each page as a whole, and its first and last run of one key, which other pages may share."""
+
+def _cut_pages(codes: DataFrame, orders: list[Order], page_size: int) -> DataFrame:
+    """The pages of each ``order``, placed by their ``task`` and their ``number`` within it."""
 
     def rank(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             values = batch["code"].to_numpy().view(np.uint64)
-            for number, table in enumerate(tables):
-                ranks = gray_rank(table.arrange(values)).view(np.int64)
-                numbers = np.full(len(values), number, np.int32)
-                yield pa.record_batch({"table": numbers, "rank": ranks, "code": batch["code"]})
+            for number, order in enumerate(orders):
+                numbers, ranks = np.full(len(values), number), order.ranks(values).view(np.int64)
+                yield pa.record_batch({"order": numbers, "rank": ranks, "code": batch["code"]})
+
+    def pages(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray]]:
+        for rows in gather(batches, 4 * page_size):
+            numbers, firsts = np.unique(rows["order"].to_numpy(), return_index=True)
+            for number, run in zip(numbers, np.split(rows["code"].to_numpy(), firsts[1:])):
+                yield from ((number, page) for page in np.array_split(run, -(-len(run) // page_size)))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            numbers, ranks, values = (array.to_numpy() for array in batch.columns)
-            ends = np.diff(numbers, prepend=-1) != 0
-            starts = np.flatnonzero(ends | (np.arange(len(batch)) % page_size == 0))
-            for page in map(slice, starts, [*starts[1:], len(batch)]):
-                number = int(numbers[page.start])
-                yield _page_rows(number, tables[number], ranks[page], values[page].view(np.uint64))
-
-    ranked = codes.select("code").mapInArrow(rank, "table int, rank long, code long")
-    ordered = ranked.repartitionByRange("table", "rank").sortWithinPartitions("table", "rank")
-    return ordered.mapInArrow(cut, _RUN_SCHEMA)
-
-
-def _page_rows(number: int, table: Table, ranks: np.ndarray, codes: np.ndarray) -> pa.RecordBatch:
-    keys = table.keys(table.arrange(codes))
-    parts = [slice(None), *(keys == key for key in np.unique(keys[[0, -1]]))]
-    patterns = np.array([np.bitwise_and.reduce(codes[part]) for part in parts])
-    any_set = np.array([np.bitwise_or.reduce(codes[part]) for part in parts])
-    return pa.record_batch(
-        {
-            "table": np.full(len(parts), number, np.int32),
-            "whole": np.arange(len(parts)) == 0,
-            "key": np.array([keys[part][0] for part in parts]).view(np.int64),
-            "first_rank": np.array([ranks[part][0] for part in parts]),
-            "mask": (patterns | ~any_set).view(np.int64),
-            "pattern": patterns.view(np.int64),
-            "codes": [codes[part].astype("<u8").tobytes() for part in parts],
-        }
-    )
-
-
-def _pairs_across_pages(runs: DataFrame, max_distance: int) -> DataFrame:
-    """The pairs of runs of one key that the levels above the pages cannot rule out."""
-    group = ["table", "key"]
-    place = F.row_number().over(Window.partitionBy(*group).orderBy("first_rank")) - 1
-    leaves = runs.select(*group, "first_rank", "mask", "pattern").withColumn("place", place)
-    leaves = store(leaves, "gray-leaves")
-    last_place = leaves.agg(F.max("place")).first()[0] or 0
+        for number, (order, page) in enumerate(pages(batches)):
+            pattern = np.bitwise_and.reduce(page)
+            yield pa.record_batch(
+                {
+                    "order": np.array([order], np.int32),
+                    "number": np.array([number], np.int32),
+                    "mask": [pattern | ~np.bitwise_or.reduce(page)],
+                    "pattern": [pattern],
+                    "codes": [page.astype("<i8").tobytes()],
+                }
+            )
+
+    ranked = codes.select("code").mapInArrow(rank, "order long, rank long, code long")
+    ordered = ranked.repartitionByRange("order", "rank").sortWithinPartitions("order", "rank")
+    return ordered.mapInArrow(cut, _PAGE_SCHEMA).withColumn("task", F.spark_partition_id())
+
+
+def _page_pairs(pages: DataFrame, orders: list[Order]) -> DataFrame:
+    """The ``order`` and codes of the pairs of pages that the levels above them cannot rule out.
+
+    Where a page is paired with itself, its second side is null.
+    """
+    last_task, last_number = (n or 0 for n in pages.agg(F.max("task"), F.max("number")).first())
+    stride = last_number + 1
+    pages = pages.withColumn("place", F.col("task").cast("long") * stride + F.col("number"))
 
     def side(nodes: DataFrame, name: str, *values: str) -> DataFrame:
         renamed = (F.col(value).alias(f"{value}_{name}") for value in values)
-        return nodes.select(*group, F.col("place").alias(name), *renamed)
+        return nodes.select("order", F.col("place").alias(name), *renamed)
 
     def children(name: str) -> Column:
         first = F.shiftleft(name, FAN_OUT_BITS)
         return F.explode(F.sequence(first, first + (1 << FAN_OUT_BITS) - 1))
 
-    roots = leaves.where("place = 1")
-    pairs = roots.select(*group, F.lit(0).alias("a"), F.lit(0).alias("b"))
-    differing = F.expr("bit_count((pattern_a ^ pattern_b) & mask_a & mask_b)")
-    for shift in reversed(range(0, last_place.bit_length(), FAN_OUT_BITS)):
-        nodes = leaves.groupBy(*group, F.shiftright("place", shift).alias("place")).agg(
+    differing = F.expr("(pattern_a ^ pattern_b) & mask_a & mask_b")
+    budgets = ((F.col("order") == n) & o.within_budget_sql(differing) for n, o in enumerate(orders))
+    alive = (F.col("a") <= F.col("b")) & reduce(or_, budgets)
+    pairs = pages.sparkSession.range(len(orders)).selectExpr("int(id) AS order", "0L a", "0L b")
+    for shift in reversed(range(0, (last_task * stride + last_number).bit_length(), FAN_OUT_BITS)):
+        nodes = pages.groupBy("order", F.shiftright("place", shift).alias("place")).agg(
             F.expr("bit_and(pattern) | bit_and(mask & ~pattern)").alias("mask"),
             F.bit_and("pattern").alias("pattern"),
         )
         pairs = (
             pairs.withColumn("a", children("a"))
-            .join(side(nodes, "a", "mask", "pattern"), [*group, "a"])
+            .join(side(nodes, "a", "mask", "pattern"), ["order", "a"])
             .withColumn("b", children("b"))
-            .join(side(nodes, "b", "mask", "pattern"), [*group, "b"])
-            .where((F.col("a") <= F.col("b")) & (differing <= max_distance))
-            .select(*group, "a", "b")
+            .join(side(nodes, "b", "mask", "pattern"), ["order", "b"])
+            .where(alive)
+            .select("order", "a", "b")
         )
-    placed = runs.select(*group, "first_rank", "codes").join(leaves, [*group, "first_rank"])
-    return (
-        pairs.where("a < b")
-        .join(side(placed, "a", "codes"), [*group, "a"])
-        .join(side(placed, "b", "codes"), [*group, "b"])
-        .selectExpr("table", "codes_a AS codes", "codes_b AS other")
-    )
-
-
-def _levels(arranged: np.ndarray, height: int) -> list[tuple[np.ndarray, np.ndarray]]:
-    """The masks and patterns of a binary tree over sorted codes, from the leaves to the root."""
-    levels = [(~np.zeros_like(arranged), arranged)]
-    for _ in range(height):
-        masks, patterns = levels[-1]
-        left = np.arange(0, len(masks), 2)
-        right = np.minimum(left + 1, len(masks) - 1)
-        shared = masks[left] & masks[right] & ~(patterns[left] ^ patterns[right])
-        levels.append((shared, patterns[left] & shared))
-    return levels
-
-
-def _link(
-    table: Table, sides: list[np.ndarray], max_distance: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """A spanning forest of the near pairs of equal key, within one run of codes or between two."""
-    within, codes = len(sides) == 1, np.concatenate(sides)
-    height = (max(map(len, sides)) - 1).bit_length()
-    trees = [_levels(table.arrange(side), height) for side in sides]
-    labels = np.arange(len(codes))
-    pending = [(height, np.zeros(1, np.int64), np.zeros(1, np.int64))]
-    while pending:
-        level, a, b = pending.pop()
-        (masks_a, patterns_a), (masks_b, patterns_b) = trees[0][level], trees[-1][level]
-        real = (a < len(masks_a)) & (b < len(masks_b)) & ((a <= b) | (not within))
-        a, b = a[real], b[real]
-        differing = (patterns_a[a] ^ patterns_b[b]) & masks_a[a] & masks_b[b]
-        near = (table.keys(differing) == 0) & (np.bitwise_count(differing) <= max_distance)
-        a, b = a[near], b[near]
-        if level == 0:
-            labels = merge_labels(labels, a, b if within else b + len(sides[0]))
-            continue
-        a, b = (2 * a[:, None] + [0, 0, 1, 1]).ravel(), (2 * b[:, None] + [0, 1, 0, 1]).ravel()
-        for start in range(0, len(a), PAIRS_PER_STEP):
-            step = slice(start, start + PAIRS_PER_STEP)
-            pending.append((level - 1, a[step], b[step]))
-    linked = labels != np.arange(len(codes))
-    return codes[linked], codes[labels[linked]]
+    # Merge joins spread the pairs by their pages, however few rows they are.
+    for name in ("a", "b"):
+        pairs = pairs.join(side(pages, name, "codes").hint("merge"), ["order", name])
+    return pairs.selectExpr("order", "codes_a", "if(a = b, NULL, codes_b) AS codes_b")

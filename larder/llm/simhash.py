@@ -12,23 +12,25 @@ from pyspark.sql import functions as F
 from larder.llm import corpus
 from larder.llm.components import connected_components
 from larder.llm.corpus import KEY
-from larder.llm.gray_index import PAGE_SIZE, near_links
+from larder.llm.gray_index import near_links
 from larder.llm.storage import store
 
 SEED = 42
+SHINGLE_WORDS = 4
+MAX_DISTANCE = 4
 
 
 def near_duplicate_groups(
-    docs: DataFrame, shingle_words: int = 4, max_distance: int = 4, page_size: int = PAGE_SIZE
+    docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
     """One row per input row: ``doc_id``, ``fingerprint`` in 16 hex digits, and ``component_id``.
 
     Fingerprints that differ in at most ``max_distance`` bits are linked, and ``component_id`` is
     the smallest id that links lead to. Null and wordless texts have the fingerprint zero, which is
-    linked like any other. A group without any id has a null ``component_id``.
+    linked like any other. A group without any id has a null ``component_id``. A text of any length
+    is hashed whole, and repeated rows each get their result. Other columns are ignored.
     """
-    prints, leaders = _group(docs, shingle_words, max_distance, page_size)
-    return prints.join(leaders, "code").select(
+    return group_leaders(corpus.pack(docs), shingle_words, max_distance).select(
         corpus.original_id("doc").alias("doc_id"),
         F.lower(F.lpad(F.hex("code"), 16, "0")).alias("fingerprint"),
         corpus.original_id("leader.doc").alias("component_id"),
@@ -36,16 +38,17 @@ def near_duplicate_groups(
 
 
 def drop_near_duplicates(
-    docs: DataFrame, shingle_words: int = 4, max_distance: int = 4
+    docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
     """One row of each of the ``near_duplicate_groups``: that with the smallest id, unchanged.
 
     Of different texts under that id, the one with the smallest hash stays, and of repeated rows
-    one.
+    one. The keys that go are joined to the rows as in ``corpus.without``.
     """
-    _, leaders = _group(docs, shingle_words, max_distance, PAGE_SIZE)
-    staying = leaders.where(F.col("leader") == F.col("first")).select("leader.*")
-    return corpus.unpack(corpus.pack(docs).dropDuplicates(KEY).join(staying, KEY, "semi"), docs)
+    rows = corpus.pack(docs)
+    groups = group_leaders(rows, shingle_words, max_distance)
+    verdicts = groups.withColumn("kept", F.col("leader") == F.struct(*KEY))
+    return corpus.unpack(corpus.survivors(rows, verdicts), docs)
 
 
 def fingerprint(text: bytes, shingle_words: int) -> int:
@@ -64,10 +67,8 @@ def fingerprint(text: bytes, shingle_words: int) -> int:
     return int.from_bytes(np.packbits(votes > len(hash_bytes) // 2, bitorder="little"), "little")
 
 
-def _group(
-    docs: DataFrame, shingle_words: int, max_distance: int, page_size: int
-) -> tuple[DataFrame, DataFrame]:
-    """Each row's ``code``; and for each code its ``first`` document and its group's ``leader``.
+def group_leaders(rows: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
+    """For each packed row its ``KEY``, its ``code``, and the key of its group's ``leader``.
 
     Exact copies meet in one code before the search, so their number does not matter to it.
     """
@@ -77,11 +78,12 @@ def _group(
     def hash_texts(texts: list[bytes], _) -> dict:
         return {"code": np.array([fingerprint(text, shingle_words) for text in texts], np.uint64)}
 
-    texts = corpus.pack(docs).select(*KEY, "text")
+    texts = rows.select(*KEY, "text")
     prints = store(corpus.map_texts(texts, hash_texts, "code long", keep=KEY), "fingerprints")
     codes = store(prints.groupBy("code").agg(F.min(F.struct(*KEY)).alias("first")), "codes")
-    roots = connected_components(near_links(codes, max_distance, page_size))
+    roots = connected_components(near_links(codes, max_distance))
     rooted = codes.join(roots.withColumnRenamed("node", "code"), "code", "left")
     rooted = store(rooted.withColumn("root", F.coalesce("root", "code")), "rooted-codes")
     leaders = store(rooted.groupBy("root").agg(F.min("first").alias("leader")), "leaders")
-    return prints, store(rooted.join(leaders, "root").drop("root"), "code-leaders")
+    by_code = store(rooted.join(leaders, "root").select("code", "leader"), "code-leaders")
+    return prints.join(by_code, "code")

@@ -1,4 +1,5 @@
 import random
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -6,6 +7,7 @@ from pyspark.sql import functions as F
 
 from larder.llm import components, gray_index, queries, simhash
 from larder.sources.tables import small_table
+from tests import support
 from tests.llm.support import documents, odd_rows, prose
 
 
@@ -53,8 +55,32 @@ def test_gray_neighbours_differ_in_one_bit():
     assert set(np.bitwise_count(ordered[1:] ^ ordered[:-1])) == {1}
 
 
-@pytest.mark.parametrize("page_size", [6, gray_index.PAGE_SIZE])
-def test_dense_groups_across_pages_lose_no_link(spark, page_size):
+@pytest.mark.parametrize("n_orders", [1, 2, 3, 5])
+def test_some_order_admits_every_difference_of_four_bits(n_orders):
+    differences = np.array([sum(bits) for bits in combinations([1 << n for n in range(64)], 4)], "u8")
+    orders = gray_index.ring_orders(n_orders, 4)
+    assert np.any([order.within_budget(differences) for order in orders], axis=0).all()
+    assert not any(order.within_budget(np.uint64(0b11111 << 30)) for order in orders)
+
+
+def test_accumulated_differences_rule_out_nearly_all_pairs(monkeypatch):
+    codes, compared = np.random.default_rng(0).integers(0, 1 << 64, 50_000, np.uint64), []
+    check = gray_index.Order.within_budget
+
+    def counted(order, differing):
+        compared.append(len(differing))
+        return check(order, differing)
+
+    monkeypatch.setattr(gray_index.Order, "within_budget", counted)
+    for order in gray_index.ring_orders(gray_index.ORDERS, 4):
+        assert min(allowed for _, allowed in order.budget) > 0
+        assert not list(gray_index.descend(order, [codes[np.argsort(order.ranks(codes))]]))
+    assert sum(compared) < 0.005 * len(codes) ** 2 / 2
+
+
+@pytest.mark.parametrize(("page_size", "n_orders"), [(6, 3), (20, 1), (gray_index.PAGE_SIZE, 3)])
+def test_dense_groups_across_pages_lose_no_link(spark, configure, page_size, n_orders):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", page_size > 6)
     draw = random.Random(1)
 
     def flipped(code, bits, among):
@@ -65,7 +91,7 @@ def test_dense_groups_across_pages_lose_no_link(spark, page_size):
     codes |= {flipped(centre, bits, range(64)) for centre in centres for bits in (0, 4, 5)}
     codes = np.array(sorted(codes), np.uint64).view(np.int64).tolist()
     table = small_table(spark, [(code,) for code in codes], "code long")
-    links = gray_index.near_links(table, 4, page_size).collect()
+    links = gray_index.near_links(table, 4, page_size, n_orders).collect()
     expected = [(codes[a], codes[b]) for a, b in near_pairs(codes, 4)]
     assert partition(codes, links) == partition(codes, expected)
 
@@ -89,6 +115,13 @@ def test_one_row_of_each_group_stays(spark, odd):
     assert sorted(str(row.doc_id) for row in kept.collect()) == "-1 1 2 5 6 7 7 None".split()
 
 
+def test_dropping_near_copies_shuffles_no_text(spark):
+    rows = [(n, prose(n % 30, 5000)) for n in range(40)]
+    with support.measured(spark) as work:
+        assert len(simhash.drop_near_duplicates(documents(spark, rows)).collect()) == 30
+    assert work["shuffleWriteBytes"] < 0.02 * sum(len(text) for _, text in rows)
+
+
 def test_odd_rows(odd, no_documents):
     rows = simhash.near_duplicate_groups(odd).collect()
     assert len(rows) == len(odd_rows())

@@ -2,7 +2,7 @@
 
 Documents are cut only where they exceed a sequence (Ding et al., ICML 2024). The pieces are dealt
 to small shards by hash, which spreads a hot source or a large group of copies evenly, and every
-shard is packed on its own.
+shard is packed on its own. Texts are encoded once, and their ids cross the network once.
 """
 
 from __future__ import annotations
@@ -14,17 +14,80 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from larder.functions.names import column
-from larder.llm import corpus
+from larder.llm import corpus, simhash
+from larder.llm.corpus import KEY
 from larder.llm.storage import store
 from larder.llm.tokenizer import Encoder
 
 PIECES_PER_SHARD = 4096
 
 _PIECE = ["doc_id", "piece", "token_start", "n_tokens", "source", "cluster_id"]
+_PIECE_KEY = [*KEY, "piece", "repeat"]
+_SEQUENCE_SCHEMA = (
+    "sequence_id long, n_tokens long, token_ids array<int>, doc_ids array<long>, "
+    "pieces array<struct<offset: long, doc_id: long, piece: int, token_start: long, "
+    "n_tokens: long, source: string, cluster_id: long>>"
+)
+
+
+def pack_sequences(
+    docs: DataFrame,
+    end_id: int,
+    capacity: int = 2048,
+    max_per_source: int = 2,
+    near_copies: bool = True,
+    tokenizer_path: str | None = None,
+    pieces_per_shard: int = PIECES_PER_SHARD,
+) -> DataFrame:
+    """Training sequences that hold every token of the documents once, and ``end_id`` after each.
+
+    A row has its ``sequence_id``, ``n_tokens`` and unpadded ``token_ids``, the ``doc_ids`` of its
+    ``pieces``, and these as ``pack_best_fit`` describes them, in order of offset. The constraints
+    are the same too. A cluster is a SimHash group, or without ``near_copies`` a group of equal
+    texts, which saves a pass over documents whose near copies are gone already.
+
+    A null or empty text is just the end token, and a long one is cut into as many pieces as it
+    needs. Null sources conflict with nothing, null ids stay null, and a repeated row is packed
+    again. Other columns are ignored, and no rows give no sequences. The result does not depend on
+    how the input is partitioned.
+    """
+    _require_room(capacity, max_per_source)
+    rows = corpus.pack(docs).withColumn("source", F.col("row.source").cast("string"))
+    # Rows that differ only in their source are different documents here.
+    own_version = F.xxhash64("version", "source")
+    rows = rows.withColumns({"cluster_id": F.col("version"), "version": own_version})
+    tokens = store(_encode(rows, end_id, capacity, tokenizer_path), "token-pieces")
+
+    pieces = tokens.groupBy(*KEY, "piece", "cluster_id").count()
+    if near_copies:
+        groups = simhash.group_leaders(rows, simhash.SHINGLE_WORDS, simhash.MAX_DISTANCE)
+        clusters = groups.select(*KEY, F.xxhash64("leader").alias("cluster_id")).dropDuplicates(KEY)
+        pieces = pieces.drop("cluster_id").join(clusters, KEY)
+    # Numbering the repeats of a row lets them go to different shards.
+    pieces = store(pieces.withColumn("repeat", F.explode(F.sequence(F.lit(1), "count"))), "pieces")
+    n_pieces, most_repeats = pieces.agg(F.count("*"), F.max("count")).first()
+    n_shards = max(1, -(-n_pieces // pieces_per_shard))
+
+    tokens = tokens.drop("cluster_id").withColumn("repeat", F.lit(1).cast("long"))
+    if n_pieces and most_repeats > 1:
+        repeats, piece = pieces.where("count > 1").select(*_PIECE_KEY), [*KEY, "piece"]
+        once = tokens.drop("repeat").join(repeats.where("repeat = 1"), piece, "semi")
+        copies = store(once.dropDuplicates(piece), "repeated-pieces").join(repeats, piece)
+        tokens = corpus.without(tokens, repeats.where("repeat = 1")).unionByName(copies)
+
+    def assemble(ids: pa.Table, described: pa.Table) -> pa.Table:
+        order = [(name, "ascending") for name in _PIECE_KEY]
+        shard = ids.sort_by(order).append_column("cluster_id", described.sort_by(order)["cluster_id"])
+        return _sequences(_place(shard, capacity, max_per_source, n_shards))
+
+    shard = F.pmod(F.xxhash64(*_PIECE_KEY), F.lit(n_shards))
+    left, right = (side.withColumn("shard", shard).groupBy("shard") for side in (tokens, pieces))
+    return left.cogroup(right).applyInArrow(assemble, _SEQUENCE_SCHEMA)
 
 
 def count_tokens(docs: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
@@ -58,8 +121,7 @@ def pack_best_fit(
     Null sources and clusters conflict with nothing. Rows with a null size, or none above 0, give no
     piece. A repeated row is packed again. Pieces of equal size are placed in order of id.
     """
-    if capacity < 1 or max_per_source < 1:
-        raise ValueError("capacity and max_per_source must be at least 1")
+    _require_room(capacity, max_per_source)
     total = F.col("n_tokens").cast("long").alias("total")
     sizes = sizes.select("doc_id", total, "source", column(cluster).alias("cluster_id"))
     # Numbering the repeats of a row lets them go to different shards.
@@ -75,19 +137,72 @@ def pack_best_fit(
     shard = F.pmod(F.xxhash64(*_PIECE, "repeat"), F.lit(n_shards))
 
     def pack_shard(table: pa.Table) -> pa.Table:
-        ties = ((name, "ascending") for name in _PIECE if table[name].null_count < len(table))
-        table = table.sort_by([("n_tokens", "descending"), *ties])
-        lengths, sources, clusters = (table[name].to_pylist() for name in _PIECE[-3:])
-        bins, offsets = best_fit(lengths, sources, clusters, capacity, max_per_source)
-        sequence_ids = np.array(bins, np.int64) * n_shards + table["shard"].to_numpy()
-        placed = table.select(_PIECE).add_column(0, "offset", pa.array(offsets, pa.int64()))
-        return placed.add_column(0, "sequence_id", pa.array(sequence_ids))
+        placed = _place(table, capacity, max_per_source, n_shards)
+        return placed.select(["sequence_id", "offset", *_PIECE])
 
     places = (F.lit(0).cast("long").alias(name) for name in ("sequence_id", "offset"))
     schema = pieces.select(*places, *_PIECE).schema
     return pieces.withColumn("shard", shard).groupBy("shard").applyInArrow(pack_shard, schema)
 
 
+def _require_room(capacity: int, max_per_source: int) -> None:
+    if capacity < 1 or max_per_source < 1:
+        raise ValueError("capacity and max_per_source must be at least 1")
+
+
+def _encode(rows: DataFrame, end_id: int, capacity: int, tokenizer_path: str | None) -> DataFrame:
+    """A row for each piece of each text, with its ``ids`` as little-endian 32-bit integers."""
+    encoder = Encoder.shared(rows.sparkSession, tokenizer_path)
+    end, size = end_id.to_bytes(4, "little"), 4 * capacity
+
+    def cut(texts: list[bytes], _) -> dict:
+        encoded = [ids.astype("<u4").tobytes() + end for ids in encoder.value.encode(texts)]
+        pieces = (
+            (index, piece, ids[start : start + size])
+            for index, ids in enumerate(encoded)
+            for piece, start in enumerate(range(0, len(ids), size))
+        )
+        return dict(zip(("index", "piece", "ids"), zip(*pieces)))
+
+    kept = [*KEY, "source", "cluster_id"]
+    return corpus.map_texts(rows.select(*kept, "text"), cut, "piece int, ids binary", kept).select(
+        "*",
+        corpus.original_id("doc").alias("doc_id"),
+        (F.col("piece").cast("long") * capacity).alias("token_start"),
+        F.expr("length(ids) div 4").alias("n_tokens"),
+    )
+
+
+def _place(shard: pa.Table, capacity: int, max_per_source: int, n_shards: int) -> pa.Table:
+    """A shard's pieces, longest first, each with its ``sequence_id`` and ``offset``."""
+    ties = ((name, "ascending") for name in _PIECE if shard[name].null_count < len(shard))
+    shard = shard.sort_by([("n_tokens", "descending"), *ties])
+    lengths, sources, clusters = (shard[name].to_pylist() for name in _PIECE[-3:])
+    bins, offsets = best_fit(lengths, sources, clusters, capacity, max_per_source)
+    sequence_ids = np.array(bins, np.int64) * n_shards + shard["shard"].to_numpy()
+    placed = shard.append_column("offset", pa.array(offsets, pa.int64()))
+    return placed.append_column("sequence_id", pa.array(sequence_ids))
+
+
+def _sequences(placed: pa.Table) -> pa.Table:
+    """Placed pieces with their ``ids``, as one row per sequence."""
+    placed = placed.sort_by([("sequence_id", "ascending"), ("offset", "ascending")])
+    firsts = pc.indices_nonzero(pc.equal(placed["offset"], 0)).to_numpy().astype(np.int64)
+    bounds = np.append(firsts, len(placed))
+    token_bounds = np.append(0, np.cumsum(placed["n_tokens"].to_numpy()))[bounds]
+    ids = np.frombuffer(b"".join(placed["ids"].to_pylist()), "<i4")
+    pieces = placed.select(["offset", *_PIECE]).to_struct_array().combine_chunks()
+    return pa.table(
+        {
+            "sequence_id": placed["sequence_id"].take(firsts),
+            "n_tokens": np.diff(token_bounds),
+            "token_ids": pa.ListArray.from_arrays(token_bounds, ids),
+            "doc_ids": pa.ListArray.from_arrays(bounds, pieces.field("doc_id")),
+            "pieces": pa.ListArray.from_arrays(bounds, pieces),
+        }
+    )
+
+
 @dataclass
 class Bin:
     """``closed`` has a bit for each source that has its share here, and for each cluster."""

@@ -79,8 +79,8 @@ def simhash_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The place of every piece of every document in training sequences of 2,048 tokens."""
-    return packing.pack_best_fit(packing.count_tokens(read_table(spark, sf_dir, "documents")))
+    """All documents' token ids in sequences of up to 2,048, with near copies kept apart."""
+    return packing.pack_sequences(read_table(spark, sf_dir, "documents"), END_OF_DOCUMENT)
 
 
 def stored_token_ids(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -1,11 +1,15 @@
 """Small corpora for the tests. All their texts are made up."""
 
 import random
+from collections import defaultdict
 from itertools import groupby
 from operator import eq, itemgetter
 
 import duckdb
 import pyarrow as pa
+from tokenizers import Tokenizer
+
+from larder.llm.tokenizer import default_tokenizer_path
 
 DOCUMENT_SCHEMA = "doc_id long, text string, lang string, source string"
 
@@ -85,3 +89,18 @@ def first_periods(words, runs):
     """The words that no run holds after its first period."""
     dropped = {place for start, n, period in runs for place in range(start + period, start + n)}
     return [word for place, word in enumerate(words) if place not in dropped]
+
+
+def unpacked(sequences, end_id):
+    """The text of each document, decoded from the pieces that training sequences hold of it."""
+    pieces = defaultdict(dict)
+    for sequence in sequences:
+        for piece in sequence.pieces:
+            ids = sequence.token_ids[piece.offset : piece.offset + piece.n_tokens]
+            pieces[piece.doc_id][piece.token_start] = ids
+    tokenizer, texts = Tokenizer.from_file(default_tokenizer_path()), {}
+    for doc_id, by_start in pieces.items():
+        *ids, last = (token for start in sorted(by_start) for token in by_start[start])
+        assert last == end_id
+        texts[doc_id] = tokenizer.decode(ids, skip_special_tokens=False)
+    return texts

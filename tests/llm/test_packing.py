@@ -3,9 +3,9 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from larder.llm import packing
+from larder.llm import packing, queries, simhash
 from larder.sources.tables import small_table
-from tests.llm.support import odd_rows
+from tests.llm.support import documents, odd_rows, prose, unpacked
 
 SCHEMA = "doc_id long, n_tokens long, source string, cluster_id long"
 
@@ -70,3 +70,63 @@ def test_odd_rows(odd, no_documents):
     assert sum(piece.n_tokens for piece in pieces) == sum(size.n_tokens for size in sizes)
     assert len({piece.sequence_id for piece in pieces if piece.doc_id == 6}) == 2
     assert packing.pack_best_fit(packing.count_tokens(no_documents)).count() == 0
+
+
+def test_the_sample_can_be_rebuilt_from_its_sequences(spark, sample, sample_documents):
+    sequences = queries.packed_sequences(spark, sample).collect()
+    texts = {doc["doc_id"]: doc["text"] for doc in sample_documents.to_pylist()}
+    assert unpacked(sequences, queries.END_OF_DOCUMENT) == texts
+    groups = {row.doc_id: row.component_id for row in queries.simhash_groups(spark, sample).collect()}
+    for sequence in sequences:
+        assert len({groups[doc_id] for doc_id in sequence.doc_ids}) == len(sequence.pieces)
+        assert len(sequence.token_ids) == sequence.n_tokens <= 2048
+
+    bins = []
+    pieces = [piece for sequence in sequences for piece in sequence.pieces]
+    for piece in sorted(pieces, key=lambda piece: (-piece.n_tokens, piece.doc_id, piece.piece)):
+        fitting = [
+            held
+            for held in bins
+            if sum(p.n_tokens for p in held) + piece.n_tokens <= 2048
+            and sum(p.source == piece.source for p in held) < 2
+            and all(groups[p.doc_id] != groups[piece.doc_id] for p in held)
+        ]
+        tightest = max(fitting, key=lambda held: sum(p.n_tokens for p in held), default=[])
+        bins += [] if tightest else [tightest]
+        tightest.append(piece)
+    assert sorted(sequence.pieces for sequence in sequences) == sorted(bins)
+
+
+def test_near_copies_never_share_a_sequence(spark):
+    docs = documents(spark, [(n, f"{prose(1, 3000)} end{n}", "en", f"s{n}") for n in range(4)])
+    assert simhash.near_duplicate_groups(docs).select("component_id").distinct().count() == 1
+    assert packing.pack_sequences(docs, 2, capacity=100_000).count() == 4
+    assert packing.pack_sequences(docs, 2, capacity=100_000, near_copies=False).count() == 1
+
+
+def test_shards_cost_little_room(spark):
+    sizes = small_table(spark, made_up_sizes(3 * packing.PIECES_PER_SHARD), SCHEMA)
+    sharded, whole = (
+        packing.pack_best_fit(sizes, 500, pieces_per_shard=size).select("sequence_id").distinct()
+        for size in (packing.PIECES_PER_SHARD, 10**9)
+    )
+    assert sharded.count() <= 1.005 * whole.count()
+
+
+def test_a_row_that_repeats_very_often_is_spread_over_the_shards(spark):
+    docs = documents(spark, [(None, "same")] * 200 + [(n, prose(n, 20)) for n in range(200)])
+    options = {"near_copies": False, "pieces_per_shard": 50}
+    sequences = packing.pack_sequences(docs, 2, **options).orderBy("sequence_id").collect()
+    shards = Counter(s.sequence_id % 8 for s in sequences if None in s.doc_ids)
+    assert shards.total() == 200 and max(shards.values()) < 50
+    again = packing.pack_sequences(docs.repartition(5), 2, **options)
+    assert again.orderBy("sequence_id").collect() == sequences
+
+
+def test_odd_rows_are_packed_whole(odd, no_documents):
+    sequences = packing.pack_sequences(odd, 2).collect()
+    assert sum(sequence.token_ids.count(2) for sequence in sequences) == len(odd_rows())
+    sizes = packing.count_tokens(odd).collect()
+    assert sum(s.n_tokens for s in sequences) == sum(size.n_tokens for size in sizes)
+    assert sum(6 in sequence.doc_ids for sequence in sequences) == 2
+    assert packing.pack_sequences(no_documents, 2).count() == 0

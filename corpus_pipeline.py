@@ -1,45 +1,65 @@
 """From raw documents to packed training sequences, in five stages.
 
-Each stage takes all that the one before it kept. All but the last return documents.
+Each stage takes all that the one before it kept, and reads every text whole, however long. All but
+the last return the columns that they were given, extra ones included. No rows give no rows.
 """
 
 from __future__ import annotations
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.llm import decontamination, line_dedup, packing, quality, simhash
+from larder.llm.queries import END_OF_DOCUMENT
 from larder.llm.storage import store
+from larder.sources.scratch import scratch_folder, step, step_path
 from larder.sources.tables import read_table
 
 
 def drop_junk(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that pass the quality rules of their language and source."""
+    """Keep the documents that pass the quality rules of their language and source.
+
+    Null and empty texts go. Null languages and sources are groups of their own, and the repeats of
+    a row all stay or all go.
+    """
     return quality.drop_low_quality(docs)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep each shared line in its first document only, and bring ``n_chars`` up to date.
 
-    Every document stays, even if nothing is left of it; the next stage keeps one of the empty ones.
+    Every row stays, even if nothing is left of it; the next stage keeps one of the empty ones. A
+    null text becomes empty, rows with one id are one document, and a null id comes last.
     """
     cleaned = line_dedup.drop_repeated_lines(docs, with_counts=False)
     return cleaned.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of near copies."""
+    """Keep the first document of each group of near copies.
+
+    Null and wordless texts form one group, a null id comes last, and of repeated rows one stays.
+    """
     return simhash.drop_near_duplicates(docs, shingle_words=4, max_distance=4)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that hold no passage of the ``benchmark`` table."""
+    """Keep the documents that hold no passage of the ``benchmark`` table.
+
+    Null and empty texts stay, ids play no part, and the repeats of a row all stay or all go.
+    """
     return decontamination.drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every token of the remaining documents its place in a training sequence."""
-    return packing.pack_best_fit(packing.count_tokens(docs))
+    """The token ids of the remaining documents, as one row per training sequence.
+
+    Near copies are gone by now, so they are not sought again; equal texts would still be kept
+    apart. A null or empty text is one end token, and a repeated row is packed again.
+    """
+    return packing.pack_sequences(docs, END_OF_DOCUMENT, near_copies=False)
 
 
 STAGES = [
@@ -52,8 +72,21 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the ``documents`` table, storing each result as Parquet for the next."""
+    """Apply the stages to the ``documents`` table, storing each result as Parquet for the next.
+
+    Once a stage's result is stored, its scratch tables and the stored table that it read are
+    released. Only the sequences remain in the shared folder.
+    """
     docs = read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir), name)
+    with ExitStack() as stage_input:
+        for number, (name, stage) in enumerate(STAGES, 1):
+            with ExitStack() as stage_output:
+                if number < len(STAGES):
+                    path = stage_output.enter_context(scratch_folder(spark, name))
+                else:
+                    path = step_path(spark, name)
+                with step(spark):
+                    docs = store(stage(spark, docs, sf_dir), name, path)
+                stage_input.close()
+                stage_input.enter_context(stage_output.pop_all())
     return docs

@@ -15,7 +15,6 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from larder.functions.names import column, columns
-from larder.llm.storage import store
 
 # Together these identify a document, also where ids are null or repeated.
 KEY = ["doc", "version"]
@@ -55,17 +54,9 @@ def without(rows: DataFrame, unwanted: DataFrame) -> DataFrame:
     return rows.join(_sized(unwanted.select(*KEY)), KEY, "anti")
 
 
-def one_of_each(rows: DataFrame, wanted: DataFrame) -> DataFrame:
-    """One row for each ``KEY`` in a stored table. If these are few, no other row is shuffled."""
-    return rows.join(_sized(wanted.select(*KEY)), KEY, "semi").dropDuplicates(KEY)
-
-
-def survivors(rows: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """One row for each ``KEY`` that is ``kept`` in ``verdicts``, which has a row for every row."""
-    keys = verdicts.groupBy(*KEY).agg(F.max("kept").alias("kept"), F.count("*").alias("rows"))
-    exceptions = store(keys.where("NOT kept OR rows > 1"), "exceptions")
-    plain, repeated = without(rows, exceptions), exceptions.where("kept")
-    return plain if repeated.isEmpty() else plain.unionByName(one_of_each(rows, repeated))
+def only(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows that ``without`` leaves out."""
+    return rows.join(_sized(wanted.select(*KEY)), KEY, "semi")
 
 
 def _sized(keys: DataFrame) -> DataFrame:

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from larder.llm import corpus
 from larder.llm.corpus import KEY
 from larder.llm.storage import store
+from larder.llm.survivors import survivors
 
 # A splitter holds this much of a text, so the sample stays small however long the texts are.
 SPLITTER_BYTES = 64
@@ -54,7 +55,7 @@ def drop_exact_duplicates(
 ) -> DataFrame:
     """The rows that ``exact_duplicate_groups`` keeps, unchanged and with all their columns."""
     verdicts = _members(docs, keep, ignore_case)
-    return corpus.unpack(corpus.survivors(corpus.pack(docs), verdicts), docs)
+    return corpus.unpack(survivors(corpus.pack(docs), verdicts), docs)
 
 
 def _members(docs: DataFrame, keep: str, ignore_case: bool) -> DataFrame:

@@ -14,6 +14,7 @@ from larder.llm.components import connected_components
 from larder.llm.corpus import KEY
 from larder.llm.gray_index import near_links
 from larder.llm.storage import store
+from larder.llm.survivors import survivors
 
 SEED = 42
 SHINGLE_WORDS = 4
@@ -48,7 +49,7 @@ def drop_near_duplicates(
     rows = corpus.pack(docs)
     groups = group_leaders(rows, shingle_words, max_distance)
     verdicts = groups.withColumn("kept", F.col("leader") == F.struct(*KEY))
-    return corpus.unpack(corpus.survivors(rows, verdicts), docs)
+    return corpus.unpack(survivors(rows, verdicts), docs)
 
 
 def fingerprint(text: bytes, shingle_words: int) -> int:

@@ -7,6 +7,7 @@ and then compares the windows around each hit word by word.
 
 from __future__ import annotations
 
+import logging
 import string
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -23,6 +24,11 @@ from larder.llm.corpus import KEY
 from larder.llm.hashing import HashedWords
 from larder.llm.storage import store
 
+log = logging.getLogger(__name__)
+
+# Shorter items, such as "none of the above", occur in any corpus by chance.
+MIN_ITEM_WORDS = 5
+
 # The Bloom filter that keeps most training hashes out of the join. Beyond its largest size it
 # only lets more of them through.
 FILTER_BITS_PER_SEED = 64
@@ -39,17 +45,18 @@ def find_contamination(
     benchmark: DataFrame,
     window: int = 13,
     max_substitutions: int = 2,
-    min_item_words: int = 8,
+    min_item_words: int = MIN_ITEM_WORDS,
 ) -> DataFrame:
     """One row per input row: ``doc_id``, ``contaminated``, ``n_overlap_words`` and ``item_id``.
 
     A document is contaminated if ``window`` consecutive words differ from as many of a benchmark
     item (``item_id``, ``text``) in at most ``max_substitutions`` places. No such window is missed.
-    Case, punctuation and white space are ignored. An item shorter than a window must occur whole
-    and unchanged, and one of under ``min_item_words`` words, or null, is too plain to count.
+    Case, punctuation and white space are ignored. An item shorter than a window is compared whole,
+    and may differ in the same share of its words, rounded down. Items of under ``min_item_words``
+    words are not searched; a warning counts them, and ``unsearched_items`` lists them.
 
     ``n_overlap_words`` counts the words in such windows, and ``item_id`` is the smallest item that
-    they match. Null and empty texts are clean.
+    they match. Null and empty texts are clean, and texts and items of any length are read whole.
     """
     overlaps = _overlaps(docs, benchmark, window, max_substitutions, min_item_words)
     return (
@@ -70,13 +77,23 @@ def drop_contaminated(
     benchmark: DataFrame,
     window: int = 13,
     max_substitutions: int = 2,
-    min_item_words: int = 8,
+    min_item_words: int = MIN_ITEM_WORDS,
 ) -> DataFrame:
     """The rows that ``find_contamination`` finds clean, unchanged."""
     overlaps = _overlaps(docs, benchmark, window, max_substitutions, min_item_words)
     return corpus.unpack(corpus.without(corpus.pack(docs), overlaps), docs)
 
 
+def unsearched_items(benchmark: DataFrame, min_item_words: int = MIN_ITEM_WORDS) -> DataFrame:
+    """The ``item_id`` and ``n_words`` of the items that are too short to be searched, or null."""
+
+    def count(texts: list[bytes], _) -> dict:
+        return {"n_words": np.diff(_words(texts).bounds)}
+
+    items = corpus.map_texts(benchmark.select("item_id", "text"), count, "n_words long", ["item_id"])
+    return items.where(F.col("n_words") < max(min_item_words, 1))
+
+
 @dataclass(frozen=True)
 class Mask:
     """The positions that a seed reads of a window of ``length`` words."""
@@ -92,7 +109,7 @@ def spaced_masks(window: int, max_substitutions: int) -> list[Mask]:
     always untouched. Each pair of classes is a mask.
     """
     classes = max_substitutions + 2
-    if not 0 <= max_substitutions <= window - 2:
+    if max_substitutions and not 0 <= max_substitutions <= window - 2:
         raise ValueError("max_substitutions must be between 0 and window - 2")
     return [
         Mask(window, tuple(p for p in range(window) if p % classes in pair))
@@ -103,8 +120,11 @@ def spaced_masks(window: int, max_substitutions: int) -> list[Mask]:
 def _overlaps(
     docs: DataFrame, benchmark: DataFrame, window: int, max_substitutions: int, min_item_words: int
 ) -> DataFrame:
-    whole_items = [Mask(n, tuple(range(n))) for n in range(max(min_item_words, 1), window)]
-    masks = [*spaced_masks(window, max_substitutions), *whole_items]
+    masks = spaced_masks(window, max_substitutions)
+    for length in range(max(min_item_words, 1), window):
+        masks += spaced_masks(length, min(max_substitutions * length // window, max(length - 2, 0)))
+    if skipped := unsearched_items(benchmark, min(min_item_words, window)).count():
+        log.warning("%d benchmark items are too short to be searched; see unsearched_items", skipped)
     tests = store(_test_seeds(benchmark, masks, window), "test-seeds")
     sizes = dict(tests.groupBy(F.size("test_words")).count().collect())
     bloom = docs.sparkSession.sparkContext.broadcast(_bloom_filter(tests, sum(sizes.values())))
@@ -118,10 +138,8 @@ def _overlaps(
     length = F.size("words")
     equal = F.zip_with("words", "test_words", lambda word, other: word == other)
     substitutions = F.size(F.array_remove(equal, True))
-    verified = hits.where(
-        (length == F.size("test_words"))
-        & (substitutions <= F.when(length == window, max_substitutions).otherwise(0))
-    )
+    allowed = F.least(max_substitutions * length / window, F.greatest(length - 2, F.lit(0)))
+    verified = hits.where((length == F.size("test_words")) & (substitutions <= allowed))
     covered = F.sequence("start", F.col("start") + F.col("length") - 1)
     overlaps = (
         verified.groupBy(*KEY, "start")

@@ -17,10 +17,11 @@ def benchmark(spark, rows):
 def overlap_words(text, items):
     words, covered = text.split(), set()
     for item in map(str.split, items):
-        for start in range(len(words) - 12):
-            for other in range(len(item) - 12):
-                if sum(a != b for a, b in zip(words[start : start + 13], item[other:])) <= 2:
-                    covered.update(range(start, start + 13))
+        n = min(len(item), 13)
+        for start in range(len(words) - n + 1):
+            for other in range(len(item) - n + 1):
+                if sum(a != b for a, b in zip(words[start : start + n], item[other:])) <= 2 * n / 13:
+                    covered.update(range(start, start + n))
     return len(covered)
 
 
@@ -50,13 +51,33 @@ def test_edited_passages_match_brute_force(spark):
     assert 20 < sum(map(bool, expected.values())) < 70
 
 
+def test_items_of_every_length_are_searched_or_reported(spark, caplog):
+    draw, rows = random.Random(6), []
+    items = [prose(2000 + n, n) for n in range(15)]
+    for doc_id in range(300):
+        passage = items[1 + doc_id % 14].split()
+        for place in draw.choices(range(len(passage)), k=doc_id // 14 % 4):
+            passage[place] = "swapped"
+        rows.append((doc_id, " ".join([prose(doc_id, doc_id % 3), *passage])))
+    tests = benchmark(spark, [*enumerate(items), (99, None)])
+    found = by_id(decontamination.find_contamination(documents(spark, rows), tests))
+    assert {doc_id: row.n_overlap_words for doc_id, row in found.items()} == {
+        doc_id: overlap_words(text, items[5:]) for doc_id, text in rows
+    }
+    assert {row.item_id for row in found.values()} == {None, *range(5, 15)}
+    assert set(by_id(decontamination.unsearched_items(tests), "item_id")) == {0, 1, 2, 3, 4, 99}
+    assert "6 benchmark items are too short" in caplog.text
+    everything = decontamination.find_contamination(documents(spark, rows), tests, min_item_words=1)
+    assert everything.where("doc_id < 14 AND contaminated").count() == 14
+
+
 def test_case_punctuation_and_short_items(spark):
     long, short, plain = "été " + prose(1, 14), prose(2, 9), prose(3, 4)
     items = benchmark(spark, [(7, long), (3, long), (4, short), (5, plain), (6, None), (None, "")])
     rows = [
         (1, "“" + long.upper().replace(" ", ", \n") + "”"),
         (2, f"so {short}."),
-        (3, short.rsplit(" ", 1)[0] + " other"),
+        (3, short.rsplit(" ", 2)[0] + " two others"),
         (4, plain),
         (5, " ".join(long.split()[:7])),
         (6, " ".join(long.split()[7:])),

@@ -7,6 +7,7 @@ reused. A document is as toxic as its worst sentence, however long it is.
 
 from __future__ import annotations
 
+import logging
 import math
 import re
 import string
@@ -23,6 +24,8 @@ from pyspark.sql import functions as F
 from larder.llm import corpus
 from larder.llm.string_kernel import Landmarks, fit_svm
 
+log = logging.getLogger(__name__)
+
 MAX_SENTENCE_WORDS = 16
 CACHED_WORDS = 700_000
 
@@ -130,13 +133,19 @@ def train(
     max_documents: int = 2000,
     max_chars: int = 8000,
     n_landmarks: int = 768,
+    max_toxic_sentences: int = MAX_TOXIC_SENTENCES,
+    negatives_per_round: int = NEGATIVES_PER_ROUND,
 ) -> ToxicityModel:
     """Fit a model to the ``labels`` (``doc_id``, ``toxic`` as 0 or 1) of some of the documents.
 
     The fit uses a bounded sample: of each class, the first ``max_documents`` ids by hash, as far as
-    their texts have at most ``max_chars`` characters. Null ids, labels and texts are left out,
-    equal texts count once, and a text with both labels counts as toxic. If nothing that is left
-    tells the classes apart, the model finds nothing toxic.
+    their texts have at most ``max_chars`` characters. Of their sentences the SVM sees at most
+    ``max_toxic_sentences`` toxic ones, evenly spaced, and ``negatives_per_round`` more clean ones
+    in each of the ``MINING_ROUNDS``.
+
+    Null ids, labels and texts are left out, equal texts count once, and a text with both labels
+    counts as toxic. If nothing that is left tells the classes apart, a warning says so, and the
+    model finds nothing toxic.
     """
     ids = labels.select("doc_id", F.col("toxic").cast("int")).dropna().distinct()
     order = [F.xxhash64("doc_id"), "doc_id"]
@@ -151,10 +160,17 @@ def train(
         .limit(2 * max_documents)
         .toArrow()
     )
-    return fit(sample["text"].to_pylist(), sample["toxic"].to_numpy() == 1, n_landmarks)
+    texts, toxic = sample["text"].to_pylist(), sample["toxic"].to_numpy() == 1
+    return fit(texts, toxic, n_landmarks, max_toxic_sentences, negatives_per_round)
 
 
-def fit(texts: Sequence[str], toxic: np.ndarray, n_landmarks: int = 768) -> ToxicityModel:
+def fit(
+    texts: Sequence[str],
+    toxic: np.ndarray,
+    n_landmarks: int = 768,
+    max_toxic_sentences: int = MAX_TOXIC_SENTENCES,
+    negatives_per_round: int = NEGATIVES_PER_ROUND,
+) -> ToxicityModel:
     """Fit to labelled sentences or longer texts.
 
     Every sentence of a clean text is clean, and in a toxic text those with a word that is typical
@@ -165,13 +181,15 @@ def fit(texts: Sequence[str], toxic: np.ndarray, n_landmarks: int = 768) -> Toxi
     in_toxic, spans = toxic[sentences.texts], sentences.spans()
     insults = _insults(sentences, spans, toxic) if in_toxic.any() and not in_toxic.all() else None
     if not insults:
+        message = "No word marks the %d toxic of %d labelled texts; the model finds nothing toxic"
+        log.warning(message, toxic.sum(), len(toxic))
         return ToxicityModel(Landmarks(["none"]), np.zeros(1, np.float32), bias=-1.0)
     positives = _toxic_sentences(
-        [sentences.words[spans[n]] for n in np.flatnonzero(in_toxic)], insults
+        [sentences.words[spans[n]] for n in np.flatnonzero(in_toxic)], insults, max_toxic_sentences
     )
     clean = np.flatnonzero(~in_toxic)
     clean_words = list(dict.fromkeys(w for n in clean.tolist() for w in sentences.words[spans[n]]))
-    negatives = set(clean[:: -(-len(clean) // NEGATIVES_PER_ROUND)].tolist())
+    negatives = set(clean[:: -(-len(clean) // negatives_per_round)].tolist())
     landmarks = [word for word, _ in insults.most_common(2 * n_landmarks // 3)]
     room = (n_landmarks - len(landmarks)) // (MINING_ROUNDS - 1)
     for remaining in reversed(range(MINING_ROUNDS)):
@@ -179,7 +197,7 @@ def fit(texts: Sequence[str], toxic: np.ndarray, n_landmarks: int = 768) -> Toxi
         model = _fit_sentences(Landmarks(landmarks), positives, examples)
         if remaining:
             hardest = np.argsort(-model.margins(sentences)[clean], kind="stable")
-            negatives.update(clean[hardest[:NEGATIVES_PER_ROUND]].tolist())
+            negatives.update(clean[hardest[:negatives_per_round]].tolist())
             confusing = np.argsort(-model.shares(clean_words), kind="stable")[:room]
             landmarks = list(dict.fromkeys([*landmarks, *(clean_words[n] for n in confusing)]))
     return model
@@ -236,10 +254,10 @@ def _min_shingle(words: list[str]) -> int:
     return min(xxhash.xxh3_64_intdigest(shingle.encode(errors="replace")) for shingle in shingles)
 
 
-def _toxic_sentences(sentences: list[list[str]], insults: Counter) -> list[list[str]]:
+def _toxic_sentences(sentences: list[list[str]], insults: Counter, limit: int) -> list[list[str]]:
     """The sentences with an insult, and some of them again with a letter inserted into it."""
     found = [words for words in sentences if not insults.keys().isdisjoint(words)]
-    found = found[:: -(-len(found) // MAX_TOXIC_SENTENCES)]
+    found = found[:: -(-len(found) // limit)]
     random = np.random.default_rng(0)
 
     def disguised(word: str) -> str:

@@ -58,6 +58,44 @@ def test_disguised_insults_are_found_at_the_end_of_a_long_text(model, insult):
     ) == [False, True]
 
 
+def test_scores_match_brute_force(model):
+    landmarks = [subsequence_weights(word) for word in model.landmarks.words]
+
+    def share(word):
+        own = subsequence_weights(word)
+        kernel = [sum(w * other.get(k, 0) for k, w in own.items()) for other in landmarks]
+        return np.array(kernel) ** string_kernel.DEGREE @ model.weights
+
+    texts = [[prose(7000, 9), f"{prose(7001, 4)} {word}"] for word in ("gormclod", "fopdodle", "ba")]
+    margins = [max(sum(map(share, s.split())) for s in text) + model.bias for text in texts]
+    odds = np.exp(toxicity.SLOPE * np.array(margins)) * 0.7 / 0.3
+    scores = model.scores([". ".join(text) for text in texts])
+    np.testing.assert_allclose(scores, odds / (1 + odds), atol=1e-3)
+
+
+def test_the_bounds_on_sentences_are_parameters(monkeypatch):
+    sizes, fit = [], toxicity._fit_sentences
+
+    def recording(landmarks, toxic, clean):
+        sizes.append((len(toxic), len(clean)))
+        return fit(landmarks, toxic, clean)
+
+    monkeypatch.setattr(toxicity, "_fit_sentences", recording)
+    texts = [f"{prose(n, 6)} {INSULTS[0] * (n % 2)}" for n in range(160)]
+    toxicity.fit(texts, np.arange(160) % 2 == 1, 30, max_toxic_sentences=8, negatives_per_round=5)
+    assert sizes[0] == (8 + 8 // toxicity.DISGUISE_EVERY, 5) and sizes[-1][1] <= 15
+
+
+def test_held_out_labels_play_no_part(spark, sample, tmp_path):
+    held_out = "crc32(string(doc_id)) % 3 = 1"
+    labels = spark.read.parquet(f"{sample}/labels.parquet")
+    flipped = labels.withColumn("toxic", F.expr(f"if({held_out}, 1 - toxic, toxic)"))
+    flipped.write.parquet(f"{tmp_path}/labels.parquet")
+    (tmp_path / "documents.parquet").symlink_to(f"{sample}/documents.parquet")
+    scores = [queries.toxicity_scores(spark, tables).collect() for tables in (sample, tmp_path)]
+    assert sorted(scores[0]) == sorted(scores[1])
+
+
 def test_held_out_accuracy(spark, sample):
     labels = spark.read.parquet(f"{sample}/labels.parquet")
     held_out = queries.toxicity_scores(spark, sample).where("held_out").join(labels, "doc_id")
@@ -75,8 +113,9 @@ def test_odd_rows(spark, model, odd, no_documents):
 @pytest.mark.parametrize(
     "labels", [[], [(1, 1)], [(1, 0), (1, 1), (2, 1), (3, 0), (None, 1), (6, None)]]
 )
-def test_labels_without_evidence_give_a_model_that_finds_nothing(spark, odd, labels):
+def test_labels_without_evidence_give_a_model_that_finds_nothing(spark, odd, labels, caplog):
     model = toxicity.train(odd, small_table(spark, labels, "doc_id long, toxic int"))
+    assert "finds nothing toxic" in caplog.text
     assert toxicity.score_toxicity(
         documents(spark, [(1, prose(1, 40))]), model
     ).first().predicted == 0

@@ -2,8 +2,9 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from larder.llm.storage import store
+from larder.sources import filesystem, scratch
 from larder.sources.tables import small_table
-from tests.llm.support import by_id, documents, prose, with_clashing_columns
+from tests.llm.support import by_id, documents, prose, unpacked, with_clashing_columns
 
 
 def write_tables(spark, folder, docs, items):
@@ -31,7 +32,15 @@ def test_each_stage_removes_its_own_kind(spark, odd, tmp_path):
     left = by_id(docs)
     assert footer in left[100].text
     assert (left[101].text, left[101].n_chars) == (prose(101, 60), len(prose(101, 60)))
-    assert set(by_id(corpus_pipeline.pack_sequences(spark, docs, str(tmp_path)))) == set(left)
+
+    shared = filesystem.join(scratch.shared_folder(spark), "larder")
+    before = set(filesystem.list_names(spark, shared))
+    texts = unpacked(corpus_pipeline.run(spark, str(tmp_path)).collect(), end_id=2)
+    assert set(texts) == set(left)
+    # Two different texts have the id 7.
+    assert all(texts[doc_id] == row.text for doc_id, row in left.items() if doc_id != 7)
+    [remaining] = set(filesystem.list_names(spark, shared)) - before
+    assert remaining.startswith("best_fit_packing")
 
 
 def test_no_documents_give_no_sequences(spark, no_documents, tmp_path):

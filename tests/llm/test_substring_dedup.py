@@ -1,4 +1,5 @@
 import random
+import re
 
 import numpy as np
 import pytest
@@ -6,6 +7,7 @@ import pytest
 from larder.llm import queries, queries_sql
 from larder.llm.hashing import HashedWords
 from larder.llm.substring_dedup import drop_repeated_passages
+from tests import support
 from tests.llm.support import assert_matches_sql, by_id, documents, odd_rows, prose
 
 
@@ -50,6 +52,27 @@ def test_branching_graph_matches_brute_force(spark, monkeypatch, collide):
     assert {doc_id: row.text.split() for doc_id, row in found.items()} == kept_words(rows, 9)
 
 
+def test_a_long_text_full_of_repeats(spark):
+    draw = random.Random(4)
+    rows = [(1, " ".join(prose(draw.randrange(2000), 25) for _ in range(6000)))]
+    found = by_id(drop_repeated_passages(documents(spark, rows)))
+    assert found[1].text.split() == kept_words(rows, 20)[1] and found[1].n_removed > 100_000
+
+
+def test_every_join_on_a_hot_passage_is_split(spark, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    configure("spark.sql.shuffle.partitions", 16)
+    configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
+    rows = [(n, f"start{n} {prose(1, 20)}") for n in range(3000)]
+    with support.final_plans(spark) as plans:
+        found = by_id(drop_repeated_passages(documents(spark, rows)))
+    assert {doc_id: row.text.split() for doc_id, row in found.items()} == kept_words(rows, 20)
+    split = re.findall(r"SortMergeJoin\(skew=true\).*\nLeft keys \[1\]: \[(\w+)", "".join(plans))
+    assert set(split) == {"anchor", "edge", "digest"}
+
+
 def test_layout_stays_and_spans_are_reported(spark):
     passage, shorter = prose(1, 20), prose(2, 19)
     rows = [

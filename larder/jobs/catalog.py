@@ -13,7 +13,6 @@ from larder.operators.cleaning import parse_features
 from larder.sources.loads import LoadedTable
 from larder.sources.models import pin_model
 from larder.sources.schemas import feature_fields
-from larder.sources.scratch import cached
 
 EXPORT_LOAD = "export"
 
@@ -50,8 +49,8 @@ class ClusterSummary:
     """Each cluster's size and feature means over the current products, under one model.
 
     A load adds its winning versions to the sums and withdraws those that they replace. Only
-    the load's own codes are looked up, scored and shuffled. Versions and sums are committed
-    together, and the sums are decimals, so that withdrawing a value leaves no trace of it.
+    the load is scored and shuffled, into the buckets of the stored codes. Versions and sums are
+    committed together, and the sums are decimals, so that a withdrawn value leaves no trace.
     """
 
     VERSIONS = f"code string, {_VERSION_FIELDS}, cluster_id int, {feature_fields('double')}"
@@ -89,26 +88,20 @@ class ClusterSummary:
             F.when(F.col("cluster_id").isNotNull(), F.col(n)).alias(n) for n in NUTRIENTS.names
         )
         kept = scored.select("code", *versions.VERSION_ORDER, "cluster_id", *values)
-        with cached(versions.latest_versions(kept)) as arrived:
-            if not self._table.load_count():
-                terms = arrived.select(self._term(1).alias("term")).select("term.*")
-                return self._table.replace(load_id, arrived, sums=self._total(terms))
+        return self._table.apply(load_id, kept, sums=self._next_sums)
 
-            # Once it knows their size, Spark sends few codes to the table instead of shuffling it.
-            arrived.count()
-            stored = self._table.read_keys(arrived)
-            terms = self._sums().union(self._changes(stored, arrived))
-            return self._table.apply(load_id, arrived, sums=self._total(terms))
+    def _next_sums(self, stored: DataFrame, arrived: DataFrame) -> DataFrame:
+        if not self._table.load_count():
+            return self._total(arrived.select(self._term(1).alias("term")).select("term.*"))
+        return self._total(self._sums().union(self._changes(stored, arrived)))
 
     def _changes(self, stored: DataFrame, arrived: DataFrame) -> DataFrame:
-        """Terms that add each code's winning version to the sums, and take its stored one out."""
-        contenders = stored.withColumn("withdrawn", self._term(-1)).unionByName(
-            arrived, allowMissingColumns=True
-        )
-        winner = F.max_by(self._term(1), F.struct(*versions.VERSION_ORDER))
-        withdrawn = F.first("withdrawn", ignorenulls=True)
-        terms = contenders.groupBy("code").agg(F.array(winner, withdrawn).alias("terms"))
-        return terms.select(F.inline("terms"))
+        """Terms that add each winning version to the sums, and take out the one it replaces."""
+        order = F.struct(*versions.VERSION_ORDER)
+        before = stored.select("code", order.alias("replaced"), self._term(-1).alias("withdrawn"))
+        is_newer = F.col("replaced").isNull() | (order > F.col("replaced"))
+        winners = arrived.join(before, "code", "left").where(is_newer)
+        return winners.select(F.inline(F.array(self._term(1), "withdrawn")))
 
     def _term(self, sign: int) -> Column:
         values = (f"cast({sign} * {name} AS {self.EXACT}) AS {name}" for name in NUTRIENTS.names)

@@ -6,31 +6,34 @@ from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from urllib.parse import quote, unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from larder.functions import names
 from larder.sources import filesystem
-from larder.sources.tables import only_keys, small_table
+from larder.sources.buckets import Buckets
+from larder.sources.tables import MAX_PUSHED_KEYS, only_keys, small_table
 
 Transform = Callable[[DataFrame], DataFrame]
+Companion = DataFrame | Callable[[DataFrame, DataFrame], DataFrame]
 
 # A part is merged with the newer ones only once these have grown to this share of its size.
 REWRITE_AT_SHARE = 0.25
 
 COMMITS_PER_FOLDER = 1000
 
-# Keys are hashed to this many slots, which bounds the broadcast of those that have changed.
-KEY_SLOTS = 1 << 23
-
 
 @dataclass(frozen=True)
 class Commit:
-    """A load, and the ``parts`` that make up the table with it: older versions, then its own."""
+    """A load, and the ``parts`` that make up the table with it: older versions, then its own.
+
+    All of them have so many ``buckets``, or none.
+    """
 
     parts: tuple[int, ...]
     load_id: str
+    buckets: int = 0
 
     @property
     def version(self) -> int:
@@ -39,12 +42,14 @@ class Commit:
     @property
     def marker(self) -> str:
         older = "-".join(map(str, self.parts[:-1]))
-        return f"{self.version:010d}.{older}.{quote(self.load_id, safe='')}"
+        return f"{self.version:010d}x{self.buckets}.{older}.{quote(self.load_id, safe='')}"
 
     @classmethod
     def from_marker(cls, marker: str) -> Commit:
-        version, older, load_id = marker.split(".", 2)
-        return cls((*map(int, filter(None, older.split("-"))), int(version)), unquote(load_id))
+        head, older, load_id = marker.split(".", 2)
+        version, _, buckets = head.partition("x")
+        parts = (*map(int, filter(None, older.split("-"))), int(version))
+        return cls(parts, unquote(load_id), int(buckets or 0))
 
 
 class LoadedTable:
@@ -58,6 +63,9 @@ class LoadedTable:
     ``merge`` reduces the rows of each ``key`` and must give the same result however its input is
     grouped and ordered; without it the table is append-only. A load costs only its own size, until
     ``max_increments`` parts are pending and the next one takes in the newest, small ones.
+
+    The parts of a table with a key are bucketed alike, so they merge without a shuffle. The number
+    of ``buckets``, by default that of shuffle partitions, is set whenever the table is written whole.
     """
 
     def __init__(
@@ -68,6 +76,7 @@ class LoadedTable:
         merge: Transform | None = None,
         key: str | None = None,
         max_increments: int = 8,
+        buckets: int | None = None,
     ):
         if (merge is None) != (key is None):
             raise ValueError("merge and key go together")
@@ -77,6 +86,7 @@ class LoadedTable:
         self.merge = merge
         self.key = key
         self.max_increments = max_increments
+        self.buckets = (buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))) if key else 0
 
     def load_count(self) -> int:
         last = self._last_commit()
@@ -87,33 +97,24 @@ class LoadedTable:
         return self._is_applied(load_id, self._last_commit())
 
     def read(self) -> DataFrame:
-        """The current rows. Of the oldest part, only the keys that later ones may have changed
-        are merged; all its other rows are read as they lie, without a shuffle."""
-        parts = self._parts()
-        if not self.merge or len(parts) < 2:
-            return self._scan(parts)
-        slot = F.pmod(F.xxhash64(names.column(self.key)), F.lit(KEY_SLOTS))
-        snapshot, changes = self._scan(parts[:1]), self._scan(parts[1:])
-        changed = F.broadcast(changes.select(slot.alias("_slot")).distinct())
-        touched, untouched = (
-            snapshot.join(changed, slot == F.col("_slot"), how) for how in ("semi", "anti")
-        )
-        return untouched.unionByName(self.merge(touched.unionByName(changes)))
+        """The current rows. Every part is scanned once and none is shuffled."""
+        return self._current(self._last_commit())
 
     def read_keys(self, keys: DataFrame) -> DataFrame:
         """The current rows of the keys in ``keys``. A few keys skip most of the table."""
-        parts = self._parts()
-        rows = only_keys(self._scan(parts), keys, self.key)
-        return self.merge(rows) if len(parts) > 1 else rows
+        return self._matching(self._last_commit(), keys)
 
     def read_companion(self, name: str, schema: str) -> DataFrame:
         """The table that was committed under this name with the latest load."""
-        return self._scan(self._parts()[-1:], name, schema)
+        if not (parts := self._parts()):
+            return small_table(self.spark, [], schema)
+        return self.spark.read.schema(schema).parquet(filesystem.join(self._folder(parts[-1]), name))
 
-    def apply(self, load_id: str, rows: DataFrame, **companions: DataFrame) -> bool:
+    def apply(self, load_id: str, rows: DataFrame, **companions: Companion) -> bool:
         """Add a load, unless it is applied already. Returns whether anything was written.
 
-        ``companions`` are further tables that become visible together with the load.
+        ``companions`` are further tables that become visible together with the load. One may be a
+        function of the rows that the written keys had before, and of the written rows.
         """
         last = self._last_commit()
         if self._is_applied(load_id, last):
@@ -123,10 +124,10 @@ class LoadedTable:
         rows = self._conform(rows)
         if absorbed := parts[len(kept) :]:
             rows = rows.unionByName(self._scan(absorbed))
-        self._commit(last, kept, load_id, self.merge(rows) if self.merge else rows, companions)
+        self._commit(last, kept, load_id, rows, companions)
         return True
 
-    def replace(self, load_id: str, rows: DataFrame, **companions: DataFrame) -> bool:
+    def replace(self, load_id: str, rows: DataFrame, **companions: Companion) -> bool:
         """Make ``rows`` the whole table, unless this load is applied already."""
         last = self._last_commit()
         if self._is_applied(load_id, last):
@@ -171,11 +172,27 @@ class LoadedTable:
     def _folder(self, version: int) -> str:
         return filesystem.join(self.path, "data", f"{version:010d}")
 
-    def _scan(self, parts: Sequence[int], name: str = "rows", schema: str = "") -> DataFrame:
-        if not parts:
-            return small_table(self.spark, [], schema or self.schema)
-        folders = [filesystem.join(self._folder(part), name) for part in parts]
-        return self.spark.read.schema(schema or self.schema).parquet(*folders)
+    def _scan(self, parts: Sequence[int], buckets: int = 0) -> DataFrame:
+        versions = ",".join(f"{part:010d}" for part in parts)
+        folders = filesystem.join(self.path, "data", f"{{{versions}}}", "rows")
+        if buckets:
+            return Buckets(self.key, buckets).read(self.spark, folders, self.schema)
+        return self.spark.read.schema(self.schema).parquet(folders)
+
+    def _current(self, last: Commit | None, choose: Transform = lambda rows: rows) -> DataFrame:
+        if last is None:
+            return small_table(self.spark, [], self.schema)
+        rows = choose(self._scan(last.parts, last.buckets))
+        return self.merge(rows) if self.merge and len(last.parts) > 1 else rows
+
+    def _matching(self, last: Commit | None, keys: DataFrame, many: bool = False) -> DataFrame:
+        """Keys that are too ``many`` for a filter go to their buckets, and the table stays put."""
+        keys = keys.select(names.column(self.key))
+        if last and last.buckets:
+            keys = Buckets(self.key, last.buckets).align(keys)
+        if many:
+            return self._current(last, lambda rows: rows.join(keys, self.key, "semi"))
+        return self._current(last, lambda rows: only_keys(rows, keys, self.key))
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         fields = StructType.fromDDL(self.schema)
@@ -188,19 +205,23 @@ class LoadedTable:
         kept: tuple[int, ...],
         load_id: str,
         rows: DataFrame,
-        companions: dict[str, DataFrame],
+        companions: dict[str, Companion],
     ) -> None:
         """The marker is the commit. The load before it gets its receipt first, so none is lost."""
-        commit = Commit((*kept, last.version + 1 if last else 0), load_id)
-        folder = self._folder(commit.version)
-        writer = rows.write
-        if self.key and not kept:
-            # The oldest part is the large one. Laid out by key, a look-up skips most of it.
-            writer = rows.sortWithinPartitions(self.key).write
-            writer = writer.option(f"parquet.bloom.filter.enabled#{self.key}", True)
-            writer = writer.option("parquet.bloom.filter.adaptive.enabled", True)
-        writer.parquet(filesystem.join(folder, "rows"), mode="overwrite")
+        version = last.version + 1 if last else 0
+        commit = Commit((*kept, version), load_id, last.buckets if kept else self.buckets)
+        folder, written = self._folder(version), Observation()
+        rows = (self.merge(rows) if self.merge else rows).observe(written, F.count("*").alias("n"))
+        if commit.buckets:
+            # The oldest part is the large one, and its Bloom filters let a look-up skip most of it.
+            layout = Buckets(self.key, commit.buckets)
+            layout.write(rows, filesystem.join(folder, "rows"), bloom_filter=not kept)
+        else:
+            rows.write.parquet(filesystem.join(folder, "rows"), mode="overwrite")
         for name, table in companions.items():
+            if callable(table):
+                part, count = self._scan([version], commit.buckets), written.get.get("n", 0)
+                table = table(self._matching(last, part, count > MAX_PUSHED_KEYS), part)
             table.write.parquet(filesystem.join(folder, name), mode="overwrite")
         if last and not filesystem.exists(self.spark, self._receipt(last.load_id)):
             filesystem.create_marker(self.spark, self._receipt(last.load_id))

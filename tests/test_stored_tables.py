@@ -1,6 +1,5 @@
 """Tables that are built load by load take each load once, in any order, and survive stops."""
 
-import re
 from dataclasses import replace
 from datetime import date, timedelta
 from types import SimpleNamespace
@@ -54,19 +53,79 @@ def test_a_load_that_fails_leaves_the_table_as_it_was(spark, tmp_path):
     assert sorted(table.read().collect()) == [(0, 2), (1, 1)]
 
 
-def test_reading_with_pending_loads_shuffles_only_the_changed_keys(spark, tmp_path, configure):
-    configure("spark.sql.adaptive.enabled", "false")
+def plan_of(rows):
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
+@pytest.mark.parametrize("changed", [2, 9_000_000])
+def test_pending_loads_are_merged_in_one_scan_without_a_shuffle(spark, tmp_path, changed):
     table = LoadedTable(spark, tmp_path, COUNTS, add_up, "id")
+    table.apply("snapshot", ones(spark, 5000))
+    table.apply("changes", ones(spark, changed).union(small_table(spark, [(None, 1)], COUNTS)))
+    plan = plan_of(table.read())
+    assert plan.count("FileScan") == 1 and "Exchange" not in plan
+    counts = table.read().groupBy("n").count().orderBy("n").collect()
+    assert counts == [(1, abs(changed - 5000) + 1), (2, min(changed, 5000))]
+
+
+def test_look_ups_leave_the_table_where_it_lies(spark, tmp_path, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    table = LoadedTable(spark, tmp_path, COUNTS, add_up, "id", buckets=5)
     table.apply("large", ones(spark, 5000))
-    table.apply("small", ones(spark, 2).union(small_table(spark, [(None, 1)], COUNTS)))
-    plan = table.read()._jdf.queryExecution().executedPlan().toString()
-    assert re.match(
-        r"Union\n:- \S+ BroadcastHashJoin .*LeftAnti.*\n.*ColumnarToRow\n.*FileScan", plan
-    )
-    assert table.read().groupBy("n").count().orderBy("n").collect() == [(1, 4999), (2, 2)]
-    looked_up = table.read_keys(ones(spark, 3))
-    assert "PushedFilters: [In(id" in looked_up._jdf.queryExecution().executedPlan().toString()
-    assert sorted(looked_up.collect()) == [(0, 2), (1, 2), (2, 1)]
+    table.apply("small", ones(spark, 2))
+    few, many = table.read_keys(ones(spark, 3)), table.read_keys(ones(spark, 3000))
+    assert "PushedFilters: [In(id" in plan_of(few) and "5 out of 5" not in plan_of(few)
+    assert sorted(few.collect()) == [(0, 2), (1, 2), (2, 1)]
+    above, _, beside = plan_of(many).partition("FileScan")
+    assert "Exchange" not in above and "FileScan" not in beside
+    assert many.agg(F.count("*"), F.sum("n")).first() == (3000, 3002)
+
+
+def test_a_table_keeps_its_buckets_until_it_is_written_whole(spark, tmp_path):
+    def bucket_files(table):
+        return len(table.read().inputFiles())
+
+    folder = tmp_path / "it's 100% odd"
+    LoadedTable(spark, folder, COUNTS, add_up, "id", buckets=3).apply("a", ones(spark, 100))
+    table = LoadedTable(spark, folder, COUNTS, add_up, "id", buckets=5)
+    table.apply("b", ones(spark, 100))
+    assert bucket_files(table) == 2 * 3 and table.read().where("n = 2").count() == 100
+    table.replace("c", table.read())
+    assert bucket_files(table) == 5 and table.read().where("n = 2").count() == 100
+
+
+def test_a_table_without_buckets_stays_readable(spark, tmp_path):
+    ones(spark, 10).write.parquet(str(tmp_path / "data" / "0000000000" / "rows"))
+    filesystem.create_marker(spark, tmp_path / "commits" / "0000000" / "0000000000..old")
+    table = LoadedTable(spark, tmp_path, COUNTS, add_up, "id")
+    assert table.apply("new", ones(spark, 4)) and not table.apply("old", ones(spark, 10))
+    assert table.read().groupBy("n").count().orderBy("n").collect() == [(1, 6), (2, 4)]
+
+
+def test_a_large_load_of_edits_shuffles_only_itself(spark, awkward, tmp_path, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+
+    def many(rows, count, id_column):
+        numbered = rows.withColumn(id_column, F.explode(F.sequence(F.lit(1), F.lit(count))))
+        return numbered.withColumn("code", F.col(id_column).cast("string"))
+
+    summary = ClusterSummary(spark, tmp_path, inputs.current_model(spark, awkward))
+    export = made_up.frame(spark, "food_products", made_up.products(FOODS[:1]))
+    summary.add_export(many(export, 100_000, "row_id"))
+    edit = made_up.frame(spark, "product_updates", [update(1, "", 1, FOODS[0], deleted=True)])
+    with support.measured(spark) as work:
+        summary.add_updates("edits", many(edit, 5000, "update_id"))
+    assert work["shuffleWriteRecords"] < 1.1 * 5000
+    assert [row.cluster_count for row in summary.read().collect()] == [95_000]
+
+
+def test_the_summary_is_right_across_compactions(spark, awkward, tmp_path):
+    summary = ClusterSummary(spark, tmp_path, inputs.current_model(spark, awkward))
+    summary._table.max_increments = 1
+    summary.add_export(inputs.raw_products(spark, awkward))
+    for load_id, load in monthly_loads(inputs.updates(spark, awkward)):
+        summary.add_updates(load_id, load)
+    support.assert_matches_sql(summary.read(), awkward, catalog_sql.CURRENT_CLUSTER_SUMMARY)
 
 
 def test_an_append_only_table_stays_a_few_folders(spark, tmp_path, monkeypatch):

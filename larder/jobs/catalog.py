@@ -100,7 +100,7 @@ class ClusterSummary:
         order = F.struct(*versions.VERSION_ORDER)
         before = stored.select("code", order.alias("replaced"), self._term(-1).alias("withdrawn"))
         is_newer = F.col("replaced").isNull() | (order > F.col("replaced"))
-        winners = arrived.join(before, "code", "left").where(is_newer)
+        winners = arrived.join(before.hint("merge"), "code", "left").where(is_newer)
         return winners.select(F.inline(F.array(self._term(1), "withdrawn")))
 
     def _term(self, sign: int) -> Column:

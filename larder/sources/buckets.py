@@ -15,6 +15,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from larder.functions.names import column, quote
 from larder.sources import filesystem
+from larder.sources.settings import overridden
+
+BUCKET_BYTES = 32 << 20
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
+
+def buckets_for(rows: DataFrame) -> int:
+    """How many buckets suit Spark's estimate of a size: at most one per shuffle partition.
+
+    There are two at least, because Spark would shuffle rows anew to put them in a single one.
+    """
+    size = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return min(size // BUCKET_BYTES + 2, int(rows.sparkSession.conf.get(SHUFFLE_PARTITIONS)))
 
 
 @dataclass(frozen=True)
@@ -29,12 +42,15 @@ class Buckets:
         return rows.repartition(self.count, column(self.key))
 
     def write(self, rows: DataFrame, path: str, bloom_filter: bool = False) -> None:
-        """Write one sorted file per bucket in place of any earlier ones."""
+        """Write one sorted file per bucket in place of any earlier ones.
+
+        Where the rows were grouped by the key, that shuffle also deals them to their buckets.
+        """
         spark = rows.sparkSession
         writer = self.align(rows).write.bucketBy(self.count, self.key).sortBy(self.key)
         writer = writer.option(f"parquet.bloom.filter.enabled#{self.key}", bloom_filter)
         writer = writer.option("parquet.bloom.filter.adaptive.enabled", True)
-        with _table_name(spark) as name:
+        with _table_name(spark) as name, overridden(spark, {SHUFFLE_PARTITIONS: self.count}):
             writer.saveAsTable(name, "parquet", "overwrite", path=filesystem.qualify(spark, path))
 
     def read(self, spark: SparkSession, pattern: str, schema: str) -> DataFrame:

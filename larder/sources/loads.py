@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from larder.functions import names
 from larder.sources import filesystem
-from larder.sources.buckets import Buckets
+from larder.sources.buckets import Buckets, buckets_for
 from larder.sources.tables import MAX_PUSHED_KEYS, only_keys, small_table
 
 Transform = Callable[[DataFrame], DataFrame]
@@ -64,8 +64,9 @@ class LoadedTable:
     grouped and ordered; without it the table is append-only. A load costs only its own size, until
     ``max_increments`` parts are pending and the next one takes in the newest, small ones.
 
-    The parts of a table with a key are bucketed alike, so they merge without a shuffle. The number
-    of ``buckets``, by default that of shuffle partitions, is set whenever the table is written whole.
+    The parts of a keyed table are bucketed alike, so they merge without a shuffle. Unless given,
+    the number of ``buckets`` follows the table's size whenever it is written whole. A load that
+    alone needs over twice as many takes in all older parts, so no bucket outgrows its task.
     """
 
     def __init__(
@@ -86,7 +87,7 @@ class LoadedTable:
         self.merge = merge
         self.key = key
         self.max_increments = max_increments
-        self.buckets = (buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))) if key else 0
+        self.buckets = buckets
 
     def load_count(self) -> int:
         last = self._last_commit()
@@ -108,7 +109,8 @@ class LoadedTable:
         """The table that was committed under this name with the latest load."""
         if not (parts := self._parts()):
             return small_table(self.spark, [], schema)
-        return self.spark.read.schema(schema).parquet(filesystem.join(self._folder(parts[-1]), name))
+        folder = filesystem.join(self._folder(parts[-1]), name)
+        return self.spark.read.schema(schema).parquet(folder)
 
     def apply(self, load_id: str, rows: DataFrame, **companions: Companion) -> bool:
         """Add a load, unless it is applied already. Returns whether anything was written.
@@ -120,8 +122,9 @@ class LoadedTable:
         if self._is_applied(load_id, last):
             return False
         parts = last.parts if last else ()
-        kept = self._parts_to_keep(parts)
         rows = self._conform(rows)
+        outgrown = last and 0 < 2 * last.buckets < self._buckets_for(rows)
+        kept = () if outgrown else self._parts_to_keep(parts)
         if absorbed := parts[len(kept) :]:
             rows = rows.unionByName(self._scan(absorbed))
         self._commit(last, kept, load_id, rows, companions)
@@ -150,6 +153,9 @@ class LoadedTable:
             kept -= 1
         return parts[:kept]
 
+    def _buckets_for(self, rows: DataFrame) -> int:
+        return (self.buckets or buckets_for(rows)) if self.key else 0
+
     def _parts(self) -> tuple[int, ...]:
         last = self._last_commit()
         return last.parts if last else ()
@@ -191,6 +197,7 @@ class LoadedTable:
         if last and last.buckets:
             keys = Buckets(self.key, last.buckets).align(keys)
         if many:
+            keys = keys.hint("shuffle_hash")
             return self._current(last, lambda rows: rows.join(keys, self.key, "semi"))
         return self._current(last, lambda rows: only_keys(rows, keys, self.key))
 
@@ -209,7 +216,8 @@ class LoadedTable:
     ) -> None:
         """The marker is the commit. The load before it gets its receipt first, so none is lost."""
         version = last.version + 1 if last else 0
-        commit = Commit((*kept, version), load_id, last.buckets if kept else self.buckets)
+        buckets = last.buckets if kept else self._buckets_for(rows)
+        commit = Commit((*kept, version), load_id, buckets)
         folder, written = self._folder(version), Observation()
         rows = (self.merge(rows) if self.merge else rows).observe(written, F.count("*").alias("n"))
         if commit.buckets:

@@ -13,7 +13,7 @@ from larder.jobs.catalog import ClusterSummary, ProductCatalog
 from larder.jobs.refresh import ModelRefresh, RefreshPolicy
 from larder.jobs.word_count import WordCountTable
 from larder.plans import catalog, catalog_sql, inputs, inputs_sql
-from larder.sources import filesystem, loads, scratch
+from larder.sources import buckets, filesystem, loads, scratch
 from larder.sources.loads import LoadedTable, monthly_loads
 from larder.sources.tables import small_table
 from tests import made_up, support
@@ -59,7 +59,7 @@ def plan_of(rows):
 
 @pytest.mark.parametrize("changed", [2, 9_000_000])
 def test_pending_loads_are_merged_in_one_scan_without_a_shuffle(spark, tmp_path, changed):
-    table = LoadedTable(spark, tmp_path, COUNTS, add_up, "id")
+    table = LoadedTable(spark, tmp_path, COUNTS, add_up, "id", buckets=8)
     table.apply("snapshot", ones(spark, 5000))
     table.apply("changes", ones(spark, changed).union(small_table(spark, [(None, 1)], COUNTS)))
     plan = plan_of(table.read())
@@ -94,6 +94,16 @@ def test_a_table_keeps_its_buckets_until_it_is_written_whole(spark, tmp_path):
     assert bucket_files(table) == 5 and table.read().where("n = 2").count() == 100
 
 
+def test_buckets_follow_the_size_of_the_table(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(buckets, "BUCKET_BYTES", 100_000)
+    table, files = LoadedTable(spark, tmp_path, COUNTS, add_up, "id"), []
+    for number, count in enumerate([100, 40_000, 100]):
+        table.apply(str(number), ones(spark, count))
+        files.append(len(table.read().inputFiles()))
+    assert files[0] == 2 and files[1] > 4 and files[2] == 2 * files[1]
+    assert table.read().where("n = 3").count() == 100
+
+
 def test_a_table_without_buckets_stays_readable(spark, tmp_path):
     ones(spark, 10).write.parquet(str(tmp_path / "data" / "0000000000" / "rows"))
     filesystem.create_marker(spark, tmp_path / "commits" / "0000000" / "0000000000..old")

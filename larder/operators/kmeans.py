@@ -10,8 +10,10 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow as pa
+from pyspark import inheritable_thread_target
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import ClusteringEvaluator
@@ -85,14 +87,19 @@ def fit_pipeline(
     def fit(changes: dict) -> PipelineModel:
         return PipelineModel([*scaling.stages, kmeans.fit(scaled, changes)])
 
-    fitted = fit({})
+    # The search needs nothing from the fit, and runs in the pauses between its iterations.
+    with ThreadPoolExecutor(1) as beside:
+        search = inheritable_thread_target(training.sparkSession)(_rival_cost)
+        width = len(scaling.stages[-1].mean)
+        rivalry = beside.submit(search, scaled, k, width, seed) if max_restarts else None
+        fitted = fit({})
     # Among many copies, two steps of k-means|| may find fewer than k of the distinct points.
     if occupied_clusters(fitted) < k and _cost(fitted) > NO_COST:
         fitted = fit({kmeans.initSteps: 2 * k})
     if not max_restarts or _cost(fitted) <= NO_COST:
         return fitted
 
-    rival = _rival_cost(scaled, fitted, seed)
+    rival = rivalry.result()
     for restart in range(1, max_restarts + 1):
         if _cost(fitted) <= POOR_COST_RATIO * rival + NO_COST:
             break
@@ -108,16 +115,14 @@ def _cost(fitted: PipelineModel) -> float:
     return fitted.stages[-1].summary.trainingCost
 
 
-def _rival_cost(scaled: DataFrame, fitted: PipelineModel, seed: int) -> float:
+def _rival_cost(scaled: DataFrame, k: int, width: int, seed: int) -> float:
     """The cost, over all rows, of the best centres that a search finds on a weighted sample."""
-    model = fitted.stages[-1]
-    k, width = model.getK(), len(model.clusterCenters()[0])
     size = SAMPLE_ROWS + SAMPLE_ROWS_PER_CENTRE * k
 
     # Standardized rows have their mean at the origin, and a mean squared length of their width.
     points = scaled.select(vector_to_array(F.col(SCALED_VECTOR)).alias("point"))
     remoteness = F.aggregate("point", F.lit(0.0), lambda total, x: total + x * x) / width
-    chance = draw_chance(size, F.lit(sum(model.summary.clusterSizes)), remoteness)
+    chance = draw_chance(size, F.lit(scaled.count()), remoteness)
     sample = points.withColumn("chance", chance).where(F.rand(seed) < F.col("chance")).toArrow()
     drawn, weights = to_matrix(sample["point"], width), 1 / sample["chance"].to_numpy()
     centres = search_centres(drawn, weights, k, seed, SEARCH_ATTEMPTS, MAX_ITERATIONS)

@@ -77,7 +77,8 @@ def nearest_neighbours(
 
 
 def _search_cells(residents: DataFrame, width: int, count: int) -> DataFrame:
-    sample = _draw_sample(residents)
+    total = residents.count()
+    sample = _draw_sample(residents, total)
     cells = KDTree(to_matrix(sample["point"], width), SAMPLE_ROWS_PER_CELL)
     guides = sample.take(np.arange(0, len(sample), len(sample) // GUIDE_ROWS + 1))
 
@@ -111,7 +112,7 @@ def _search_cells(residents: DataFrame, width: int, count: int) -> DataFrame:
 
     # A full cell has several rooms, each of which is visited like a cell of its own.
     located = residents.withColumn("cell", home_cell("point"))
-    rooms = _parts_of_crowded_cells(located)
+    rooms = _parts_of_crowded_cells(located, total)
     housed = located.withColumn("room", F.pmod(F.xxhash64("id"), rooms).cast("int"))
     schema = f"{_HOUSED}, {_FOUND}, reach double, visits array<int>"
     home = materialize(_by_task(housed, cells, "room").applyInArrow(search_home, schema))
@@ -126,7 +127,8 @@ def _search_cells(residents: DataFrame, width: int, count: int) -> DataFrame:
     visitors = visits.withColumn("room", F.explode(F.sequence(F.lit(0), rooms - 1))).where(
         F.struct("cell", "room") != F.col("home")
     )
-    shifts = _parts_of_crowded_cells(visits.where(F.expr("cell != home.cell") | (rooms > 1)))
+    abroad = visits.where(F.expr("cell != home.cell") | (rooms > 1))
+    shifts = _parts_of_crowded_cells(abroad, total)
     visitors = visitors.withColumn("shift", F.pmod(F.xxhash64("id", F.lit(1)), shifts).cast("int"))
     hosts = home.select(*(F.col(name).alias(name) for name in ("id", "point", "cell", "room")))
     hosts = hosts.withColumn("shift", F.explode(F.sequence(F.lit(0), shifts - 1)))
@@ -143,17 +145,17 @@ def _search_cells(residents: DataFrame, width: int, count: int) -> DataFrame:
     return top_per_group(candidates, ["id"], ["squared", "neighbour"], count)
 
 
-def _draw_sample(residents: DataFrame) -> pa.Table:
-    total = residents.count()
+def _draw_sample(residents: DataFrame, total: int) -> pa.Table:
     per_core = total / residents.sparkSession.sparkContext.defaultParallelism
     cell_rows = min(max(per_core, MIN_CELL_ROWS), MAX_CELL_ROWS)
     fraction = min(SAMPLE_ROWS_PER_CELL / cell_rows, MAX_SAMPLE_ROWS / max(total, 1), 1.0)
     return residents.sample(fraction=fraction, seed=DEFAULT_SEED).toArrow()
 
 
-def _parts_of_crowded_cells(rows: DataFrame) -> Column:
+def _parts_of_crowded_cells(rows: DataFrame, most_per_cell: int) -> Column:
     """Into how many parts a row's ``cell`` must be cut. The tree bounds the number of cells."""
-    counts = rows.groupBy("cell").count().where(F.col("count") > MAX_TASK_ROWS).collect()
+    crowded = rows.groupBy("cell").count().where(F.col("count") > MAX_TASK_ROWS)
+    counts = crowded.collect() if most_per_cell > MAX_TASK_ROWS else []
     if not counts:
         return F.lit(1)
     parts = np.ones(max(cell for cell, _ in counts) + 1, np.int32)

@@ -9,7 +9,7 @@ from larder.jobs.word_count import write_vocabulary
 from larder.operators import word_sketches, words
 from larder.plans.inputs import text_lines
 from larder.sources.scratch import scratch_path
-from larder.sources.tables import read_table
+from larder.sources.tables import read_table, spread
 
 
 def lowercase(spark: SparkSession, tables: str) -> DataFrame:
@@ -55,13 +55,13 @@ def word_frequencies(spark: SparkSession, tables: str) -> DataFrame:
 
 def top_words_per_source(spark: SparkSession, tables: str) -> DataFrame:
     """Each feed's 20 most frequent words, with their share of the feed."""
-    counts = words.count_words(text_lines(spark, tables), by=["source"])
+    counts = words.count_words(spread(text_lines(spark, tables)), by=["source"])
     return words.top_word_shares(counts, ["source"])
 
 
 def document_word_frequencies(spark: SparkSession, tables: str) -> DataFrame:
     """Per language, each word's occurrences and the number of documents that use it."""
-    documents = read_table(spark, tables, "documents")
+    documents = spread(read_table(spark, tables, "documents"))
     return words.count_words_and_documents(documents, "text", ["lang"])
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -15,12 +16,28 @@ from larder.sources import filesystem
 # Up to this many keys are handed to the Parquet reader as a filter.
 MAX_PUSHED_KEYS = 1000
 
+# The sizes of input that is worth sharing among the cores, but may be a single row group.
+SPREAD_BYTES = range(1 << 20, 256 << 20)
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The table ``<folder>/<name>.parquet``, which may be one file or a folder of them."""
     return spark.read.parquet(filesystem.join(folder, f"{name}.parquet"))
 
 
+def spread(rows: DataFrame) -> DataFrame:
+    """Ahead of heavy work per row, share a modest scan among the cores that it would leave idle.
+
+    Parquet splits only between row groups. Large inputs split by themselves and are not shuffled.
+    """
+    spark, files = rows.sparkSession, rows._jdf.inputFiles()
+    cores = spark.sparkContext.defaultParallelism
+    if 2 * len(files) > cores:
+        return rows
+    size = sum(filesystem.size_in_bytes(spark, unquote(file)) for file in files)
+    return rows.repartition(cores) if size in SPREAD_BYTES else rows
+
+
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Store rows as Parquet in place of any earlier table, and return the stored table."""
     rows.write.parquet(str(path), mode="overwrite")

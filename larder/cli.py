@@ -65,7 +65,7 @@ def _parser() -> argparse.ArgumentParser:
     count.set_defaults(job=run_word_count)
     count.add_argument("--top", type=int, default=TOP_WORDS, help="how many words to show")
 
-    inspect = jobs.add_parser("inspect", parents=[shared], help="check the headers of product files")
+    inspect = jobs.add_parser("inspect", parents=[shared], help="check product files' headers")
     inspect.set_defaults(job=_inspect)
     inspect.add_argument("--top", type=int, default=20, help="how many to show, faulty ones first")
 

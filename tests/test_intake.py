@@ -19,7 +19,8 @@ BACKWARD = [*NUTRIENTS.columns, "note"][::-1]
 
 
 def product_file(backward=False, copies=1, note="", sep="\t"):
-    rows = [[f"food {n}", "", *food, note][:: -1 if backward else 1] for n, food in enumerate(FOODS)]
+    step = -1 if backward else 1
+    rows = [[f"food {n}", "", *food, note][::step] for n, food in enumerate(FOODS)]
     lines = [BACKWARD if backward else FORWARD, *rows * copies]
     return "".join(sep.join(map(str, line)) + "\n" for line in lines)
 

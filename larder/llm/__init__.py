@@ -4,6 +4,7 @@ They take a table of documents with an integer ``doc_id`` and a ``text``. Unless
 otherwise, each follows these rules:
 
 * A null text is an empty text.
+* A text of any length is read whole, by one task, in memory that is a multiple of its size.
 * A null ``doc_id`` counts as the largest id, and is still null in the result.
 * Rows that repeat both id and text are one document, and each of them gets its result.
 * Other columns pass through, unless a result column of the same name replaces them.

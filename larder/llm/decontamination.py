@@ -90,7 +90,8 @@ def unsearched_items(benchmark: DataFrame, min_item_words: int = MIN_ITEM_WORDS)
     def count(texts: list[bytes], _) -> dict:
         return {"n_words": np.diff(_words(texts).bounds)}
 
-    items = corpus.map_texts(benchmark.select("item_id", "text"), count, "n_words long", ["item_id"])
+    items = benchmark.select("item_id", "text")
+    items = corpus.map_texts(items, count, "n_words long", keep=["item_id"])
     return items.where(F.col("n_words") < max(min_item_words, 1))
 
 
@@ -124,7 +125,7 @@ def _overlaps(
     for length in range(max(min_item_words, 1), window):
         masks += spaced_masks(length, min(max_substitutions * length // window, max(length - 2, 0)))
     if skipped := unsearched_items(benchmark, min(min_item_words, window)).count():
-        log.warning("%d benchmark items are too short to be searched; see unsearched_items", skipped)
+        log.warning("%d benchmark items are too short to search; see unsearched_items", skipped)
     tests = store(_test_seeds(benchmark, masks, window), "test-seeds")
     sizes = dict(tests.groupBy(F.size("test_words")).count().collect())
     bloom = docs.sparkSession.sparkContext.broadcast(_bloom_filter(tests, sum(sizes.values())))

@@ -84,7 +84,7 @@ class Order:
 
 
 def ring_orders(count: int, max_distance: int) -> list[Order]:
-    """So many orders, of which at least one admits any difference of up to ``max_distance`` bits."""
+    """So many orders, of which at least one admits any difference within ``max_distance``."""
     edges = [64 * block // count for block in range(count + 1)]
     blocks = [(1 << 64 - start) - (1 << 64 - end) for start, end in zip(edges, edges[1:])] * 2
 
@@ -162,7 +162,8 @@ def _cut_pages(codes: DataFrame, orders: list[Order], page_size: int) -> DataFra
         for rows in gather(batches, 4 * page_size):
             numbers, firsts = np.unique(rows["order"].to_numpy(), return_index=True)
             for number, run in zip(numbers, np.split(rows["code"].to_numpy(), firsts[1:])):
-                yield from ((number, page) for page in np.array_split(run, -(-len(run) // page_size)))
+                for page in np.array_split(run, -(-len(run) // page_size)):
+                    yield number, page
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for number, (order, page) in enumerate(pages(batches)):

@@ -158,7 +158,7 @@ _CREATIVE_COMMONS = [
 
 
 def known_texts() -> Iterator[tuple[str, str, str]]:
-    """Rows of (licence id, terms, text): the wording above under its usual titles, and the names."""
+    """Rows of (licence id, terms, text): the wording above under its titles, and the names."""
     yield "LicenseRef-All-Rights-Reserved", RESERVED, ALL_RIGHTS_RESERVED
     for license_id, terms, names in _licenses():
         names = [license_id, f"{license_id} License", *names]

@@ -95,7 +95,7 @@ def scan_licenses(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:
     A licence is found where the entire text equals a ``known`` one (``license``, ``terms``,
     ``text``), by default one of the ``builtin_digests``. Failing that, entire paragraphs and lines
     are looked up, which finds the notices in other texts. Case, wrapping, punctuation, list
-    markers, copyright statements, holders' names, the ``SPELLINGS`` and the wording of a ``LEAD_IN``
+    markers, copyright statements, holders' names, the ``SPELLINGS`` and the choice of ``LEAD_IN``
     do not count. Any other change does, so an edited licence is not taken for the original.
 
     ``licenses`` lists all that were found, in order of id. ``license`` is the first by

@@ -49,7 +49,7 @@ def drop_repeated_lines(
     columns pass through, and no rows give no rows. Lines are counted by a 128-bit hash, and a
     unique line passes the fingerprint of a repeated one once in 2^64 probes.
 
-    The driver learns only the name of each shard's file. See ``ArrayFolder`` for how these are read.
+    The driver learns only the name of each shard's file. ``ArrayFolder`` tells how these are read.
     """
     if min_documents < 2:
         raise ValueError("min_documents must be at least 2")

@@ -40,7 +40,7 @@ _WHOLE_PAGE = -1
 
 @dataclass(frozen=True)
 class Template:
-    """The hashes on some pages of a host, on most, and those of the latter that hold little text."""
+    """The hashes on some pages of a host, on most, and those of the latter with little text."""
 
     recurring: frozenset[int] = frozenset()
     sitewide: frozenset[int] = frozenset()
@@ -205,9 +205,10 @@ def _menus(page: Page, template: Template) -> np.ndarray:
 
 def _unframed(page: Page, template: Template, numbers: list[int], anchor: int) -> list[int]:
     """The blocks without the host's frame at their two ends. The ``anchor`` is part of the text."""
-    frames = [e for e in page.elements if e.shape in template.frame and not e.start <= anchor < e.end]
-    has_headline = page.blocks[anchor].owner.tag == "h1"
-    framed = _inside(page, (e for e in frames if e.tag in LAYOUT or has_headline and e.end <= anchor))
+    beside = (e for e in page.elements if not e.start <= anchor < e.end)
+    frames = [element for element in beside if element.shape in template.frame]
+    headline = anchor if page.blocks[anchor].owner.tag == "h1" else 0
+    framed = _inside(page, (e for e in frames if e.tag in LAYOUT or e.end <= headline))
     text = [number for number in numbers if not framed[number]]
     return [number for number in numbers if text[0] <= number <= text[-1]]
 

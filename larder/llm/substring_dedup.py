@@ -40,7 +40,7 @@ def drop_repeated_passages(docs: DataFrame, window: int = 20) -> DataFrame:
     the gaps as (``start``, ``n_words``), counted in words from 0.
 
     A null text comes back empty. Repeated rows are one document and take nothing from each other.
-    Different texts under one id are ordered by their hashes.
+    Different texts under one id are ordered by their hashes. A text of any length is read whole.
     """
     rows = corpus.pack(docs)
     later = _occurrences(rows, window).where(F.col("place") != F.col("first"))

@@ -48,6 +48,7 @@ def write_token_files(
     """Encode every text, append ``end_id`` and store the ids in ascending order of ``doc_id``.
 
     ``plane_bits`` is 8 for byte planes or 1 for bit planes. ``path`` must not hold a store yet.
+    A text of any length is encoded whole, and an empty table gives an empty store.
     A null or empty text is just the end id. Repeated rows are all stored; rows that share an id
     follow the hashes of their texts, and those without one come last. No other column is stored.
     """

@@ -20,7 +20,8 @@ def overlap_words(text, items):
         n = min(len(item), 13)
         for start in range(len(words) - n + 1):
             for other in range(len(item) - n + 1):
-                if sum(a != b for a, b in zip(words[start : start + n], item[other:])) <= 2 * n / 13:
+                pairs = zip(words[start : start + n], item[other:])
+                if sum(a != b for a, b in pairs) <= 2 * n / 13:
                     covered.update(range(start, start + n))
     return len(covered)
 

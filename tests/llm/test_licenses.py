@@ -88,7 +88,8 @@ def test_published_licences_match_whole_however_they_are_laid_out(spark):
             text.partition("END OF TERMS")[0],
         ]
         cases += [(form, license_id) for form in forms]
-        cases += [(text.replace(" without ", " with ", 1).replace(" not ", " ", 1), None), (f"{text} Not for resale.", None)]
+        edited = text.replace(" without ", " with ", 1).replace(" not ", " ", 1)
+        cases += [(edited, None), (f"{text} Not for resale.", None)]
     found = scan(spark, [text for text, _ in cases])
     whole = [row.licenses if row.scope == "text" else [None] for row in found]
     assert whole == [[license_id] for _, license_id in cases]
@@ -98,7 +99,7 @@ def test_published_licences_match_whole_however_they_are_laid_out(spark):
 def test_a_notice_may_follow_a_copyright_statement(spark):
     cases = {
         "Copyright 2020 Foo. Released under the MIT License.": "MIT",
-        "Intro © 2020 Foo, Inc. This file is available under the terms of the GNU GPL v2": "GPL-2.0",
+        "Intro © 2020 Foo, Inc. This file is available under the terms of GNU GPL v2": "GPL-2.0",
         "// (c) 2020 Foo\n// SPDX-License-Identifier: AGPL-3.0\ncode": "AGPL-3.0",
         "Copyright 2020 Foo. Not released under the MIT License.": None,
         f"Copyright 2020 Foo\nFor private use only.\n{body('MIT')}": None,

@@ -76,7 +76,7 @@ def test_the_sample_can_be_rebuilt_from_its_sequences(spark, sample, sample_docu
     sequences = queries.packed_sequences(spark, sample).collect()
     texts = {doc["doc_id"]: doc["text"] for doc in sample_documents.to_pylist()}
     assert unpacked(sequences, queries.END_OF_DOCUMENT) == texts
-    groups = {row.doc_id: row.component_id for row in queries.simhash_groups(spark, sample).collect()}
+    groups = dict(queries.simhash_groups(spark, sample).select("doc_id", "component_id").collect())
     for sequence in sequences:
         assert len({groups[doc_id] for doc_id in sequence.doc_ids}) == len(sequence.pieces)
         assert len(sequence.token_ids) == sequence.n_tokens <= 2048

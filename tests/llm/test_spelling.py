@@ -33,7 +33,8 @@ def near_pairs(words):
 )
 def test_the_trie_finds_every_near_pair_once(prefix, endings):
     words = Words([prefix + ending for ending in endings])
-    found = [sorted((words.words[a], words.words[b])) for a, b in zip(*CountTrie(words).near(words))]
+    pairs = zip(*CountTrie(words).near(words))
+    found = [sorted((words.words[a], words.words[b])) for a, b in pairs]
     assert sorted(found) == [[prefix + a, prefix + b] for a, b in near_pairs(endings)]
 
 
@@ -87,7 +88,8 @@ def test_odd_rows(spark, odd, no_documents):
     rows += [(long, 50), (long[1:], 5)]
     vocabulary = with_clashing_columns(small_table(spark, rows, SCHEMA), "form", "page")
     found = by_id(spelling.group_variants(vocabulary), "word")
-    assert {w: row.root for w, row in found.items()} == {"": "a", "a": "a", long: long, long[1:]: long}
+    roots = {spelled: row.root for spelled, row in found.items()}
+    assert roots == {"": "a", "a": "a", long: long, long[1:]: long}
     assert spelling.count_spellings(spelling.letter_runs(odd)).count() > 1000
     nothing = spelling.count_spellings(spelling.letter_runs(no_documents))
     assert spelling.group_variants(nothing).count() == 0

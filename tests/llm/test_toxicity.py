@@ -66,7 +66,8 @@ def test_scores_match_brute_force(model):
         kernel = [sum(w * other.get(k, 0) for k, w in own.items()) for other in landmarks]
         return np.array(kernel) ** string_kernel.DEGREE @ model.weights
 
-    texts = [[prose(7000, 9), f"{prose(7001, 4)} {word}"] for word in ("gormclod", "fopdodle", "ba")]
+    words = ["gormclod", "fopdodle", "ba"]
+    texts = [[prose(7000, 9), f"{prose(7001, 4)} {word}"] for word in words]
     margins = [max(sum(map(share, s.split())) for s in text) + model.bias for text in texts]
     odds = np.exp(toxicity.SLOPE * np.array(margins)) * 0.7 / 0.3
     scores = model.scores([". ".join(text) for text in texts])

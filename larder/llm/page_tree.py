@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import defaultdict
 from dataclasses import dataclass, field
-from html.parser import HTMLParser
+from html import unescape
+from itertools import batched
 
 import xxhash
 
@@ -49,6 +50,17 @@ PACKAGING = frozenset(
 
 MAX_LINK_SHARE = 0.7
 
+# Comments, declarations, scripts and styles, and last a tag's slash, name and attributes. What is
+# left open runs to the end of the page, so no text is searched twice.
+_MARKUP = re.compile(
+    r"""<(?: !--.*?(?:-->|\Z)
+        | (?:[!?]|/(?![a-z])) [^>]*+ >?
+        | (script|style) (?=[\s>]) [^>]*+ (?<!/) .*? (?:</\1\b[^>]*+>?|\Z)
+        | (/?) ([a-z][^\s/>]*+) ((?: [^>=]++ | =\s*+"[^"]*+" | =\s*+'[^']*+' | = )*+) >? )""",
+    re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
+)
+_ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
+_HUGE_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 _NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _BETWEEN_LINKS = " \t\r\n\xa0|/,-–·•›»"
@@ -92,7 +104,7 @@ class Block:
     digest: int
 
 
-class Page(HTMLParser):
+class Page:
     """``blocks`` are in page order, and ``elements`` lists those with text, children first.
 
     A ``digest`` covers tags and text but no attributes, which differ between the pages of a layout.
@@ -101,37 +113,42 @@ class Page(HTMLParser):
     """
 
     def __init__(self, html: str):
-        super().__init__()
         self.blocks: list[Block] = []
         self.elements: list[Element] = []
         self._element = Element("", "", frozenset(), frozenset(), None, 0, 0)
         self._open: list[tuple[str, Element | None, bool]] = [("", self._element, False)]
-        self._open_tags = Counter()
+        self._open_tags = defaultdict(int)
         self._hiding = self._link_chars = self._own_chars = 0
         self._text: list[str] = []
-        # Marked sections are comments to a browser, but malformed ones make the parser raise.
-        self.feed(html.replace("<![", "<!?["))
-        self.close()
+        lead, *parts = _MARKUP.split(html)
+        self._add_text(lead)
+        for _, slash, tag, attributes, text in batched(parts, 5):
+            if tag and not slash:
+                self._start(tag.lower(), attributes)
+            if slash or tag and attributes[-2:] in ("/", " /", '"/', "'/"):
+                self._end(tag.lower())
+            if text and not self._hiding:
+                self._add_text(text)
         while self._open:
             self._pop()
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+    def _start(self, tag: str, written: str) -> None:
         if tag in VOID:
             if tag in ("br", "hr") and not self._hiding:
                 self._end_block()
             return
-        attributes = dict(attrs)
+        attributes = {key.lower(): a or b or c for key, a, b, c in _ATTRIBUTE.findall(written)}
         names, labels = _names(tag, attributes)
         is_block = tag in BLOCK and not self._hiding
         hidden = (
             tag in INVISIBLE
             or "hidden" in attributes
-            or "style" in attributes and bool(_HIDING_STYLE.search(attributes["style"] or ""))
+            or "style" in attributes and bool(_HIDING_STYLE.search(attributes["style"]))
             or not is_block and not labels.isdisjoint(FURNITURE if "-" in tag else ADVERTS)
         )
         if is_block:
             while self._element.tag == "p" or tag in _ENDED_BY.get(self._element.tag, ()):
-                self.handle_endtag(self._element.tag)
+                self._end(self._element.tag)
             self._end_block()
             parent, css_class = self._element, attributes.get("class") or ""
             path = xxhash.xxh3_64_intdigest(tag.encode(), parent.path)
@@ -141,7 +158,7 @@ class Page(HTMLParser):
         self._hiding += hidden
         self._element.links += tag == "a" and not self._hiding
 
-    def handle_endtag(self, tag: str) -> None:
+    def _end(self, tag: str) -> None:
         """An inline end tag closes no block, so misnested formatting leaves the tree alone."""
         if not self._open_tags[tag]:
             if tag == "p" and not self._hiding:
@@ -150,9 +167,8 @@ class Page(HTMLParser):
         while (tag in BLOCK or not self._open[-1][1]) and self._pop() != tag:
             pass
 
-    def handle_data(self, data: str) -> None:
-        if self._hiding:
-            return
+    def _add_text(self, written: str) -> None:
+        data = unescape(_HUGE_REFERENCE.sub("\ufffd", written)) if "&" in written else written
         self._text.append(data)
         if self._open_tags["a"]:
             self._link_chars += len(data.strip())
@@ -189,11 +205,11 @@ class Page(HTMLParser):
         self._text, self._link_chars, self._own_chars = [], 0, 0
 
 
-def _names(tag: str, attributes: dict[str, str | None]) -> tuple[frozenset[str], frozenset[str]]:
-    """An element's names and labels. The id of a heading or a section is its topic, not its role."""
+def _names(tag: str, attributes: dict[str, str]) -> tuple[frozenset[str], frozenset[str]]:
+    """An element's names and labels. The id of a heading or section is a topic, not a role."""
     names, labels = {tag}, {tag}
     for key in attributes.keys() & ("class", "id", "role"):
-        for name in (attributes[key] or "").split():
+        for name in attributes[key].split():
             parts = set(map(str.lower, _NAME_PARTS.findall(name)))
             if key == "id" and (tag in HEADINGS or tag == "section" and not parts & COMMENTS):
                 continue

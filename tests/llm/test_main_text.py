@@ -38,8 +38,10 @@ LONG = prose(1, 60)
         ("<nav>only a menu</nav>", ""),
         (f"<article class=has-comments><h1>T</h1><p>a</article><div><p>{LONG}", "T\na"),
         (f"<div class=c1><h1>T</h1><p>{LONG}</div><div class=c2><p>{LONG}!</div>", f"T\n{LONG}"),
+        ("<P title='a>b' CLASS=x>1 < 2 <svg/><script src=s />&#" + "9" * 5000, "1 < 2 \ufffd"),
+        ("<p>a" + "<a b='<!-- <script " * 50_000, "a"),
     ],
-    ids=range(14),
+    ids=range(16),
 )
 def test_markup(markup, expected):
     assert article_text(Page(markup)) == expected
@@ -117,7 +119,9 @@ def test_the_sample_without_its_telling_markup_needs_the_template(spark, sample)
     pages = spark.read.parquet(f"{sample}/pages.parquet")
     flat = "regexp_replace(html, '</?article>| class=.ad.', '')"
     unmarked = pages.selectExpr(
-        "page_id", "'//one' AS url", f"regexp_replace({flat}, '(</?)(nav|footer)>', '$1div>') AS html"
+        "page_id",
+        "'//one' AS url",
+        f"regexp_replace({flat}, '(</?)(nav|footer)>', '$1div>') AS html",
     )
     articles = extract_main_text(pages).select("page_id", "text")
 

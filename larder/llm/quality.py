@@ -88,17 +88,19 @@ def assess(
     task. Other columns are ignored, and no rows give no rows.
     """
     doc_id = corpus.original_id("doc").alias("doc_id")
-    verdicts = _verdicts(docs, policy, history)
+    verdicts = _verdicts(_measures(docs), policy, history)
     return verdicts.select(doc_id, *COUNTS, "base_failed", "kept", "reasons")
 
 
 def drop_low_quality(
     docs: DataFrame, policy: Policy = Policy(), history: DataFrame | None = None
 ) -> DataFrame:
-    """The rows that ``assess`` keeps, unchanged."""
-    verdicts = _verdicts(docs, policy, history)
-    rejected = store(verdicts.where("NOT kept").select(*KEY).distinct(), "rejected")
-    return corpus.unpack(corpus.without(_keyed(docs), rejected), docs)
+    """The rows that ``assess`` keeps, unchanged.
+
+    They are stored beside their measures, so only the fences are joined to them at any size.
+    """
+    verdicts = _verdicts(_measures(docs, with_rows=True), policy, history)
+    return corpus.unpack(verdicts.where("kept").select("whole.*"), docs)
 
 
 def sketch_signals(docs: DataFrame) -> DataFrame:
@@ -198,16 +200,13 @@ def _once(value: Column, use) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
-def _keyed(docs: DataFrame) -> DataFrame:
-    """Packed rows whose key covers their group too, since the same text may pass in another."""
-    rows = corpus.pack(docs).withColumns({name: F.col("row")[name] for name in GROUP})
-    return rows.withColumn("version", F.xxhash64("version", F.to_json(F.struct(*GROUP))))
-
-
-def _measures(docs: DataFrame) -> DataFrame:
+def _measures(docs: DataFrame, with_rows: bool = False) -> DataFrame:
+    groups = (F.col("row")[name].alias(name) for name in GROUP)
+    whole = [F.struct("row", "text").alias("whole")] if with_rows else []
+    measured = store(measure(corpus.pack(docs).select(*KEY, *groups, *whole, "text")), "measures")
     n_words = F.col("n_words")
     failed = (n_words < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * n_words)
-    return store(measure(_keyed(docs).drop("row")), "measures").withColumn("base_failed", failed)
+    return measured.withColumn("base_failed", failed)
 
 
 def _sketches(measured: DataFrame) -> DataFrame:
@@ -217,8 +216,7 @@ def _sketches(measured: DataFrame) -> DataFrame:
     return quantiles.sketch(texts, GROUP, rates)
 
 
-def _verdicts(docs: DataFrame, policy: Policy, history: DataFrame | None) -> DataFrame:
-    measured = _measures(docs)
+def _verdicts(measured: DataFrame, policy: Policy, history: DataFrame | None) -> DataFrame:
     sketches = store(_sketches(measured), "quality-sketches")
     learned = fences(sketches if history is None else sketches.unionByName(history), policy)
     by_signal = F.map_from_entries(F.collect_list(F.struct("signal", F.struct("low", "high"))))

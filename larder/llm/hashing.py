@@ -10,6 +10,16 @@ import xxhash
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
+# The five primes of the XXH64 specification.
+_P1 = np.uint64(0x9E3779B185EBCA87)
+_P2 = np.uint64(0xC2B2AE3D27D4EB4F)
+_P3 = np.uint64(0x165667B19E3779F9)
+_P4 = np.uint64(0x85EBCA77C2B2AE63)
+_P5 = np.uint64(0x27D4EB2F165667C5)
+
+# Fewer spans of one length than this are hashed faster one by one.
+_MIN_SPANS_TOGETHER = 150
+
 
 def scramble(values: np.ndarray) -> np.ndarray:
     """A one-to-one mixing of unsigned 64-bit values, by the finalizer of SplitMix64."""
@@ -18,6 +28,52 @@ def scramble(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
+def xxh64_spans(data: bytes, starts: np.ndarray, lengths: np.ndarray, seed: int) -> np.ndarray:
+    """The XXH64 of each span of ``data``. Spans of one length are hashed together, as arrays."""
+    hashes = np.empty(len(starts), np.uint64)
+    classes = lengths.clip(max=255).astype(np.uint8)
+    groups = np.split(np.argsort(classes, kind="stable"), np.cumsum(np.bincount(classes)))
+    for length, group in enumerate(groups):
+        if len(group) >= _MIN_SPANS_TOGETHER and length < 255:
+            hashes[group] = _xxh64_of_length(data, starts[group], length, seed)
+        elif len(group):
+            spans = zip(starts[group].tolist(), lengths[group].tolist())
+            hashes[group] = [xxhash.xxh64_intdigest(data[at : at + n], seed) for at, n in spans]
+    return hashes
+
+
+def _xxh64_of_length(data: bytes, starts: np.ndarray, length: int, seed: int) -> np.ndarray:
+    def read(offset: int, width: int) -> np.ndarray:
+        at_any_byte = np.ndarray(len(data) - offset - width + 1, f"<u{width}", data, offset, (1,))
+        return at_any_byte[starts]
+
+    def turn(values: np.ndarray, bits: int) -> np.ndarray:
+        return (values << bits) | (values >> 64 - bits)
+
+    def mix(lane: np.ndarray, state: np.ndarray | int = 0) -> np.ndarray:
+        return turn(state + lane * _P2, 31) * _P1
+
+    seeds = np.full(len(starts), seed, np.uint64)
+    hashes = seeds + _P5
+    if length >= 32:
+        states = [seeds + _P1 + _P2, seeds + _P2, seeds, seeds - _P1]
+        for stripe in range(0, length - 31, 32):
+            states = [mix(read(stripe + 8 * n, 8), state) for n, state in enumerate(states)]
+        hashes = sum(map(turn, states, (1, 7, 12, 18)))
+        for state in states:
+            hashes = (hashes ^ mix(state)) * _P1 + _P4
+    hashes += length
+    for offset in range(length & ~31, length & ~7, 8):
+        hashes = turn(hashes ^ mix(read(offset, 8)), 27) * _P1 + _P4
+    if length & 4:
+        hashes = turn(hashes ^ read(length & ~7, 4) * _P1, 23) * _P2 + _P3
+    for offset in range(length & ~3, length):
+        hashes = turn(hashes ^ read(offset, 1) * _P5, 11) * _P1
+    hashes = (hashes ^ hashes >> 33) * _P2
+    hashes = (hashes ^ hashes >> 29) * _P3
+    return hashes ^ hashes >> 32
+
+
 @dataclass(frozen=True)
 class HashedWords:
     """The words of several texts as one array of hashes, and the ``bounds`` between texts."""

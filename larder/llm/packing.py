@@ -22,9 +22,10 @@ from larder.functions.names import column
 from larder.llm import corpus, simhash
 from larder.llm.corpus import KEY
 from larder.llm.storage import store
-from larder.llm.tokenizer import Encoder
+from larder.llm.tokenizer import Encoder, RankEncoder
 
 PIECES_PER_SHARD = 4096
+ENCODED_BYTES = 4 << 20
 
 _PIECE = ["doc_id", "piece", "token_start", "n_tokens", "source", "cluster_id"]
 _PIECE_KEY = [*KEY, "piece", "repeat"]
@@ -61,7 +62,9 @@ def pack_sequences(
     # Rows that differ only in their source are different documents here.
     own_version = F.xxhash64("version", "source")
     rows = rows.withColumns({"cluster_id": F.col("version"), "version": own_version})
-    tokens = store(_encode(rows, end_id, capacity, tokenizer_path), "token-pieces")
+    encoder = RankEncoder.shared(docs.sparkSession, tokenizer_path)
+    id_type = np.min_scalar_type(max(encoder.value.largest_id(), end_id)).newbyteorder("<")
+    tokens = store(_encode(rows, encoder, np.array([end_id], id_type), capacity), "token-pieces")
 
     pieces = tokens.groupBy(*KEY, "piece", "cluster_id").count()
     if near_copies:
@@ -82,8 +85,9 @@ def pack_sequences(
 
     def assemble(ids: pa.Table, described: pa.Table) -> pa.Table:
         order = [(name, "ascending") for name in _PIECE_KEY]
-        shard = ids.sort_by(order).append_column("cluster_id", described.sort_by(order)["cluster_id"])
-        return _sequences(_place(shard, capacity, max_per_source, n_shards))
+        clusters = described.sort_by(order)["cluster_id"]
+        shard = ids.sort_by(order).append_column("cluster_id", clusters)
+        return _sequences(_place(shard, capacity, max_per_source, n_shards), id_type)
 
     shard = F.pmod(F.xxhash64(*_PIECE_KEY), F.lit(n_shards))
     left, right = (side.withColumn("shard", shard).groupBy("shard") for side in (tokens, pieces))
@@ -150,13 +154,12 @@ def _require_room(capacity: int, max_per_source: int) -> None:
         raise ValueError("capacity and max_per_source must be at least 1")
 
 
-def _encode(rows: DataFrame, end_id: int, capacity: int, tokenizer_path: str | None) -> DataFrame:
-    """A row for each piece of each text, with its ``ids`` as little-endian 32-bit integers."""
-    encoder = Encoder.shared(rows.sparkSession, tokenizer_path)
-    end, size = end_id.to_bytes(4, "little"), 4 * capacity
+def _encode(rows: DataFrame, encoder: corpus.Shared, end: np.ndarray, capacity: int) -> DataFrame:
+    """A row for each piece of each text, with its ``ids`` as bytes of the same type as ``end``."""
+    size = end.itemsize * capacity
 
     def cut(texts: list[bytes], _) -> dict:
-        encoded = [ids.astype("<u4").tobytes() + end for ids in encoder.value.encode(texts)]
+        encoded = [b"".join([ids.astype(end.dtype), end]) for ids in encoder.value.encode(texts)]
         pieces = (
             (index, piece, ids[start : start + size])
             for index, ids in enumerate(encoded)
@@ -165,11 +168,12 @@ def _encode(rows: DataFrame, end_id: int, capacity: int, tokenizer_path: str | N
         return dict(zip(("index", "piece", "ids"), zip(*pieces)))
 
     kept = [*KEY, "source", "cluster_id"]
-    return corpus.map_texts(rows.select(*kept, "text"), cut, "piece int, ids binary", kept).select(
+    texts, results = rows.select(*kept, "text"), "piece int, ids binary"
+    return corpus.map_texts(texts, cut, results, kept, slice_bytes=ENCODED_BYTES).select(
         "*",
         corpus.original_id("doc").alias("doc_id"),
         (F.col("piece").cast("long") * capacity).alias("token_start"),
-        F.expr("length(ids) div 4").alias("n_tokens"),
+        F.expr(f"length(ids) div {end.itemsize}").alias("n_tokens"),
     )
 
 
@@ -184,13 +188,13 @@ def _place(shard: pa.Table, capacity: int, max_per_source: int, n_shards: int) -
     return placed.append_column("sequence_id", pa.array(sequence_ids))
 
 
-def _sequences(placed: pa.Table) -> pa.Table:
+def _sequences(placed: pa.Table, id_type: np.dtype) -> pa.Table:
     """Placed pieces with their ``ids``, as one row per sequence."""
     placed = placed.sort_by([("sequence_id", "ascending"), ("offset", "ascending")])
     firsts = pc.indices_nonzero(pc.equal(placed["offset"], 0)).to_numpy().astype(np.int64)
     bounds = np.append(firsts, len(placed))
     token_bounds = np.append(0, np.cumsum(placed["n_tokens"].to_numpy()))[bounds]
-    ids = np.frombuffer(b"".join(placed["ids"].to_pylist()), "<i4")
+    ids = np.frombuffer(b"".join(placed["ids"].to_pylist()), id_type).astype(np.int32)
     pieces = placed.select(["offset", *_PIECE]).to_struct_array().combine_chunks()
     return pa.table(
         {

@@ -2,10 +2,7 @@
 
 from __future__ import annotations
 
-from itertools import repeat
-
 import numpy as np
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,6 +10,7 @@ from larder.llm import corpus
 from larder.llm.components import connected_components
 from larder.llm.corpus import KEY
 from larder.llm.gray_index import near_links
+from larder.llm.hashing import xxh64_spans
 from larder.llm.storage import store
 from larder.llm.survivors import survivors
 
@@ -20,6 +18,8 @@ SEED = 42
 SHINGLE_WORDS = 4
 MAX_DISTANCE = 4
 
+_LOWER_AND_SPACE = bytes.maketrans(b"\t\n\v\f\r", b"     ").lower()
+
 
 def near_duplicate_groups(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
@@ -52,20 +52,42 @@ def drop_near_duplicates(
     return corpus.unpack(survivors(rows, verdicts), docs)
 
 
-def fingerprint(text: bytes, shingle_words: int) -> int:
-    """The bits that are set in over half of the XXH64 hashes of the text's shingles.
+def fingerprints(texts: list[bytes], shingle_words: int) -> np.ndarray:
+    """For each text, the bits that are set in over half of the XXH64 hashes of its shingles.
 
     Words are the pieces between ASCII white space, with A-Z in lower case. A text with fewer words
     than a shingle is one shingle, and repeated shingles vote again.
     """
-    words = text.lower().split()
-    if not words:
-        return 0
-    shingles = zip(*(words[start:] for start in range(min(shingle_words, len(words)))))
-    digests = map(xxhash.xxh64_intdigest, map(b" ".join, shingles), repeat(SEED))
-    hash_bytes = np.fromiter(digests, "<u8").view(np.uint8).reshape(-1, 8)
-    votes = np.unpackbits(hash_bytes, axis=1, bitorder="little").sum(axis=0, dtype=np.uint32)
-    return int.from_bytes(np.packbits(votes > len(hash_bytes) // 2, bitorder="little"), "little")
+    spaced, word_starts, n_words = _single_spaced(texts)
+    size = np.minimum(n_words, shingle_words)
+    n_shingles = np.where(n_words, n_words - size + 1, 0)
+    firsts = corpus.ranges(np.cumsum(n_words) - n_words, n_shingles)
+    starts, ends = word_starts[firsts], word_starts[firsts + np.repeat(size, n_shingles)] - 1
+    votes = _bit_counts(xxh64_spans(spaced, starts, ends - starts, SEED), n_shingles)
+    return np.packbits(2 * votes > n_shingles[:, None]).view(np.uint64)
+
+
+def _single_spaced(texts: list[bytes]) -> tuple[bytes, np.ndarray, np.ndarray]:
+    """All words in lower case with a space after each, their starts, and their number by text."""
+    data = np.frombuffer(b" ".join([b"", *texts, b""]).translate(_LOWER_AND_SPACE), np.uint8)
+    in_word = data != ord(" ")
+    text_ends = np.cumsum([0, *(len(text) + 1 for text in texts)])
+    n_words = np.diff(np.searchsorted(np.flatnonzero(in_word[1:] > in_word[:-1]), text_ends))
+    spaced = data[1:][in_word[1:] | in_word[:-1]]
+    return spaced.tobytes(), np.append(0, np.flatnonzero(spaced == ord(" ")) + 1), n_words
+
+
+def _bit_counts(hashes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """How often each of the 64 bits is set in consecutive stretches of these sizes.
+
+    Each bit becomes a byte, so one addition counts eight of them, in parts too short to overflow.
+    """
+    bounds = np.append(0, np.cumsum(sizes))
+    cuts = np.union1d(bounds, np.arange(0, len(hashes), 255))
+    spread = np.unpackbits(hashes.view(np.uint8)).view(np.uint64).reshape(-1, 8)
+    totals = np.zeros((len(cuts), 64), np.int64)
+    totals[1:] = np.add.reduceat(spread, cuts[:-1]).view(np.uint8)
+    return np.diff(totals.cumsum(axis=0)[np.searchsorted(cuts, bounds)], axis=0)
 
 
 def group_leaders(rows: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
@@ -77,7 +99,7 @@ def group_leaders(rows: DataFrame, shingle_words: int, max_distance: int) -> Dat
         raise ValueError("shingle_words must be at least 1")
 
     def hash_texts(texts: list[bytes], _) -> dict:
-        return {"code": np.array([fingerprint(text, shingle_words) for text in texts], np.uint64)}
+        return {"code": fingerprints(texts, shingle_words)}
 
     texts = rows.select(*KEY, "text")
     prints = store(corpus.map_texts(texts, hash_texts, "code long", keep=KEY), "fingerprints")

@@ -6,11 +6,15 @@ import json
 import os
 import re
 from array import array
+from collections.abc import Sequence
 from functools import cached_property
+from itertools import batched, chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import tiktoken
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
@@ -35,7 +39,7 @@ class Encoder:
     def __init__(self, definition: str):
         self.definition = definition
         self.by_word = _encodes_words_alone(json.loads(definition))
-        self._known: dict[bytes, bytes] = {}
+        self._known = self._known_ids = pa.array([], pa.large_binary())
 
     @classmethod
     def shared(cls, spark: SparkSession, path: str | None = None) -> Shared:
@@ -55,28 +59,36 @@ class Encoder:
         buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
         pieces = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers)
         pieces = pieces.dictionary_encode()
-        distinct = pieces.dictionary.to_numpy(zero_copy_only=False).tolist()
-        distinct = pa.array(self._look_up(distinct), pa.large_binary())
-        _, offsets, ids = distinct.take(pieces.indices).buffers()
+        _, offsets, ids = self._look_up(pieces.dictionary).take(pieces.indices).buffers()
         bounds = np.frombuffer(offsets, np.int64, len(cuts))[np.searchsorted(cuts, ends)]
         ids = np.frombuffer(ids, np.uint8, bounds[-1]).view(_ID)
         return np.split(ids, bounds[1:-1] // _ID.itemsize)
 
-    def _look_up(self, pieces: list[bytes]) -> list[bytes]:
+    def largest_id(self) -> int:
+        return len(self._token_bytes) - 1
+
+    def _look_up(self, pieces: pa.Array) -> pa.Array:
+        """The ids of distinct pieces. Those of short ones are kept, in two flat arrays."""
         if len(self._known) > CACHED_PIECES:
-            self._known.clear()
-        found = list(map(self._known.get, pieces))
-        missing = [position for position, ids in enumerate(found) if ids is None]
-        for start in range(0, len(missing), PIECES_PER_CALL):
-            step = missing[start : start + PIECES_PER_CALL]
-            encoded = self._encode_new([pieces[position] for position in step])
-            for position, ids in zip(step, encoded):
-                found[position] = ids
-                if len(pieces[position]) <= MAX_CACHED_BYTES:
-                    self._known[pieces[position]] = ids
-        return found
-
-    def _encode_new(self, pieces: list[bytes]) -> list[bytes]:
+            # Common words are met early, so the older half is the one worth keeping.
+            older = slice(CACHED_PIECES // 2)
+            self._known, self._known_ids = self._known[older], self._known_ids[older]
+        places = pc.index_in(self._known, pieces)
+        found = places.drop_null().to_numpy()
+        missing = np.delete(np.arange(len(pieces)), found)
+        new = pieces.take(missing)
+        new_ids = self._encode_new(new)
+        ids = pa.concat_arrays([self._known_ids.filter(places.is_valid()), new_ids])
+        is_short = pc.less_equal(pc.binary_length(new), MAX_CACHED_BYTES)
+        self._known = pa.concat_arrays([self._known, new.filter(is_short)])
+        self._known_ids = pa.concat_arrays([self._known_ids, new_ids.filter(is_short)])
+        return ids.take(np.argsort(np.append(found, missing)))
+
+    def _encode_new(self, pieces: pa.Array) -> pa.Array:
+        steps = map(self._encode_together, batched(pieces.to_pylist(), PIECES_PER_CALL))
+        return pa.array([*chain.from_iterable(steps)], pa.large_binary())
+
+    def _encode_together(self, pieces: Sequence[bytes]) -> list[bytes]:
         """Plain words share one call, and their ids are parted again by the tokens' lengths."""
         texts = [piece.decode(errors="replace") for piece in pieces]
         words = [text for text in texts if text[0] in " \n" and not text[-1].isspace()]
@@ -109,6 +121,53 @@ class Encoder:
         return lengths
 
 
+class RankEncoder(Encoder):
+    """An encoder that merges new words of plain letters with tiktoken, which is faster.
+
+    That library merges in order of id, so it is used only if the merges are listed in that order.
+    """
+
+    def __init__(self, definition: str):
+        super().__init__(definition)
+        self._by_rank = self.by_word and _merges_in_order_of_id(json.loads(definition))
+
+    def _encode_new(self, pieces: pa.Array) -> pa.Array:
+        is_word = pc.and_(
+            pc.match_substring_regex(pieces.view(pa.large_string()), r"^[ \n]\pL+$"),
+            pc.less_equal(pc.binary_length(pieces), MAX_CACHED_BYTES),
+        )
+        if not (self._by_rank and is_word.true_count):
+            return super()._encode_new(pieces)
+        _, offsets, data = pieces.filter(is_word).buffers()
+        ends = np.frombuffer(offsets, np.int64, is_word.true_count + 1)
+        ids = self._ranks.encode_to_numpy(data[: ends[-1]].to_pybytes().decode())
+        bounds = np.searchsorted(np.cumsum(self._token_bytes[ids]), ends, side="right")
+        buffers = [None, pa.py_buffer(bounds * _ID.itemsize), pa.py_buffer(ids)]
+        words = pa.Array.from_buffers(pa.large_binary(), is_word.true_count, buffers)
+        others = super()._encode_new(pieces.filter(pc.invert(is_word)))
+        words_first = pc.array_sort_indices(is_word, order="descending")
+        return pa.concat_arrays([words, others]).take(np.argsort(words_first))
+
+    @cached_property
+    def _ranks(self) -> tiktoken.Encoding:
+        """The vocabulary spells visible bytes as themselves, and numbers the rest from 256."""
+        visible = [byte for byte in range(256) if chr(byte).isprintable() and byte != ord(" ")]
+        byte_of = dict(enumerate((byte for byte in range(256) if byte not in visible), 256))
+        tokens = self._tokenizer.get_vocab(with_added_tokens=False).items()
+        ranks = {token.translate(byte_of).encode("latin-1"): rank for token, rank in tokens}
+        words = r"\n| ?[^ \n]+"
+        return tiktoken.Encoding("words", pat_str=words, mergeable_ranks=ranks, special_tokens={})
+
+
+def _merges_in_order_of_id(definition: dict) -> bool:
+    model, added = definition["model"], definition.get("added_tokens", [])
+    if model.get("type") != "BPE" or any(token["content"].isalpha() for token in added):
+        return False
+    merged = [model["vocab"].get("".join(pair).replace(" ", ""), -1) for pair in model["merges"]]
+    plain = model["vocab"].keys() - {token["content"] for token in added}
+    return len(plain) == 256 + len(merged) and bool((np.diff(merged) > 0).all())
+
+
 def _cuts(data: np.ndarray) -> np.ndarray:
     """For each offset up to the end, whether the byte-level pre-tokenizer surely cuts there.
 

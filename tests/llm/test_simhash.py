@@ -3,9 +3,12 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+import xxhash
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from larder.llm import components, gray_index, queries, simhash
+from larder.llm import components, gray_index, hashing, queries, simhash
 from larder.sources.tables import small_table
 from tests import support
 from tests.llm.support import documents, odd_rows, prose
@@ -38,7 +41,29 @@ def test_fingerprints_follow_sparks_own_hash(spark):
         shingles = [" ".join(words[i : i + 4]) for i in range(max(len(words) - 3, 1))]
         hashes = spark.range(1).select(*(F.xxhash64(F.lit(s)) for s in shingles)).first()
         votes = [2 * sum(h >> bit & 1 for h in hashes) > len(hashes) for bit in range(64)]
-        assert simhash.fingerprint(text.encode(), 4) == sum(v << bit for bit, v in enumerate(votes))
+        [found] = simhash.fingerprints([text.encode()], 4)
+        assert found == sum(v << bit for bit, v in enumerate(votes))
+
+
+def test_spans_of_every_length_hash_as_in_the_xxhash_library():
+    draw = np.random.default_rng(0)
+    data, lengths = draw.bytes(1000), draw.permutation(np.repeat(np.arange(300), 160))
+    starts = draw.integers(0, 1001 - lengths)
+    expected = [xxhash.xxh64_intdigest(data[at : at + n], 42) for at, n in zip(starts, lengths)]
+    assert hashing.xxh64_spans(data, starts, lengths, 42).tolist() == expected
+
+
+@settings(deadline=None)
+@given(st.lists(st.text("aB É\t\n\x0b\x1c\xa0", max_size=30), min_size=1), st.integers(1, 5))
+def test_fingerprints_match_brute_force(texts, size):
+    def expected(text):
+        words = text.lower().split()
+        shingles = [words[at : at + size] for at in range(max(len(words) - size + 1, bool(words)))]
+        hashes = [xxhash.xxh64_intdigest(b" ".join(shingle), 42) for shingle in shingles]
+        return sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in hashes) > len(hashes))
+
+    texts = [text.encode() for text in [*texts, texts[0] * 200]]
+    assert simhash.fingerprints(texts, size).tolist() == list(map(expected, texts))
 
 
 def test_sample_matches_brute_force(spark, sample):
@@ -57,7 +82,7 @@ def test_gray_neighbours_differ_in_one_bit():
 
 @pytest.mark.parametrize("n_orders", [1, 2, 3, 5])
 def test_some_order_admits_every_difference_of_four_bits(n_orders):
-    differences = np.array([sum(bits) for bits in combinations([1 << n for n in range(64)], 4)], "u8")
+    differences = np.array([*map(sum, combinations([1 << n for n in range(64)], 4))], np.uint64)
     orders = gray_index.ring_orders(n_orders, 4)
     assert np.any([order.within_budget(differences) for order in orders], axis=0).all()
     assert not any(order.within_budget(np.uint64(0b11111 << 30)) for order in orders)

@@ -11,7 +11,7 @@ from pyspark.errors import AnalysisException
 from tokenizers import Tokenizer
 
 from larder.llm import queries, token_files
-from larder.llm.tokenizer import Encoder, default_tokenizer_path
+from larder.llm.tokenizer import Encoder, RankEncoder, default_tokenizer_path
 from tests.llm.support import documents, odd_rows, prose
 
 SPACES = [" ", "  ", "\n", "\t", "\u00a0", "\u2003", "\u3000", "\x1c", "\x85"]
@@ -40,6 +40,21 @@ def test_encoding_word_by_word_changes_no_id(texts):
     assert encoder.by_word and [ids.tolist() for ids in encoded] == list(map(library_ids, texts))
 
 
+@pytest.mark.parametrize("kind", [Encoder, RankEncoder])
+def test_a_full_cache_and_merging_by_rank_change_no_id(sample_documents, monkeypatch, kind):
+    monkeypatch.setattr("larder.llm.tokenizer.CACHED_PIECES", 5000)
+    plain, tokenizer = encoders(default_tokenizer_path())
+    tokens = tokenizer.decode_batch([[n] for n in range(plain.largest_id() + 1)], False)
+    mixed = np.random.default_rng(0).permutation(len(tokens))
+    texts = ["".join(tokens), "".join(tokens[n] for n in mixed), " 漢字 Привет\nété <|endoftext|>"]
+    texts += sample_documents["text"].to_pylist()[:300]
+    encoder = kind(plain.definition)
+    for some in (texts[:100], texts[100:], [""], texts[:3]):
+        assert [ids.tolist() for ids in encoder.encode([text.encode() for text in some])] == [
+            encoding.ids for encoding in tokenizer.encode_batch(some, add_special_tokens=False)
+        ]
+
+
 def test_other_tokenizers_get_whole_texts():
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     encoder = encoders(path)[0]

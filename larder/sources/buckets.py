@@ -18,6 +18,8 @@ from larder.sources import filesystem
 from larder.sources.settings import overridden
 
 BUCKET_BYTES = 32 << 20
+MAX_BUCKETS = 100_000
+MAX_HASHED_KEYS = 2_000_000
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
@@ -27,7 +29,8 @@ def buckets_for(rows: DataFrame) -> int:
     There are two at least, because Spark would shuffle rows anew to put them in a single one.
     """
     size = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    return min(size // BUCKET_BYTES + 2, int(rows.sparkSession.conf.get(SHUFFLE_PARTITIONS)))
+    partitions = int(rows.sparkSession.conf.get(SHUFFLE_PARTITIONS))
+    return min(size // BUCKET_BYTES + 2, partitions, MAX_BUCKETS)
 
 
 @dataclass(frozen=True)
@@ -41,6 +44,12 @@ class Buckets:
         """Rows in one partition per bucket. Where they lie so already, this costs nothing."""
         return rows.repartition(self.count, column(self.key))
 
+    def matching(self, rows: DataFrame, keys: DataFrame, n_keys: int) -> DataFrame:
+        """The rows with one of so many keys. They are sorted only if a bucket's keys are too many
+        to hold in memory."""
+        method = "shuffle_hash" if n_keys <= MAX_HASHED_KEYS * self.count else "merge"
+        return rows.join(self.align(keys).hint(method), self.key, "semi")
+
     def write(self, rows: DataFrame, path: str, bloom_filter: bool = False) -> None:
         """Write one sorted file per bucket in place of any earlier ones.
 

@@ -27,6 +27,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(hadoop_path)
 
 
+def count_matches(spark: SparkSession, pattern: str) -> int:
+    filesystem, hadoop_path = resolve(spark, pattern)
+    return len(filesystem.globStatus(hadoop_path) or ())
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if it does not exist."""
     filesystem, hadoop_path = resolve(spark, folder)

@@ -66,7 +66,7 @@ class LoadedTable:
 
     The parts of a keyed table are bucketed alike, so they merge without a shuffle. Unless given,
     the number of ``buckets`` follows the table's size whenever it is written whole. A load that
-    alone needs over twice as many takes in all older parts, so no bucket outgrows its task.
+    alone needs over twice as many takes in all older parts, and so renews that number.
     """
 
     def __init__(
@@ -179,11 +179,15 @@ class LoadedTable:
         return filesystem.join(self.path, "data", f"{version:010d}")
 
     def _scan(self, parts: Sequence[int], buckets: int = 0) -> DataFrame:
+        folders = [filesystem.join(self._folder(part), "rows") for part in parts]
+        if not buckets:
+            return self.spark.read.schema(self.schema).parquet(*folders)
         versions = ",".join(f"{part:010d}" for part in parts)
-        folders = filesystem.join(self.path, "data", f"{{{versions}}}", "rows")
-        if buckets:
-            return Buckets(self.key, buckets).read(self.spark, folders, self.schema)
-        return self.spark.read.schema(self.schema).parquet(folders)
+        pattern = filesystem.join(self.path, "data", f"{{{versions}}}", "rows")
+        # A pattern would pass over a lost part in silence.
+        if filesystem.count_matches(self.spark, pattern) < len(parts):
+            raise FileNotFoundError(f"Some of these parts are missing: {', '.join(folders)}")
+        return Buckets(self.key, buckets).read(self.spark, pattern, self.schema)
 
     def _current(self, last: Commit | None, choose: Transform = lambda rows: rows) -> DataFrame:
         if last is None:
@@ -191,14 +195,14 @@ class LoadedTable:
         rows = choose(self._scan(last.parts, last.buckets))
         return self.merge(rows) if self.merge and len(last.parts) > 1 else rows
 
-    def _matching(self, last: Commit | None, keys: DataFrame, many: bool = False) -> DataFrame:
-        """Keys that are too ``many`` for a filter go to their buckets, and the table stays put."""
+    def _matching(self, last: Commit | None, keys: DataFrame, count: int = 0) -> DataFrame:
+        """Keys that are too many for a filter go to their buckets, and the table stays put."""
         keys = keys.select(names.column(self.key))
         if last and last.buckets:
-            keys = Buckets(self.key, last.buckets).align(keys)
-        if many:
-            keys = keys.hint("shuffle_hash")
-            return self._current(last, lambda rows: rows.join(keys, self.key, "semi"))
+            layout = Buckets(self.key, last.buckets)
+            if count > MAX_PUSHED_KEYS:
+                return self._current(last, lambda rows: layout.matching(rows, keys, count))
+            keys = layout.align(keys)
         return self._current(last, lambda rows: only_keys(rows, keys, self.key))
 
     def _conform(self, rows: DataFrame) -> DataFrame:
@@ -229,7 +233,7 @@ class LoadedTable:
         for name, table in companions.items():
             if callable(table):
                 part, count = self._scan([version], commit.buckets), written.get.get("n", 0)
-                table = table(self._matching(last, part, count > MAX_PUSHED_KEYS), part)
+                table = table(self._matching(last, part, count), part)
             table.write.parquet(filesystem.join(folder, name), mode="overwrite")
         if last and not filesystem.exists(self.spark, self._receipt(last.load_id)):
             filesystem.create_marker(self.spark, self._receipt(last.load_id))

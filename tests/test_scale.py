@@ -22,6 +22,7 @@ from larder.plans import (
     words,
     words_sql,
 )
+from larder.sources.tables import read_table, spread
 from tests.support import assert_matches_sql
 
 
@@ -54,6 +55,16 @@ def test_a_hot_key_is_joined_in_many_tasks_with_the_same_result(spark, skewed, a
     assert len({row.task for row in placed if row.key == 0}) > 3
 
 
+def test_only_a_modest_scan_is_spread_over_the_cores(spark, tmp_path, monkeypatch):
+    spark.range(1000, numPartitions=1).write.parquet(f"{tmp_path}/one file.parquet")
+    rows = read_table(spark, tmp_path, "one file")
+    assert spread(rows) is rows
+    monkeypatch.setattr("larder.sources.tables.SPREAD_BYTES", range(100))
+    assert spread(rows) is rows
+    monkeypatch.setattr("larder.sources.tables.SPREAD_BYTES", range(1 << 20))
+    assert spread(rows).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+
+
 def test_running_sums_over_blocks_equal_a_plain_window(skewed, as_if_large):
     ordered = OrderedGroups(skewed, ["key"], [F.desc("id")])
     blocked = ordered.add_previous("previous", F.col("id")).add_running_sums(seen=F.col("id")).rows

@@ -104,6 +104,15 @@ def test_buckets_follow_the_size_of_the_table(spark, tmp_path, monkeypatch):
     assert table.read().where("n = 3").count() == 100
 
 
+def test_a_lost_part_is_an_error(spark, tmp_path):
+    table = LoadedTable(spark, tmp_path, COUNTS, add_up, "id", buckets=2)
+    table.apply("first", ones(spark, 2))
+    lost = loads.Commit((0, 1), "lost", buckets=2)
+    filesystem.create_marker(spark, tmp_path / "commits" / "0000000" / lost.marker)
+    with pytest.raises(FileNotFoundError, match="parts are missing"):
+        table.read()
+
+
 def test_a_table_without_buckets_stays_readable(spark, tmp_path):
     ones(spark, 10).write.parquet(str(tmp_path / "data" / "0000000000" / "rows"))
     filesystem.create_marker(spark, tmp_path / "commits" / "0000000" / "0000000000..old")

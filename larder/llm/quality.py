@@ -212,7 +212,7 @@ def _measures(docs: DataFrame, with_rows: bool = False) -> DataFrame:
 def _sketches(measured: DataFrame) -> DataFrame:
     rates = {name: signal.smoothed for name, signal in SIGNALS.items()}
     # A large group of copies would otherwise draw the fences tight around itself.
-    texts = measured.where("NOT base_failed").drop("doc").distinct()
+    texts = measured.where("NOT base_failed").drop("doc", "whole").distinct()
     return quantiles.sketch(texts, GROUP, rates)
 
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from larder.llm import quality, quantiles, queries, queries_sql
 from larder.sources.tables import small_table
+from tests import support
 from tests.llm.support import assert_matches_sql, by_id, documents, odd_rows, prose
 
 SMALL_GROUPS = quality.Policy(min_group_size=20)
@@ -124,6 +125,14 @@ def test_merged_sketches_give_accurate_quantiles(spark):
     assert found["count"] == len(values)
 
 
+def test_filtering_shuffles_no_text(spark, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    rows = [(n, prose(n, 5000)) for n in range(40)]
+    with support.measured(spark) as work:
+        assert len(quality.drop_low_quality(documents(spark, rows)).collect()) == 40
+    assert work["shuffleWriteBytes"] < 0.05 * sum(len(text) for _, text in rows)
+
+
 def test_measuring_runs_no_python(spark, sample):
     measured = quality.measure(spark.read.parquet(f"{sample}/documents.parquet"))
     plan = measured._jdf.queryExecution().executedPlan().toString()

@@ -16,7 +16,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData, Observation
 from pyspark.sql import functions as F
 
 from larder.functions.kdtree import KDTree
@@ -24,7 +24,6 @@ from larder.functions.matrices import squared_distances, to_lists, to_matrix
 from larder.functions.names import column, columns
 from larder.operators.joins import attach
 from larder.operators.ranking import top_per_group
-from larder.operators.sampling import DEFAULT_SEED
 from larder.sources.scratch import materialize
 
 MIN_CELL_ROWS = 4_000
@@ -41,6 +40,7 @@ MAX_TASK_ROWS = 500_000
 GUIDE_ROWS = 2048
 
 _LEAF_ROWS = 128
+_LOTS = 1 << 40
 _HOUSED = "id long, point array<double>, cell int, room int"
 _FOUND = "neighbours array<long>, squared array<double>"
 
@@ -52,13 +52,17 @@ def nearest_neighbours(
 
     ``key`` is a unique integer. Rows with equal coordinates are neighbours at distance 0.
     """
-    points = materialize(rows.select(column(key).cast("long").alias("id"), *columns(coordinates)))
-    residents = materialize(top_per_group(points, coordinates, ["id"], count + 1))
+    points = rows.select(column(key).cast("long").alias("id"), *columns(coordinates))
+    counted = Observation()
+    points = materialize(points.observe(counted, F.count("*").alias("rows")))
+    total = counted.get.get("rows", 0)
     point = F.array(*columns(coordinates)).alias("point")
-    searched = _search_cells(residents.select("id", point), len(coordinates), count)
+    residents = top_per_group(points, coordinates, ["id"], count + 1).select("id", point)
+    sample = _draw_sample(points, coordinates, total)
+    residents, searched = _search_cells(residents, sample, total, len(coordinates), count)
 
     crowds = (
-        residents.groupBy(*columns(coordinates))
+        residents.groupBy(*(F.col("point")[n].alias(name) for n, name in enumerate(coordinates)))
         .agg(F.sort_array(F.collect_list("id")).alias("first_ids"))
         .where(F.size("first_ids") > count)
     )
@@ -76,9 +80,10 @@ def nearest_neighbours(
     )
 
 
-def _search_cells(residents: DataFrame, width: int, count: int) -> DataFrame:
-    total = residents.count()
-    sample = _draw_sample(residents, total)
+def _search_cells(
+    residents: DataFrame, sample: pa.Table, total: int, width: int, count: int
+) -> tuple[DataFrame, DataFrame]:
+    """At most ``total`` residents as they were stored on the way, and their neighbours."""
     cells = KDTree(to_matrix(sample["point"], width), SAMPLE_ROWS_PER_CELL)
     guides = sample.take(np.arange(0, len(sample), len(sample) // GUIDE_ROWS + 1))
 
@@ -112,6 +117,7 @@ def _search_cells(residents: DataFrame, width: int, count: int) -> DataFrame:
 
     # A full cell has several rooms, each of which is visited like a cell of its own.
     located = residents.withColumn("cell", home_cell("point"))
+    located = materialize(located) if total > MAX_TASK_ROWS else located
     rooms = _parts_of_crowded_cells(located, total)
     housed = located.withColumn("room", F.pmod(F.xxhash64("id"), rooms).cast("int"))
     schema = f"{_HOUSED}, {_FOUND}, reach double, visits array<int>"
@@ -142,14 +148,18 @@ def _search_cells(residents: DataFrame, width: int, count: int) -> DataFrame:
     candidates = found.select(
         "id", F.inline(F.arrays_zip(F.col("neighbours").alias("neighbour"), "squared"))
     ).where(F.col("squared") < float("inf"))
-    return top_per_group(candidates, ["id"], ["squared", "neighbour"], count)
+    return home, top_per_group(candidates, ["id"], ["squared", "neighbour"], count)
 
 
-def _draw_sample(residents: DataFrame, total: int) -> pa.Table:
-    per_core = total / residents.sparkSession.sparkContext.defaultParallelism
+def _draw_sample(points: DataFrame, coordinates: Sequence[str], total: int) -> pa.Table:
+    """Distinct points, each with its first id. Copies share one lot, so they shape no cell."""
+    per_core = total / points.sparkSession.sparkContext.defaultParallelism
     cell_rows = min(max(per_core, MIN_CELL_ROWS), MAX_CELL_ROWS)
     fraction = min(SAMPLE_ROWS_PER_CELL / cell_rows, MAX_SAMPLE_ROWS / max(total, 1), 1.0)
-    return residents.sample(fraction=fraction, seed=DEFAULT_SEED).toArrow()
+    place = columns(coordinates)
+    drawn = points.where(F.pmod(F.xxhash64(*place), F.lit(_LOTS)) < fraction * _LOTS)
+    firsts = drawn.groupBy(*place).agg(F.min("id").alias("id"))
+    return firsts.select("id", F.array(*place).alias("point")).toArrow().sort_by("id")
 
 
 def _parts_of_crowded_cells(rows: DataFrame, most_per_cell: int) -> Column:

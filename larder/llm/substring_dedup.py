@@ -3,7 +3,8 @@
 Every window of k words is an edge, which leads on to the window one word later. A passage that
 occurs several times is a path of repeated edges, and the path branches wherever its copies part.
 
-1. Minimizers rule out the windows that cannot repeat, so that only the rest become edges.
+1. Minimizers rule out the windows that cannot repeat, so that only the rest become edges. A stretch
+   of them that occurs many times enters the graph once, weighted by its number of copies.
 2. Edges are counted, and a join of the repeated ones with their successors finds where paths end.
 3. A join of these ends with the edges' source coordinates compacts each nonbranching path into one
    span per occurrence, as in TwoPaCo (Minkin et al., 2017).
@@ -26,7 +27,6 @@ from larder.llm.corpus import KEY
 from larder.llm.hashing import HashedWords
 from larder.llm.storage import store
 
-_REGION = [*KEY, "region"]
 _WORD_AND_SPACE = re.compile(rb"\S+\s*")
 _LOW_HALF = np.uint64((1 << 32) - 1)
 
@@ -60,12 +60,24 @@ def _occurrences(rows: DataFrame, window: int) -> DataFrame:
     """Each ``place`` of each compacted path, its ``length``, and its words' ``first`` place."""
     if window < 1:
         raise ValueError("window must be at least 1")
-    regions = store(_candidate_regions(rows.select(*KEY, "text"), window), "regions")
-    edges = _edges(regions, window)
+    regions = _candidate_regions(rows.select(*KEY, "text"), window)
+    regions = store(regions.withColumn("wording", F.unhex(F.sha2("text", 256))), "regions")
+    stretches = regions.groupBy("wording", "text").agg(F.count("*").alias("copies"))
+    stretches = store(stretches.withColumn("stretch", F.monotonically_increasing_id()), "stretches")
+    place = F.struct(*KEY, (F.col("region") + F.col("offset")).alias("start"))
+    spans = regions.join(store(_compacted_paths(stretches, window), "compacted-paths"), "wording")
+    spans = store(spans.select(place.alias("place"), "length", "digest"), "spans")
+    firsts = store(spans.groupBy("digest").agg(F.min("place").alias("first")), "first-spans")
+    return spans.join(firsts, "digest")
+
+
+def _compacted_paths(stretches: DataFrame, window: int) -> DataFrame:
+    """The repeated nonbranching paths through each ``wording``, as ``_read_spans`` gives them."""
+    edges = _edges(stretches, window)
     ends = store(_path_ends(edges), "path-ends")
     paths = (
         edges.join(ends, "edge")
-        .groupBy(*_REGION)
+        .groupBy("stretch")
         .agg(
             *(
                 F.sort_array(F.collect_set(F.when(F.col(end), F.col("offset")))).alias(f"{end}s")
@@ -73,10 +85,7 @@ def _occurrences(rows: DataFrame, window: int) -> DataFrame:
             )
         )
     )
-    spans = _read_spans(regions.join(store(paths, "paths"), _REGION), window)
-    spans = store(spans.select(F.struct(*KEY, "start").alias("place"), "length", "digest"), "spans")
-    firsts = store(spans.groupBy("digest").agg(F.min("place").alias("first")), "first-spans")
-    return spans.join(firsts, "digest")
+    return _read_spans(stretches.join(store(paths, "paths"), "stretch"), window)
 
 
 def _candidate_regions(texts: DataFrame, window: int) -> DataFrame:
@@ -128,8 +137,8 @@ def _candidate_regions(texts: DataFrame, window: int) -> DataFrame:
     return corpus.map_texts(marked, cut_regions, "region int, text string", keep=KEY)
 
 
-def _edges(regions: DataFrame, window: int) -> DataFrame:
-    """Each window of each region as an ``edge``, with its ``offset`` and the ``next`` edge."""
+def _edges(stretches: DataFrame, window: int) -> DataFrame:
+    """Each window of each stretch as an ``edge``, with its ``offset`` and the ``next`` edge."""
 
     def hash_windows(texts: list[bytes], _) -> dict:
         words = HashedWords.of(texts)
@@ -143,7 +152,8 @@ def _edges(regions: DataFrame, window: int) -> DataFrame:
             "next": np.ma.array(np.roll(edges, -1), mask=np.diff(owners, append=-1) != 0),
         }
 
-    return corpus.map_texts(regions, hash_windows, "offset int, edge long, next long", keep=_REGION)
+    keep, results = ["stretch", "copies"], "offset int, edge long, next long"
+    return corpus.map_texts(stretches.select(*keep, "text"), hash_windows, results, keep)
 
 
 def _path_ends(edges: DataFrame) -> DataFrame:
@@ -153,7 +163,7 @@ def _path_ends(edges: DataFrame) -> DataFrame:
     """
     always_same = (F.count("next") == F.count("*")) & (F.min("next") == F.max("next"))
     graph = edges.groupBy("edge").agg(
-        F.count("*").alias("copies"), F.when(always_same, F.min("next")).alias("successor")
+        F.sum("copies").alias("copies"), F.when(always_same, F.min("next")).alias("successor")
     )
     graph = store(graph.where("copies > 1"), "graph")
     leaving = graph.where("successor IS NOT NULL").selectExpr(
@@ -169,25 +179,25 @@ def _path_ends(edges: DataFrame) -> DataFrame:
 
 
 def _read_spans(paths: DataFrame, window: int) -> DataFrame:
-    """The span of each path in its source, with a SHA-256 digest of the words that stand there.
+    """Each path's ``offset`` and ``length`` in its stretch, and the SHA-256 of the words there.
 
     Spans are matched by this digest alone, so a collision of two edges' hashes removes nothing.
     """
 
     def read(texts: list[bytes], batch: pa.RecordBatch) -> dict:
-        found = {"index": [], "start": [], "length": [], "digest": []}
-        places = zip(*(batch[name].to_pylist() for name in ("region", "heads", "tails")))
-        for index, (text, (region, heads, tails)) in enumerate(zip(texts, places)):
+        found = {"index": [], "offset": [], "length": [], "digest": []}
+        marked = zip(texts, batch["heads"].to_pylist(), batch["tails"].to_pylist())
+        for index, (text, heads, tails) in enumerate(marked):
             words = text.split()
             for head, tail in zip(heads, tails, strict=True):
                 found["index"].append(index)
-                found["start"].append(region + head)
+                found["offset"].append(head)
                 found["length"].append(tail + window - head)
                 passage = b" ".join(words[head : tail + window])
                 found["digest"].append(hashlib.sha256(passage).digest())
         return found
 
-    return corpus.map_texts(paths, read, "start int, length int, digest binary", keep=KEY)
+    return corpus.map_texts(paths, read, "offset int, length int, digest binary", keep=["wording"])
 
 
 def _cut_out(texts: list[bytes], batch: pa.RecordBatch) -> dict:

@@ -4,7 +4,7 @@ import re
 import numpy as np
 import pytest
 
-from larder.llm import queries, queries_sql
+from larder.llm import queries, queries_sql, substring_dedup
 from larder.llm.hashing import HashedWords
 from larder.llm.substring_dedup import drop_repeated_passages
 from tests import support
@@ -66,11 +66,28 @@ def test_every_join_on_a_hot_passage_is_split(spark, configure):
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
     configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
     rows = [(n, f"start{n} {prose(1, 20)}") for n in range(3000)]
+    rows += [(n, prose(2, 20)) for n in range(3000, 23_000)]
     with support.final_plans(spark) as plans:
         found = by_id(drop_repeated_passages(documents(spark, rows)))
     assert {doc_id: row.text.split() for doc_id, row in found.items()} == kept_words(rows, 20)
     split = re.findall(r"SortMergeJoin\(skew=true\).*\nLeft keys \[1\]: \[(\w+)", "".join(plans))
-    assert set(split) == {"anchor", "edge", "digest"}
+    assert set(split) == {"anchor", "edge", "wording", "digest"}
+
+
+def test_copies_add_weight_to_the_graph_but_no_edges(spark, monkeypatch):
+    path_ends, edge_counts = substring_dedup._path_ends, []
+
+    def counted(edges):
+        edge_counts.append(edges.count())
+        return path_ends(edges)
+
+    monkeypatch.setattr(substring_dedup, "_path_ends", counted)
+    whole = prose(1, 100)
+    middle = " ".join(whole.split()[30:70])
+    rows = [(0, middle), *((n, whole.replace(" ", "\n", n % 7)) for n in range(1, 500))]
+    found = by_id(drop_repeated_passages(documents(spark, rows)))
+    assert {doc_id: row.text.split() for doc_id, row in found.items()} == kept_words(rows, 20)
+    assert found[1].removed_spans == [(30, 40)] and edge_counts == [81 + 21]
 
 
 def test_layout_stays_and_spans_are_reported(spark):

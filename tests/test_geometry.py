@@ -99,7 +99,11 @@ def assert_exact_neighbours(found, ids, points):
     assert np.allclose(distance, np.sort(gaps, axis=1)[:, :count].ravel())
 
 
-@pytest.mark.parametrize("tables", ["sample", "awkward"], indirect=True)
+def test_no_products_have_no_neighbours(spark, empty):
+    assert features.similar_products(spark, empty).count() == 0
+
+
+@pytest.mark.parametrize("tables", ["sample", "awkward", "copies"], indirect=True)
 def test_similar_products_are_the_true_nearest(spark, tables):
     products = support.clean_products(tables)
     points = support.standard_scores(support.matrix(products))
@@ -142,3 +146,15 @@ def test_rows_alone_in_their_cell_still_find_their_neighbours(spark, monkeypatch
     points = np.random.default_rng(6).normal(size=(40, 2))
     found = neighbours.nearest_neighbours(frame(spark, points), "id", names(2))
     assert_exact_neighbours(found, np.arange(40), points)
+
+
+def test_rows_are_located_once_also_where_cells_must_be_counted(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "MIN_CELL_ROWS", 40)
+    monkeypatch.setattr(neighbours, "MAX_TASK_ROWS", 100)
+    points = np.random.default_rng(7).normal(size=(600, 2))
+    points[::3] = 0.0
+    points[::6] = -0.0
+    with support.final_plans(spark) as plans:
+        found = neighbours.nearest_neighbours(frame(spark, points), "id", names(2))
+        assert_exact_neighbours(found, np.arange(600), points)
+    assert sum("home_cell" in plan for plan in plans) == 1

Shuffle each word pair as one phrase in word_pair_frequencies

Symptom: word_pair_frequencies shuffled 79 MB for 0.02 GB of text (500,000 lines).
Evidence: 70 MB of that were the 2,720,580 partial pair counts, each with two strings, and so two offsets and two paddings, around a few letters.
Fix: Group by the two words joined with a space, which no word holds, and part them again after counting. Counting before the shuffle stays, so common pairs remain cheap.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 532 -> 291 s, shuffle 1.06 -> 0.48 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.17 GB, longest task 20 -> 11 s, peak JVM execution memory of a task 235 -> 201 MB; at 6 GB of input CPU 1613 -> 930 s, shuffle 5.20 -> 2.52 GB, spill 0.00 -> 0.00 GB, read 1.03 -> 1.03 GB, longest task 43 -> 24 s, peak JVM execution memory of a task 638 -> 604 MB; with hot keys, at 1 GB of input CPU 540 -> 380 s, shuffle 1.06 -> 0.48 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.17 GB, longest task 15 -> 16 s, peak JVM execution memory of a task 235 -> 201 MB.

@@ -126,11 +126,17 @@ def count_word_pairs(lines: DataFrame, text: str = "value") -> DataFrame:
         F.col("words").alias("first_word"),
         F.slice("words", 2, F.greatest(F.size("words"), F.lit(0))).alias("second_word"),
     )
+    # No word holds a space, so the phrase tells both words, and one string shuffles in fewer bytes.
     counts = (
         split.select(F.inline(pairs))
         .where(F.col("second_word").isNotNull())
-        .groupBy("first_word", "second_word")
+        .groupBy(F.concat_ws(" ", "first_word", "second_word").alias("phrase"))
         .count()
+        .select(
+            F.substring_index("phrase", " ", 1).alias("first_word"),
+            F.substring_index("phrase", " ", -1).alias("second_word"),
+            "count",
+        )
     )
     counts = materialize(counts)
     totals = counts.groupBy("first_word").agg(F.sum("count").alias("total"))

@@ -21,6 +21,18 @@ def test_equal_counts_rank_by_code_point_and_null_lines_count_for_nothing(spark)
     ]
 
 
+def test_word_pairs_of_null_blank_repeated_and_odd_lines(spark):
+    texts = [None, "", " \t", "alone", "a bc", "a bc", " AB\x0b\nc ", "a a a", "é\xa0x \u3000 \0"]
+    lines = small_table(spark, [(text,) for text in texts], "value string")
+    assert sorted(words.count_word_pairs(lines).collect()) == [
+        ("a", "a", 2, 0.5),
+        ("a", "bc", 2, 0.5),
+        ("ab", "c", 1, 1.0),
+        ("é\xa0x", "\u3000", 1, 1.0),
+        ("\u3000", "\0", 1, 1.0),
+    ]
+
+
 def test_the_latest_version_under_equal_and_missing_times(spark):
     noon = datetime(2025, 3, 3, 12)
     rows = [

@@ -100,6 +100,12 @@ def test_top_words_are_counted_before_the_shuffle_and_never_fully_sorted(spark,
     assert steps.count("Exchange") == 1 and "ReadSchema: struct<value:string>" in steps
 
 
+def test_word_pairs_are_counted_before_the_shuffle_under_one_key(spark, sample, monkeypatch):
+    monkeypatch.setattr("larder.operators.words.materialize", lambda rows: rows)
+    steps = plan(words.word_pair_frequencies(spark, sample))
+    assert re.search(r"Exchange hashpartitioning\([^,]+, \d+\).*\n.*partial_count", steps)
+
+
 def test_examples_are_cut_down_before_the_shuffle(spark, sample):
     steps = plan(clusters.cluster_examples(spark, sample))
     assert re.search(r"Exchange.*\n.*WindowGroupLimit.*Partial", steps)

Shuffle only rare words' pairs again in word_pair_frequencies

Symptom: Once the totals per first word outgrew the 32 MB broadcast limit, word_pair_frequencies shuffled every counted pair a second time to get its follow_share.
Evidence: The totals' broadcast grows with the vocabulary, from 8 MB at 50,000 lines to 29 MB at 500,000. Past the limit the plan adds a hot-key count and a salted join of all pairs with all totals.
Fix: Broadcast the totals of at most the 250,000 most frequent first words, so their pairs stay in place. Sum the remaining pairs in a window; their words are too rare to overload a task.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 532 -> 291 s, shuffle 1.06 -> 0.48 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.17 GB, longest task 20 -> 11 s, peak JVM execution memory of a task 235 -> 201 MB; at 6 GB of input CPU 1613 -> 930 s, shuffle 5.20 -> 2.52 GB, spill 0.00 -> 0.00 GB, read 1.03 -> 1.03 GB, longest task 43 -> 24 s, peak JVM execution memory of a task 638 -> 604 MB; with hot keys, at 1 GB of input CPU 540 -> 380 s, shuffle 1.06 -> 0.48 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.17 GB, longest task 15 -> 16 s, peak JVM execution memory of a task 235 -> 201 MB.

@@ -19,6 +19,9 @@ from larder.sources.scratch import materialize
 
 TOP_WORDS = 20
 
+# This many words and their totals fit the broadcast of a look-up, even at 90 bytes a word.
+COMMON_WORDS = 250_000
+
 
 def explode_tokens(lines: DataFrame, text: str = "value", keep: Sequence[str] = ()) -> DataFrame:
     """One row per piece of lower-cased text, with the empty pieces that edge spaces leave."""
@@ -138,10 +141,35 @@ def count_word_pairs(lines: DataFrame, text: str = "value") -> DataFrame:
             "count",
         )
     )
-    counts = materialize(counts)
-    totals = counts.groupBy("first_word").agg(F.sum("count").alias("total"))
     share = F.col("count") / F.col("total")
-    return attach(counts, totals, ["first_word"]).withColumn("follow_share", share).drop("total")
+    return _with_totals(materialize(counts)).withColumn("follow_share", share).drop("total")
+
+
+def _with_totals(pairs: DataFrame) -> DataFrame:
+    """Add to each counted pair the ``total`` count of all pairs with its first word.
+
+    The totals of the ``COMMON_WORDS`` most frequent first words are broadcast, so their pairs
+    stay where they lie. Only the other pairs are shuffled, to be summed in a window. None of
+    their words can be hot, as each starts less than one in ``COMMON_WORDS`` of the occurrences.
+    """
+    total = F.col("total")
+    totals = materialize(pairs.groupBy("first_word").agg(F.sum("count").alias("total")))
+    cutoff = _greatest_rare_total(totals)
+    if cutoff is None:
+        return attach(pairs, totals, ["first_word"])
+
+    marked = attach(pairs, totals.where(total > cutoff), ["first_word"], "left")
+    summed = F.sum("count").over(Window.partitionBy("first_word"))
+    rare = marked.where(total.isNull()).withColumn("total", summed)
+    return marked.where(total.isNotNull()).unionByName(rare)
+
+
+def _greatest_rare_total(totals: DataFrame) -> int | None:
+    """The greatest ``total`` after the ``COMMON_WORDS`` greatest; None without further words."""
+    # A text of n words has under sqrt(2n) different totals, so this window is small.
+    rank = F.sum("count").over(Window.orderBy(F.desc("total")))
+    ranked = totals.groupBy("total").count().withColumn("rank", rank)
+    return ranked.where(F.col("rank") > COMMON_WORDS).agg(F.max("total")).first()[0]
 
 
 def rising_words(

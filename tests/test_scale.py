@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from larder.operators import joins
 from larder.operators.ranking import OrderedGroups
 from larder.operators.rowwise import drop_repeats
-from larder.operators.words import count_words, rank_vocabulary
+from larder.operators.words import count_word_pairs, count_words, rank_vocabulary
 from larder.plans import (
     catalog,
     catalog_sql,
@@ -106,6 +106,28 @@ def test_word_pairs_are_counted_before_the_shuffle_under_one_key(spark, sample,
     assert re.search(r"Exchange hashpartitioning\([^,]+, \d+\).*\n.*partial_count", steps)
 
 
+@pytest.mark.parametrize("tables", ["awkward", "copies", "empty"], indirect=True)
+def test_word_pairs_are_the_same_when_most_words_are_rare(spark, tables, monkeypatch):
+    monkeypatch.setattr("larder.operators.words.COMMON_WORDS", 2)
+    result = words.word_pair_frequencies(spark, tables)
+    assert_matches_sql(result, tables, words_sql.WORD_PAIR_COUNTS)
+
+
+def test_only_word_pairs_of_rare_words_are_shuffled_again(spark, monkeypatch, configure):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 1000)
+    monkeypatch.setattr("larder.operators.words.COMMON_WORDS", 5)
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    lines = spark.range(200).selectExpr("concat('the w', id, ' end') AS value")
+    pairs = count_word_pairs(lines)
+    steps = plan(pairs)
+    assert "SortMergeJoin" not in steps and steps.count("Exchange hashpartitioning") == 1
+    assert re.search(r"Exchange hashpartitioning(.*\n){1,2}.*Filter isnull\(total", steps)
+    assert sorted(pairs.collect()) == sorted(
+        [("the", f"w{n}", 1, 1 / 200) for n in range(200)]
+        + [(f"w{n}", "end", 1, 1.0) for n in range(200)]
+    )
+
+
 def test_examples_are_cut_down_before_the_shuffle(spark, sample):
     steps = plan(clusters.cluster_examples(spark, sample))
     assert re.search(r"Exchange.*\n.*WindowGroupLimit.*Partial", steps)
